@@ -32,13 +32,6 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)")
 
 
-def timestamp_text(value: Column) -> Column:
-    """The timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    text = value.cast("string")
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
-
-
 def in_effect(begin: str, end: str, at: datetime) -> Column:
     """Whether ``at`` lies strictly inside the period. A missing bound fails."""
     return (F.col(begin) < moment(at)) & (F.col(end) > moment(at))

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import json
+import typing
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
+from datetime import datetime
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +29,20 @@ def call_job(
     shared = {"settings": settings, "out_dir": out_dir}
     wanted = {name: value for name, value in shared.items() if name in accepted}
     return job(spark, source, **wanted, **options)
+
+
+def parse_option(text: str, kind: object) -> object:
+    """Read a job's option from text, by the type that the job declares for it.
+
+    Lists are comma-separated, ``none`` stands for ``None``, and anything nested is JSON.
+    """
+    parts = typing.get_args(kind)
+    if NoneType in parts:
+        return None if text == "none" else parse_option(text, parts[0])
+    if kind in (str, int, float):
+        return kind(text)
+    if kind is datetime:
+        return datetime.fromisoformat(text)
+    if typing.get_origin(kind) is Sequence and parts[0] in (str, datetime):
+        return [parse_option(item, parts[0]) for item in text.split(",") if item]
+    return kind(**json.loads(text)) if is_dataclass(kind) else json.loads(text)

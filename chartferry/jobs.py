@@ -6,6 +6,7 @@ from chartferry.models.findings import finding_phrase_groups
 from chartferry.models.no_shows import admission_no_show_model
 from chartferry.plans.admissions import (
     preadmit_daily_load,
+    preadmit_exclusions,
     preadmit_with_uninsured,
     preadmit_worklist,
 )
@@ -77,6 +78,7 @@ from chartferry.plans.events.trees import event_tree_audit, event_tree_roots
 from chartferry.plans.events.versions import event_version_audit, result_amendments
 from chartferry.plans.nightly import nightly_run
 from chartferry.plans.staff.assignments import (
+    assignment_overlaps,
     assignment_session_counts,
     position_coverage_gaps,
     staff_claimed_roles,
@@ -88,6 +90,7 @@ from chartferry.plans.staff.directory import (
     staff_crosswalk_audit,
     staff_current_role,
     staff_directory,
+    staff_without_phone,
 )
 from chartferry.plans.staff.roles import (
     role_history_intervals,
@@ -120,6 +123,7 @@ __all__ = [
     "approx_arrival_delay",
     "approx_frequent_values",
     "approx_patients_per_code",
+    "assignment_overlaps",
     "assignment_session_counts",
     "bed_attributes",
     "bed_attributes_keep_ended",
@@ -170,6 +174,7 @@ __all__ = [
     "position_coverage_gaps",
     "preadmit_chart_readiness",
     "preadmit_daily_load",
+    "preadmit_exclusions",
     "preadmit_with_uninsured",
     "preadmit_worklist",
     "prescription_value_rules",
@@ -189,6 +194,7 @@ __all__ = [
     "staff_never_connected",
     "staff_session_counts",
     "staff_single_session",
+    "staff_without_phone",
     "stream_account_last_seen",
     "stream_conversion",
     "stream_current_role",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.operators.running import Fold, OrderedScan, highest, latest, total
+from chartferry.operators.running import Fold, OrderedRows, highest, latest, total
 from chartferry.sources.folders import materialize
 
 
@@ -55,7 +55,7 @@ def count_in_periods(
             struct(false AS _endless, {start} AS _time, -1 AS _sign),
             struct({end} IS NULL AS _endless, greatest({start}, {end}) AS _time, 1 AS _sign)))"""
     )
-    # _spread lets the scan cut between the many periods that start at one change of shift.
+    # _spread lets a hot key be cut between the many periods that start at one change of shift.
     probes = periods.select("*", bounds, F.xxhash64(*identity).alias("_spread"))
     ticks = (
         facts.dropna(subset=[key, at])
@@ -64,9 +64,10 @@ def count_in_periods(
     )
     timeline = materialize(probes.unionByName(ticks, allowMissingColumns=True), "timeline")
     # A probe's _facts is null, so it sorts ahead of the facts of the same instant.
-    scan = OrderedScan(timeline, [key], ["_endless", "_time", "_facts", "_spread"])
     return (
-        scan.with_preceding(timeline, _before=total(F.col("_facts")))
+        OrderedRows.of(timeline, [key], ["_endless", "_time", "_facts", "_spread"])
+        .with_preceding(_before=total(F.col("_facts")))
+        .rows()
         .where("_sign IS NOT NULL")
         .groupBy(*identity)
         .agg(F.expr("sum(_sign * _before)").alias(name))
@@ -78,16 +79,38 @@ def uncovered_periods(periods: DataFrame, key: str, *, start: str, end: str) ->
 
     Periods that overlap or touch leave no gap. Empty and backward ones cover nothing.
     """
-    proper = periods.dropna(subset=[key, start]).where(f"{end} IS NULL OR {end} > {start}")
+    proper = _proper(periods, key, start, end)
     openings = proper.groupBy(key, start).agg(F.max(_reach(end)).alias("_reach"))
     return (
-        OrderedScan(proper, [key], [start])
-        .with_preceding(openings, _cover=highest(F.col("_reach")))
+        OrderedRows.of(openings, [key], [start], like=proper)
+        .with_preceding(_cover=highest(F.col("_reach")))
+        .rows()
         .where(f"_cover.until < {start}")
         .selectExpr(key, "_cover.until AS gap_start", f"{start} AS gap_end")
     )
 
 
+def overlapping_periods(periods: DataFrame, key: str, *, start: str, end: str) -> DataFrame:
+    """The distinct periods that begin before all earlier ones of their key have ended.
+
+    ``overlap_end`` is when that overlap ends; null if it never does. Of periods that start
+    together, the first by the remaining columns counts as the earlier one.
+    """
+    proper = _proper(periods, key, start, end)
+    order = [start, *(name for name in periods.columns if name not in (key, start))]
+    return (
+        OrderedRows.of(proper.distinct(), [key], order, like=proper)
+        .with_preceding(_cover=highest(_reach(end)))
+        .rows()
+        .where(f"_cover.endless OR _cover.until > {start}")
+        .select(*periods.columns, F.least("_cover.until", end).alias("overlap_end"))
+    )
+
+
+def _proper(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    return periods.dropna(subset=[key, start]).where(f"{end} IS NULL OR {end} > {start}")
+
+
 def _reach(end: str) -> Column:
     """How far a period reaches, comparable so that an open one reaches furthest."""
     return F.struct(F.isnull(end).alias("endless"), F.col(end).alias("until"))
@@ -98,5 +121,5 @@ def _facts_after(marks: DataFrame, facts: DataFrame, key: str, at: str, **folds:
     # A mark's _spread is null, so it sorts ahead of the facts of the same instant.
     spread = facts.withColumn("_spread", F.xxhash64(*facts.columns))
     timeline = materialize(spread.unionByName(marks, allowMissingColumns=True), "timeline")
-    scan = OrderedScan(timeline, [key], [at, "_spread"])
-    return scan.with_preceding(timeline, **folds).where("_spread IS NOT NULL")
+    walked = OrderedRows.of(timeline, [key], [at, "_spread"]).with_preceding(**folds)
+    return walked.rows().where("_spread IS NOT NULL")

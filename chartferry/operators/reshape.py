@@ -6,6 +6,7 @@ DataFrames have no row order, so "first" and "last" refer to an ``ordinal`` colu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from chartferry.sources.tables import literal_table
 NULL_KEY = "null"
 MAX_WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
+# Spark compiles a scan only up to 100 columns, so wider tables are read in strips.
+_COLUMNS_PER_SCAN = 90
+
 
 def first_seen(rows: DataFrame, keys: Sequence[str], ordinal: str, number: str) -> DataFrame:
     """The distinct keys, each with its least ``ordinal`` and numbered from 1 in that order."""
     firsts = rows.groupBy(*keys).agg(F.min(ordinal).alias(ordinal))
-    return number_rows(firsts, [ordinal], number, like=rows)
+    return number_rows(firsts, [ordinal], number)
 
 
 def distinct_cells(rows: DataFrame, columns: Sequence[str], ordinal: str, number: str) -> DataFrame:
@@ -32,8 +36,7 @@ def distinct_cells(rows: DataFrame, columns: Sequence[str], ordinal: str, number
     texts = F.array(*(F.col(name).cast("string") for name in columns))
     cells = rows.select(ordinal, F.posexplode(texts).alias("_column", "cell_value"))
     firsts = cells.groupBy("_column", "cell_value").agg(F.min(ordinal).alias(ordinal))
-    like = rows.select(ordinal, F.lit(0).alias("_column"))
-    return number_rows(firsts, [ordinal, "_column"], number, like=like).select(
+    return number_rows(firsts, [ordinal, "_column"], number).select(
         F.get(F.lit(list(columns)), "_column").alias("column_name"), "cell_value", ordinal, number
     )
 
@@ -112,11 +115,17 @@ def wide_cells(wide: DataFrame, group_by: Sequence[str], keys: Sequence[str]) ->
     The table's columns are taken by position: the group columns, then one text column per key.
     """
     slots = [f"_{position}" for position in range(len(keys))]
-    values = F.expr(f"CAST(array({', '.join(slots)}) AS array<string>)")
+    positional = wide.toDF(*group_by, *slots)
+
+    def strip(first: int) -> DataFrame:
+        columns = ", ".join(slots[first : first + _COLUMNS_PER_SCAN])
+        values = F.expr(f"CAST(array({columns}) AS array<string>)")
+        cells = positional.select(*group_by, F.posexplode(values).alias("_offset", "cell_value"))
+        return cells.withColumn("column_position", F.col("_offset") + first + 1)
+
+    strips = map(strip, range(0, max(len(keys), 1), _COLUMNS_PER_SCAN))
     return (
-        wide.toDF(*group_by, *slots)
-        .select(*group_by, F.posexplode(values).alias("_offset", "cell_value"))
-        .withColumn("column_position", F.col("_offset") + 1)
+        reduce(DataFrame.union, strips)
         .join(_positions(wide, keys), "column_position")
         .select(*group_by, "pivot_column", "column_position", "cell_value")
     )

@@ -1,30 +1,32 @@
 """Running values in key order that stay parallel when one key holds most of the rows.
 
-A window sends all rows of a key to one task. Here a hot key is cut into consecutive slices. The
-window runs within each slice, and one summary row per slice carries its outcome on to the later
-ones. The cut points only balance the work: the result is exact wherever they fall.
+A window sends all rows of a key to one task. Here hot keys are set apart and cut into consecutive
+slices. The window runs within each slice, and one summary row per slice carries its outcome on to
+the later ones. Slicing only balances the work: the result is exact whichever keys count as hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from chartferry.operators.joins import join_null_safe
+from chartferry.sources.folders import materialize
+from chartferry.sources.tables import literal_table
 
-SLICES_PER_PARTITION = 16
-# A key is hot once it would fill about half a shuffle partition.
-HOT_KEY_SLICES = 8
-MIN_SLICE_ROWS = 5_000
-# Bounds the cut points, which are part of the plan, and the summaries, which are broadcast.
-MAX_CUTS = 32_768
+# Fewer rows than this are not worth a task of their own.
+MIN_SLICE_ROWS = 25_000
+# Slices are hashed to tasks, so several smaller ones per task even out the load.
+_SLICES_PER_PARTITION = 4
+# How many rows of the smallest slice are looked at when keys are sized.
+_DRAWS_PER_SLICE = 25
 
 _SLICE = "_slice"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,6 @@ class Fold:
     summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
-    def over(self, window: WindowSpec) -> Column:
-        """The outcome within the window, with nothing carried in."""
-        return self.combine(self.running(self.value).over(window), F.lit(None))
-
 
 def total(value: Column) -> Fold:
     """The sum over the preceding rows; 0 if there are none."""
@@ -68,98 +66,130 @@ def latest(value: Column) -> Fold:
     )
 
 
-class OrderedScan:
-    """A way to walk each key's rows in ascending order, nulls first.
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows that are walked key by key, in ascending order with nulls first.
 
-    Args:
-        like: Rows whose keys and order are spread like those to be walked. They are read twice,
-            at once, to find the hot keys, so they should be cheap: a stored table, or the raw
-            input from which the rows derive.
-        keys: The columns that restart the walk. With none, all rows form one sequence.
-        order: The columns that order a key's rows. Rows that tie come in any order.
+    Example:
+        ``OrderedRows.of(rows, ["account"], ["time"]).with_preceding(before=total(x)).rows()``
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.order = list(order)
-        self._key = F.struct(*self.keys or [F.lit(0).alias("everything")])
-        self._position = F.struct(self._key.alias("key"), F.struct(*self.order).alias("order"))
-        self._cuts, self._cut_count = self._find_cuts(like)
-
-    def with_preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+    keys: Sequence[str]
+    order: Sequence[str]
+    cold: DataFrame
+    hot: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+    ) -> OrderedRows:
+        """Find the hot keys, if there are any, and slice them. Rows that tie come in any order.
+
+        Args:
+            like: A cheaper table whose keys are spread in the same way, such as the raw input
+                from which ``rows`` derive. It is read to size the keys.
+        """
+        key_hash = F.xxhash64(*keys)
+        hot_hashes, slices = _size_up((rows if like is None else like).select(key_hash))
+        if not hot_hashes:
+            return cls(keys, order, rows)
+        is_hot = key_hash.isin(hot_hashes)
+        ranged = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
+        # Range bounds are drawn anew on every evaluation, so the slices are fixed by writing them.
+        hot = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "hot-keys")
+        return cls(keys, order, rows.where(~is_hot), hot)
+
+    def with_preceding(self, **folds: Fold) -> OrderedRows:
         """Add one column per fold, computed over the earlier rows of the same key."""
-        if self.keys and not self._cut_count:
-            window = _preceding(self.keys, self.order)
-            return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
+        cold = self._folded(self.cold, self.keys, folds, lambda _: F.lit(None))
+        if self.hot is None:
+            return replace(self, cold=cold)
         group = [*self.keys, _SLICE]
+        # One row per slice and hot key: a few per shuffle partition, whatever the size of the data.
+        hot = join_null_safe(self.hot, F.broadcast(self._carried(folds)), group)
+        hot = self._folded(hot, group, folds, lambda name: F.col("_carried")[name])
+        return replace(self, cold=cold, hot=hot.drop("_carried"))
+
+    def where(self, condition: Column | str) -> OrderedRows:
+        """Keep some of the rows, in the same slices."""
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, cold=self.cold.where(condition), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
+        return self.cold if self.hot is None else self.cold.unionByName(self.hot.drop(_SLICE))
+
+    def _folded(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        folds: Mapping[str, Fold],
+        carried: Callable[[str], Column],
+    ) -> DataFrame:
         window = _preceding(group, self.order)
-        sliced = rows.withColumn(_SLICE, self._slice_number())
-        within = sliced.withColumns({name: fold.over(window) for name, fold in folds.items()})
-        joined = join_null_safe(within, F.broadcast(self._carried(sliced, folds)), group, "left")
-        return joined.withColumns(
+        return rows.withColumns(
             {
-                name: fold.combine(F.col(name), F.col("_carried")[name])
+                name: fold.combine(fold.running(fold.value).over(window), carried(name))
                 for name, fold in folds.items()
             }
-        ).drop(_SLICE, "_carried")
+        )
 
-    def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """What each slice of a cut key inherits from the earlier ones: two rows per cut at most."""
-        cut_below, cut_above = (F.get(self._cuts, F.col(_SLICE) - back) for back in (1, 0))
-        is_cut = (cut_below["key"] == self._key) | (cut_above["key"] == self._key)
+    def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
+        """What each slice of a hot key inherits from the key's earlier slices."""
         position = F.struct(*self.order)
-        summaries = (
-            sliced.where(is_cut if self.keys else F.lit(True))
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(fold.summary(fold.value, position).alias(name) for name, fold in folds.items()))
+        summaries = self.hot.groupBy(*self.keys, _SLICE).agg(
+            *(fold.summary(fold.value, position).alias(name) for name, fold in folds.items())
         )
         window = _preceding(self.keys, [_SLICE])
-        earlier = (fold.running(F.col(name)).over(window).alias(name) for name, fold in folds.items())
+        earlier = (f.running(F.col(name)).over(window).alias(name) for name, f in folds.items())
         return summaries.select(*self.keys, _SLICE, F.struct(*earlier).alias("_carried"))
 
-    def _slice_number(self) -> Column:
-        """How many cut points lie at or before the row, by binary search."""
-        steps = [1 << bit for bit in reversed(range(max(self._cut_count.bit_length(), 1)))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= self._position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def _find_cuts(self, like: DataFrame) -> tuple[Column, int]:
-        """Draw positions at random and keep those of keys drawn often, as a sorted constant."""
-        positions = like.select(self._position.alias("position"))
-        row_count = positions.count()
-        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows, hot = (MIN_SLICE_ROWS, HOT_KEY_SLICES) if self.keys else (1, 1)
-        draws = min(SLICES_PER_PARTITION * partitions, MAX_CUTS // 2, row_count // slice_rows)
-        cuts = []
-        if draws >= hot:
-            drawn = (
-                positions.sample(draws / row_count, seed=0)
-                .limit(MAX_CUTS)
-                .groupBy("position.key")
-                .agg(F.collect_set(F.to_json("position", _JSON_OPTIONS)).alias("cuts"))
-                .where(F.size("cuts") >= hot)
-            )
-            cuts = [cut for row in drawn.select("cuts").collect() for cut in row.cuts]
-        cut_list = ArrayType(positions.schema["position"].dataType)
-        constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_list, _JSON_OPTIONS)
-        return F.sort_array(constant), len(cuts)
-
-
-def number_rows(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    keys: Sequence[str] = (),
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Number the rows (of each key) from 1, without gaps. For ``like`` see :class:`OrderedScan`."""
-    scan = OrderedScan(rows if like is None else like, keys, order)
-    counted = scan.with_preceding(rows, **{name: total(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + 1)
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, without gaps and without gathering them in one task.
+
+    The rows are sorted across partitions and numbered within each. Only the partitions' sizes are
+    collected, to find where each one starts.
+    """
+    slots = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranked = materialize(rows.orderBy(*order).withColumns(slots), "numbered")
+    slices = sorted(ranked.groupBy(_SLICE).agg(F.count("*"), F.min(name)).collect())
+    starts = accumulate((size for _, size, _ in slices), initial=1)
+    shifts = [
+        {_SLICE: number, "_shift": start - first_slot}
+        for (number, _, first_slot), start in zip(slices, starts)
+    ]
+    shift_table = literal_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
+    return ranked.join(F.broadcast(shift_table), _SLICE).select(
+        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
+    )
+
+
+def _size_up(key_hashes: DataFrame) -> tuple[list[int], int]:
+    """The keys that would overfill a shuffle partition, and how many slices they need in all.
+
+    Sizes are estimated from a random draw. There cannot be more such keys than partitions.
+    """
+    partitions = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(_DRAWS_PER_SLICE / MIN_SLICE_ROWS, 1.0)
+    largest = (
+        key_hashes.toDF("key")
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") >= 2 * MIN_SLICE_ROWS)
+        .orderBy(F.desc("size"))
+        .limit(partitions + 1)
+    )
+    sizes = dict(largest.collect())
+    fair_share = sizes.pop(None, 0) / partitions
+    hot = {key: size for key, size in sizes.items() if size > fair_share}
+    slice_rows = max(fair_share / _SLICES_PER_PARTITION, MIN_SLICE_ROWS)
+    return list(hot), math.ceil(sum(hot.values()) / slice_rows)
 
 
 def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

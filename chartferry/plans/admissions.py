@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import lasts_until, moment
+from chartferry.operators.joins import join_summary
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.tables import Source, read_table
 
@@ -137,3 +138,26 @@ def preadmit_daily_load(
             *(F.count_if(F.col("state") == state).alias(state) for state in states),
         )
     )
+
+
+def preadmit_exclusions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    days: int = DAYS_AHEAD,
+    classes: Sequence[str] = PATIENT_CLASSES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The due admissions that the worklist leaves out, so that someone still follows them up.
+
+    The ``reason`` is ``unknown_patient``, or else ``uninsured`` or ``lapsed``.
+    """
+    due = due_admissions(read_table(spark, source, "pat_enc_hsp"), settings, days, classes)
+    columns = ["pat_enc_csn_id", "pat_id", "exp_admission_time", "department_name"]
+    admissions = due.select(*columns, coverage_state().alias("state")).distinct()
+    known = read_table(spark, source, "person").selectExpr("pat_id", "true AS known").distinct()
+    return (
+        join_summary(admissions, known, "pat_id")
+        .selectExpr(*columns, "IF(known, state, 'unknown_patient') AS reason")
+        .where("reason != 'covered'")
+    )

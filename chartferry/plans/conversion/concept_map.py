@@ -13,7 +13,7 @@ from chartferry.functions.text import numeric_code
 from chartferry.operators.joins import DELETED, INSERTED, UPDATED, compare_tables
 from chartferry.operators.ranking import first_per_key
 from chartferry.sources.csv_dialect import LOADED, parse_lines, read_lines
-from chartferry.sources.folders import Folder, output_folder, write_table
+from chartferry.sources.folders import Folder, materialize, output_folder, write_table
 from chartferry.sources.stored import KeyedTable
 from chartferry.sources.tables import Source, literal_table, read_table
 
@@ -67,7 +67,9 @@ class ConceptMap:
         )
         head = self.lines.limit(MAX_BROADCAST_LINES + 1).toArrow()
         self._small: pa.Table | None = head if head.num_rows <= MAX_BROADCAST_LINES else None
-        if self._small is not None:
+        if self._small is None:
+            self.lines = materialize(self.lines, "concept-map")
+        else:
             self.lines = raw_lines.sparkSession.createDataFrame(head, self.lines.schema)
 
     @classmethod

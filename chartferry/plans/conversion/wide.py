@@ -19,7 +19,7 @@ from chartferry.plans.conversion.convert import (
     run_conversion,
 )
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.csv_text import read_csv, write_csv
+from chartferry.sources.csv_text import LINE_END, read_csv, write_csv
 from chartferry.sources.folders import Folder, output_folder
 from chartferry.sources.tables import Source
 
@@ -72,7 +72,7 @@ def conversion_wide_export(
     long = _long_rows(values.orderBy(*ascending(*VALUE_KEY))).fillna({"pivot_column": NULL_KEY})
     write_csv(long, f"{folder}/long")
     header = pivot_csv(spark, f"{folder}/long", f"{folder}/wide")
-    written = read_csv(spark, f"{folder}/wide", columns=header)
+    written = read_csv(spark, f"{folder}/wide", columns=header, line_end=LINE_END)
     return wide_cells(written, RECORD, header[len(RECORD) :])
 
 

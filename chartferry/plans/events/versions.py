@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
-from chartferry.operators.running import OrderedScan, latest
+from chartferry.operators.running import OrderedRows, latest
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.tables import Source, read_table
 
@@ -18,8 +18,8 @@ VERSION_ORDER = ["valid_from_dt_tm", "clinical_event_id"]
 def with_previous_version(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct version with ``columns``, and the same of its predecessor as ``previous``."""
     versions = events.select("event_id", *VERSION_ORDER, *columns).distinct()
-    scan = OrderedScan(events, ["event_id"], VERSION_ORDER)
-    return scan.with_preceding(versions, previous=latest(F.struct(*columns)))
+    in_order = OrderedRows.of(versions, ["event_id"], VERSION_ORDER, like=events)
+    return in_order.with_preceding(previous=latest(F.struct(*columns))).rows()
 
 
 def event_version_audit(

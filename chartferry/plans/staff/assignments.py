@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.ordering import ascending, descending
-from chartferry.operators.intervals import count_in_periods, uncovered_periods
+from chartferry.operators.intervals import count_in_periods, overlapping_periods, uncovered_periods
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.plans.staff.records import account_holders, chart_aliases, distinct_sessions
 from chartferry.settings import DEFAULTS, Settings
@@ -88,3 +88,12 @@ def position_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The periods, between a position's first and last claim, in which nobody held it."""
     claims = read_table(spark, source, "personnel_assignment")
     return uncovered_periods(claims, "care_position_name", start=START, end=END)
+
+
+def assignment_overlaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Claims made while the member still held an earlier one, often a post never handed back.
+
+    Calls for the earlier post keep reaching them until ``overlap_end``.
+    """
+    claims = read_table(spark, source, "personnel_assignment")
+    return overlapping_periods(claims, "personnel_id", start=START, end=END)

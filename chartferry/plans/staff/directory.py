@@ -12,7 +12,7 @@ from chartferry.functions.text import loose
 from chartferry.operators.joins import join_summary
 from chartferry.operators.lists import list_distinct
 from chartferry.operators.ranking import first_per_key
-from chartferry.plans.staff.records import chart_aliases, current_role_first
+from chartferry.plans.staff.records import VOICE_ROLE_PREFIX, chart_aliases, current_role_first
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.tables import Source, read_table
 
@@ -101,6 +101,32 @@ def staff_by_extension(
     )
 
 
+def staff_without_phone(
+    spark: SparkSession,
+    source: Source,
+    *,
+    role_prefix: str = VOICE_ROLE_PREFIX,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Active staff in a voice role who lack an account or an extension, and so cannot be called.
+
+    The usage reports skip them, so a gap in the account feed would otherwise go unnoticed.
+    """
+    return (
+        staff_directory(spark, source, settings=settings)
+        .where("active_ind = 1 AND delete_ind IS NOT TRUE")
+        .where(F.col("role_name").startswith(role_prefix))
+        .where("ccmp_id IS NULL OR coalesce(extension, '') = ''")
+        .selectExpr(
+            "personnel_id",
+            "name_full_formatted",
+            "username",
+            "role_name",
+            "IF(ccmp_id IS NULL, 'account', 'extension') AS missing",
+        )
+    )
+
+
 def staff_crosswalk_audit(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -11,6 +11,9 @@ from chartferry.settings import Settings
 # An account counts as idle once it has had no sign-in for this long.
 IDLE_MONTHS = 9
 
+# How the names of the roles that come with a voice account start.
+VOICE_ROLE_PREFIX = "CONNECT"
+
 SESSION_KEY = ["session_id", "user_id", "create_dttm"]
 
 

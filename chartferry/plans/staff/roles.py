@@ -9,7 +9,7 @@ from chartferry.functions.ordering import ascending, descending
 from chartferry.functions.times import month_start, seconds_between
 from chartferry.operators.intervals import join_as_of
 from chartferry.operators.ranking import first_per_key
-from chartferry.operators.running import OrderedScan, latest, total
+from chartferry.operators.running import OrderedRows, latest, total
 from chartferry.plans.staff.records import account_holders, distinct_sessions
 from chartferry.sources.folders import Folder, output_folder, write_table
 from chartferry.sources.tables import Source, read_table
@@ -30,13 +30,13 @@ def role_spells(role_log: DataFrame) -> DataFrame:
     versions = first_per_key(
         rows, ["personnel_id", "rpt_version"], ascending("role_id", "role_name", "rpt_extract_dttm")
     )
-    scan = OrderedScan(rows, ["personnel_id"], ["closing", "rpt_version"])
-    changes = scan.with_preceding(
-        versions, previous=latest(F.struct("role_id")), position=total(F.lit(1))
-    ).where("closing OR NOT (previous <=> struct(role_id))")
     opening = F.struct("role_id", "role_name", "rpt_version", "rpt_extract_dttm", "position")
     return (
-        scan.with_preceding(changes, spell=latest(opening), spell_no=total(F.lit(1)))
+        OrderedRows.of(versions, ["personnel_id"], ["closing", "rpt_version"], like=dated)
+        .with_preceding(previous=latest(F.struct("role_id")), position=total(F.lit(1)))
+        .where("closing OR NOT (previous <=> struct(role_id))")
+        .with_preceding(spell=latest(opening), spell_no=total(F.lit(1)))
+        .rows()
         .where("spell_no > 0")
         .selectExpr(
             "personnel_id",

@@ -10,7 +10,7 @@ from chartferry.functions.sketches import distinct_sketch
 from chartferry.functions.times import moment
 from chartferry.operators.joins import join_summary
 from chartferry.plans.staff.directory import CONTACT, CONTACT_ORDER, staff_directory
-from chartferry.plans.staff.records import IDLE_MONTHS, SESSION_KEY
+from chartferry.plans.staff.records import IDLE_MONTHS, SESSION_KEY, VOICE_ROLE_PREFIX
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source, read_table
@@ -23,7 +23,7 @@ def staff_never_connected(
     source: Source,
     *,
     months: int = IDLE_MONTHS,
-    role_prefix: str = "CONNECT",
+    role_prefix: str = VOICE_ROLE_PREFIX,
     limit: int | None = 2000,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:

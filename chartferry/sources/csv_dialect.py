@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.operators.running import number_rows
+from chartferry.operators.running import OrderedRows, total
 from chartferry.sources.folders import materialize
 
 LOADED = "loaded"
@@ -103,9 +103,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS row_in_task",
         "value AS line_text",
     )
-    lines = materialize(lines, "lines")
-    numbered = number_rows(lines, ["block", "row_in_task"], "line_no", keys=["file_name"])
-    return numbered.select("file_name", "line_no", "line_text")
+    in_order = OrderedRows.of(materialize(lines, "lines"), ["file_name"], ["block", "row_in_task"])
+    counted = in_order.with_preceding(before=total(F.lit(1))).rows()
+    return counted.selectExpr("file_name", "before + 1 AS line_no", "line_text")
 
 
 def _in_pattern(character: str) -> str:

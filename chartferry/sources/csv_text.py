@@ -6,15 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
-
-from chartferry.functions.times import timestamp_text
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Values may hold line breaks, so a reader cannot split a file. Short files keep reading parallel.
 ROWS_PER_FILE = 250_000
+LINE_END = "\n"
 
-# Naming the line end keeps carriage returns inside values as they are.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Only a doubled quote is special. Without the last option the reader would drop NUL characters.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -22,11 +21,10 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
 
     Null is written as empty text. If the rows are sorted, the files' names keep their order.
     """
-    positional = rows.toDF(*(f"_{i}" for i in range(len(rows.columns))))
-    times = [field.name for field in positional.schema if field.dataType == TimestampNTZType()]
-    text = positional.withColumns({name: timestamp_text(F.col(name)) for name in times})
-    text.toDF(*rows.columns).write.options(
+    rows.write.options(
         **_DIALECT,
+        lineSep=LINE_END,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -40,21 +38,21 @@ def read_csv(
     *,
     columns: Sequence[str] | None = None,
     ordinal: str | None = None,
-    line_end: str = "\n",
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files by their header. Every column is text, and an empty field is ``''``.
 
     Args:
         columns: The header, if known. Spark would rename columns that differ only in case.
         ordinal: The name of an extra column that sorts the rows in file order.
-        line_end: What ends a record.
+        line_end: What ends a record; by default the first line end found in each file.
     """
-    reader = spark.read.options(**{**_DIALECT, "lineSep": line_end}, multiLine=True)
+    reader = spark.read.options(**_DIALECT, multiLine=True)
     if columns is not None:
         reader = reader.schema(
             StructType([StructField(f"_{i}", StringType()) for i in range(len(columns))])
         )
-    rows = reader.csv(path)
+    rows = reader.csv(path, lineSep=line_end)
     names = list(rows.columns if columns is None else columns)
     values = [f"coalesce(_{i}, '')" for i in range(len(names))]
     if ordinal is not None:

@@ -53,6 +53,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 class Ledger:
     """A folder with one small file for each finished piece of work.
 
@@ -86,5 +94,5 @@ class Ledger:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from chartferry.operators.joins import join_null_safe, within_range_of
 from chartferry.operators.ranking import first_per_key
-from chartferry.sources.folders import Ledger
+from chartferry.sources.folders import Ledger, materialize
 from chartferry.sources.tables import literal_table
 
 _SNAPSHOT = "snapshot"
@@ -119,14 +119,11 @@ class KeyedTable:
 
         The outcome is the same however the rows are batched, ordered or repeated.
         """
-        offered = first_per_key(rows.select(*self.schema.names), self.keys, order)
+        contest = rows.select(*self.schema.names, F.lit(True).alias("_offered"))
         if self.version():
-            held = join_null_safe(self.read(), offered, self.keys, "left_semi")
-            contest = held.withColumn("_offered", F.lit(False)).unionByName(
-                offered.withColumn("_offered", F.lit(True))
-            )
-            offered = first_per_key(contest, self.keys, [*order, "_offered"]).where("_offered")
-        self.upsert(offered)
+            held = rows_with_keys(self.read(), rows, self.keys)
+            contest = contest.unionByName(held.withColumn("_offered", F.lit(False)))
+        self.upsert(first_per_key(contest, self.keys, [*order, "_offered"]).where("_offered"))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the newest snapshot replaced, for the site's retention policy."""
@@ -154,6 +151,16 @@ class KeyedTable:
         return changes.where("_deleted IS NOT TRUE").select(*self.schema.names)
 
 
+def rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share their key with some row of a batch.
+
+    The batch's keys are written out first. Spark then knows their size, and if they are few it
+    searches the table in place instead of shuffling it.
+    """
+    wanted = materialize(batch.select(*keys).distinct(), "batch-keys")
+    return join_null_safe(table, wanted, keys, "left_semi")
+
+
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return literal_table(spark, [], schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartferry.sources.schemas import SCHEMAS, check_schema, declared_schema
+from chartferry.sources.folders import modified_at
+from chartferry.sources.schemas import check_schema, declared_schema
 
 Source = str | os.PathLike | Mapping[str, DataFrame | str]
 """A folder holding ``<table>.parquet``, or a DataFrame or catalog name for each table."""
@@ -20,14 +22,14 @@ Source = str | os.PathLike | Mapping[str, DataFrame | str]
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """The declared columns of one warehouse table.
 
-    Files are read under the declared schema, where a column that they lack reads as null. Entry
-    points therefore call :func:`check_table` before they start.
+    A column that the table lacks is left out instead of being read as null, so that a job which
+    needs it fails and the others still run.
     """
-    if not isinstance(source, Mapping):
-        return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
-    rows = _as_found(spark, source, table)
-    present = {name.lower() for name in rows.columns}
-    return rows.select(*(name for name in declared_schema(table).names if name in present))
+    found = {name.lower() for name in _found_schema(spark, source, table).names}
+    schema = StructType([field for field in declared_schema(table) if field.name in found])
+    if isinstance(source, Mapping):
+        return _named(spark, source[table]).select(*schema.names)
+    return spark.read.schema(schema).parquet(table_path(source, table))
 
 
 def read_setup_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -39,7 +41,7 @@ def check_table(
     spark: SparkSession, source: Source, table: str, columns: Iterable[str] | None = None
 ) -> None:
     """Raise ``SchemaError`` unless the stored table has the columns (by default all declared)."""
-    check_schema(table, _as_found(spark, source, table).schema, columns)
+    check_schema(table, _found_schema(spark, source, table), columns)
 
 
 def table_path(folder: str | os.PathLike, table: str) -> str:
@@ -57,8 +59,18 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _as_found(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    if not isinstance(source, Mapping):
-        return spark.read.parquet(table_path(source, table))
-    found = source[table]
-    return spark.table(found) if isinstance(found, str) else found
+def _named(spark: SparkSession, table: DataFrame | str) -> DataFrame:
+    return spark.table(table) if isinstance(table, str) else table
+
+
+def _found_schema(spark: SparkSession, source: Source, table: str) -> StructType:
+    if isinstance(source, Mapping):
+        return _named(spark, source[table]).schema
+    path = table_path(source, table)
+    return _file_schema(spark, path, modified_at(spark, path))
+
+
+@lru_cache(maxsize=128)
+def _file_schema(spark: SparkSession, path: str, _modified: int) -> StructType:
+    """Reading a schema takes a Spark job, so it is remembered until the path changes."""
+    return spark.read.parquet(path).schema

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartferry.operators.joins import join_null_safe
+from chartferry.plans.conversion.concept_map import ConceptMap
 from chartferry.plans.conversion.convert import (
     OPTICAL_RX_MAP,
     VALUE,
@@ -19,7 +19,8 @@ from chartferry.plans.conversion.forms import FormTree
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, output_folder
-from chartferry.sources.stored import BatchLog, KeyedTable
+from chartferry.sources.stored import BatchLog, KeyedTable, rows_with_keys
+from chartferry.sources.tables import read_table
 from chartferry.streaming.feeds import Feed
 
 
@@ -55,11 +56,21 @@ def stream_conversion(
     values that it feeds are merged again.
     """
     folder = output_folder(spark, out_dir, "conversion-feed")
-    conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
+    conversion = Conversion(
+        events=feed.read(spark, source, "clinical_event"),
+        people=read_table(spark, source, "person"),
+        visit_aliases=read_table(spark, source, "encntr_alias"),
+        concept_map=ConceptMap.load(spark, source, map_file),
+        rules=PRESCRIPTION_RULES,
+        since=settings.days_from_today(-days),
+        settings=settings,
+    )
     conversion.concept_map.report_problems(f"{folder}/map_problems")
     tree = conversion.tree()
     parts = conversion.extract(tree).select(*VALUE_KEY, "result_text", VALUE)
-    levels = [BatchLog(spark, f"{folder}/{name}", rows.schema) for name, rows in tree._asdict().items()]
+    levels = [
+        BatchLog(spark, f"{folder}/{name}", rows.schema) for name, rows in tree._asdict().items()
+    ]
     extracted = BatchLog(spark, f"{folder}/extracted", parts.schema)
     converted = KeyedTable(spark, f"{folder}/converted", merge_values(parts).schema, VALUE_KEY)
 
@@ -70,12 +81,11 @@ def stream_conversion(
         extracted.append(reduce(DataFrame.unionByName, completed), batch)
         affected = extracted.read([batch])
         if earlier := extracted.batches(before=batch):
-            keys = affected.select(*VALUE_KEY).distinct()
-            siblings = join_null_safe(extracted.read(earlier), keys, VALUE_KEY, "left_semi")
+            siblings = rows_with_keys(extracted.read(earlier), affected, VALUE_KEY)
             affected = affected.unionByName(siblings)
         converted.upsert(merge_values(affected))
 
-    feed.run(feed.read(spark, source, "clinical_event"), store, folder)
+    feed.run(conversion.events, store, folder)
     return converted.read()
 
 
