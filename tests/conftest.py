@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chartferry.operators import running
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import as_if_large, write_tables
+
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         .appName("chartferry-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Queries on tiny tables end before the optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -48,8 +52,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: shuffled joins and sliced hot keys."""
-    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def large(spark):
+    """Run the test as if its tables were large."""
+    with as_if_large(spark):
         yield

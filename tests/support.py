@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartferry.definitions import sql_definition
+from chartferry.operators import running
+from chartferry.sources.folders import Ledger
 from chartferry.sources.schemas import SCHEMAS, declared_schema
 from chartferry.sources.tables import literal_table
 
@@ -88,3 +91,32 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Make small tables take the paths of large ones: shuffled joins and sliced hot keys."""
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch.object(running, "MIN_SLICE_ROWS", 1):
+        yield
+
+
+class Stop(Exception):
+    """Stands for a run that dies."""
+
+
+def stop_before_recording(is_fatal):
+    """Let a run die between writing an output and recording it, where ``is_fatal(path)`` says."""
+    record = Ledger.record
+
+    def record_or_stop(ledger, name, content=""):
+        if is_fatal(f"{ledger.path}/{name}"):
+            raise Stop(name)
+        record(ledger, name, content)
+
+    return mock.patch.object(Ledger, "record", record_or_stop)
+
+
+def physical_plan(result):
+    """The text of the physical plan; after an action, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
