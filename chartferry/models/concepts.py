@@ -92,7 +92,9 @@ def _code_vectors(results: DataFrame, labels: DataFrame) -> DataFrame:
     weighted = join_summary(counts, spread, ["part", "token"]).withColumn(
         "weight", F.col("count") * F.log1p(all_codes / F.col("codes"))
     )
-    lengths = weighted.groupBy("event_cd", "part").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    lengths = weighted.groupBy("event_cd", "part").agg(
+        F.expr("sqrt(sum(weight * weight))").alias("length")
+    )
     vectors = join_summary(weighted, lengths, ["event_cd", "part"]).selectExpr(
         "event_cd", "part", "token", "weight / length AS weight"
     )

@@ -55,7 +55,7 @@ def finding_phrase_groups(
         ``finding_group``, and that group's most charted phrase and total count.
     """
     phrase = ["result_text", "result_val"]
-    normal = first_match(Rule(titled(title), quoted(text)) for title, text in NORMAL_PHRASES.items())
+    normal = first_match(Rule(titled(name), quoted(text)) for name, text in NORMAL_PHRASES.items())
     plain = loose("result_val", strip=" .")
     terms = (
         current_forms(spark, source, settings)

@@ -43,7 +43,8 @@ def admission_no_show_model(
         )
         .distinct()
     )
-    is_history = F.col("exp_admission_time") < moment(months_before(settings.today, held_out_months))
+    history_end = months_before(settings.today, held_out_months)
+    is_history = F.col("exp_admission_time") < moment(history_end)
     if saved_model is None:
         model = fit_classifier(admissions.where(is_history), list(features), "no_show")
         model.write().overwrite().save(f"{output_folder(spark, out_dir, 'no-shows')}/model")

@@ -51,7 +51,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label linked nodes with the least node that they can reach.
 
-    Each pass hangs every node under its least neighbour and contracts the resulting trees. The
+    Each pass hangs every node under its least neighbour and collapses the resulting trees. The
     number of nodes that still have an edge at least halves every two passes.
 
     Args:

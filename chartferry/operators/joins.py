@@ -60,7 +60,8 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose ``column`` lies between its least and greatest value in the batch.
 
-    The bounds reach the Parquet scan, which skips files outside them.
+    The bounds are computed at once, since only constants let a Parquet scan skip files.
     """
-    low, high = batch.select(F.min(column)).scalar(), batch.select(F.max(column)).scalar()
-    return table.where(F.col(column).between(low, high))
+    kind = batch.schema[column].dataType
+    bounds = batch.select(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return table.where(F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds)))

@@ -20,7 +20,7 @@ NON_FIELD_INPUT_TYPES = (0, 1, 21)
 def code_labels(spark: SparkSession, source: Source) -> DataFrame:
     """One ``code_display`` per labelled ``event_cd``."""
     codes = read_setup_table(spark, source, "code_value")
-    return codes.groupBy(F.col("code").alias("event_cd")).agg(F.min("display").alias("code_display"))
+    return codes.groupBy("code").agg(F.min("display")).toDF("event_cd", "code_display")
 
 
 def fields_in_effect(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.text import numeric_code
-from chartferry.operators.joins import DELETED, INSERTED, UPDATED, compare_tables
+from chartferry.operators.joins import DELETED, INSERTED, UPDATED, compare_tables, join_summary
 from chartferry.operators.ranking import first_per_key
 from chartferry.sources.csv_dialect import LOADED, parse_lines, read_lines
 from chartferry.sources.folders import Folder, materialize, output_folder, write_table
@@ -100,7 +100,7 @@ class ConceptMap:
         """The rows whose ``column`` occurs in ``map_field`` of some usable line."""
         if self._small is None:
             known = self.lines.where("usable").select(F.col(map_field).alias(column))
-            return rows.join(known, column, "left_semi")
+            return join_summary(rows, known.distinct(), column, "left_semi")
         known = self._small.filter(self._small["usable"])[map_field].drop_null().unique()
         return rows.where(F.col(column).isin(known.to_pylist()))
 
@@ -117,8 +117,7 @@ class ConceptMap:
     def report_problems(self, path: str) -> None:
         """Write :meth:`problems` for whoever keeps the map."""
         problems = self.problems()
-        problems = problems if self._small is None else problems.coalesce(1)
-        problems.write.mode("overwrite").parquet(path)
+        write_table(problems if self._small is None else problems.coalesce(1), path)
         log.info("rejected lines and non-numeric codes of the concept map are listed in %s", path)
 
 

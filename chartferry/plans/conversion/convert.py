@@ -1,4 +1,4 @@
-"""The conversion itself: map results to concepts, identify the patient, rewrite and merge values."""
+"""The conversion: map results to concepts, identify the patient, rewrite and merge values."""
 
 from __future__ import annotations
 
@@ -80,21 +80,24 @@ class Conversion:
             self.concept_map.narrow(tree.results, "event_cd", "event_cd"),
         )
 
+    def identify(self, forms: DataFrame) -> DataFrame:
+        """The forms of real patients, once per live ``mrn`` and live ``csn``."""
+        mrns = live_mrns(self.people.where(is_real_patient()), self.settings)
+        csns = live_csns(self.visit_aliases, self.settings)
+        return forms.join(mrns, "person_id").join(csns, "encntr_id")
+
+    def translate(self, results: DataFrame) -> DataFrame:
+        """Flattened results once per map line, with its concept and the rewritten value."""
+        mapped = results.join(self.concept_map.targets(), FIELD)
+        return mapped.withColumn(VALUE, first_match(self.rules, otherwise="result_val"))
+
     def extract(self, tree: FormTree | None = None) -> DataFrame:
-        """One row per result, map line, live MRN and live CSN, with its rewritten value.
+        """One row per result, map line, live MRN and live CSN, of the whole tree or of a part.
 
         Results of test patients, and results that lack any of the three, drop out.
         """
         tree = self.tree() if tree is None else tree
-        mrns = live_mrns(self.people.where(is_real_patient()), self.settings)
-        csns = live_csns(self.visit_aliases, self.settings)
-        identified = tree.forms.join(mrns, "person_id").join(csns, "encntr_id")
-        return (
-            tree.with_forms(identified)
-            .flatten()
-            .join(self.concept_map.targets(), FIELD)
-            .withColumn(VALUE, first_match(self.rules, otherwise="result_val"))
-        )
+        return self.translate(tree.with_forms(self.identify(tree.forms)).flatten())
 
     def values(self) -> DataFrame:
         """The converted table: one merged value per record and concept."""

@@ -17,7 +17,6 @@ from chartferry.sources.tables import Source, read_table
 # The result statuses that count as charted: signed, and two kinds of amended.
 ACCEPTED_STATUSES = (25, 34, 35)
 
-FORM_COLUMNS = ("form_event_id", "person_id", "encntr_id", "form_name", "form_datetime")
 RESULT_COLUMNS = ("event_id", "result_datetime", "result_text", "event_cd", "result_val")
 
 

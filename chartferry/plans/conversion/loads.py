@@ -56,8 +56,8 @@ class Backfill:
         for first in range(0, len(pending), months_per_step):
             months = pending[first : first + months_per_step]
             tree = self._tree.since(datetime.combine(months[0], time()))
-            values = self._values(tree.with_forms(tree.forms.where(F.col("form_month").isin(months))))
-            writer = values.write.partitionBy("form_month").mode("overwrite")
+            tree = tree.with_forms(tree.forms.where(F.col("form_month").isin(months)))
+            writer = self._values(tree).write.partitionBy("form_month").mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
             for month in months:
                 self._ledger.record(month.isoformat())

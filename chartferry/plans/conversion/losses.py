@@ -82,9 +82,8 @@ def preadmit_chart_readiness(
     """For each patient on the pre-admission worklist: how many results reach the new system?"""
     conversion = Conversion.open(spark, source, map_file, days, settings)
     admissions = covered_admissions(read_table(spark, source, "pat_enc_hsp"), settings)
-    expected = conversion.people.select("pat_id", "person_id").join(
-        admissions.select("pat_id").distinct(), "pat_id", "left_semi"
-    )
+    booked = admissions.select("pat_id").distinct()
+    expected = join_summary(conversion.people, booked, "pat_id", "left_semi").select("person_id")
 
     charted = current_forms(spark, source, settings).since(conversion.since)
     charted = charted.with_forms(charted.forms.join(expected, "person_id", "left_semi"))

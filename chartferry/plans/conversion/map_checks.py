@@ -91,8 +91,8 @@ def code_usage_profile(
     )
     codes = materialize(codes, "code-usage")
     all_uses = codes.select(F.sum("usage_count")).scalar()
-    in_map = ConceptMap.load(spark, source, map_file).entries.select("event_cd", "usable").distinct()
-    return codes.join(in_map, "event_cd", "left").select(
+    in_map = ConceptMap.load(spark, source, map_file).entries.select("event_cd", "usable")
+    return codes.join(in_map.distinct(), "event_cd", "left").select(
         "event_cd",
         "event_name",
         "usage_count",
@@ -115,9 +115,10 @@ def unmapped_results(
     The reason is ``other_section`` or ``other_form`` if the map knows the code somewhere else.
     """
     concept_map = ConceptMap.load(spark, source, map_file)
-    results = current_forms(spark, source, settings).since(settings.days_from_today(-days)).flatten()
+    recent = current_forms(spark, source, settings).since(settings.days_from_today(-days))
     dropped = (
-        results.join(concept_map.targets(), FIELD, "left_anti")
+        recent.flatten()
+        .join(concept_map.targets(), FIELD, "left_anti")
         .groupBy(*FIELD)
         .agg(
             F.count("*").alias("result_count"),

@@ -67,6 +67,7 @@ DETAIL_LABELS = {
     ),
     "Glass Type": ("Vision Correction Type GL",),
     "Prism Type": ("Vision Correction Prism Type GL",),
+    "Expiration": ("Vision Correction Expiration Date GL",),
     "Rec enhancement": ("Vision Correct Recommend Lens Enhance GL",),
     "Rec enhancement subs": ("Correct Recommend Lens Enhance Sub GL",),
 }
@@ -83,7 +84,7 @@ def normal_flag(condition: str, phrase: str) -> Rule:
 
 
 def presence_flag(condition: str, absent: str) -> Rule:
-    """``'0'`` if the value is exactly the word for absence; ``'1'`` for anything else, even null."""
+    """``'0'`` if the value is exactly ``absent``; ``'1'`` for anything else, even null."""
     return Rule(condition, f"IF(result_val = {quoted(absent)}, '0', '1')")
 
 
@@ -92,8 +93,9 @@ def class_by_form(condition: str, forms: tuple[str, ...], listed: str, unlisted:
     return Rule(condition, f"IF(form_name IN ({quoted(*forms)}), {quoted(listed, unlisted)})")
 
 
-def labelled(condition: str, prefix: str, value: str = "result_val") -> Rule:
+def labelled(condition: str, prefix: str, is_date: bool = False) -> Rule:
     """The value behind a prefix, so that it stays readable once merged. Null stays null."""
+    value = packed_date_sql("result_val") if is_date else "result_val"
     return Rule(condition, f"{quoted(prefix)} || {value}")
 
 
@@ -127,15 +129,13 @@ PRESCRIPTION_RULES = (
         packed_date_sql("result_val"),
     ),
     Rule(titled("Tonometry Time of Day"), packed_time_sql("result_val")),
-    labelled(
-        titled("Vision Correction Expiration Date GL"),
-        "Expiration: ",
-        packed_date_sql("result_val"),
+    *(
+        labelled(titled(*titles), f"{label}: ", is_date=label == "Expiration")
+        for label, titles in DETAIL_LABELS.items()
     ),
-    *(labelled(titled(*titles), f"{label}: ") for label, titles in DETAIL_LABELS.items()),
 )
 
 
 def expected_phrase() -> Column:
     """The normal phrase that a mapped result is tested against; null if no flag rule applies."""
-    return first_match(Rule(condition, quoted(phrase)) for _, condition, phrase in _flagged_fields())
+    return first_match(Rule(condition, quoted(text)) for _, condition, text in _flagged_fields())

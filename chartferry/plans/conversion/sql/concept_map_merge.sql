@@ -1,6 +1,7 @@
 WITH last_lines AS (
     SELECT file_name,
-           struct_pack(source_form, source_section, event_cd, target_exam_area, target_data_element) AS k,
+           struct_pack(source_form, source_section, event_cd, target_exam_area,
+                       target_data_element) AS k,
            struct_pack(target_cui, target_format) AS v
     FROM ${concept_map_load}
     WHERE usable AND event_cd IS NOT NULL

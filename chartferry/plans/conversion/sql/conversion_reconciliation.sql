@@ -1,7 +1,8 @@
 WITH counted AS (
     SELECT form_name, p.person_id IS NOT NULL AS known, name_last_key,
            (SELECT count(*) FROM ${general_map} m
-            WHERE m.event_cd = r.event_cd AND source_form = form_name AND source_section = section_name
+            WHERE m.event_cd = r.event_cd
+              AND source_form = form_name AND source_section = section_name
            ) AS lines,
            (SELECT count(*) FROM ${patient_numbers} n
             WHERE n.person_id = r.person_id AND mrn_end > TIMESTAMP '2025-07-01') AS mrns,

@@ -12,7 +12,8 @@ WITH live AS (
     UNION
     SELECT 'csn', encntr_id FROM clinical_event
 )
-SELECT id_kind, entity_id, count(shared) AS live_entries, count(DISTINCT number) AS distinct_numbers,
+SELECT id_kind, entity_id, count(shared) AS live_entries,
+       count(DISTINCT number) AS distinct_numbers,
        coalesce(bool_or(shared), false) AS is_shared
 FROM charted LEFT JOIN entries USING (id_kind, entity_id)
 WHERE entity_id IS NOT NULL

@@ -15,6 +15,8 @@ CASE WHEN result_text = 'Normal External Exam' THEN 'External exam unremarkable'
         ('Vessels', 'Vessels', 'Vessels', 'Unremarkable course and caliber'),
         ('Vitreous', 'Vitreous', 'Vitreous', 'Clear')
     ) parts (stem, right_name, left_name, phrase)
-    WHERE result_text = stem || ' OD' AND target_data_element = 'Right Eye ' || right_name || ' Normal'
-       OR result_text = stem || ' OS' AND target_data_element = 'Left Eye ' || left_name || ' Normal'
+    WHERE result_text = stem || ' OD'
+          AND target_data_element = 'Right Eye ' || right_name || ' Normal'
+       OR result_text = stem || ' OS'
+          AND target_data_element = 'Left Eye ' || left_name || ' Normal'
 ) END

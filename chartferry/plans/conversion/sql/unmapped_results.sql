@@ -8,7 +8,8 @@ WITH lines AS ${general_map}, dropped AS (
     GROUP BY ALL
 )
 SELECT form_name, section_name, event_cd,
-       CASE WHEN event_cd IN (SELECT event_cd FROM lines WHERE source_form = form_name) THEN 'other_section'
+       CASE WHEN event_cd IN (SELECT event_cd FROM lines WHERE source_form = form_name)
+            THEN 'other_section'
             WHEN event_cd IN (SELECT event_cd FROM lines) THEN 'other_form'
             ELSE 'unknown_code' END AS reason,
        result_count, patients, last_result

@@ -9,7 +9,8 @@ WITH RECURSIVE links AS (
     WHERE parent IS NULL OR parent = event_id OR parent NOT IN (SELECT event_id FROM links)
     UNION ALL
     SELECT child.event_id, outcome, top_event_id, depth + 1
-    FROM descent JOIN links child ON child.parent = descent.event_id AND child.parent <> child.event_id
+    FROM descent
+    JOIN links child ON child.parent = descent.event_id AND child.parent <> child.event_id
 )
 SELECT event_id, coalesce(outcome, 'cyclic') AS outcome, top_event_id, depth
 FROM links LEFT JOIN descent USING (event_id)

@@ -2,7 +2,8 @@ WITH results AS (
     SELECT *, event_title_text AS pivot_column FROM clinical_event
     WHERE result_val IS NOT NULL AND event_title_text IS NOT NULL
 ), header AS (
-    SELECT pivot_column, (row_number() OVER (ORDER BY min(clinical_event_id)))::INT AS column_position
+    SELECT pivot_column,
+           (row_number() OVER (ORDER BY min(clinical_event_id)))::INT AS column_position
     FROM results
     GROUP BY pivot_column
 )

@@ -7,7 +7,8 @@ WITH live AS (
 SELECT trim(form.description, ' ') AS form_name, trim(form.definition, ' ') AS form_def,
        trim(part.description, ' ') AS section, trim(part.definition, ' ') AS section_def,
        (SELECT min(display) FROM site_reference label
-        WHERE label.source_table = 'code_value' AND label.code = field.event_cd) AS event_code_display,
+        WHERE label.source_table = 'code_value' AND label.code = field.event_cd
+       ) AS event_code_display,
        field.event_cd, field.task_assay_cd, field.mnemonic AS dta_mnemonic, form.definition
 FROM live form
 JOIN site_reference layout ON layout.dcp_form_instance_id = form.dcp_form_instance_id

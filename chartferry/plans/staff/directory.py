@@ -37,7 +37,8 @@ def resolve_staff(
     by_username = first_per_key(users.dropna(subset="username"), ["username"], ["person_id"])
     matched = join_summary(chart_aliases(personnel, settings), by_username, "username", "inner")
     members = first_per_key(matched, ["personnel_id"], ["username"])
-    return members.join(first_per_key(roles, ["personnel_id"], current_role_first()), "personnel_id")
+    current_roles = first_per_key(roles, ["personnel_id"], current_role_first())
+    return members.join(current_roles, "personnel_id")
 
 
 def staff_directory(

@@ -96,5 +96,7 @@ def sessions_by_role_held(spark: SparkSession, source: Source) -> DataFrame:
     return (
         join_as_of(sessions, history, "user_id", at="create_dttm", since="rpt_extract_dttm")
         .groupBy(month_start("create_dttm").alias("session_month"), "role_name")
-        .agg(F.count("*").alias("session_count"), F.count_distinct("user_id").alias("account_count"))
+        .agg(
+            F.count("*").alias("session_count"), F.count_distinct("user_id").alias("account_count")
+        )
     )

@@ -5,7 +5,8 @@ SELECT person_id, username,
             WHEN username IN (SELECT username FROM members JOIN personnel_role USING (personnel_id))
             THEN 'outranked'
             WHEN username IN (SELECT username FROM members) THEN 'no_role'
-            WHEN translate(trim(username, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            WHEN translate(trim(username, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                           'abcdefghijklmnopqrstuvwxyz')
                  IN (SELECT translate(trim(username, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                                       'abcdefghijklmnopqrstuvwxyz') FROM members) THEN 'spelling'
             ELSE 'no_alias' END AS outcome,

@@ -1,4 +1,5 @@
-SELECT DISTINCT name_full_formatted, username, role_name, ccmp_id, extension, 0::BIGINT AS session_number
+SELECT DISTINCT name_full_formatted, username, role_name, ccmp_id, extension,
+       0::BIGINT AS session_number
 FROM ${staff_directory}
 WHERE active_ind = 1 AND active_status_dt_tm < TIMESTAMP '2024-10-01 12:00:00'
   AND ccmp_id IS NOT NULL AND extension IS NOT NULL AND starts_with(role_name, 'CONNECT')

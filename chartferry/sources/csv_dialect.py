@@ -19,6 +19,7 @@ from chartferry.sources.folders import materialize
 LOADED = "loaded"
 MALFORMED = "malformed"
 TOO_LONG = "too_long"
+BAD_VALUE = "bad_value"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class CsvDialect:
         escape: Makes the next character literal in a field that is not enclosed.
         null_tokens: Fields written like this, enclosed or not, are null; so is an empty one.
         header_lines: How many lines to skip at the start of each file.
+        date_format: How dates are written. Other types are read as Spark casts them from text.
     """
 
     delimiter: str = ","
@@ -38,6 +40,7 @@ class CsvDialect:
     escape: str = "\\"
     null_tokens: tuple[str, ...] = ("NULL", "null", r"\N")
     header_lines: int = 1
+    date_format: str = "M/d/yyyy"
 
     def split(self, line: Column, count: int) -> Column:
         """The line's values as an array; null unless it is exactly ``count`` well-formed fields."""
@@ -51,6 +54,10 @@ class CsvDialect:
         well_formed = closed.rlike(rf"(?s)\A(?:{field}){{{count}}}\z")
         return F.when(well_formed, F.transform(written, self._value))
 
+    def typed(self, text: Column, kind: str) -> Column:
+        """A field's text as a value of a Spark type; null if it is not one."""
+        return F.try_to_date(text, self.date_format) if kind == "date" else text.try_cast(kind)
+
     def _value(self, written: Column) -> Column:
         tokens = [mark + token + mark for token in self.null_tokens for mark in ("", self.quote)]
         inside = F.substr(written, F.lit(2), F.length(written) - 2)
@@ -64,31 +71,35 @@ class CsvDialect:
 
 
 def parse_lines(
-    lines: DataFrame, widths: Mapping[str, int], dialect: CsvDialect = CsvDialect()
+    lines: DataFrame, columns: Mapping[str, int | str], dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
-    """Bind the fields of each line by position to text columns of declared widths.
+    """Bind the fields of each line by position to declared columns.
 
     Args:
         lines: ``file_name``, ``line_no`` (from 1) and ``line_text``.
-        widths: The columns in file order, each with the most characters it may hold.
+        columns: In file order, each with its greatest width if it is text, or else its Spark type.
 
     Returns:
         One row per line after the header: ``file_name``, ``line_no``, ``load_status`` and the
         columns, which are null unless the line is loaded. A bad line never stops the load.
     """
-    overflow = " OR ".join(f"length(fields[{i}]) > {n}" for i, n in enumerate(widths.values()))
-    status = (
-        F.when(F.isnull("fields"), MALFORMED).when(F.expr(overflow), TOO_LONG).otherwise(LOADED)
-    )
-    columns = (
-        f"IF(load_status = '{LOADED}', fields[{i}], NULL) AS `{name}`"
-        for i, name in enumerate(widths)
-    )
+    widths = {name: kind for name, kind in columns.items() if isinstance(kind, int)}
+    typed = {
+        name: dialect.typed(F.col(name), kind)
+        for name, kind in columns.items()
+        if name not in widths
+    }
+    overflow = " OR ".join(f"length(`{name}`) > {width}" for name, width in widths.items())
+    status = F.when(F.isnull("_fields"), MALFORMED).when(F.expr(overflow or "false"), TOO_LONG)
+    for name, value in typed.items():
+        status = status.when(F.isnotnull(name) & value.isNull(), BAD_VALUE)
+    if_loaded = (f"IF(load_status = '{LOADED}', `{name}`, NULL) AS `{name}`" for name in columns)
     return (
         lines.where(F.col("line_no") > dialect.header_lines)
-        .withColumn("fields", dialect.split(F.col("line_text"), len(widths)))
-        .withColumn("load_status", status)
-        .selectExpr("file_name", "line_no", "load_status", *columns)
+        .withColumn("_fields", dialect.split(F.col("line_text"), len(columns)))
+        .selectExpr("*", *(f"_fields[{i}] AS `{name}`" for i, name in enumerate(columns)))
+        .withColumns({"load_status": status.otherwise(LOADED), **typed})
+        .selectExpr("file_name", "line_no", "load_status", *if_loaded)
     )
 
 

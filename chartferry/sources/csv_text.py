@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chartferry.sources.folders import replacing_writer
+
 # Values may hold line breaks, so a reader cannot split a file. Short files keep reading parallel.
 ROWS_PER_FILE = 250_000
 LINE_END = "\n"
@@ -21,7 +23,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
 
     Null is written as empty text. If the rows are sorted, the files' names keep their order.
     """
-    rows.write.options(
+    replacing_writer(rows, path).options(
         **_DIALECT,
         lineSep=LINE_END,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -29,7 +31,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=rows_per_file,
-    ).csv(path, mode="overwrite")
+    ).csv(path)
 
 
 def read_csv(

@@ -9,10 +9,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The data files, checksums and markers that Spark's committers leave in an output folder.
+_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
+
 Folder = str | os.PathLike
 
 
@@ -32,19 +35,44 @@ def output_folder(spark: SparkSession, chosen: Folder | None, label: str) -> str
     return scratch_folder(spark, label) if chosen is None else os.fspath(chosen).rstrip("/")
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a path that is new or holds nothing but an earlier Spark output.
+
+    Raises:
+        FileExistsError: If the path holds anything else, which a mistyped folder would destroy.
+    """
+    names = list_names(rows.sparkSession, path)
+    if foreign := [name for name in names if not name.startswith(_SPARK_OUTPUT_PREFIXES)]:
+        raise FileExistsError(f"will not replace {path}: {foreign[0]} is not from an earlier write")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table, in place of an earlier one, and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into the shared scratch folder.
+    """Compute the rows once, into a new scratch folder that lasts as long as the application.
 
     Unlike a cache, the result outlives lost executors, ends the lineage and tells Spark its true
     size when it plans the next join.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, label)
+    rows.write.mode("errorifexists").parquet(own_folder)
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -74,11 +102,7 @@ class Ledger:
 
     def names(self) -> list[str]:
         """The names of all finished work, sorted."""
-        file_system, location = _locate(self.spark, self.path)
-        if not file_system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return sorted(name for name in names if not name.startswith("."))
+        return [name for name in list_names(self.spark, self.path) if not name.startswith(".")]
 
     def record(self, name: str, content: str = "") -> None:
         """Record a piece of work as finished."""

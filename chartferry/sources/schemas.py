@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructType
 
@@ -78,6 +79,7 @@ class SchemaError(ValueError):
     """An input table lacks a column that a job needs, or holds it with another type."""
 
 
+@cache
 def declared_schema(table: str) -> StructType:
     """The table's declared schema."""
     return StructType.fromDDL(SCHEMAS[table])

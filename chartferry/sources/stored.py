@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from chartferry.operators.joins import join_null_safe, within_range_of
 from chartferry.operators.ranking import first_per_key
-from chartferry.sources.folders import Ledger, materialize
+from chartferry.sources.folders import Ledger, materialize, replacing_writer
 from chartferry.sources.tables import literal_table
 
 _SNAPSHOT = "snapshot"
@@ -46,7 +46,7 @@ class BatchLog:
         """Add a batch, unless one of that number is already finished."""
         if batch not in self.batches():
             folder = f"{self.path}/batch={batch}"
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+            replacing_writer(rows.select(*self.schema.names), folder).parquet(folder)
             self._ledger.record(str(batch))
 
     def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> None:
@@ -111,7 +111,7 @@ class KeyedTable:
             deltas = self._read_deltas(folders[1:]).unionByName(changes)
             kind, content = _SNAPSHOT, self._apply(snapshot, deltas)
         name = f"{version:010d}-{kind}"
-        content.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        replacing_writer(content, f"{self.path}/{name}").parquet(f"{self.path}/{name}")
         self._ledger.record(name)
 
     def keep_first(self, rows: DataFrame, order: Sequence[Column]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,6 @@ from chartferry.plans.conversion.convert import (
     Conversion,
     merge_values,
 )
-from chartferry.plans.conversion.forms import FormTree
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, output_folder
@@ -67,18 +65,25 @@ def stream_conversion(
     )
     conversion.concept_map.report_problems(f"{folder}/map_problems")
     tree = conversion.tree()
+    identified = conversion.identify(tree.forms)
     parts = conversion.extract(tree).select(*VALUE_KEY, "result_text", VALUE)
-    levels = [
-        BatchLog(spark, f"{folder}/{name}", rows.schema) for name, rows in tree._asdict().items()
-    ]
+    forms = BatchLog(spark, f"{folder}/forms", identified.schema)
+    sections = BatchLog(spark, f"{folder}/sections", tree.sections.schema)
+    results = BatchLog(spark, f"{folder}/results", tree.results.schema)
+    form_sections = BatchLog(
+        spark, f"{folder}/form_sections", identified.join(tree.sections, "form_event_id").schema
+    )
     extracted = BatchLog(spark, f"{folder}/extracted", parts.schema)
     converted = KeyedTable(spark, f"{folder}/converted", merge_values(parts).schema, VALUE_KEY)
 
     def store(events: DataFrame, batch: int) -> None:
-        for level, rows in zip(levels, replace(conversion, events=events).tree()):
-            level.append(rows, batch)
-        completed = map(conversion.extract, _completed_chains(levels, batch))
-        extracted.append(reduce(DataFrame.unionByName, completed), batch)
+        arrived = replace(conversion, events=events).tree()
+        forms.append(conversion.identify(arrived.forms), batch)
+        sections.append(arrived.sections, batch)
+        results.append(arrived.results, batch)
+        form_sections.append(_new_matches(forms, sections, "form_event_id", batch), batch)
+        completed = _new_matches(form_sections, results, "section_event_id", batch)
+        extracted.append(conversion.translate(completed), batch)
         affected = extracted.read([batch])
         if earlier := extracted.batches(before=batch):
             siblings = rows_with_keys(extracted.read(earlier), affected, VALUE_KEY)
@@ -89,19 +94,11 @@ def stream_conversion(
     return converted.read()
 
 
-def _completed_chains(levels: list[BatchLog], batch: int) -> list[FormTree]:
-    """Trees that hold, once each, the chains of form, section and result with a row of the batch.
+def _new_matches(left: BatchLog, right: BatchLog, key: str, batch: int) -> DataFrame:
+    """The rows that a batch adds to the join of two logs.
 
-    They are told apart by the highest level at which the chain has a new row.
+    One side of each join is the batch alone, so a small batch never shuffles the history.
     """
-    new = FormTree(*(level.read([batch]) for level in levels))
-    if not (earlier := levels[0].batches(before=batch)):
-        return [new]
-    old = FormTree(*(level.read(earlier) for level in levels))
-    both = FormTree(*(level.read([*earlier, batch]) for level in levels))
-    wanted = new.results.select("section_event_id").distinct()
-    return [
-        FormTree(new.forms, both.sections, both.results),
-        FormTree(old.forms, new.sections, both.results),
-        FormTree(old.forms, old.sections.join(wanted, "section_event_id", "left_semi"), new.results),
-    ]
+    earlier = left.batches(before=batch)
+    matches = left.read([batch]).join(right.read([*earlier, batch]), key)
+    return matches.unionByName(left.read(earlier).join(right.read([batch]), key))

@@ -105,7 +105,7 @@ def stream_sessions_on_assignment(
     """
     folder = output_folder(spark, out_dir, "assignment-feed")
     sessions = feed.read(spark, source, "connect_session").select(*SESSION_KEY).dropna()
-    assignments = feed.read(spark, source, "personnel_assignment").select("personnel_id", START, END)
+    assignments = feed.read(spark, source, "personnel_assignment").drop("care_position_name")
     holders = account_holders(read_table(spark, source, "personnel"))
 
     def by_account(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ TIMES = [time + step * TICK for time in BOUNDARIES for step in (-1, 0, 1)]
 
 TEXTS = [
     *("", " ", "NULL", "null", "\\N", "Absent", "absent", "1", "0", "a; b", " padded ", "#"),
-    *('say "ah", please', "two\nlines", "cr\r\nlf", "back\\slash\\", "é", "é", "￿", "😀"),
+    *('say "ah", please', "two\nlines", "cr\r\nlf", "back\\slash\\", "é", "e\u0301", "\uffff", "😀"),
     *("0:2025030902300000:0.000000:0:0", "0:2024022923595900", "0:2025023012000000", "0:", "0:20"),
     *("0:0000010100000000", "0:0001010100000000", "0:2025010124000000", "0:2025010100006000"),
 ]
@@ -163,7 +163,7 @@ def _visit_aliases(dice):
     return [
         dice.record(
             {"encntr_id": number % 23},
-            alias=dice.mostly(f"V{dice.randrange(40)}", "", "😀", "￿"),
+            alias=dice.mostly(f"V{dice.randrange(40)}", "", "😀", "\uffff"),
             encntr_alias_type_cd=dice.mostly(1077, 1),
             end_effective_dt_tm=dice.mostly(FOREVER, *TIMES[-9:]),
         )
@@ -180,10 +180,10 @@ def _map_lines(dice):
     def line(form, section, code):
         title, element, _ = FIELDS[code]
         number = dice.mostly(f"{100 + code}", f" {100 + code}.00 ", "TBD", f"{100 + code}.5")
-        area = dice.mostly("Slit Lamp/Fundus", "Slit Lamp Fundus", "slit lamp/fundus", 'It\'s "a", b')
+        area = dice.mostly("Slit Lamp/Fundus", "Slit Lamp Fundus", "slit lamp/fundus", '"a", b')
         cui = dice.mostly(f"EYE#{104 if code == 2 else 100 + len(element)}", "EYE#101", "EYE_104")
-        fields = form, section, title, number, area, element, cui, dice.pick("0 or 1", "String"), "é"
-        return ",".join(map(written, fields))
+        kind = dice.pick("0 or 1", "String")
+        return ",".join(map(written, [form, section, title, number, area, element, cui, kind, "é"]))
 
     records = []
     for name in ("general.csv", "slit_fundus.csv", "optical_rx.csv", "revised.csv"):
@@ -255,7 +255,9 @@ def _admissions(dice):
 
         def coverage():
             end = dice.pick(None, expected, expected - TICK, FOREVER)
-            return dice.record(line=dice.pick(1, 2, 3), coverage_id=dice.randrange(5), term_date=end)
+            return dice.record(
+                line=dice.pick(1, 2, 3), coverage_id=dice.randrange(5), term_date=end
+            )
 
         return dice.record(
             {"pat_enc_csn_id": number},
@@ -305,7 +307,7 @@ def _staff(dice):
         return dice.record(
             {"personnel_id": skewed("P", 125)},
             role_id=dice.pick("r1", "r1", "r2"),
-            role_name=dice.pick("CONNECT Nurse", "CONNECT 😀", "CONNECT ￿", "connect", "Clerk"),
+            role_name=dice.pick("CONNECT Nurse", "CONNECT 😀", "CONNECT \uffff", "connect", "Clerk"),
             **sync(),
         )
 
@@ -353,10 +355,11 @@ def _staff(dice):
         )
         for number in range(120)
     ]
+    one_offs = [{"session_id": "s", "user_id": f"A{n}", "create_dttm": NOW} for n in range(70, 90)]
     return {
         "prsnl": users,
         "personnel": members,
         "personnel_role": dice.delivered([role() for _ in range(450)]),
-        "connect_session": dice.delivered([session() for _ in range(350)]),
+        "connect_session": dice.delivered([session() for _ in range(350)] + one_offs),
         "personnel_assignment": dice.delivered([claim() for _ in range(400)]),
     }

@@ -17,9 +17,12 @@ def spark(tmp_path_factory):
         .appName("chartferry-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Queries on tiny tables end before the optimising compiler would pay off.
+        # These five cut the fixed cost of thousands of queries on tiny tables.
         .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -3,7 +3,9 @@
 import csv
 import gzip
 import random
-from datetime import datetime
+from datetime import date, datetime
+
+import pytest
 
 from chartferry.sources.csv_dialect import CsvDialect, parse_lines, read_lines
 from chartferry.sources.csv_text import read_csv, write_csv
@@ -12,10 +14,10 @@ from tests.support import bag, frame, rows_of, session_settings
 WIDTHS = {"a": 8, "b": 8}
 
 
-def parse(spark, lines, dialect=CsvDialect()):
+def parse(spark, lines, dialect=CsvDialect(), columns=WIDTHS):
     numbered = [("map.csv", number, line) for number, line in enumerate(["a,b", *lines], 1)]
     raw = frame(spark, "file_name string, line_no bigint, line_text string", numbered)
-    return [row[2:] for row in sorted(rows_of(parse_lines(raw, WIDTHS, dialect)))]
+    return [row[2:] for row in sorted(rows_of(parse_lines(raw, columns, dialect)))]
 
 
 def random_texts(count, alphabet):
@@ -59,6 +61,22 @@ def test_another_dialect(spark):
     assert found == [("loaded", "a|'b", "c|d"), ("loaded", None, "NULL")]
 
 
+def test_dates_and_numbers_must_be_readable(spark):
+    good = {"02/29/2024,1.5": (date(2024, 2, 29), 1.5), "3/1/2024,": (date(2024, 3, 1), None)}
+    bad = ["02/30/2024,1", "2024-02-01,1", "3/1/24,1", "3/1/2024 x,1", "NULL,many"]
+    found = parse(spark, [*good, *bad], columns={"day": "date", "share": "double"})
+    assert found[: len(good)] == [("loaded", *values) for values in good.values()]
+    assert found[len(good) :] == [("bad_value", None, None)] * len(bad)
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, large):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 301)]
     (tmp_path / "a b+c.csv").write_text("\r\n".join(lines))
@@ -73,7 +91,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, large):
 
 
 def test_any_text_survives_a_write_and_read(spark, tmp_path):
-    texts = [*random_texts(3000, 'a,"\\ \n\r\t#\x00é﻿'), "NULL", "\\N", "first", "x" * 50_000]
+    texts = [*random_texts(3000, 'a,"\\ \n\r\t#\x00é\ufeff'), "NULL", "\\N", "first", "x" * 50_000]
     rows = [(text, text) for text in texts] + [("first", "last"), ("", "")]
     write_csv(frame(spark, "first string, last string", rows), str(tmp_path), rows_per_file=100)
     assert bag(read_csv(spark, str(tmp_path))) == bag(rows)

@@ -37,13 +37,15 @@ def test_patients_and_visits_per_code(spark, folder):
 
 def test_accounts_per_day_and_trailing_period(spark, folder):
     exact = f"""
-        WITH used AS (SELECT DISTINCT user_id, create_dttm::DATE AS d FROM ({sql_definition("sign_ins")}))
+        WITH used AS (
+            SELECT DISTINCT user_id, create_dttm::DATE AS d FROM ({sql_definition("sign_ins")}))
         SELECT today, count(*) FILTER (d = today), count(DISTINCT user_id)
         FROM (SELECT DISTINCT d AS today FROM used)
         JOIN used ON d <= today AND d > today - INTERVAL 9 MONTH
         GROUP BY ALL"""
     assert keyed(jobs.approx_active_accounts(spark, folder)) == {
-        day: [near(daily), near(trailing)] for day, daily, trailing in rows_of(run_sql(folder, exact))
+        day: [near(daily), near(trailing)]
+        for day, daily, trailing in rows_of(run_sql(folder, exact))
     }
 
 

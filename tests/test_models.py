@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartferry import jobs
 from chartferry.definitions import sql_definition
+from chartferry.sources.schemas import SCHEMAS
 from chartferry.sources.tables import read_table
 from tests.awkward import FOREVER, NOW
 from tests.support import bag, rows_of, run_sql, tables
@@ -100,7 +101,7 @@ def test_no_input_gives_no_rows(spark, empty_dir, name):
 
 def test_fields_recharted_under_new_codes_get_their_old_concepts(spark, data_dir):
     folder, shift = data_dir / "sf0.01", 10**9
-    source = {name: read_table(spark, folder, name) for name in ("concept_map_line", "site_reference")}
+    source = {name: read_table(spark, folder, name) for name in SCHEMAS}
     recoded = F.col("event_end_dt_tm") >= "2025-06-01"
     source["clinical_event"] = read_table(spark, folder, "clinical_event").withColumns(
         {
@@ -125,12 +126,13 @@ def charted(*results):
 def test_values_decide_between_like_titles_and_strangers_get_no_proposal(spark):
     lines = ["header", "F,S,,1,Base,Pressure,C1,,", "F,S,,2,Base,Acuity,C2,,", "broken"]
     known = [(1, "Eye reading", "17"), (2, "Eye reading", "20/30")]
-    unknown = [(3, "EYE READING ", "20/40"), (4, "Diet", "Vegan"), (5, None, ""), (None, "Eye", "1")]
+    unknown = [(3, "EYE READING ", "20/40"), (4, "Diet", "Vegan"), (5, None, "")]
     source = tables(
         spark,
-        clinical_event=charted(*known, *unknown),
+        clinical_event=charted(*known, *unknown, (None, "Eye reading", "1")),
         concept_map_line=[
-            {"file_name": "general.csv", "line_no": n, "line_text": t} for n, t in enumerate(lines, 1)
+            {"file_name": "general.csv", "line_no": n, "line_text": line}
+            for n, line in enumerate(lines, 1)
         ],
         site_reference=[],
     )

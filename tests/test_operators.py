@@ -61,10 +61,10 @@ def test_top_rows_per_key(spark, skewed, count):
 
 def test_lists_keep_repeats_and_empty_values_in_order(spark):
     rows = [(1, "B", "x"), (1, None, "a"), (1, "A", "y"), (1, "A", None), (1, "B", "x")]
-    rows += [(2, "A", None), (None, "A", ""), (None, "A", ""), (3, "A", "😀"), (3, "A", "￿")]
+    rows += [(2, "A", None), (None, "A", ""), (None, "A", ""), (3, "A", "😀"), (3, "A", "\uffff")]
     table = frame(spark, "k int, title string, v string", rows)
     listed = list_values(table, ["k"], "v", "; ", order_by=["title"])
-    assert dict(rows_of(listed)) == {1: "y; x; x; a", 2: "", None: "; ", 3: "￿; 😀"}
+    assert dict(rows_of(listed)) == {1: "y; x; x; a", 2: "", None: "; ", 3: "\uffff; 😀"}
 
 
 def test_editions_are_compared_with_null_equal_to_null(spark):

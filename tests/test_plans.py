@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartferry import jobs
-from chartferry.operators.joins import join_summary
+from chartferry.operators.joins import join_summary, within_range_of
 from chartferry.plans.conversion import concept_map
 from tests.support import physical_plan, session_settings
 
@@ -29,7 +29,8 @@ def scans_of(table, plan):
 
 def test_a_conversion_filters_and_prunes_all_three_event_scans(spark, data_dir):
     plan = physical_plan(jobs.convert_exam(spark, data_dir / "sf0.001"))
-    forms, sections, results = (s.split("PushedFilters")[1] for s in scans_of("clinical_event", plan))
+    scans = scans_of("clinical_event", plan)
+    forms, sections, results = (scan.split("PushedFilters")[1] for scan in scans)
     assert all("GreaterThan(valid_until_dt_tm" in scan for scan in (forms, sections, results))
     assert "GreaterThanOrEqual(event_end_dt_tm" in forms
     assert "In(event_title_text" in forms and "In(event_title_text" in sections
@@ -57,3 +58,13 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), "key")
         assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in physical_plan(joined)
+
+
+def test_files_outside_a_batchs_range_are_not_read(spark, tmp_path):
+    spark.range(10_000, numPartitions=10).write.parquet(str(tmp_path / "history"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        history = spark.read.parquet(str(tmp_path / "history"))
+        nearby = within_range_of(history, spark.range(9_500, 9_600), "id")
+        assert len(nearby.collect()) == 100
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 1_000
