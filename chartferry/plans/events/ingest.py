@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -22,9 +23,9 @@ def event_ingest_validate(
 ) -> DataFrame:
     """Validate the event extract and store each version once.
 
-    Good rows go to ``out_dir/events``, partitioned by ``event_month``; the others go to
-    ``out_dir/quarantine`` with the reason as ``outcome``. Versions that either table already holds
-    are skipped, so a rerun, or a run after a stop, adds only what is missing.
+    Good rows go to ``out_dir/events``, partitioned by ``load`` and ``event_month``; the others go
+    to ``out_dir/quarantine`` with the reason as ``outcome``. Versions that either table already
+    holds are skipped, so a rerun, or a run after a stop, adds only what is missing.
 
     Returns:
         Each version of the extract with its stored outcome and the number of its ``deliveries``.
@@ -40,12 +41,14 @@ def event_ingest_validate(
         known = within_range_of(stored, extract, "clinical_event_id")
         checked = checked.join(known, "clinical_event_id", "left_anti")
 
+    # Appending to a folder would also publish the uncommitted files that a killed run left in it.
+    load = f"load={uuid.uuid4()}"
     rejected = checked.where(F.col("outcome") != ACCEPTED).distinct()
-    rejected.write.mode("append").parquet(f"{folder}/quarantine")
+    rejected.write.parquet(f"{folder}/quarantine/{load}")
     accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome").distinct()
     # Rebalancing gives each month well-sized files and splits the busy months over several tasks.
     writer = accepted.hint("rebalance", "event_month").write.partitionBy("event_month")
-    writer.mode("append").parquet(f"{folder}/events")
+    writer.parquet(f"{folder}/events/{load}")
 
     deliveries = extract.groupBy("clinical_event_id").agg(F.count("*").alias("deliveries"))
     return _stored_outcomes(spark, folder).join(deliveries, "clinical_event_id")
@@ -104,6 +107,6 @@ def _stored_outcomes(spark: SparkSession, folder: str) -> DataFrame | None:
     stored = None
     for table in (f"{folder}/quarantine", f"{folder}/events"):
         if is_folder(spark, table):
-            rows = reader.parquet(table).fillna({"outcome": ACCEPTED})
+            rows = reader.parquet(table).drop("load").fillna({"outcome": ACCEPTED})
             stored = rows if stored is None else stored.unionByName(rows)
     return stored

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartferry.plans.conversion.concept_map import ConceptMap
 from chartferry.plans.conversion.convert import (
@@ -76,11 +77,14 @@ def stream_conversion(
     extracted = BatchLog(spark, f"{folder}/extracted", parts.schema)
     converted = KeyedTable(spark, f"{folder}/converted", merge_values(parts).schema, VALUE_KEY)
 
-    def store(events: DataFrame, batch: int) -> None:
-        arrived = replace(conversion, events=events).tree()
-        forms.append(conversion.identify(arrived.forms), batch)
-        sections.append(arrived.sections, batch)
-        results.append(arrived.results, batch)
+    def store(arrived: DataFrame, batch: int) -> None:
+        arrived.persist()
+        try:
+            forms.append(conversion.identify(_unpack(arrived, "forms")), batch)
+            sections.append(_unpack(arrived, "sections"), batch)
+            results.append(_unpack(arrived, "results"), batch)
+        finally:
+            arrived.unpersist()
         form_sections.append(_new_matches(forms, sections, "form_event_id", batch), batch)
         completed = _new_matches(form_sections, results, "section_event_id", batch)
         extracted.append(conversion.translate(completed), batch)
@@ -90,10 +94,20 @@ def stream_conversion(
             affected = affected.unionByName(siblings)
         converted.upsert(merge_values(affected))
 
-    feed.run(conversion.events, store, folder)
+    feed.run(_pack(tree), store, folder)
     return converted.read()
 
 
+def _pack(tree: FormTree) -> DataFrame:
+    """The three levels as one stream, so that each is still filtered in its own file scan."""
+    levels = (rows.select(F.struct("*").alias(name)) for name, rows in tree._asdict().items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+
+
+def _unpack(packed: DataFrame, level: str) -> DataFrame:
+    return packed.where(F.isnotnull(level)).select(f"{level}.*")
+
+
 def _new_matches(left: BatchLog, right: BatchLog, key: str, batch: int) -> DataFrame:
     """The rows that a batch adds to the join of two logs.
 

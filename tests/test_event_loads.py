@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 
 import pytest
@@ -23,7 +24,18 @@ def test_overlapping_extracts_store_every_version_once(spark, source, awkward_di
     good, bad = (spark.read.parquet(str(tmp_path / name)) for name in ("events", "quarantine"))
     stored = good.select(*events.columns).union(bad.select(*events.columns))
     assert bag(stored) == bag(events.distinct())
-    assert (tmp_path / "events" / "event_month=2025-06-01").is_dir()
+    assert len(list(tmp_path.glob("events/load=*/event_month=2025-06-01"))) == 2
+
+
+def test_the_leftovers_of_a_killed_run_are_never_published(spark, source, awkward_dir, tmp_path):
+    finished, killed = tmp_path / "finished", tmp_path / "killed"
+    jobs.event_ingest_validate(spark, source, out_dir=finished)
+    # A run that is killed before its commit leaves the files of its finished tasks like this.
+    for marker in finished.rglob("_SUCCESS"):
+        target = killed / marker.parent.relative_to(finished)
+        shutil.copytree(marker.parent, target / "_temporary" / "0" / "task_1_0001_m_000000")
+    rerun = jobs.event_ingest_validate(spark, source, out_dir=killed)
+    assert_matches_definition(rerun, "event_ingest_validate", awkward_dir)
 
 
 def test_an_extract_of_the_wrong_shape_is_refused(spark, source, tmp_path):
