@@ -79,7 +79,7 @@ def account_usage_segments(
         return profiles.select("user_id", "session_count", segment.cast("int").alias("segment"))
 
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    training = in_fixed_layout(profiles, ["user_id"])
+    training = in_fixed_layout(profiles, ["user_id"], min_partitions=8)
     fits = (KMeans(k=segments, seed=seed, tol=1e-3).fit(training) for seed in range(attempts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     peaks = [(centre.argmax(), cluster) for cluster, centre in enumerate(model.clusterCenters())]

@@ -20,13 +20,14 @@ _MAX_PARTITIONS = 4_096
 _HASH_BUCKETS = 4_096
 
 
-def in_fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_fixed_layout(rows: DataFrame, keys: Sequence[str], min_partitions: int = 1) -> DataFrame:
     """Partition and order stored rows by their unique keys and their number alone.
 
     Floating-point sums and seeded draws depend on the layout, which would otherwise vary with the
     input files and the size of the cluster.
     """
-    partitions = min(max(math.ceil(rows.count() / ROWS_PER_PARTITION), 1), _MAX_PARTITIONS)
+    needed = math.ceil(rows.count() / ROWS_PER_PARTITION)
+    partitions = min(max(needed, min_partitions), _MAX_PARTITIONS)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -18,17 +18,23 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to a table that was just aggregated on the join key.
 
-    Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot
-    split a hot key of ``rows`` in such a join. Rebalancing the summary, which is the small side,
-    gives it a shuffle of its own, so the hot key is spread over as many tasks as it needs.
+    The result is that of ``rows.join(summary, on, how)``. But a plain join would share the
+    aggregate's partitioning, and adaptive execution cannot split a hot key of ``rows`` in a join
+    that shares its partitioning with another step.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    present = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    return join_null_safe(rows, summary.where(present), keys, how)
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on key columns in which null equals null. The result has each key once."""
+    """Join on key columns in which null equals null. The result has each key once.
+
+    Such a join never shares its partitioning with an aggregate before or after it, so adaptive
+    execution is always free to split its hot keys.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)

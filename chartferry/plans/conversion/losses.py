@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,16 +85,13 @@ def preadmit_chart_readiness(
     conversion = Conversion.open(spark, source, map_file, days, settings)
     admissions = covered_admissions(read_table(spark, source, "pat_enc_hsp"), settings)
     booked = admissions.select("pat_id").distinct()
-    expected = join_summary(conversion.people, booked, "pat_id", "left_semi").select("person_id")
+    expected = join_summary(conversion.people, booked, "pat_id", "left_semi")
 
     charted = current_forms(spark, source, settings).since(conversion.since)
     charted = charted.with_forms(charted.forms.join(expected, "person_id", "left_semi"))
     results = charted.flatten().selectExpr("person_id", "event_id")
-    mapped = conversion.tree()
-    mapped = mapped.with_forms(mapped.forms.join(expected, "person_id", "left_semi"))
-    converted = conversion.extract(mapped).selectExpr(
-        "person_id", "event_id", "result_datetime", "true AS converted"
-    )
+    extract = replace(conversion, people=expected).extract()
+    converted = extract.selectExpr("person_id", "event_id", "result_datetime", "true AS converted")
     per_patient = (
         results.unionByName(converted, allowMissingColumns=True)
         .groupBy("person_id", "event_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment, month_start
-from chartferry.operators.joins import within_range_of
+from chartferry.operators.joins import join_null_safe, within_range_of
 from chartferry.sources.folders import Folder, is_folder, materialize, output_folder
 from chartferry.sources.stored import KeyedTable
 from chartferry.sources.tables import Source, check_table, read_table
@@ -83,7 +83,8 @@ def _with_outcome(extract: DataFrame, people: DataFrame) -> DataFrame:
     # Unknown patients are normally few, so that Spark can test for them without moving the events.
     charted = extract.select("person_id").distinct()
     unknown = materialize(charted.join(people, "person_id", "left_anti"), "unknown-patients")
-    return extract.join(unknown.withColumn("unknown", F.lit(True)), "person_id", "left").select(
+    unknown = unknown.withColumn("unknown", F.lit(True))
+    return join_null_safe(extract, unknown, ["person_id"], "left").select(
         *extract.columns,
         _outcome().alias("outcome"),
         month_start("event_end_dt_tm").alias("event_month"),
@@ -92,7 +93,7 @@ def _with_outcome(extract: DataFrame, people: DataFrame) -> DataFrame:
 
 def _outcome() -> Column:
     return (
-        F.when(F.isnull("person_id") | F.col("unknown"), "unknown_person")
+        F.when(F.col("unknown"), "unknown_person")
         .when(F.isnull("encntr_id"), "no_encounter")
         .when(F.isnull("event_cd") | F.isnull("result_status_cd"), "no_code")
         .when(F.isnull("event_end_dt_tm"), "no_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.operators.graphs import trace_roots
-from chartferry.operators.joins import join_null_safe, join_summary
+from chartferry.operators.joins import join_null_safe
 from chartferry.plans.conversion.forms import is_current
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
@@ -35,7 +35,7 @@ def event_tree_audit(
     suspects = join_null_safe(children, sound_parents, parents.columns, "left_anti")
     suspects = materialize(suspects.distinct(), "suspect-events")
     named = suspects.select("parent_event_id").distinct()
-    their_parents = join_summary(parents, named, "parent_event_id", "left_semi")
+    their_parents = join_null_safe(parents, named, ["parent_event_id"], "left_semi")
     their_parents = materialize(their_parents.distinct(), "suspect-parents")
 
     for issue, columns in _ISSUES.items():

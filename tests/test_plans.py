@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from chartferry import jobs
 from chartferry.operators.joins import join_summary, within_range_of
 from chartferry.plans.conversion import concept_map
+from chartferry.sources.folders import materialize
+from chartferry.sources.schemas import SCHEMAS
+from chartferry.sources.tables import read_table
 from tests.support import physical_plan, session_settings
 
 # Adaptive execution's thresholds for skew, scaled down to the size of a test.
 SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
 }
 
 
@@ -51,15 +54,27 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir, name):
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0
 
 
-def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
+def test_a_hot_key_is_split_between_two_aggregates_on_it(spark):
     key = F.when(F.col("id") < 200_000, -1).otherwise(F.col("id") % 100).alias("key")
     rows = spark.range(300_000, numPartitions=8).select(key, F.xxhash64("id").alias("ballast"))
     with session_settings(spark, SMALL_SKEW):
-        joined = join_summary(rows, rows.groupBy("key").count(), "key")
+        joined = join_summary(rows, rows.groupBy("key").count(), "key").distinct()
         assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("name", ["convert_forms_year", "preadmit_chart_readiness"])
+def test_a_patient_with_most_of_the_chart_is_split_over_tasks(spark, data_dir, name):
+    source = {table: read_table(spark, data_dir / "sf0.01", table) for table in SCHEMAS}
+    patient = F.expr("IF(hash(encntr_id) > -1e9, 7, person_id)")
+    crowded = source["clinical_event"].withColumn("person_id", patient).repartition(8)
+    source["clinical_event"] = materialize(crowded, "crowded")
+    with session_settings(spark, SMALL_SKEW):
+        result = getattr(jobs, name)(spark, source)
+        result.collect()
+    assert "SortMergeJoin(skew=true) [person_id" in physical_plan(result)
+
+
 def test_files_outside_a_batchs_range_are_not_read(spark, tmp_path):
     spark.range(10_000, numPartitions=10).write.parquet(str(tmp_path / "history"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
