@@ -30,8 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name in jobs.__all__:
-        print(f"{name:30} {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(getattr(jobs, name)).splitlines()[0] for name in jobs.__all__}
+    print("".join(f"{name:30} {purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run(arguments: argparse.Namespace) -> None:

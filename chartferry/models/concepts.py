@@ -40,7 +40,9 @@ def suggest_concept_targets(
     targets = concept_map.lookup(targets.where("target_data_element != ''").distinct())
     results = read_table(spark, source, "clinical_event").where(is_current(settings))
     results = results.dropna(subset=["event_cd", "result_val"])
-    vectors = _code_vectors(results, code_labels(spark, source))
+    texts = results.groupBy("event_cd", "event_title_text", "result_val").count()
+    texts = materialize(texts, "code-texts")
+    vectors = _code_vectors(texts, code_labels(spark, source))
 
     # The mapped side is limited to the map's codes, so a token never has more partners than that.
     mapped = vectors.join(targets, "event_cd", "left_semi").selectExpr(
@@ -58,19 +60,27 @@ def suggest_concept_targets(
     )
     best_first = [F.desc("similarity"), *ascending("similar_event_cd", "target_cui", *CONCEPT)]
     per_concept = first_per_key(candidates, ["event_cd", *CONCEPT], best_first)
-    proposals = top_per_key(per_concept, ["event_cd"], best_first, per_code)
+    proposals = top_per_key(per_concept, ["event_cd"], best_first, per_code).select(
+        "event_cd", F.col(RANK).alias("rank"), *CONCEPT, "similarity", "similar_event_cd"
+    )
     return (
-        results.join(targets, "event_cd", "left_anti")
-        .groupBy("event_cd")
-        .agg(F.count("*").alias("result_count"))
-        .join(proposals.withColumnRenamed(RANK, "rank"), "event_cd", "left")
-        .select("event_cd", "result_count", "rank", *CONCEPT, "similarity", "similar_event_cd")
+        _code_summaries(texts)
+        .join(targets, "event_cd", "left_anti")
+        .join(proposals, "event_cd", "left")
+    )
+
+
+def _code_summaries(texts: DataFrame) -> DataFrame:
+    """Each code's most charted title and its number of results."""
+    titles = texts.groupBy("event_cd", "event_title_text").agg(F.sum("count").alias("uses"))
+    return titles.groupBy("event_cd").agg(
+        F.expr("min_by(event_title_text, struct(-uses, event_title_text))").alias("usual_title"),
+        F.sum("uses").alias("result_count"),
     )
 
 
-def _code_vectors(results: DataFrame, labels: DataFrame) -> DataFrame:
+def _code_vectors(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``weight`` of each ``token`` of each code; a unit vector per ``part``, title or value."""
-    texts = results.groupBy("event_cd", "event_title_text", "result_val").count()
     title_words = words(F.concat_ws(" ", "event_title_text", "code_display"))
     # Digits are masked, so that 20/30 and 20/40 count as the same kind of value.
     number_patterns = F.expr(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from chartferry.functions.text import loose, quoted, words
 from chartferry.operators.joins import join_summary
 from chartferry.operators.ranking import first_per_key
-from chartferry.operators.rules import Rule, first_match
 from chartferry.plans.conversion.forms import current_forms
-from chartferry.plans.conversion.rule_sets import NORMAL_PHRASES, titled
+from chartferry.plans.conversion.rule_sets import NORMAL_PHRASES, normal_phrase, titled
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source
@@ -23,10 +22,13 @@ QUALIFIERS = """
     trace minimal slight faint mild moderate marked severe dense small large very
     nasal temporal superior inferior central peripheral upper lower above below near side
     right left both eye od os ou o clock
-    new old stable unchanged fading improving resolving worsening noted seen
+    new old stable unchanged fading improving resolving worsening noted seen see note
     a an and at in of on the to with""".split()
 NEGATIONS = ("no", "not", "without")
 
+# Words that say that the part could not be examined.
+OBSTACLES = ("unable", "deferred", "declined", "refused")
+
 # Other ways of writing a common finding.
 SYNONYMS = {
     "haze": ("hazy", "haziness", "cloudy", "clouding"),
@@ -38,6 +40,7 @@ SYNONYMS = {
     "thinning": ("thin", "thinned"),
 }
 
+NOT_ASSESSED = "not assessed"
 UNSPECIFIED = "unspecified"
 
 
@@ -48,32 +51,36 @@ def finding_phrase_groups(
 
     Grade, position and course are set aside and synonyms are unified, so ``Mild haze`` and
     ``hazy, nasal side`` both fall under ``haze``. A phrase with several terms goes with the one
-    that its field charts most. Negated findings form groups of their own.
+    that its field charts most. Negated findings form groups of their own, and so do
+    entries that say the part was not assessed.
 
     Returns:
         One row per ``result_text`` (the field) and ``result_val``, with its ``result_count``, its
         ``finding_group``, and that group's most charted phrase and total count.
     """
     phrase = ["result_text", "result_val"]
-    normal = first_match(Rule(titled(name), quoted(text)) for name, text in NORMAL_PHRASES.items())
     plain = loose("result_val", strip=" .")
     terms = (
         current_forms(spark, source, settings)
         .results.where(titled(*NORMAL_PHRASES))
-        .withColumn("normal", normal)
+        .withColumn("normal", normal_phrase())
         .where((plain != loose("normal")) & ~plain.isin(*BLANKS))
         .groupBy(*phrase)
         .agg(F.count_distinct("event_id").alias("result_count"))
-        .withColumn("negated", F.arrays_overlap(words("result_val"), F.lit(list(NEGATIONS))))
         .withColumn("term", F.explode_outer(_terms("result_val")))
     )
     terms = materialize(terms, "finding-terms")
 
     popularity = terms.groupBy("result_text", "term").agg(F.sum("result_count").alias("uses"))
     weighed = join_summary(terms, popularity, ["result_text", "term"])
-    grouped = first_per_key(weighed, phrase, [F.desc("uses"), "term"]).withColumn(
-        "finding_group", F.expr(f"coalesce(IF(negated, 'no ', '') || term, '{UNSPECIFIED}')")
+    group = (
+        F.when(_mentions(OBSTACLES), NOT_ASSESSED)
+        .when(F.isnull("term"), UNSPECIFIED)
+        .when(_mentions(NEGATIONS), F.format_string("no %s", "term"))
+        .otherwise(F.col("term"))
     )
+    grouped = first_per_key(weighed, phrase, [F.desc("uses"), "term"])
+    grouped = grouped.withColumn("finding_group", group)
     groups = grouped.groupBy("result_text", "finding_group").agg(
         F.expr("min_by(result_val, struct(-result_count, result_val))").alias("typical_phrase"),
         F.sum("result_count").alias("group_count"),
@@ -83,6 +90,10 @@ def finding_phrase_groups(
     )
 
 
+def _mentions(any_of: tuple[str, ...]) -> Column:
+    return F.arrays_overlap(words("result_val"), F.lit(list(any_of)))
+
+
 def _terms(text: str) -> Column:
     """The text's distinct words that name a finding, in the singular and in their usual form."""
     pairs = (quoted(other, usual) for usual, others in SYNONYMS.items() for other in others)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartferry.functions.text import numeric_code
 from chartferry.operators.joins import DELETED, INSERTED, UPDATED, compare_tables, join_summary
 from chartferry.operators.ranking import first_per_key
+from chartferry.plans.conversion.forms import FormTree
 from chartferry.sources.csv_dialect import LOADED, parse_lines, read_lines
 from chartferry.sources.folders import Folder, materialize, output_folder, write_table
 from chartferry.sources.stored import KeyedTable
@@ -46,6 +47,19 @@ MAX_BROADCAST_LINES = 20_000
 PLACEHOLDER_ROWS = ({"source_event_code": "34567", "target_cui": "4563"},)
 
 
+def parse_map(raw_lines: DataFrame) -> DataFrame:
+    """Every line after the header with its ``load_status`` and its nine fields.
+
+    ``usable`` says whether it has a code and a target element; ``event_cd`` is its code's number.
+    """
+    return parse_lines(raw_lines, MAP_FIELDS).withColumns(
+        {
+            "usable": F.isnotnull("source_event_code") & F.isnotnull("target_data_element"),
+            "event_cd": numeric_code("source_event_code"),
+        }
+    )
+
+
 class ConceptMap:
     """Parsed map lines, ready to be joined to charted results.
 
@@ -54,17 +68,11 @@ class ConceptMap:
     distributed table and gives the same results through ordinary joins.
 
     Attributes:
-        lines: Every line after the header with its ``load_status``, its nine fields, whether it
-            is ``usable``, and its code as the number ``event_cd``.
+        lines: The result of :func:`parse_map`.
     """
 
     def __init__(self, raw_lines: DataFrame) -> None:
-        self.lines = parse_lines(raw_lines, MAP_FIELDS).withColumns(
-            {
-                "usable": F.isnotnull("source_event_code") & F.isnotnull("target_data_element"),
-                "event_cd": numeric_code("source_event_code"),
-            }
-        )
+        self.lines = parse_map(raw_lines)
         head = self.lines.limit(MAX_BROADCAST_LINES + 1).toArrow()
         self._small: pa.Table | None = head if head.num_rows <= MAX_BROADCAST_LINES else None
         if self._small is None:
@@ -96,13 +104,13 @@ class ConceptMap:
         """The concept and format that each field feeds, once per usable line."""
         return self.lookup(self.entries.select(*FIELD, *CONCEPT, "target_format"))
 
-    def narrow(self, rows: DataFrame, column: str, map_field: str) -> DataFrame:
-        """The rows whose ``column`` occurs in ``map_field`` of some usable line."""
-        if self._small is None:
-            known = self.lines.where("usable").select(F.col(map_field).alias(column))
-            return join_summary(rows, known.distinct(), column, "left_semi")
-        known = self._small.filter(self._small["usable"])[map_field].drop_null().unique()
-        return rows.where(F.col(column).isin(known.to_pylist()))
+    def narrow(self, tree: FormTree) -> FormTree:
+        """The forms, sections and results whose names and codes the map mentions at all."""
+        return FormTree(
+            self._mentioned(tree.forms, "form_name", "source_form"),
+            self._mentioned(tree.sections, "section_name", "source_section"),
+            self._mentioned(tree.results, "event_cd", "event_cd"),
+        )
 
     def problems(self) -> DataFrame:
         """The lines that were rejected, or whose code is not a number and so matches nothing."""
@@ -120,6 +128,14 @@ class ConceptMap:
         write_table(problems if self._small is None else problems.coalesce(1), path)
         log.info("rejected lines and non-numeric codes of the concept map are listed in %s", path)
 
+    def _mentioned(self, rows: DataFrame, column: str, map_field: str) -> DataFrame:
+        """The rows whose ``column`` occurs in ``map_field`` of some usable line."""
+        if self._small is None:
+            known = self.lines.where("usable").select(F.col(map_field).alias(column))
+            return join_summary(rows, known.distinct(), column, "left_semi")
+        known = self._small.filter(self._small["usable"])[map_field].drop_null().unique()
+        return rows.where(F.col(column).isin(known.to_pylist()))
+
 
 def concept_map_load(
     spark: SparkSession,
@@ -135,7 +151,7 @@ def concept_map_load(
     ``out_dir/quarantine`` with their file, line number, reason and text.
     """
     raw_lines = _raw_lines(spark, source, map_file)
-    lines = ConceptMap(raw_lines).lines
+    lines = materialize(parse_map(raw_lines), "concept-map")
     lines.where(F.col("load_status") == LOADED).drop("load_status").createOrReplaceTempView(view)
     rejected = lines.where(F.col("load_status") != LOADED).selectExpr(
         "file_name", "line_no", "load_status AS reason"
@@ -166,7 +182,7 @@ def concept_map_insert_values(
                 raise ValueError(f"the concept map has no column {field!r}")
             if len(value or "") > MAP_FIELDS[field]:
                 raise ValueError(f"{field} holds at most {MAP_FIELDS[field]} characters")
-    lines = ConceptMap.load(spark, source, map_file).lines
+    lines = _parsed_lines(spark, source, map_file)
     loaded = lines.where(F.col("load_status") == LOADED).select(*MAP_FIELDS)
     patched = loaded.unionByName(literal_table(spark, list(rows), loaded.schema))
     patched.createOrReplaceTempView(view)
@@ -189,7 +205,7 @@ def concept_map_merge(
     keys = ["source_form", "source_section", "event_cd", "target_exam_area", "target_data_element"]
 
     def edition(file: str) -> DataFrame:
-        lines = ConceptMap.load(spark, source, file).lines.where("usable AND event_cd IS NOT NULL")
+        lines = _parsed_lines(spark, source, file).where("usable AND event_cd IS NOT NULL")
         last = first_per_key(lines, keys, [F.desc("line_no")])
         return last.select(*keys, "target_cui", "target_format")
 
@@ -208,6 +224,10 @@ def concept_map_merge(
     return outcome
 
 
+def _parsed_lines(spark: SparkSession, source: Source, map_file: str) -> DataFrame:
+    return materialize(parse_map(_raw_lines(spark, source, map_file)), "concept-map")
+
+
 def _raw_lines(spark: SparkSession, source: Source, map_file: str | None) -> DataFrame:
     if map_file is not None and "/" in map_file:
         return read_lines(spark, map_file)

@@ -72,13 +72,7 @@ class Conversion:
     def tree(self) -> FormTree:
         """The current events that the map can use. Every test here runs in the table scans."""
         tree = FormTree.of(self.events.where(is_current(self.settings)))
-        if self.since is not None:
-            tree = tree.since(self.since)
-        return FormTree(
-            self.concept_map.narrow(tree.forms, "form_name", "source_form"),
-            self.concept_map.narrow(tree.sections, "section_name", "source_section"),
-            self.concept_map.narrow(tree.results, "event_cd", "event_cd"),
-        )
+        return self.concept_map.narrow(tree if self.since is None else tree.since(self.since))
 
     def identify(self, forms: DataFrame) -> DataFrame:
         """The forms of real patients, once per live ``mrn`` and live ``csn``."""

@@ -50,8 +50,8 @@ def concept_map_audit(
     column_users = entries.groupBy("file_name", "pivot_column").agg(
         F.count_distinct(*CONCEPT).alias("concepts")
     )
-    results = current_forms(spark, source, settings).flatten()
-    usage = concept_map.narrow(results, "event_cd", "event_cd").groupBy(*FIELD).count()
+    results = concept_map.narrow(current_forms(spark, source, settings)).flatten()
+    usage = results.groupBy(*FIELD).count()
     return (
         join_null_safe(entries, first_lines, mapping)
         .join(column_users, ["file_name", "pivot_column"], "left")

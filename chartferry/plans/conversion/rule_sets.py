@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from chartferry.functions.packed import packed_date_sql, packed_time_sql
 from chartferry.functions.text import quoted
@@ -136,6 +137,11 @@ PRESCRIPTION_RULES = (
 )
 
 
-def expected_phrase() -> Column:
-    """The normal phrase that a mapped result is tested against; null if no flag rule applies."""
-    return first_match(Rule(condition, quoted(text)) for _, condition, text in _flagged_fields())
+def normal_phrase() -> Column:
+    """The phrase that is charted for a normal finding under a result's title, if there is one."""
+    return first_match(Rule(titled(title), quoted(text)) for title, text in NORMAL_PHRASES.items())
+
+
+def converts_to_flag() -> Column:
+    """Whether one of the exam rules turns a mapped result into a flag."""
+    return F.expr(" OR ".join(f"({condition})" for _, condition, _ in _flagged_fields()))

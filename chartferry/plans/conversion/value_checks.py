@@ -12,7 +12,12 @@ from chartferry.operators.joins import join_null_safe
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.plans.conversion.concept_map import CONCEPT, GENERAL_MAP
 from chartferry.plans.conversion.convert import RECORD, VALUE, VALUE_KEY, Conversion, merge_values
-from chartferry.plans.conversion.rule_sets import EXAM_RULES, PRESCRIPTION_RULES, expected_phrase
+from chartferry.plans.conversion.rule_sets import (
+    EXAM_RULES,
+    PRESCRIPTION_RULES,
+    converts_to_flag,
+    normal_phrase,
+)
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, materialize, output_folder, write_table
 from chartferry.sources.tables import Source
@@ -138,4 +143,4 @@ def conversion_review_sample(
 
 def _flagged_findings(conversion: Conversion) -> DataFrame:
     """The extract rows to which a flag rule applies, each with its rule's normal ``phrase``."""
-    return conversion.extract().withColumn("phrase", expected_phrase()).dropna(subset="phrase")
+    return conversion.extract().where(converts_to_flag()).withColumn("phrase", normal_phrase())

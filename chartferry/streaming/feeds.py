@@ -32,7 +32,8 @@ class Feed:
             # A file stream takes a folder or a pattern, so a single file is written as a pattern.
             parent, _, name = path.rpartition("/")
             path = f"{parent}/{{{name}}}"
-        reader = spark.readStream.schema(SCHEMAS[table])
+        # By default Spark skips a new file whose date is over a week behind the newest one.
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def run(

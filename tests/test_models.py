@@ -151,6 +151,7 @@ def test_findings_are_grouped_by_what_was_found(spark):
         "Old scars": "scar",
         "mild " * 5000 + "scarring": "scar",
         "2+": "unspecified",
+        "Unable, would not look up": "not assessed",
     }
     not_findings = ["Unremarkable", " UNREMARKABLE. ", "", "NULL", "\\N", None]
     events = charted(*((1, "Iris OD", text) for text in [*expected, "Mild haze", *not_findings]))

@@ -1,5 +1,8 @@
 """Streaming jobs give their batch answer despite stops, replays and late rows."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -47,3 +50,12 @@ def test_results_wait_for_their_sections_and_forms(spark, tmp_path):
         converted = jobs.stream_conversion(spark, source, out_dir=tmp_path / "out")
         row_counts.append(assert_matches_definition(converted, "stream_conversion", source))
     assert row_counts[0] < row_counts[2]
+
+
+def test_a_file_restored_with_an_old_date_is_not_skipped(spark, tmp_path):
+    source = write_tables(tmp_path / "in", {"personnel_role": [{"personnel_id": "early"}]})
+    jobs.stream_current_role(spark, source, out_dir=tmp_path / "out")
+    add_file(source, "personnel_role", [{"personnel_id": "restored"}])
+    last_year = time.time() - 365 * 24 * 3600
+    os.utime(f"{source}/personnel_role.parquet/part-1.parquet", (last_year, last_year))
+    assert jobs.stream_current_role(spark, source, out_dir=tmp_path / "out").count() == 2
