@@ -1,7 +1,7 @@
 """Jobs that follow a table as a stream of arriving files and keep a stored result up to date.
 
 Hospital feeds resend and deliver rows months late, and none may be dropped, so there are no
-watermarks. What has to be remembered about single rows lives in stored tables, not in the state
+watermarks. What has to be remembered lives in stored tables instead of an ever-growing state
 store. A job keeps its checkpoint and tables together in ``out_dir``; called again with the same
 folder, it resumes where it stopped.
 """

@@ -36,21 +36,14 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
-    def run(
-        self,
-        stream: DataFrame,
-        store: Callable[[DataFrame, int], None],
-        folder: str,
-        output_mode: str = "append",
-    ) -> None:
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str) -> None:
         """Pass each micro-batch and its number to ``store``.
 
         After a stop the last batch comes again, so storing a batch twice must do no harm.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(store)
+            stream.writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -17,7 +17,7 @@ from chartferry.plans.staff.records import (
 )
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, output_folder
-from chartferry.sources.stored import BatchLog, KeyedTable
+from chartferry.sources.stored import BatchLog, KeyedTable, rows_with_keys
 from chartferry.sources.tables import read_table
 from chartferry.streaming.feeds import Feed
 
@@ -44,19 +44,24 @@ def stream_account_last_seen(
 ) -> DataFrame:
     """Keep each account's first and last sign-in in ``out_dir/last_seen``.
 
-    Returns every account, used or not, as ``never``, ``idle`` or ``recent``. The stream's state is
-    one row per account, and a batch writes only the accounts that it touches.
+    Returns every account, used or not, as ``never``, ``idle`` or ``recent``. A batch writes only
+    the accounts that it touches.
     """
     folder = output_folder(spark, out_dir, "sign-in-feed")
-    seen = (
+    sightings = (
         feed.read(spark, source, "connect_session")
         .dropna(subset=["session_id", "user_id"])
-        .groupBy("user_id")
-        .agg(F.min("create_dttm").alias("first_seen"), F.max("create_dttm").alias("last_seen"))
+        .selectExpr("user_id", "create_dttm AS first_seen", "create_dttm AS last_seen")
     )
-    table = KeyedTable(spark, f"{folder}/last_seen", seen.schema, ["user_id"])
-    feed.run(seen, lambda rows, _: table.upsert(rows), folder, output_mode="update")
+    table = KeyedTable(spark, f"{folder}/last_seen", sightings.schema, ["user_id"])
 
+    def store(rows: DataFrame, _batch: int) -> None:
+        if table.version():
+            rows = rows.unionByName(rows_with_keys(table.read(), rows, table.keys))
+        span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        table.upsert(rows.groupBy("user_id").agg(*span))
+
+    feed.run(sightings, store, folder)
     accounts = account_holders(read_table(spark, source, "personnel")).select("user_id").distinct()
     state = (
         F.when(F.isnull("used"), "never")
