@@ -55,6 +55,7 @@ from chartferry.plans.conversion.value_checks import (
     merge_conflicts,
     normal_flag_near_misses,
     target_format_validation,
+    value_rule_usage,
 )
 from chartferry.plans.conversion.wide import (
     conversion_wide_export,
@@ -74,7 +75,7 @@ from chartferry.plans.events.profiles import (
     packed_datetime,
     unique_key_values,
 )
-from chartferry.plans.events.trees import event_tree_audit, event_tree_roots
+from chartferry.plans.events.trees import deep_results_missed, event_tree_audit, event_tree_roots
 from chartferry.plans.events.versions import event_version_audit, result_amendments
 from chartferry.plans.nightly import nightly_run
 from chartferry.plans.staff.assignments import (
@@ -147,6 +148,7 @@ __all__ = [
     "convert_forms_year",
     "convert_optical_rx",
     "csv_write_read",
+    "deep_results_missed",
     "distinct_first_seen",
     "event_ingest_validate",
     "event_merge_latest",
@@ -207,4 +209,5 @@ __all__ = [
     "unique_key_values",
     "unit_attribute_supply",
     "unmapped_results",
+    "value_rule_usage",
 ]

@@ -74,6 +74,8 @@ class ConceptMap:
     def __init__(self, raw_lines: DataFrame) -> None:
         self.lines = parse_map(raw_lines)
         head = self.lines.limit(MAX_BROADCAST_LINES + 1).toArrow()
+        if not head.num_rows:
+            log.warning("the concept map has no lines, so nothing converts; is its name right?")
         self._small: pa.Table | None = head if head.num_rows <= MAX_BROADCAST_LINES else None
         if self._small is None:
             self.lines = materialize(self.lines, "concept-map")

@@ -10,6 +10,7 @@ from chartferry.functions.text import loose
 from chartferry.functions.times import month_start
 from chartferry.operators.joins import join_null_safe
 from chartferry.operators.ranking import RANK, top_per_key
+from chartferry.operators.rules import Rule, first_match
 from chartferry.plans.conversion.concept_map import CONCEPT, GENERAL_MAP
 from chartferry.plans.conversion.convert import RECORD, VALUE, VALUE_KEY, Conversion, merge_values
 from chartferry.plans.conversion.rule_sets import (
@@ -20,7 +21,7 @@ from chartferry.plans.conversion.rule_sets import (
 )
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, materialize, output_folder, write_table
-from chartferry.sources.tables import Source
+from chartferry.sources.tables import Source, literal_table
 
 # The target format under which the receiving system accepts nothing but a single flag.
 FLAG_FORMAT = "0 or 1"
@@ -119,6 +120,37 @@ def exam_flag_rates(
     )
 
 
+def value_rule_usage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    map_file: str = GENERAL_MAP,
+    days: int = 365,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How many extract rows each value rule rewrites; 0 points to a misspelt title or element."""
+    rule_sets = {"exam": EXAM_RULES, "prescription": PRESCRIPTION_RULES}
+    listed = [
+        {"rule_set": name, "rule_no": number, "condition": rule.condition}
+        for name, rules in rule_sets.items()
+        for number, rule in enumerate(rules, 1)
+    ]
+    winners = (
+        first_match(Rule(rule.condition, str(n)) for n, rule in enumerate(rules, 1)).alias(name)
+        for name, rules in rule_sets.items()
+    )
+    hits = (
+        Conversion.open(spark, source, map_file, days, settings)
+        .extract()
+        .select(*winners)
+        .unpivot([], list(rule_sets), "rule_set", "rule_no")
+        .groupBy("rule_set", "rule_no")
+        .agg(F.count("*").alias("row_count"))
+    )
+    all_rules = literal_table(spark, listed, "rule_set string, rule_no int, condition string")
+    return all_rules.join(hits, ["rule_set", "rule_no"], "left").fillna({"row_count": 0})
+
+
 def conversion_review_sample(
     spark: SparkSession,
     source: Source,

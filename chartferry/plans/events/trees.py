@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.operators.graphs import trace_roots
-from chartferry.operators.joins import join_null_safe
+from chartferry.operators.graphs import ROOTED, trace_roots
+from chartferry.operators.joins import join_null_safe, join_summary
 from chartferry.plans.conversion.forms import is_current
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source, read_table
 
+# A conversion reads results two links below their form.
+RESULT_DEPTH = 2
+
 # Each issue, most basic first, with the columns in which some row of the parent should match.
 _ISSUES = {
     "missing_parent": ["parent_event_id"],
@@ -58,3 +61,29 @@ def event_tree_roots(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.max_by("parent_event_id", "clinical_event_id").alias("parent"))
     )
     return trace_roots(links).withColumnsRenamed({"node": "event_id", "top": "top_event_id"})
+
+
+def deep_results_missed(
+    spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per form and title, the current values that hang deeper than a conversion looks.
+
+    These are grid cells and addenda. No map line for their form can bring them across.
+    """
+    events = read_table(spark, source, "clinical_event")
+    deep = event_tree_roots(spark, source).where(
+        (F.col("outcome") == ROOTED) & (F.col("depth") > RESULT_DEPTH)
+    )
+    values = events.where(is_current(settings) & F.isnotnull("result_val")).selectExpr(
+        "event_id", "event_title_text AS result_text"
+    )
+    forms = (
+        events.where("nullif(parent_event_id, event_id) IS NULL")
+        .groupBy(F.col("event_id").alias("top_event_id"))
+        .agg(F.max_by("event_title_text", "clinical_event_id").alias("form_name"))
+    )
+    return (
+        join_summary(values.join(deep, "event_id"), forms, "top_event_id", "inner")
+        .groupBy("form_name", "result_text")
+        .agg(F.count_distinct("event_id").alias("result_count"), F.max("depth").alias("max_depth"))
+    )

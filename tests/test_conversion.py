@@ -1,6 +1,7 @@
 """What the conversion jobs store, and how they take their options. All records are made up."""
 
 import csv
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from chartferry import Settings, jobs
 from chartferry.plans.conversion import concept_map
 from chartferry.plans.conversion.convert import VALUE_KEY, Conversion
 from chartferry.plans.conversion.loads import Backfill
-from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
+from chartferry.plans.conversion.rule_sets import EXAM_RULES, PRESCRIPTION_RULES
 from chartferry.sources.stored import KeyedTable
 from chartferry.sources.tables import read_table
 from tests.awkward import FOREVER
@@ -82,12 +83,28 @@ def test_a_shorter_look_back_or_another_pool_finds_nothing(spark, one_exam, map_
     assert jobs.convert_exam(spark, one_exam, map_file=map_path, **options).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["convert_forms_year", "unmapped_results"])
+@pytest.mark.parametrize("name", ["convert_forms_year", "unmapped_results", "stream_conversion"])
 def test_a_map_too_large_to_broadcast_gives_the_same_rows(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(concept_map, "MAX_BROADCAST_LINES", 5)
     assert_matches_definition(getattr(jobs, name)(spark, awkward_dir), name, awkward_dir)
 
 
+def test_a_mistyped_map_name_is_pointed_out(spark, awkward_dir, caplog):
+    assert jobs.convert_exam(spark, awkward_dir, map_file="genral.csv").isEmpty()
+    assert "has no lines" in caplog.text
+
+
+def test_rule_usage_counts_each_row_under_its_first_matching_rule(spark, awkward_dir):
+    extract = jobs.conversion_extract(spark, awkward_dir)
+    expected = []
+    for name, rules in (("exam", EXAM_RULES), ("prescription", PRESCRIPTION_RULES)):
+        matches = rows_of(extract.selectExpr(*(rule.condition for rule in rules)))
+        hits = Counter(row.index(True) for row in matches if True in row)
+        expected += [(name, i + 1, rule.condition, hits[i]) for i, rule in enumerate(rules)]
+    assert {count > 0 for *_, count in expected} == {True, False}
+    assert bag(jobs.value_rule_usage(spark, awkward_dir)) == bag(expected)
+
+
 def test_loading_a_map_makes_a_table_and_a_quarantine(spark, map_path, tmp_path):
     jobs.concept_map_load(spark, {}, map_file=map_path, out_dir=tmp_path)
     assert sorted(rows_of(spark.sql("SELECT line_no FROM concept_map"))) == [(2,), (3,), (4,), (5,)]
