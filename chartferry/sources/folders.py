@@ -8,6 +8,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -18,18 +22,32 @@ _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporar
 
 Folder = str | os.PathLike
 
+# The folders that ``materialize`` has made in the innermost ``scratch_scope``, if one is open.
+_scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new folder name under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Raises:
+        RuntimeError: If the setting is missing on a cluster. A ``local`` session, which has only
+            one machine, then uses a temporary folder.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chartferry-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _single_machine_root()
     return f"{root.rstrip('/')}/chartferry/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Write a new scratch file that lasts as long as the application, and return its address."""
+    file_system, location = _create(spark, scratch_folder(spark, label) + suffix, content)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def output_folder(spark: SparkSession, chosen: Folder | None, label: str) -> str:
     """The folder that the caller chose, or else a new scratch folder."""
     return scratch_folder(spark, label) if chosen is None else os.fspath(chosen).rstrip("/")
@@ -54,17 +72,31 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into a new scratch folder that lasts as long as the application.
+    """Compute the rows once, into a new scratch folder.
 
     Unlike a cache, the result outlives lost executors, ends the lineage and tells Spark its true
-    size when it plans the next join.
+    size when it plans the next join. It lasts until the enclosing :func:`scratch_scope` ends, or
+    else as long as the application.
     """
-    spark = rows.sparkSession
-    own_folder = scratch_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(own_folder)
-    file_system, location = _locate(spark, own_folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(own_folder)
+    return _materialize(_scope.get(), rows, label)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what :func:`materialize` writes inside the block, once the block ends.
+
+    Yields:
+        A variant of :func:`materialize` for the results that must outlast the block.
+    """
+    keep, made = partial(_materialize, _scope.get()), []
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for file_system, location in made:
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -107,16 +139,37 @@ class Ledger:
     def record(self, name: str, content: str = "") -> None:
         """Record a piece of work as finished."""
         file_system, final = _locate(self.spark, f"{self.path}/{name}")
-        _, draft = _locate(self.spark, f"{self.path}/.{name}-{uuid.uuid4().hex}")
-        stream = file_system.create(draft)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
+        _, draft = _create(self.spark, f"{self.path}/.{name}-{uuid.uuid4().hex}", content.encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise OSError(f"cannot record {self.path}/{name}; is another run using this folder?")
 
 
+def _materialize(scope: list | None, rows: DataFrame, label: str) -> DataFrame:
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, label)
+    rows.write.mode("errorifexists").parquet(own_folder)
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    if scope is not None:
+        scope.append((file_system, location))
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='chartferry-')}"
+
+
+def _create(spark: SparkSession, path: str, content: bytes):
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system, location
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
