@@ -49,6 +49,8 @@ from chartferry.plans.conversion.map_checks import (
     map_revision_impact,
     unmapped_results,
 )
+from chartferry.plans.conversion.prescriptions import prescription_register
+from chartferry.plans.conversion.release import conversion_release
 from chartferry.plans.conversion.value_checks import (
     conversion_review_sample,
     exam_flag_rates,
@@ -64,6 +66,7 @@ from chartferry.plans.conversion.wide import (
     pivot_key_list,
     pivot_static,
 )
+from chartferry.plans.events.archive import chart_archive
 from chartferry.plans.events.exports import csv_write_read, pivot_dynamic
 from chartferry.plans.events.ingest import event_ingest_validate, event_merge_latest
 from chartferry.plans.events.profiles import (
@@ -93,6 +96,8 @@ from chartferry.plans.staff.directory import (
     staff_directory,
     staff_without_phone,
 )
+from chartferry.plans.staff.lookup import staff_lookup
+from chartferry.plans.staff.reconciliation import account_reconciliation
 from chartferry.plans.staff.roles import (
     role_history_intervals,
     role_transitions,
@@ -116,98 +121,4 @@ from chartferry.streaming.staff import (
     stream_sessions_on_assignment,
 )
 
-__all__ = [
-    "account_dormancy_model",
-    "account_usage_segments",
-    "admission_no_show_model",
-    "approx_active_accounts",
-    "approx_arrival_delay",
-    "approx_frequent_values",
-    "approx_patients_per_code",
-    "assignment_overlaps",
-    "assignment_session_counts",
-    "bed_attributes",
-    "bed_attributes_keep_ended",
-    "bed_capacity_rollup",
-    "catalog_map_coverage",
-    "chart_as_of",
-    "code_display_drift",
-    "code_usage_profile",
-    "concept_map_audit",
-    "concept_map_insert_values",
-    "concept_map_load",
-    "concept_map_merge",
-    "conversion_backfill_restart",
-    "conversion_extract",
-    "conversion_incremental_merge",
-    "conversion_reconciliation",
-    "conversion_review_sample",
-    "conversion_wide_export",
-    "convert_exam",
-    "convert_exam_prepivot",
-    "convert_forms_year",
-    "convert_optical_rx",
-    "csv_write_read",
-    "deep_results_missed",
-    "distinct_first_seen",
-    "event_ingest_validate",
-    "event_merge_latest",
-    "event_tree_audit",
-    "event_tree_roots",
-    "event_version_audit",
-    "exam_flag_rates",
-    "exam_value_rules",
-    "finding_phrase_groups",
-    "form_catalog",
-    "form_results_flatten",
-    "history_start",
-    "identifier_audit",
-    "latest_converted_values",
-    "map_revision_impact",
-    "merge_conflicts",
-    "nightly_run",
-    "normal_flag_near_misses",
-    "packed_datetime",
-    "patient_identity_clusters",
-    "pivot_conditional",
-    "pivot_dynamic",
-    "pivot_key_list",
-    "pivot_static",
-    "position_coverage_gaps",
-    "preadmit_chart_readiness",
-    "preadmit_daily_load",
-    "preadmit_exclusions",
-    "preadmit_with_uninsured",
-    "preadmit_worklist",
-    "prescription_value_rules",
-    "result_amendments",
-    "role_adoption",
-    "role_history_intervals",
-    "role_transitions",
-    "sessions_by_role_held",
-    "shared_extensions",
-    "staff_by_extension",
-    "staff_claimed_roles",
-    "staff_crosswalk_audit",
-    "staff_current_role",
-    "staff_directory",
-    "staff_idle",
-    "staff_idle_as_written",
-    "staff_never_connected",
-    "staff_session_counts",
-    "staff_single_session",
-    "staff_without_phone",
-    "stream_account_last_seen",
-    "stream_conversion",
-    "stream_current_role",
-    "stream_event_ingest",
-    "stream_hourly_sessions",
-    "stream_preadmit_worklist",
-    "stream_sessions_on_assignment",
-    "suggest_concept_targets",
-    "target_format_validation",
-    "unique_key_values",
-    "unit_attribute_supply",
-    "unmapped_results",
-    "value_rule_usage",
-]
+__all__ = sorted(name for name in globals() if not name.startswith("_"))

@@ -71,12 +71,9 @@ def account_usage_segments(
         .agg(F.count("*").alias("session_count"), F.expr(f"array({shares})").alias("profile"))
     )
     profiles = materialize(profiles, "usage-profiles")
-    kinds = profiles.select("profile").distinct().limit(segments + 1).collect()
-    if len(kinds) <= segments:
-        # With no more different profiles than segments, each is a segment of its own.
-        by_peak = sorted((kind.profile for kind in kinds), key=lambda p: (p.index(max(p)), p))
-        segment = F.array_position(F.lit(by_peak), F.col("profile")) - 1
-        return profiles.select("user_id", "session_count", segment.cast("int").alias("segment"))
+    # K-means cannot be fitted unless there are two profiles to tell apart.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
+        return profiles.select("user_id", "session_count", F.lit(0).alias("segment"))
 
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     training = in_fixed_layout(profiles, ["user_id"], min_partitions=8)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartferry.functions.ordering import ascending
-from chartferry.functions.text import words
+from chartferry.functions.text import loose, words
 from chartferry.operators.joins import join_summary
 from chartferry.operators.ranking import RANK, first_per_key, top_per_key
 from chartferry.plans.catalog import code_labels
@@ -16,8 +16,14 @@ from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source, read_table
 
-# The part of the similarity that comes from a code's titles; the rest comes from its values.
+# The part of the similarity that comes from a field's title; the rest comes from its values.
 TITLE_SHARE = 0.75
+# The words by which titles and target elements name an eye.
+EYE_WORDS = {"right": ("od", "right", "rt", "r"), "left": ("os", "left", "lt", "l")}
+
+_STEM_LENGTH = 5
+_FIELD = ["event_cd", "title"]
+_TOKEN = ["part", "token"]
 
 
 def suggest_concept_targets(
@@ -29,83 +35,129 @@ def suggest_concept_targets(
     map_file: str = GENERAL_MAP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Propose concepts for each charted but unmapped code, from the mapped codes most like it.
+    """Propose concepts for each charted but unmapped code and title, from the mapped codes like it.
 
-    Codes are compared by the words of their titles and labels, and by the words and number
-    patterns of their values (TF-IDF, cosine). A proposal names the mapped code that it rests on
-    and a ``similarity`` from 0 to 1. A code like no mapped one gets a row without a proposal.
+    Fields are compared by the word stems of their titles, and by the words and number patterns of
+    their values (TF-IDF, cosine). Sites reuse local codes, so each title of a code gets its own
+    ``per_code`` proposals, and ``titles_on_code`` shows the reuse. A title that names one eye never
+    gets a concept of the other. A proposal names the mapped code that it rests on and a
+    ``similarity`` from 0 to 1. A field like no mapped one gets a row without a proposal.
     """
     concept_map = ConceptMap.load(spark, source, map_file)
     targets = concept_map.entries.select("event_cd", *CONCEPT).dropna(subset="event_cd")
-    targets = concept_map.lookup(targets.where("target_data_element != ''").distinct())
+    targets = targets.where("target_data_element != ''").distinct()
+    mapped_codes = targets.select("event_cd", F.lit(True).alias("is_mapped")).distinct()
     results = read_table(spark, source, "clinical_event").where(is_current(settings))
     results = results.dropna(subset=["event_cd", "result_val"])
     texts = results.groupBy("event_cd", "event_title_text", "result_val").count()
-    texts = materialize(texts, "code-texts")
-    vectors = _code_vectors(texts, code_labels(spark, source))
+    # A mapped code is one field: its usual title outweighs the stray ones.
+    title = F.coalesce(F.when(F.isnull("is_mapped"), loose("event_title_text")), F.lit(""))
+    texts = texts.join(concept_map.lookup(mapped_codes), "event_cd", "left")
+    texts = materialize(texts.withColumn("title", title), "field-texts")
+    fields = materialize(_field_summaries(texts), "fields")
 
-    # The mapped side is limited to the map's codes, so a token never has more partners than that.
-    mapped = vectors.join(targets, "event_cd", "left_semi").selectExpr(
-        "part", "token", "event_cd AS similar_event_cd", "weight AS mapped_weight"
+    vectors = _field_vectors(texts, code_labels(spark, source))
+    concepts = fields.join(concept_map.lookup(targets), "event_cd").select(
+        F.col("event_cd").alias("similar_event_cd"),
+        *CONCEPT,
+        F.coalesce(_eye("target_data_element"), _eye("usual_title")).alias("target_eye"),
     )
-    unmapped = vectors.join(targets, "event_cd", "left_anti")
-    share = F.when(F.col("part") == "title", TITLE_SHARE).otherwise(1 - TITLE_SHARE)
-    cosine = F.round(F.sum(share * F.col("weight") * F.col("mapped_weight")), 6)
+    unmapped = fields.where("is_mapped IS NULL").withColumn("eye", _eye("usual_title"))
     candidates = (
-        unmapped.join(mapped, ["part", "token"])
-        .groupBy("event_cd", "similar_event_cd")
-        .agg(cosine.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .join(targets.withColumnRenamed("event_cd", "similar_event_cd"), "similar_event_cd")
+        _similar_codes(vectors, min_similarity)
+        .join(concepts, "similar_event_cd")
+        .join(unmapped, _FIELD)
+        .where("(eye != target_eye) IS NOT TRUE")
     )
     best_first = [F.desc("similarity"), *ascending("similar_event_cd", "target_cui", *CONCEPT)]
-    per_concept = first_per_key(candidates, ["event_cd", *CONCEPT], best_first)
-    proposals = top_per_key(per_concept, ["event_cd"], best_first, per_code).select(
-        "event_cd", F.col(RANK).alias("rank"), *CONCEPT, "similarity", "similar_event_cd"
-    )
-    return (
-        _code_summaries(texts)
-        .join(targets, "event_cd", "left_anti")
-        .join(proposals, "event_cd", "left")
+    per_concept = first_per_key(candidates, [*_FIELD, *CONCEPT], best_first)
+    proposals = top_per_key(per_concept, _FIELD, best_first, per_code).select(
+        *_FIELD, F.col(RANK).alias("rank"), *CONCEPT, "similarity", "similar_event_cd"
     )
+    return unmapped.join(proposals, _FIELD, "left").drop("title", "is_mapped", "eye")
+
+
+def _eye(text: str) -> Column:
+    """``right`` or ``left`` if the text names just that eye, and else null."""
+    right, left = (F.arrays_overlap(words(text), F.lit(list(each))) for each in EYE_WORDS.values())
+    return F.when(right & ~left, "right").when(left & ~right, "left")
 
 
-def _code_summaries(texts: DataFrame) -> DataFrame:
-    """Each code's most charted title and its number of results."""
-    titles = texts.groupBy("event_cd", "event_title_text").agg(F.sum("count").alias("uses"))
-    return titles.groupBy("event_cd").agg(
+def _field_summaries(texts: DataFrame) -> DataFrame:
+    """Each field's most charted title, its number of results, and how many fields its code has."""
+    field = [*_FIELD, "is_mapped"]
+    titles = texts.groupBy(*field, "event_title_text").agg(F.sum("count").alias("uses"))
+    fields = titles.groupBy(*field).agg(
         F.expr("min_by(event_title_text, struct(-uses, event_title_text))").alias("usual_title"),
         F.sum("uses").alias("result_count"),
     )
+    reuse = fields.groupBy("event_cd").agg(F.count("*").alias("titles_on_code"))
+    return join_summary(fields, reuse, "event_cd")
 
 
-def _code_vectors(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``token`` of each code; a unit vector per ``part``, title or value."""
-    title_words = words(F.concat_ws(" ", "event_title_text", "code_display"))
+def _field_vectors(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``token`` of each field, scaled so that dot products are cosines."""
+    label = F.when(F.col("title") == "", F.col("code_display"))
+    sides = F.lit([word for each in EYE_WORDS.values() for word in each])
+    title_words = F.array_except(words(F.concat_ws(" ", "event_title_text", label)), sides)
+    stems = F.transform(title_words, lambda word: F.left(word, F.lit(_STEM_LENGTH)))
     # Digits are masked, so that 20/30 and 20/40 count as the same kind of value.
     number_patterns = F.expr(
         "regexp_extract_all(regexp_replace(result_val, '[0-9]', '9'), '[-+]?9[9.:/]*', 0)"
     )
-    parts = {"title": title_words, "value": F.concat(words("result_val"), number_patterns)}
+    parts = {"title": stems, "value": F.concat(words("result_val"), number_patterns)}
     bags = F.create_map(*(item for part, bag in parts.items() for item in (F.lit(part), bag)))
     counts = (
         join_summary(texts, labels, "event_cd")
-        .select("event_cd", "count", F.explode(bags).alias("part", "tokens"))
+        .select(*_FIELD, "is_mapped", "count", F.explode(bags).alias("part", "tokens"))
         .withColumn("token", F.explode(F.array_distinct("tokens")))
-        .groupBy("event_cd", "part", "token")
+        .groupBy(*_FIELD, "is_mapped", *_TOKEN)
         .agg(F.sum("count").alias("count"))
     )
-    counts = materialize(counts, "code-tokens")
+    counts = materialize(counts, "field-tokens")
 
-    all_codes = counts.select(F.count_distinct("event_cd")).scalar()
-    spread = counts.groupBy("part", "token").agg(F.count("*").alias("codes"))
-    weighted = join_summary(counts, spread, ["part", "token"]).withColumn(
-        "weight", F.col("count") * F.log1p(all_codes / F.col("codes"))
+    all_fields = counts.select(F.count_distinct(*_FIELD)).scalar()
+    spread = counts.groupBy(*_TOKEN).agg(F.count("*").alias("fields"))
+    weighted = join_summary(counts, spread, _TOKEN).withColumn(
+        "weight", F.col("count") * F.log1p(all_fields / F.col("fields"))
     )
-    lengths = weighted.groupBy("event_cd", "part").agg(
+    lengths = weighted.groupBy(*_FIELD, "part").agg(
         F.expr("sqrt(sum(weight * weight))").alias("length")
     )
-    vectors = join_summary(weighted, lengths, ["event_cd", "part"]).selectExpr(
-        "event_cd", "part", "token", "weight / length AS weight"
+    share = F.when(F.col("part") == "title", TITLE_SHARE).otherwise(1 - TITLE_SHARE)
+    weight = F.sqrt(share) * F.col("weight") / F.col("length")
+    vectors = join_summary(weighted, lengths, [*_FIELD, "part"]).withColumn("weight", weight)
+    return materialize(vectors.select(*_FIELD, "is_mapped", *_TOKEN, "weight"), "field-vectors")
+
+
+def _similar_codes(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs of an unmapped field and a mapped code that reach ``min_similarity``."""
+    unmapped = vectors.where("is_mapped IS NULL")
+    mapped = vectors.where("is_mapped").selectExpr(
+        *_TOKEN, "event_cd AS similar_event_cd", "weight AS mapped_weight"
+    )
+    cosine = F.round(F.sum(F.col("weight") * F.col("mapped_weight")), 6)
+    return (
+        _candidate_pairs(unmapped, mapped, min_similarity)
+        .join(unmapped, _FIELD)
+        .join(mapped, ["similar_event_cd", *_TOKEN])
+        .groupBy(*_FIELD, "similar_event_cd")
+        .agg(cosine.alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
+def _candidate_pairs(unmapped: DataFrame, mapped: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share a telling token. No pair that reaches ``min_similarity`` is missed.
+
+    A field's most widespread tokens are not telling as long as, even at the greatest weight that a
+    mapped code gives each, they stay below that similarity together.
+    """
+    usage = mapped.groupBy(*_TOKEN).agg(
+        F.count("*").alias("codes"), F.max("mapped_weight").alias("top_weight")
     )
-    return materialize(vectors, "code-vectors")
+    widespread_first = Window.partitionBy(*_FIELD).orderBy(F.desc("codes"), *_TOKEN)
+    bound = F.round(F.sum(F.col("weight") * F.col("top_weight")).over(widespread_first), 6)
+    bounded = join_summary(unmapped, usage, _TOKEN, "inner").withColumn("bound", bound)
+    telling = bounded.where(F.col("bound") >= min_similarity)
+    return telling.join(mapped, _TOKEN).select(*_FIELD, "similar_event_cd").distinct()

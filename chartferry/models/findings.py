@@ -7,24 +7,28 @@ from pyspark.sql import functions as F
 
 from chartferry.functions.text import loose, quoted, words
 from chartferry.operators.joins import join_summary
-from chartferry.operators.ranking import first_per_key
 from chartferry.plans.conversion.forms import current_forms
-from chartferry.plans.conversion.rule_sets import NORMAL_PHRASES, normal_phrase, titled
+from chartferry.plans.conversion.rule_sets import NORMAL_PHRASES
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source
 
 # Entries that stand for no answer.
 BLANKS = ("", "null", r"\n", "n/a")
+# How the titles of prescription details begin; these are orders, not findings.
+PRESCRIPTION_TITLES = r"\A(?:vision )?correct"
 
 # Words that say how much, where or since when, or only join others, but not what was found.
 QUALIFIERS = """
     trace minimal slight faint mild moderate marked severe dense small large very
     nasal temporal superior inferior central peripheral upper lower above below near side
-    right left both eye od os ou o clock
-    new old stable unchanged fading improving resolving worsening noted seen see note
-    a an and at in of on the to with""".split()
+    right left both eye od os ou o clock mm
+    new old stable unchanged fading improving resolving worsening noted seen present see note
+    a an any at in is of on the to was""".split()
 NEGATIONS = ("no", "not", "without")
+# Words that deny what stands before them.
+DENIALS = ("absent", "resolved")
+NORMAL_WORDS = ("normal", "wnl", "unremarkable", "nad", "none", "negative")
 
 # Words that say that the part could not be examined.
 OBSTACLES = ("unable", "deferred", "declined", "refused")
@@ -43,61 +47,154 @@ SYNONYMS = {
 NOT_ASSESSED = "not assessed"
 UNSPECIFIED = "unspecified"
 
+# A word that scores less than this, of at most 2, only ever describes other words.
+_LEAST_HEAD_SCORE = 0.5
+_CLAUSE_BREAK = rf"[,;.()\n]|\b(?:and|with|but|plus)\b|(?=\b(?:{'|'.join(NEGATIONS)})\b)"
+_PLACE = r"(?<=\S) (?:at|in|on|near|over|under|along|around|from|since|after|due to) .*"
+_ADVERB = r"\b\p{L}{3,}[^a\W]ly\b"
+_PHRASE = ["field", "phrase_id"]
+
 
 def finding_phrase_groups(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Put every distinct abnormal finding of each exam field into a group of like meaning.
+    """Put every distinct abnormal text of each free-text field into groups of like meaning.
 
-    Grade, position and course are set aside and synonyms are unified, so ``Mild haze`` and
-    ``hazy, nasal side`` both fall under ``haze``. A phrase with several terms goes with the one
-    that its field charts most. Negated findings form groups of their own, and so do
-    entries that say the part was not assessed.
+    A field is a title, whatever its case and padding, whose values are mostly words. A text is read
+    clause by clause. Each clause names one finding, and a negation holds only within its clause.
+    Which word names the finding is learned from all texts: it is the one that most often ends a
+    clause or stands alone. So ``corneal ulcer`` and ``corneal scar`` differ without a word list.
+    Normal entries are left out.
 
     Returns:
-        One row per ``result_text`` (the field) and ``result_val``, with its ``result_count``, its
-        ``finding_group``, and that group's most charted phrase and total count.
+        One row per ``result_text`` (the field's usual spelling) and ``result_val``, with its
+        ``result_count``; ``findings``, all its groups, those affirmed first; ``finding_group``, the
+        first of them; and that group's ``typical_phrase`` and ``group_count`` of mentions.
     """
-    phrase = ["result_text", "result_val"]
-    plain = loose("result_val", strip=" .")
-    terms = (
-        current_forms(spark, source, settings)
-        .results.where(titled(*NORMAL_PHRASES))
-        .withColumn("normal", normal_phrase())
-        .where((plain != loose("normal")) & ~plain.isin(*BLANKS))
-        .groupBy(*phrase)
-        .agg(F.count_distinct("event_id").alias("result_count"))
-        .withColumn("term", F.explode_outer(_terms("result_val")))
-    )
-    terms = materialize(terms, "finding-terms")
-
-    popularity = terms.groupBy("result_text", "term").agg(F.sum("result_count").alias("uses"))
-    weighed = join_summary(terms, popularity, ["result_text", "term"])
-    group = (
-        F.when(_mentions(OBSTACLES), NOT_ASSESSED)
-        .when(F.isnull("term"), UNSPECIFIED)
-        .when(_mentions(NEGATIONS), F.format_string("no %s", "term"))
-        .otherwise(F.col("term"))
+    phrases = materialize(_free_text_phrases(spark, source, settings), "finding-phrases")
+    clauses = materialize(_clauses(phrases), "finding-clauses")
+    ranked = F.sort_array(F.collect_list(F.struct("precedence", "clause", "finding")))["finding"]
+    by_phrase = _name_findings(clauses).groupBy(*_PHRASE)
+    named = by_phrase.agg(F.array_distinct(ranked).alias("findings"))
+    normal = clauses.groupBy(*_PHRASE).agg(F.bool_or("is_normal").alias("says_normal"))
+    grouped = (
+        phrases.join(named, _PHRASE, "left")
+        .join(normal, _PHRASE, "left")
+        .where("findings IS NOT NULL OR says_normal IS NOT TRUE")
+        .withColumn("findings", F.coalesce("findings", F.array(F.lit(UNSPECIFIED))))
     )
-    grouped = first_per_key(weighed, phrase, [F.desc("uses"), "term"])
-    grouped = grouped.withColumn("finding_group", group)
-    groups = grouped.groupBy("result_text", "finding_group").agg(
-        F.expr("min_by(result_val, struct(-result_count, result_val))").alias("typical_phrase"),
+    grouped = materialize(grouped, "finding-groups")
+
+    mentions = grouped.withColumn("finding_group", F.explode("findings"))
+    plainest = "struct(size(findings), -result_count, length(result_val), phrase_id)"
+    groups = mentions.groupBy("field", "finding_group").agg(
+        F.expr(f"min({plainest}).phrase_id").alias("phrase_id"),
         F.sum("result_count").alias("group_count"),
     )
-    return join_summary(grouped, groups, ["result_text", "finding_group"]).select(
-        *phrase, "result_count", "finding_group", "typical_phrase", "group_count"
+    primary = grouped.withColumn("finding_group", F.col("findings")[0]).drop("phrase_id")
+    texts = phrases.selectExpr(*_PHRASE, "result_val AS typical_phrase")
+    typical = join_summary(primary, groups, ["field", "finding_group"]).join(texts, _PHRASE)
+    return typical.select(
+        "result_text",
+        "result_val",
+        "result_count",
+        "finding_group",
+        "typical_phrase",
+        "group_count",
+        "findings",
+    )
+
+
+def _free_text_phrases(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    """The distinct values of the fields that are mostly words, with their number of results."""
+    results = current_forms(spark, source, settings).results
+    results = results.withColumn("field", loose("result_text"))
+    counts = (
+        results.where(~F.col("field").rlike(PRESCRIPTION_TITLES))
+        .where(~loose("result_val", strip=" .").isin(*BLANKS))
+        .groupBy("field", "result_text", "result_val")
+        .agg(F.count_distinct("event_id").alias("uses"))
+    )
+    counts = materialize(counts, "field-values")
+    wordy_uses = F.when(F.col("result_val").rlike(r"\p{L}{3}"), F.col("uses"))
+    spellings = counts.groupBy("field", "result_text").agg(
+        F.sum("uses").alias("uses"), F.sum(wordy_uses).alias("wordy")
+    )
+    fields = spellings.groupBy("field").agg(
+        F.expr("min_by(result_text, struct(-uses, result_text))").alias("result_text"),
+        F.expr("2 * sum(wordy) >= sum(uses)").alias("is_free_text"),
+    )
+    is_exam_part = F.col("field").isin([title.lower() for title in NORMAL_PHRASES])
+    fields = fields.where(F.col("is_free_text") | is_exam_part).drop("is_free_text")
+    phrases = counts.groupBy("field", "result_val").agg(F.sum("uses").alias("result_count"))
+    phrases = phrases.withColumn("phrase_id", F.unhex(F.md5("result_val")))
+    return join_summary(phrases, fields, "field", "inner")
+
+
+def _clauses(phrases: DataFrame) -> DataFrame:
+    """One row per thing that a phrase mentions: its ``terms``, and how its clause speaks of it."""
+    plain = F.regexp_replace(F.lower("result_val"), r"not (?:seen|present|noted|found)", DENIALS[0])
+    # "Not improving" and the like tell the course of a finding; they deny nothing.
+    plain = F.regexp_replace(plain, r"\bnot \p{L}+ing\b[^,;.]*", "")
+    split = phrases.select(*_PHRASE, _split_clauses(plain).alias("clauses"))
+    obstacles = F.transform("clauses", lambda clause: _mentions(clause, OBSTACLES))
+    clauses = split.withColumn("obstacle_at", F.array_position(obstacles, True) - 1).select(
+        *_PHRASE, "obstacle_at", F.posexplode_outer("clauses").alias("number", "text")
+    )
+    text = F.col("text")
+    normal_clauses = _split_clauses(F.lit(", ".join(NORMAL_PHRASES.values()).lower()))
+    is_normal = _mentions(text, NORMAL_WORDS) | F.array_contains(normal_clauses, text)
+    things = F.split(F.regexp_replace(text, _PLACE, ""), r"\bn?or\b|/")
+    return clauses.select("*", F.posexplode(things).alias("place", "thing")).select(
+        *_PHRASE,
+        F.struct("number", "place").alias("clause"),
+        _terms("thing").alias("terms"),
+        _mentions(text, NEGATIONS + DENIALS).alias("is_denied"),
+        ((is_normal & ~text.startswith("not ")) | text.isin(*DENIALS)).alias("is_normal"),
+        _mentions(text, OBSTACLES).alias("is_obstacle"),
+        F.expr("obstacle_at BETWEEN 0 AND number").alias("may_be_excuse"),
     )
 
 
-def _mentions(any_of: tuple[str, ...]) -> Column:
-    return F.arrays_overlap(words("result_val"), F.lit(list(any_of)))
+def _name_findings(clauses: DataFrame) -> DataFrame:
+    """The ``finding`` of each clause that has one, and its ``precedence`` within the phrase.
+
+    What follows "unable" is mostly the reason. It counts only if charted as a finding elsewhere.
+    """
+    mentions = clauses.where("NOT is_normal AND NOT is_obstacle").select(
+        "*", F.posexplode("terms").alias("position", "term")
+    )
+    is_head = "int(position = size(terms) - 1) + int(size(terms) = 1)"
+    evidence = mentions.where("NOT may_be_excuse").groupBy("term")
+    heads = evidence.agg(F.expr(f"avg({is_head})").alias("score"))
+    best = (
+        join_summary(mentions, heads.where(F.col("score") >= _LEAST_HEAD_SCORE), "term", "inner")
+        .groupBy(*_PHRASE, "clause", "is_denied")
+        .agg(F.max(F.struct("score", "position", "term"))["term"].alias("term"))
+    )
+    found = best.selectExpr(
+        *_PHRASE,
+        "clause",
+        "IF(is_denied, 'no ' || term, term) AS finding",
+        "IF(is_denied, 2, 0) AS precedence",
+    )
+    hindered = clauses.where("is_obstacle").select(*_PHRASE, "clause", F.lit(NOT_ASSESSED), F.lit(1))
+    return found.union(hindered)
+
+
+def _split_clauses(text: Column) -> Column:
+    return F.array_remove(F.transform(F.split(text, _CLAUSE_BREAK), lambda part: F.trim(part)), "")
+
+
+def _mentions(text: Column, any_of: tuple[str, ...]) -> Column:
+    return text.rlike(rf"\b(?:{'|'.join(any_of)})\b")
 
 
 def _terms(text: str) -> Column:
-    """The text's distinct words that name a finding, in the singular and in their usual form."""
+    """The text's distinct words that may name a finding, in the singular and in their usual form."""
     pairs = (quoted(other, usual) for usual, others in SYNONYMS.items() for other in others)
     usual_form = F.expr(f"map({', '.join(pairs)})")
-    content = F.array_except(words(text), F.expr(f"array({quoted(*QUALIFIERS, *NEGATIONS)})"))
+    ignored = F.expr(f"array({quoted(*QUALIFIERS, *NEGATIONS, *DENIALS)})")
+    content = F.array_except(words(F.regexp_replace(text, _ADVERB, "")), ignored)
     singular = F.transform(content, lambda word: F.regexp_replace(word, r"(?<=..[^isu])s\z", ""))
     return F.array_distinct(F.transform(singular, lambda word: F.coalesce(usual_form[word], word)))

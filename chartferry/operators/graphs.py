@@ -19,11 +19,12 @@ CYCLIC = "cyclic"
 _JUMPS_PER_PASS = 3
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
+def trace_roots(links: DataFrame, with_paths: bool = False) -> DataFrame:
     """Follow parent pointers from every node to the top, by pointer jumping.
 
     Args:
         links: One row per ``node`` with its ``parent``. A root's parent is null or itself.
+        with_paths: Also return each walk's ``path``: its nodes from the top down.
 
     Returns:
         ``node``; ``outcome``: rooted, orphaned (a parent is missing) or cyclic (the walk never
@@ -36,6 +37,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         "0 AS depth",
         "nullif(parent, node) AS next",
         f"IF(nullif(parent, node) IS NULL, '{ROOTED}', NULL) AS outcome",
+        *["array(node) AS path"] * with_paths,
     )
     # Most nodes are leaves, which no walk passes through. They take a single jump at the end.
     parents = starts.selectExpr("next AS node").distinct()
@@ -45,6 +47,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         f"coalesce(outcome, '{CYCLIC}') AS outcome",
         "IF(outcome IS NULL, NULL, top) AS top",
         "IF(outcome IS NULL, NULL, depth) AS depth",
+        *["IF(outcome IS NULL, NULL, path) AS path"] * with_paths,
     )
 
 
@@ -98,7 +101,8 @@ def _finish_walks(walks: DataFrame) -> DataFrame:
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Append to each open walk the known walk of the node that comes next."""
-    ahead = known.selectExpr("node AS start", "struct(top, depth, next, outcome) AS ahead")
+    walk = ", ".join(column for column in known.columns if column != "node")
+    ahead = known.selectExpr("node AS start", f"struct({walk}) AS ahead")
     # Finished walks look themselves up, so that they do not all share the null key.
     joined = walks.join(ahead, F.expr("coalesce(next, node) = start"), "left")
     moves = "outcome IS NULL AND start IS NOT NULL"
@@ -108,6 +112,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
         f"IF({moves}, depth + 1 + ahead.depth, depth) AS depth",
         f"IF({moves}, ahead.next, NULL) AS next",
         f"IF({moves}, ahead.outcome, coalesce(outcome, '{ORPHANED}')) AS outcome",
+        *[f"IF({moves}, concat(ahead.path, path), path) AS path"] * ("path" in walks.columns),
     )
 
 

@@ -6,12 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 UNCHANGED = "unchanged"
 
+# So many ids take some tens of megabytes when they are broadcast.
+MAX_BROADCAST_IDS = 2_000_000
+
+_RANGES_PER_BATCH = 32
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
@@ -63,11 +69,50 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return both.withColumn("change_type", change_type)
 
 
+def children_of(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Thin out, without a shuffle, the rows whose integer ``key`` is that of no parent.
+
+    The range of the parents' keys lets a Parquet scan skip files. If the parents are few enough to
+    broadcast, the other rows in that range go too. Rows that have a parent always stay.
+    """
+    least, greatest, count = parents.agg(F.min(key), F.max(key), F.count(key)).first()
+    near = children.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    if count > MAX_BROADCAST_IDS:
+        return near
+    return near.join(F.broadcast(parents.select(key)), key, "left_semi")
+
+
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The table's rows whose ``column`` lies between its least and greatest value in the batch.
+    """The table's rows whose ``column``, a number or time, is at or near its values in the batch."""
+    return overlapping(table, (column, column), batch, (column, column))
+
+
+def overlapping(
+    table: DataFrame, bounds: tuple[str, str], batch: DataFrame, batch_bounds: tuple[str, str]
+) -> DataFrame:
+    """The table's rows whose period may overlap one in the batch, both bounds included.
 
-    The bounds are computed at once, since only constants let a Parquet scan skip files.
+    The batch is reduced at once to a few ranges, since only constants let a Parquet scan skip files.
+    A stray row gets a range of its own instead of widening the others'. A null end is open, and
+    null starts match each other.
     """
-    kind = batch.schema[column].dataType
-    bounds = batch.select(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return table.where(F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds)))
+    start, end = batch_bounds
+    kind = batch.schema[start].dataType
+    number = F.col(start)
+    if kind == TimestampNTZType():
+        number = (number - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
+    number = number.cast("double")
+    least, greatest = (bound or 0 for bound in batch.agg(F.min(number), F.max(number)).first())
+    stretch = F.floor((number - least) * (_RANGES_PER_BATCH - 1) / (greatest - least or 1))
+    last = F.when(F.count(end) == F.count("*"), F.max(end))
+    ranges = batch.groupBy(stretch).agg(F.min(start).cast("string"), last.cast("string")).collect()
+
+    def meets(low: str | None, high: str | None) -> str:
+        if low is None:
+            return f"{bounds[0]} IS NULL"
+        still_open = "" if bounds[0] == bounds[1] else f" OR {bounds[1]} IS NULL"
+        lasts = f"({bounds[1]} >= CAST('{low}' AS {kind.simpleString()}){still_open})"
+        begun = f"{bounds[0]} <= CAST('{high}' AS {kind.simpleString()})"
+        return lasts if high is None else f"{lasts} AND {begun}"
+
+    return table.where(" OR ".join(meets(*row[1:]) for row in ranges) or "false")

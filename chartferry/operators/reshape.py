@@ -5,8 +5,9 @@ DataFrames have no row order, so "first" and "last" refer to an ``ordinal`` colu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,16 @@ from chartferry.sources.tables import literal_table
 NULL_KEY = "null"
 MAX_WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
-# Spark compiles a scan only up to 100 columns, so wider tables are read in strips.
-_COLUMNS_PER_SCAN = 90
+
+class ColumnGroup(NamedTuple):
+    """As many pivot keys as one table can have columns for.
+
+    Attributes:
+        row_bytes: An upper estimate of the mean size of a wide row with these columns, as text.
+    """
+
+    keys: list[str]
+    row_bytes: int
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], ordinal: str, number: str) -> DataFrame:
@@ -41,18 +50,47 @@ def distinct_cells(rows: DataFrame, columns: Sequence[str], ordinal: str, number
     )
 
 
+def column_groups(rows: DataFrame, key: str, value: str, ordinal: str) -> Iterator[ColumnGroup]:
+    """All distinct values of ``key`` as text, in order of first appearance, in one or more groups.
+
+    A group has at most ``spark.sql.pivotMaxValues`` keys. The keys are sorted on the cluster and
+    fetched a partition at a time, so there may be any number of them.
+    """
+    width = int(rows.sparkSession.conf.get(MAX_WIDTH_SETTING))
+    usage = rows.groupBy(_key_text(key).alias("key")).agg(
+        F.min(ordinal).alias("ordinal"),
+        F.count("*").alias("cells"),
+        F.zeroifnull(F.sum(F.octet_length(F.col(value).cast("string")))).alias("size"),
+    )
+    ordered = usage.orderBy("ordinal", "key").drop("ordinal").toLocalIterator()
+    group = list(islice(ordered, width))
+    while True:
+        least_rows = max((column.cells for column in group), default=1)
+        row_bytes = sum(column.size for column in group) // least_rows + len(group) + 1
+        yield ColumnGroup([column.key for column in group], row_bytes)
+        if not (group := list(islice(ordered, width))):
+            return
+
+
 def pivot_keys(rows: DataFrame, key: str, ordinal: str) -> list[str]:
     """The distinct values of ``key`` as text, in order of first appearance.
 
     Raises:
-        ValueError: If there are more than ``spark.sql.pivotMaxValues``, too many for columns.
+        ValueError: If they are too many for one table; see :func:`column_groups`.
     """
-    most = int(rows.sparkSession.conf.get(MAX_WIDTH_SETTING))
-    firsts = rows.groupBy(_key_text(key).alias("key")).agg(F.min(ordinal).alias("ordinal"))
-    found = firsts.orderBy("ordinal", "key").limit(most + 1).select("key").collect()
-    if len(found) > most:
-        raise ValueError(f"{key} has over {most} values; raise {MAX_WIDTH_SETTING} to pivot on it")
-    return [row.key for row in found]
+    first, *more = islice(column_groups(rows, key, key, ordinal), 2)
+    if more:
+        raise ValueError(f"{key} has over {len(first.keys)} values; pivot it in column groups")
+    return first.keys
+
+
+def last_cells(
+    rows: DataFrame, group_by: Sequence[str], key: str, value: str, ordinal: str
+) -> DataFrame:
+    """A pivot in long form: the last ``cell_value`` and least ordinal per ``pivot_column``."""
+    return rows.groupBy(*group_by, _key_text(key).alias("pivot_column")).agg(
+        F.max_by(value, ordinal).cast("string").alias("cell_value"), F.min(ordinal).alias(ordinal)
+    )
 
 
 def pivot_last(
@@ -115,17 +153,11 @@ def wide_cells(wide: DataFrame, group_by: Sequence[str], keys: Sequence[str]) ->
     The table's columns are taken by position: the group columns, then one text column per key.
     """
     slots = [f"_{position}" for position in range(len(keys))]
-    positional = wide.toDF(*group_by, *slots)
-
-    def strip(first: int) -> DataFrame:
-        columns = ", ".join(slots[first : first + _COLUMNS_PER_SCAN])
-        values = F.expr(f"CAST(array({columns}) AS array<string>)")
-        cells = positional.select(*group_by, F.posexplode(values).alias("_offset", "cell_value"))
-        return cells.withColumn("column_position", F.col("_offset") + first + 1)
-
-    strips = map(strip, range(0, max(len(keys), 1), _COLUMNS_PER_SCAN))
+    values = F.expr(f"CAST(array({', '.join(slots)}) AS array<string>)")
     return (
-        reduce(DataFrame.union, strips)
+        wide.toDF(*group_by, *slots)
+        .select(*group_by, F.posexplode(values).alias("_offset", "cell_value"))
+        .withColumn("column_position", F.col("_offset") + 1)
         .join(_positions(wide, keys), "column_position")
         .select(*group_by, "pivot_column", "column_position", "cell_value")
     )

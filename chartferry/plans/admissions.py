@@ -57,12 +57,7 @@ def due_admissions(
     classes: Sequence[str] = PATIENT_CLASSES,
 ) -> DataFrame:
     """Confirmed admissions from today's midnight to the midnight ``days`` later, both included."""
-    window = moment(settings.today), moment(settings.days_from_today(days))
-    return admissions.where(
-        F.col("adt_pat_class_c").isin(*classes)
-        & (F.col("admit_conf_stat_c") == CONFIRMED)
-        & F.col("exp_admission_time").between(*window)
-    )
+    return admissions.where(_is_due(settings, days, classes))
 
 
 def covered_admissions(
@@ -76,6 +71,57 @@ def covered_admissions(
     return due.withColumn("coverage_count", F.size(valid_coverages())).where("coverage_count > 0")
 
 
+def assemble_coverage(
+    admissions: DataFrame,
+    lines: DataFrame,
+    plans: DataFrame,
+    patients: DataFrame,
+    *,
+    days: int = DAYS_AHEAD,
+    classes: Sequence[str] = PATIENT_CLASSES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every admission's coverage, for a warehouse that keeps it in flat tables by billing account.
+
+    Admissions that share an account share its lines. Repeated input rows change nothing.
+
+    Args:
+        lines: ``hsp_account_id``, ``line`` and ``coverage_id``.
+        plans: ``coverage_id`` and ``term_date``.
+        patients: ``pat_id``.
+
+    Returns:
+        One row per admission, line and plan. ``link_state`` is ``linked``, or ``no_line`` or
+        ``no_plan`` where the chain ends early; ``on_worklist`` says whether the pre-admission
+        worklist lists the row.
+    """
+    known = patients.select("pat_id").distinct().withColumn("is_known", F.lit(True))
+    lines = lines.select("hsp_account_id", "line", "coverage_id", F.lit(True).alias("has_line"))
+    plans = plans.select("coverage_id", "term_date", F.lit(True).alias("has_plan"))
+    booked = admissions.select(
+        "pat_enc_csn_id",
+        "pat_id",
+        "hsp_account_id",
+        "exp_admission_time",
+        _is_due(settings, days, classes).alias("is_due"),
+    )
+    coverage = lines.distinct().join(plans.distinct(), "coverage_id", "left")
+    chains = join_summary(booked.distinct(), known, "pat_id")
+    link_state = F.when(F.col("has_plan"), "linked").when(F.col("has_line"), "no_plan")
+    lasts = lasts_until(F.col("term_date"), F.col("exp_admission_time"))
+    listed = F.expr("is_due AND is_known AND has_plan") & F.col("line").isin(*PAYER_LINES) & lasts
+    return chains.join(coverage, "hsp_account_id", "left").select(
+        "pat_enc_csn_id",
+        "hsp_account_id",
+        "exp_admission_time",
+        F.col("line").alias("coverage_line"),
+        "coverage_id",
+        "term_date",
+        link_state.otherwise("no_line").alias("link_state"),
+        listed.eqNullSafe(True).alias("on_worklist"),
+    )
+
+
 def preadmit_worklist(
     spark: SparkSession,
     source: Source,
@@ -161,3 +207,12 @@ def preadmit_exclusions(
         .selectExpr(*columns, "IF(known, state, 'unknown_patient') AS reason")
         .where("reason != 'covered'")
     )
+
+
+def _is_due(settings: Settings, days: int, classes: Sequence[str]) -> Column:
+    window = moment(settings.today), moment(settings.days_from_today(days))
+    return (
+        F.col("adt_pat_class_c").isin(*classes)
+        & (F.col("admit_conf_stat_c") == CONFIRMED)
+        & F.col("exp_admission_time").between(*window)
+    )

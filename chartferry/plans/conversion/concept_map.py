@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +70,13 @@ class ConceptMap:
 
     Attributes:
         lines: The result of :func:`parse_map`.
+        has_lines: Whether there is a line after the header.
     """
 
     def __init__(self, raw_lines: DataFrame) -> None:
         self.lines = parse_map(raw_lines)
         head = self.lines.limit(MAX_BROADCAST_LINES + 1).toArrow()
-        if not head.num_rows:
-            log.warning("the concept map has no lines, so nothing converts; is its name right?")
+        self.has_lines = head.num_rows > 0
         self._small: pa.Table | None = head if head.num_rows <= MAX_BROADCAST_LINES else None
         if self._small is None:
             self.lines = materialize(self.lines, "concept-map")
@@ -83,14 +84,23 @@ class ConceptMap:
             self.lines = raw_lines.sparkSession.createDataFrame(head, self.lines.schema)
 
     @classmethod
-    def load(cls, spark: SparkSession, source: Source, map_file: str | None) -> ConceptMap:
-        """Load a map.
+    def load(cls, spark: SparkSession, source: Source, *map_files: str | None) -> ConceptMap:
+        """Load one map, or several as one.
 
         Args:
-            map_file: The path of CSV files if it holds a slash, else the name of a file in the
-                ``concept_map_line`` table. ``None`` stands for all files in that table.
+            map_files: Each the path of CSV files if it holds a slash, else the name of a file in
+                the ``concept_map_line`` table. ``None`` stands for all files in that table.
+
+        Raises:
+            ValueError: If that table holds files, but none of these.
         """
-        return cls(_raw_lines(spark, source, map_file))
+        parts = [_raw_lines(spark, source, map_file) for map_file in map_files]
+        concept_map = cls(reduce(DataFrame.unionByName, parts))
+        if not concept_map.has_lines:
+            for map_file in map_files:
+                _check_name(spark, source, map_file)
+            log.warning("the concept map has no lines, so nothing converts")
+        return concept_map
 
     @property
     def entries(self) -> DataFrame:
@@ -152,6 +162,7 @@ def concept_map_load(
     The loaded lines become the session's table ``view``. Rejected ones are written to
     ``out_dir/quarantine`` with their file, line number, reason and text.
     """
+    _check_name(spark, source, map_file)
     raw_lines = _raw_lines(spark, source, map_file)
     lines = materialize(parse_map(raw_lines), "concept-map")
     lines.where(F.col("load_status") == LOADED).drop("load_status").createOrReplaceTempView(view)
@@ -227,9 +238,19 @@ def concept_map_merge(
 
 
 def _parsed_lines(spark: SparkSession, source: Source, map_file: str) -> DataFrame:
+    _check_name(spark, source, map_file)
     return materialize(parse_map(_raw_lines(spark, source, map_file)), "concept-map")
 
 
+def _check_name(spark: SparkSession, source: Source, map_file: str | None) -> None:
+    """Refuse a mistyped name. A warehouse without any map is merely empty."""
+    if map_file is None or "/" in map_file:
+        return
+    lines = read_table(spark, source, "concept_map_line")
+    if lines.agg(F.bool_or(F.col("file_name") == map_file)).first()[0] is False:
+        raise ValueError(f"concept_map_line has no file {map_file!r}; a path must hold a slash")
+
+
 def _raw_lines(spark: SparkSession, source: Source, map_file: str | None) -> DataFrame:
     if map_file is not None and "/" in map_file:
         return read_lines(spark, map_file)

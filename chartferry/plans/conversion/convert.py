@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartferry.functions.times import moment
 from chartferry.operators.lists import list_values
 from chartferry.operators.rules import Rule, first_match
 from chartferry.plans.conversion.concept_map import CONCEPT, FIELD, GENERAL_MAP, ConceptMap
@@ -26,12 +28,15 @@ VALUE_KEY = [*RECORD, *CONCEPT]
 VALUE = "target_data_val"
 VALUE_SEPARATOR = "; "
 
+# Up to this look-back, finding the forms' sections first saves more than the extra step costs.
+SHORT_LOOK_BACK = timedelta(days=180)
+
 _RULE_TRACE = ["event_id", "form_name", "result_text", "target_data_element", "result_val", VALUE]
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """The inputs of one conversion. Each method returns a stage of it as a lazy DataFrame.
+    """The inputs of one conversion. Each method returns a stage of it as a DataFrame.
 
     Derive variants, such as another map or an earlier clock, with ``dataclasses.replace``.
 
@@ -53,7 +58,7 @@ class Conversion:
         cls,
         spark: SparkSession,
         source: Source,
-        map_file: str,
+        map_file: str | None,
         days: int | None,
         settings: Settings,
         rules: Sequence[Rule] = (),
@@ -85,13 +90,19 @@ class Conversion:
         mapped = results.join(self.concept_map.targets(), FIELD)
         return mapped.withColumn(VALUE, first_match(self.rules, otherwise="result_val"))
 
+    def results(self, tree: FormTree | None = None) -> DataFrame:
+        """The flattened results of the identified forms, of the whole tree or of a part."""
+        tree = self.tree() if tree is None else tree
+        if self.since is not None and self.settings.today - self.since <= SHORT_LOOK_BACK:
+            return tree.flatten_few(self.identify)
+        return tree.with_forms(self.identify(tree.forms)).flatten()
+
     def extract(self, tree: FormTree | None = None) -> DataFrame:
         """One row per result, map line, live MRN and live CSN, of the whole tree or of a part.
 
         Results of test patients, and results that lack any of the three, drop out.
         """
-        tree = self.tree() if tree is None else tree
-        return self.translate(tree.with_forms(self.identify(tree.forms)).flatten())
+        return self.translate(self.results(tree))
 
     def values(self) -> DataFrame:
         """The converted table: one merged value per record and concept."""
@@ -111,11 +122,21 @@ def merge_values(
     return list_values(extract, keys, VALUE, VALUE_SEPARATOR, order_by=["result_text"], flags=flags)
 
 
-def run_conversion(conversion: Conversion, out_dir: Folder | None) -> DataFrame:
-    """List the map's bad lines in ``out_dir/map_problems`` and return the converted table."""
+def run_conversion(
+    conversion: Conversion, out_dir: Folder | None, results: DataFrame | None = None
+) -> DataFrame:
+    """List the map's bad lines in ``out_dir/map_problems`` and return the converted table.
+
+    Args:
+        results: The :meth:`Conversion.results` of a conversion with the same settings, whose map and
+            look-back cover this one's. Several conversions can so share one pass over the events.
+    """
     folder = output_folder(conversion.events.sparkSession, out_dir, "conversion")
     conversion.concept_map.report_problems(f"{folder}/map_problems")
-    return conversion.values()
+    if results is None:
+        return conversion.values()
+    recent = results.where(F.col("form_datetime") >= moment(conversion.since))
+    return merge_values(conversion.translate(recent))
 
 
 def convert_exam(
@@ -126,10 +147,11 @@ def convert_exam(
     days: int = 30,
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """Convert recent eye exams, turning normal findings into flags and merging repeats."""
     conversion = Conversion.open(spark, source, map_file, days, settings, EXAM_RULES)
-    return run_conversion(conversion, out_dir)
+    return run_conversion(conversion, out_dir, results)
 
 
 def convert_optical_rx(
@@ -140,10 +162,11 @@ def convert_optical_rx(
     days: int = 30,
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """Convert recent prescriptions, decoding dates and folding labelled details into comments."""
     conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
-    return run_conversion(conversion, out_dir)
+    return run_conversion(conversion, out_dir, results)
 
 
 def convert_forms_year(
@@ -154,10 +177,11 @@ def convert_forms_year(
     days: int = 365,
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """The main migration run: a year of all mapped forms, under the prescription rules."""
     conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
-    return run_conversion(conversion, out_dir)
+    return run_conversion(conversion, out_dir, results)
 
 
 def conversion_extract(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
+from chartferry.operators.joins import children_of
 from chartferry.operators.ranking import first_per_key
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
@@ -66,10 +68,22 @@ class FormTree(NamedTuple):
 
     def flatten(self) -> DataFrame:
         """One row per form, section and result that hang together. Repeated rows multiply."""
-        sections = self.forms.join(self.sections, "form_event_id")
-        return sections.join(self.results, "section_event_id").select(
-            *self.forms.columns, "section_name", *RESULT_COLUMNS
-        )
+        return self._with_results(self.forms.join(self.sections, "form_event_id"), self.results)
+
+    def flatten_few(self, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Flatten ``enrich(forms)``, where the forms are a small part of the history.
+
+        Their sections are found and stored at once. Each level is then read only as far as it hangs
+        under the one above, whatever its own dates, so the rest of the history is never shuffled.
+        """
+        tree = self.with_forms(enrich(self.forms))
+        sections = children_of(self.sections, self.forms, "form_event_id")
+        sections = materialize(tree.forms.join(sections, "form_event_id"), "form-sections")
+        return tree._with_results(sections, children_of(self.results, sections, "section_event_id"))
+
+    def _with_results(self, form_sections: DataFrame, results: DataFrame) -> DataFrame:
+        chains = form_sections.join(results, "section_event_id")
+        return chains.select(*self.forms.columns, "section_name", *RESULT_COLUMNS)
 
 
 def is_accepted() -> Column:

@@ -13,65 +13,108 @@ from chartferry.functions.times import moment, month_start
 from chartferry.operators.joins import DELETED, UNCHANGED, compare_tables, join_null_safe
 from chartferry.plans.conversion.concept_map import CONCEPT, GENERAL_MAP
 from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion, merge_values
-from chartferry.plans.conversion.forms import FormTree
+from chartferry.plans.conversion.footprints import Footprint
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.folders import Folder, Ledger, output_folder, write_table
+from chartferry.sources.folders import (
+    Folder,
+    Ledger,
+    list_names,
+    materialize,
+    output_folder,
+    write_table,
+)
 from chartferry.sources.stored import KeyedTable
 from chartferry.sources.tables import Source, literal_table
 
+_VISIT = ["mrn", "csn"]
+
 
 class Backfill:
     """Converts a history into a table partitioned by ``form_month``, and can resume after a stop.
 
-    A month is recorded once its partition is complete. A later run skips recorded months and
-    replaces whatever a stopped run left of the others.
+    A month is recorded once its partition is complete. Each sitting first reopens the months whose
+    input has changed since the last one, by late rows, another clock or another map. It then skips
+    the recorded months and replaces whatever is left of the others.
     """
 
     def __init__(self, conversion: Conversion, path: str) -> None:
         self.conversion = conversion
         self.path = path
         self._spark = conversion.events.sparkSession
+        self._sittings = Ledger(self._spark, f"{path}/_sittings")
         self._ledger = Ledger(self._spark, f"{path}/_finished")
         tree = conversion.tree()
-        dated = tree.forms.dropna(subset="form_datetime")
-        self._tree = tree.with_forms(dated.withColumn("form_month", month_start("form_datetime")))
+        self._tree = tree.with_forms(_with_month(tree.forms))
 
     def finished_months(self) -> list[date]:
-        """The months whose partitions are complete."""
-        return [date.fromisoformat(name) for name in self._ledger.names()]
+        """The months whose partitions are complete, and that no later sitting has reopened."""
+        reopened_in = {
+            month: sitting
+            for sitting in self._sittings.names()
+            for month in self._sittings.content(sitting).split()
+        }
+        records = (name.rpartition("_")[::2] for name in self._ledger.names())
+        valid = {month for sitting, month in records if sitting >= reopened_in.get(month, "0")}
+        return sorted(map(date.fromisoformat, valid))
 
     def pending_months(self) -> list[date]:
-        """The months that have forms but are not finished, oldest first."""
-        charted = self._tree.forms.select("form_month").distinct().collect()
-        return sorted({row.form_month for row in charted} - set(self.finished_months()))
+        """The months that have or had forms but are not finished, oldest first."""
+        folders = (name.partition("=") for name in list_names(self._spark, self.path))
+        written = {date.fromisoformat(month) for key, _, month in folders if key == "form_month"}
+        return sorted((_months_of(self._tree.forms) | written) - set(self.finished_months()))
 
     def run(self, months_per_step: int = 12, stop_after: int | None = None) -> None:
         """Convert the pending months, or only the first ``stop_after`` of them.
 
-        Every step scans all sections and results, as their dates need not match their form's.
-        Larger steps therefore cost less in all, and smaller ones lose less at a stop.
+        Larger steps cost less in all, and smaller ones lose less at a stop.
         """
+        sitting = self._open_sitting()
         pending = self.pending_months()[:stop_after]
         for first in range(0, len(pending), months_per_step):
             months = pending[first : first + months_per_step]
-            tree = self._tree.since(datetime.combine(months[0], time()))
-            tree = tree.with_forms(tree.forms.where(F.col("form_month").isin(months)))
-            writer = self._values(tree).write.partitionBy("form_month").mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            self._write(months)
             for month in months:
-                self._ledger.record(month.isoformat())
+                self._ledger.record(f"{sitting}_{month}")
 
     def read(self) -> DataFrame:
         """The rows of all finished months."""
-        schema = self._values(self._tree).schema
+        no_rows = self._no_rows()
         if not (finished := self.finished_months()):
-            return literal_table(self._spark, [], schema)
-        stored = self._spark.read.schema(schema).parquet(self.path)
-        return stored.where(F.col("form_month").isin(finished)).select(*schema.names)
-
-    def _values(self, tree: FormTree) -> DataFrame:
-        return merge_values(self.conversion.extract(tree), within=["form_month"])
+            return no_rows
+        stored = self._spark.read.schema(no_rows.schema).parquet(self.path)
+        return stored.where(F.col("form_month").isin(finished)).select(*no_rows.columns)
+
+    def _open_sitting(self) -> str:
+        earlier = self._sittings.names()
+        sitting, reopened = f"{len(earlier) + 1:06d}", set()
+        footprint = Footprint.take(self.conversion, f"{self.path}/_footprints/{sitting}")
+        if earlier:
+            last = f"{self.path}/_footprints/{earlier[-1]}"
+            changed = footprint.forms_changed_since(last, self._tree.sections)
+            reopened = _months_of(_with_month(changed))
+        self._sittings.record(sitting, " ".join(map(str, sorted(reopened))))
+        return sitting
+
+    def _write(self, months: list[date]) -> None:
+        tree = self._tree.since(datetime.combine(months[0], time()))
+        tree = tree.with_forms(tree.forms.where(F.col("form_month").isin(months)))
+        folders = [f"{self.path}/form_month={month}" for month in months]
+        files_before = {folder: list_names(self._spark, folder) for folder in folders}
+        values = self._values(tree.flatten_few(self.conversion.identify))
+        writer = values.write.partitionBy("form_month").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # That write passes over a month that has lost all its values.
+        for folder, files in files_before.items():
+            if files and files == list_names(self._spark, folder):
+                write_table(self._no_rows().drop("form_month"), folder)
+
+    def _no_rows(self) -> DataFrame:
+        results = self._tree.with_forms(self.conversion.identify(self._tree.forms)).flatten()
+        return literal_table(self._spark, [], self._values(results).schema)
+
+    def _values(self, results: DataFrame) -> DataFrame:
+        return merge_values(self.conversion.translate(results), within=["form_month"])
 
 
 def conversion_backfill_restart(
@@ -109,30 +152,48 @@ def conversion_incremental_merge(
     """Bring the stored table ``out_dir/converted`` up to date, and say what changed.
 
     If the table does not exist yet, it is first built as the last run would have left it. The
-    inserted, updated and withdrawn values go to ``out_dir/delta/version=N`` for the receiving
-    system before they are merged, so a stop in between loses nothing.
+    look-back of ``days`` counts from that first call and is stored, so no value is withdrawn for
+    its age. Only visits whose input has changed are converted again. The inserted, updated and
+    withdrawn values go to ``out_dir/delta/version=N`` for the receiving system before they are
+    merged, so a stop in between loses nothing.
 
     Returns:
         Every value of the old or the new table, with ``previous_val`` and ``change_type``.
+
+    Raises:
+        ValueError: Before any write, if the map is unknown, or is empty while the table is not.
     """
     folder = output_folder(spark, out_dir, "incremental")
     conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
-    fresh = conversion.values()
-    table = KeyedTable(spark, f"{folder}/converted", fresh.schema, VALUE_KEY)
+    schema = replace(conversion, since=None).values().schema
+    table = KeyedTable(spark, f"{folder}/converted", schema, VALUE_KEY)
+    if conversion.concept_map.entries.isEmpty() and not table.read().isEmpty():
+        raise ValueError(f"{map_file} has no usable line; merging it would withdraw every value")
+    conversion = replace(conversion, since=_lasting_cutoff(spark, folder, conversion.since))
+
+    footprints = Ledger(spark, f"{folder}/footprints/_finished")
     if not table.version():
         last_run = settings.days_from_today(-days_since_last_run)
         arrived = conversion.events.where(F.col("ods_update_dt_tm") < moment(last_run))
         earlier = replace(conversion, events=arrived, settings=replace(settings, as_of=last_run))
+        Footprint.take(earlier, f"{folder}/footprints/1")
         table.upsert(earlier.values())
-
-    stored = table.read()
+        footprints.record("1")
+
+    stored, version = table.read(), table.version()
+    footprint = Footprint.take(conversion, f"{folder}/footprints/{version + 1}")
+    if str(version) in footprints.names():
+        old, new = _changed_visits(conversion, stored, footprint, f"{folder}/footprints/{version}")
+    else:
+        old, new = stored, conversion.values()
     changes = (
-        compare_tables(stored, fresh, VALUE_KEY)
+        compare_tables(old, new, VALUE_KEY)
         .where(F.col("change_type") != UNCHANGED)
         .selectExpr(*VALUE_KEY, f"new.{VALUE}", f"old.{VALUE} AS previous_val", "change_type")
     )
-    delta = write_table(changes, f"{folder}/delta/version={table.version() + 1}")
+    delta = write_table(changes, f"{folder}/delta/version={version + 1}")
     table.upsert(delta, delete_where=F.col("change_type") == DELETED)
+    footprints.record(str(version + 1))
 
     unchanged = join_null_safe(stored, delta, VALUE_KEY, "left_anti").withColumns(
         {"previous_val": F.col(VALUE), "change_type": F.lit(UNCHANGED)}
@@ -161,3 +222,33 @@ def latest_converted_values(
         .agg(newest.alias("newest"), F.count("*").alias("value_count"))
         .select("mrn", *CONCEPT, "newest.*", "value_count")
     )
+
+
+def _with_month(forms: DataFrame) -> DataFrame:
+    dated = forms.dropna(subset="form_datetime")
+    return dated.withColumn("form_month", month_start("form_datetime"))
+
+
+def _months_of(forms: DataFrame) -> set[date]:
+    return {row.form_month for row in forms.select("form_month").distinct().collect()}
+
+
+def _lasting_cutoff(spark: SparkSession, folder: str, proposed: datetime) -> datetime:
+    """The time of the earliest forms that the folder's table covers; the first proposal stands."""
+    scope = Ledger(spark, f"{folder}/scope")
+    if "since" not in scope.names():
+        scope.record("since", proposed.isoformat())
+    return datetime.fromisoformat(scope.content("since"))
+
+
+def _changed_visits(
+    conversion: Conversion, stored: DataFrame, footprint: Footprint, earlier_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """The stored and the fresh values of the visits that have a changed form."""
+    tree = conversion.tree()
+    changed = footprint.forms_changed_since(earlier_path, tree.sections)
+    visits = materialize(changed.select(*_VISIT).distinct(), "changed-visits")
+    forms = join_null_safe(footprint.forms, visits, _VISIT, "left_semi")
+    results = tree.with_forms(forms).flatten_few(lambda identified: identified.drop("recipe"))
+    fresh = merge_values(conversion.translate(results))
+    return join_null_safe(stored, visits, _VISIT, "left_semi"), fresh

@@ -7,14 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.operators.joins import (
-    DELETED,
-    INSERTED,
-    UNCHANGED,
-    UPDATED,
-    compare_tables,
-    join_null_safe,
-)
+from chartferry.operators.joins import join_null_safe
+from chartferry.operators.rules import first_match
 from chartferry.plans.catalog import fields_in_effect
 from chartferry.plans.conversion.concept_map import (
     CONCEPT,
@@ -23,7 +17,7 @@ from chartferry.plans.conversion.concept_map import (
     REVISED_MAP,
     ConceptMap,
 )
-from chartferry.plans.conversion.convert import VALUE_KEY, Conversion
+from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion, merge_values
 from chartferry.plans.conversion.forms import current_forms
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.plans.conversion.wide import wide_column_name
@@ -172,11 +166,26 @@ def map_revision_impact(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Count, per concept, the converted values that a revised map would add, remove or change."""
-    present = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
-    revised = replace(present, concept_map=ConceptMap.load(spark, source, revised_file))
-    counts = {"added": INSERTED, "removed": DELETED, "changed": UPDATED, "unchanged": UNCHANGED}
+    present = Conversion.open(spark, source, map_file, days, settings)
+    both = ConceptMap.load(spark, source, map_file, revised_file)
+    editions = {False: present.concept_map, True: ConceptMap.load(spark, source, revised_file)}
+    old_targets, new_targets = (
+        edition.entries.select(*FIELD, *CONCEPT, F.lit(is_revised).alias("revised"))
+        for is_revised, edition in editions.items()
+    )
+    results = replace(present, concept_map=both).results()
+    mapped = results.join(both.lookup(old_targets.union(new_targets)), FIELD)
+    extract = mapped.withColumn(VALUE, first_match(PRESCRIPTION_RULES, otherwise="result_val"))
+    old, new = F.col("old"), F.col("new")
+    counts = {"added": old.isNull(), "removed": new.isNull()}
+    counts |= {"changed": old != new, "unchanged": old == new}
     return (
-        compare_tables(present.values(), revised.values(), VALUE_KEY)
+        merge_values(extract, within=["revised"])
+        .groupBy(*VALUE_KEY)
+        .agg(
+            F.max(F.when(~F.col("revised"), F.col(VALUE))).alias("old"),
+            F.max(F.when(F.col("revised"), F.col(VALUE))).alias("new"),
+        )
         .groupBy(*CONCEPT)
-        .agg(*(F.count_if(F.col("change_type") == kind).alias(n) for n, kind in counts.items()))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )

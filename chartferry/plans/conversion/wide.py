@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.ordering import ascending, sort_key
 from chartferry.operators.lists import list_distinct
-from chartferry.operators.reshape import NULL_KEY, pivot_last, wide_cells
+from chartferry.operators.reshape import (
+    NULL_KEY,
+    ColumnGroup,
+    column_groups,
+    pivot_last,
+    wide_cells,
+)
 from chartferry.plans.conversion.convert import (
     RECORD,
     VALUE,
@@ -19,8 +26,8 @@ from chartferry.plans.conversion.convert import (
     run_conversion,
 )
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.csv_text import LINE_END, read_csv, write_csv
-from chartferry.sources.folders import Folder, output_folder
+from chartferry.sources.csv_text import LINE_END, read_csv, rows_that_fit, write_csv
+from chartferry.sources.folders import Folder, numbered_folders, output_folder
 from chartferry.sources.tables import Source
 
 SLIT_FUNDUS_MAP = "slit_fundus.csv"
@@ -48,10 +55,11 @@ def convert_exam_prepivot(
     days: int = 10,
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """Convert recent findings, unchanged in value, into long rows named for their wide column."""
-    values = run_conversion(Conversion.open(spark, source, map_file, days, settings), out_dir)
-    return _long_rows(values)
+    conversion = Conversion.open(spark, source, map_file, days, settings)
+    return _long_rows(run_conversion(conversion, out_dir, results))
 
 
 def conversion_wide_export(
@@ -71,9 +79,13 @@ def conversion_wide_export(
     values = Conversion.open(spark, source, map_file, days, settings).values()
     long = _long_rows(values.orderBy(*ascending(*VALUE_KEY))).fillna({"pivot_column": NULL_KEY})
     write_csv(long, f"{folder}/long")
-    header = pivot_csv(spark, f"{folder}/long", f"{folder}/wide")
-    written = read_csv(spark, f"{folder}/wide", columns=header, line_end=LINE_END)
-    return wide_cells(written, RECORD, header[len(RECORD) :])
+    parts, columns_before = [], 0
+    for path, header in pivot_csv(spark, f"{folder}/long", f"{folder}/wide").items():
+        written = read_csv(spark, path, columns=header, line_end=LINE_END)
+        cells = wide_cells(written, RECORD, header[len(RECORD) :])
+        parts.append(cells.withColumn("column_position", cells.column_position + columns_before))
+        columns_before += len(header) - len(RECORD)
+    return reduce(DataFrame.union, parts)
 
 
 def pivot_csv(
@@ -83,15 +95,20 @@ def pivot_csv(
     group_by: Sequence[str] = tuple(RECORD),
     key: str = "pivot_column",
     value: str = VALUE,
-) -> list[str]:
-    """Pivot long CSV files into wide ones and return the header.
+) -> dict[str, list[str]]:
+    """Pivot long CSV files into wide ones, and return the header of each folder written.
 
-    Records and columns come in order of first appearance, and the last row of a cell wins.
+    Records and columns come in order of first appearance, and the last row of a cell wins. Columns
+    beyond ``spark.sql.pivotMaxValues`` continue, for the same records, in further folders.
     """
     long = read_csv(spark, long_path, ordinal="_file_order")
-    wide = pivot_last(long, group_by, key, value, "_file_order", keep_order=True)
-    write_csv(wide, wide_path)
-    return wide.columns
+    layout, headers = (key, value, "_file_order"), {}
+    groups = column_groups(long, *layout)
+    for folder, group in numbered_folders(spark, wide_path, groups, blank=ColumnGroup([], 1)):
+        wide = pivot_last(long, group_by, *layout, keys=group.keys, keep_order=True)
+        write_csv(wide, folder, rows_that_fit(group.row_bytes))
+        headers[folder] = wide.columns
+    return headers
 
 
 def pivot_static(

@@ -6,9 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartferry.operators.reshape import pivot_keys, pivot_last, storable_names, wide_cells
+from chartferry.operators.reshape import (
+    column_groups,
+    first_seen,
+    last_cells,
+    pivot_last,
+    storable_names,
+)
 from chartferry.sources.csv_text import read_csv, write_csv
-from chartferry.sources.folders import Folder, output_folder, write_table
+from chartferry.sources.folders import (
+    Folder,
+    materialize,
+    numbered_folders,
+    output_folder,
+    write_table,
+)
 from chartferry.sources.tables import Source, read_table
 
 
@@ -34,10 +46,18 @@ def pivot_dynamic(
 
     The table's columns depend on the data, so the job returns its non-empty cells, each under its
     exact title. In the table, a title that differs from an earlier one only in case is numbered.
+    Columns beyond ``spark.sql.pivotMaxValues`` continue in further tables beside it.
     """
+    ordinal = "clinical_event_id"
     results = read_table(spark, source, "clinical_event").dropna(subset=[key, value])
-    keys = pivot_keys(results, key, "clinical_event_id")
-    names = storable_names(keys, taken=group_by)
-    wide = pivot_last(results, group_by, key, value, "clinical_event_id", keys=keys, names=names)
-    stored = write_table(wide, f"{output_folder(spark, out_dir, 'pivot')}/wide")
-    return wide_cells(stored, group_by, keys).where("cell_value != ''")
+    cells = materialize(last_cells(results, group_by, key, value, ordinal), "cells")
+    layout = "pivot_column", "cell_value", ordinal
+    path = f"{output_folder(spark, out_dir, 'pivot')}/wide"
+    key_groups = (group.keys for group in column_groups(cells, *layout))
+    for folder, keys in numbered_folders(spark, path, key_groups, blank=[]):
+        names = storable_names(keys, taken=group_by)
+        write_table(pivot_last(cells, group_by, *layout, keys=keys, names=names), folder)
+
+    positions = first_seen(cells, ["pivot_column"], ordinal, "column_position").drop(ordinal)
+    filled = cells.where("cell_value != ''").join(positions, "pivot_column")
+    return filled.select(*group_by, "pivot_column", "column_position", "cell_value")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
+from functools import cache
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -15,18 +19,26 @@ from chartferry.invocation import call_job
 from chartferry.plans.admissions import ADMISSION_COLUMNS, preadmit_worklist
 from chartferry.plans.beds import LEVELS, bed_attributes
 from chartferry.plans.catalog import form_catalog
-from chartferry.plans.conversion.convert import convert_exam, convert_forms_year, convert_optical_rx
+from chartferry.plans.conversion.convert import (
+    Conversion,
+    convert_exam,
+    convert_forms_year,
+    convert_optical_rx,
+)
 from chartferry.plans.conversion.wide import convert_exam_prepivot
 from chartferry.plans.staff.directory import staff_by_extension
 from chartferry.plans.staff.usage import staff_never_connected
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.folders import Folder, Ledger, output_folder, write_table
+from chartferry.sources.folders import Folder, Ledger, materialize, output_folder, write_table
 from chartferry.sources.tables import Source, check_table
 
 log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = "job_name string, as_of timestamp_ntz, row_count bigint"
 
+# The longest look-back among the nightly conversions.
+_SHARED_DAYS = 365
+
 
 class NightlyJob(NamedTuple):
     """A job, and the space-separated columns that it needs of each table."""
@@ -92,8 +104,10 @@ def nightly_run(
 
     Each job writes to ``out_dir/<clock>/<job>/rows`` and is then entered in
     ``out_dir/<clock>/manifest``. A run with the same folder and clock skips the jobs entered there
-    and replaces any partial output of the others. A failing job does not hold up the rest; its
-    error is raised once they have finished.
+    and replaces any partial output of the others. If its settings or input folder differ from the
+    last run's, it starts a new manifest and runs every job again. The conversions share one pass
+    over the events. A failing job does not hold up the rest; its error is raised once they have
+    finished.
 
     Args:
         concurrency: How many jobs share the cluster at a time.
@@ -106,14 +120,31 @@ def nightly_run(
         raise ValueError(f"cannot run {jobs}; choose one or more of {list(NIGHTLY_JOBS)}")
     clock = settings.as_of.isoformat()
     folder = f"{output_folder(spark, out_dir, 'nightly')}/{clock.replace(':', '')}"
-    manifest = Ledger(spark, f"{folder}/manifest")
+    setups, setup = Ledger(spark, f"{folder}/setups"), _describe(source, settings)
+    known = setups.names()
+    resumes = bool(known) and setups.content(known[-1]) == setup
+    attempt = known[-1] if resumes else f"{len(known) + 1:04d}"
+    manifest = Ledger(spark, f"{folder}/manifest/{attempt}")
     finished = manifest.names()
     pending = [name for name in jobs if f"{name}.json" not in finished]
     _check_inputs(spark, source, [NIGHTLY_JOBS[name] for name in pending])
+    if not resumes:
+        setups.record(attempt, setup)
+
+    conversions = [name for name in pending if NIGHTLY_JOBS[name].needs is _CONVERSION_NEEDS]
+    flattening = Lock()
+
+    @cache
+    def shared_results() -> DataFrame:
+        under_any_map = Conversion.open(spark, source, None, _SHARED_DAYS, settings)
+        return materialize(under_any_map.results(), "nightly-results")
 
     def run(name: str) -> None:
-        job_dir = f"{folder}/{name}"
-        rows = call_job(NIGHTLY_JOBS[name].run, spark, source, settings, job_dir)
+        job_dir, options = f"{folder}/{name}", {}
+        if name in conversions and len(conversions) > 1:
+            with flattening:
+                options["results"] = shared_results()
+        rows = call_job(NIGHTLY_JOBS[name].run, spark, source, settings, job_dir, **options)
         row_count = write_table(rows, f"{job_dir}/rows").count()
         entry = {"job_name": name, "as_of": clock, "row_count": row_count}
         manifest.record(f"{name}.json", json.dumps(entry))
@@ -126,6 +157,15 @@ def nightly_run(
     return spark.read.json([f"{manifest.path}/{name}.json" for name in jobs], MANIFEST_SCHEMA)
 
 
+def _describe(source: Source, settings: Settings) -> str:
+    """What, besides the tables' content, a job's output depends on."""
+    if isinstance(source, Mapping):
+        source = {name: table for name, table in source.items() if isinstance(table, str)}
+    else:
+        source = os.fspath(source).rstrip("/")
+    return json.dumps({"source": source, **asdict(settings)}, default=str, sort_keys=True)
+
+
 def _check_inputs(spark: SparkSession, source: Source, jobs: Sequence[NightlyJob]) -> None:
     needed: dict[str, set[str]] = {}
     for job in jobs:

@@ -12,6 +12,7 @@ from chartferry.operators.intervals import count_in_periods, overlapping_periods
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.plans.staff.records import account_holders, chart_aliases, distinct_sessions
 from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.stored import rows_with_keys
 from chartferry.sources.tables import Source, read_table
 
 START = "assignment_start_dttm"
@@ -41,21 +42,20 @@ def staff_claimed_roles(
     A username that is on several chart records lists each claim that many times.
     """
     users = read_table(spark, source, "prsnl")
-    if usernames is not None:
-        users = users.where(F.col("username").isin(list(usernames)))
+    history = read_table(spark, source, "personnel_assignment")
     accounts = chart_aliases(read_table(spark, source, "personnel"), settings).select(
         "username", "personnel_id", F.inline("accounts")
     )
+    if usernames is not None:
+        is_wanted = F.col("username").isin(list(usernames))
+        users, accounts = users.where(is_wanted), accounts.where(is_wanted)
+        history = rows_with_keys(history, accounts, ["personnel_id"])
     details = ["personnel_id", *_ACCOUNT_COLUMNS, "care_position_name"]
     newest = descending(START, END)
 
     # No claim outside a member's own newest can be among a user's, so cut before joining.
-    claims = top_per_key(
-        read_table(spark, source, "personnel_assignment"),
-        ["personnel_id"],
-        [*newest, *ascending("care_position_name")],
-        per_user,
-    )
+    by_recency = [*newest, *ascending("care_position_name")]
+    claims = top_per_key(history, ["personnel_id"], by_recency, per_user)
     order = [*newest, *ascending(*details)]
     ranked = top_per_key(accounts.join(claims, "personnel_id"), ["username"], order, per_user)
     records = users.groupBy("username").agg(F.count("*").alias("records"))

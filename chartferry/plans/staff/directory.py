@@ -14,6 +14,8 @@ from chartferry.operators.lists import list_distinct
 from chartferry.operators.ranking import first_per_key
 from chartferry.plans.staff.records import VOICE_ROLE_PREFIX, chart_aliases, current_role_first
 from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.folders import materialize
+from chartferry.sources.stored import rows_with_keys
 from chartferry.sources.tables import Source, read_table
 
 # How the account reports name a staff member, and the order in which they list them.
@@ -77,6 +79,11 @@ def staff_current_role(
 ) -> DataFrame:
     """The full chart record and current role of all users, or of the listed ones."""
     users, personnel, roles = _staff_tables(spark, source)
+    if usernames is not None:
+        named = chart_aliases(personnel, settings).where(F.col("username").isin(list(usernames)))
+        personnel = materialize(rows_with_keys(personnel, named, ["personnel_id"]), "members")
+        users = rows_with_keys(users, chart_aliases(personnel, settings), ["username"])
+        roles = roles.join(personnel, "personnel_id", "left_semi")
     staff = resolve_staff(users, personnel, roles, settings)
     if usernames is not None:
         staff = staff.where(F.col("username").isin(list(usernames)))

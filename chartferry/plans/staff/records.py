@@ -17,14 +17,19 @@ VOICE_ROLE_PREFIX = "CONNECT"
 SESSION_KEY = ["session_id", "user_id", "create_dttm"]
 
 
-def chart_aliases(personnel: DataFrame, settings: Settings) -> DataFrame:
-    """Each messaging-system member once per alias entry that holds a chart ``username``."""
+def chart_usernames(settings: Settings) -> Column:
+    """The chart usernames among a messaging-system member's aliases, repeats included."""
     entries = F.filter(
         "aliases",
         lambda alias: (alias["alias_context"] == "USERNAME")
         & (alias["alias_issuer"] == settings.username_issuer),
     )
-    return personnel.withColumn("username", F.explode(entries["alias_id"])).drop("aliases")
+    return entries["alias_id"]
+
+
+def chart_aliases(personnel: DataFrame, settings: Settings) -> DataFrame:
+    """Each messaging-system member once per alias entry that holds a chart ``username``."""
+    return personnel.withColumn("username", F.explode(chart_usernames(settings))).drop("aliases")
 
 
 def account_holders(personnel: DataFrame) -> DataFrame:

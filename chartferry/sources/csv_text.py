@@ -12,12 +12,18 @@ from chartferry.sources.folders import replacing_writer
 
 # Values may hold line breaks, so a reader cannot split a file. Short files keep reading parallel.
 ROWS_PER_FILE = 250_000
+BYTES_PER_FILE = 64 << 20
 LINE_END = "\n"
 
 # Only a doubled quote is special. Without the last option the reader would drop NUL characters.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+def rows_that_fit(row_bytes: int) -> int:
+    """How many rows of this size to put in one file."""
+    return min(max(BYTES_PER_FILE // row_bytes, 1), ROWS_PER_FILE)
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of CSV files, in place of an earlier one. Each file has the header.
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
+from itertools import chain, count
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -21,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
 
 Folder = str | os.PathLike
+Part = TypeVar("Part")
 
 # The folders that ``materialize`` has made in the innermost ``scratch_scope``, if one is open.
 _scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
@@ -53,6 +56,20 @@ def output_folder(spark: SparkSession, chosen: Folder | None, label: str) -> str
     return scratch_folder(spark, label) if chosen is None else os.fspath(chosen).rstrip("/")
 
 
+def numbered_folders(
+    spark: SparkSession, path: str, parts: Iterable[Part], blank: Part
+) -> Iterator[tuple[str, Part]]:
+    """Pair the parts of an output with the folders ``path``, ``path-continued-2`` and so on.
+
+    Further folders that an earlier output has left are paired with ``blank``, to be emptied.
+    """
+    folders = chain([path], (f"{path}-continued-{number}" for number in count(2)))
+    for part in parts:
+        yield next(folders), part
+    while is_folder(spark, leftover := next(folders)):
+        yield leftover, blank
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer for a path that is new or holds nothing but an earlier Spark output.
 
@@ -126,22 +143,40 @@ class Ledger:
 
     Work is recorded only after its output is complete, and a record appears whole or not at all.
     Output without a record is thus what a stopped run left behind, and is written again.
+
+    Args:
+        sole_writer: No one else records here once this ledger has. It then stops listing the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False) -> None:
         self.spark = spark
         self.path = path
+        self._sole_writer = sole_writer
+        self._known: list[str] | None = None
 
     def names(self) -> list[str]:
         """The names of all finished work, sorted."""
+        if self._known is not None:
+            return list(self._known)
         return [name for name in list_names(self.spark, self.path) if not name.startswith(".")]
 
+    def content(self, name: str) -> str:
+        """What was recorded under a name."""
+        file_system, location = _locate(self.spark, f"{self.path}/{name}")
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def record(self, name: str, content: str = "") -> None:
         """Record a piece of work as finished."""
         file_system, final = _locate(self.spark, f"{self.path}/{name}")
         _, draft = _create(self.spark, f"{self.path}/.{name}-{uuid.uuid4().hex}", content.encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise OSError(f"cannot record {self.path}/{name}; is another run using this folder?")
+        if self._sole_writer:
+            self._known = self.names() if self._known is None else sorted([*self._known, name])
 
 
 def _materialize(scope: list | None, rows: DataFrame, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ are written. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,42 +25,100 @@ _DELTA_FIELDS = [StructField("_version", IntegerType()), StructField("_deleted",
 
 
 class BatchLog:
-    """An append-only table with one ``batch=N`` folder per numbered batch."""
+    """An append-only table of numbered batches, which is searched by one column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    Each batch starts as a folder of its own. Before the next is added, ``fan_in`` folders that hold
+    equally many batches are merged into one, sorted by that column. A reader thus opens a number of
+    folders that grows with the logarithm of the batches, and skips the files that it does not need.
+
+    Args:
+        search_by: A number or time that mostly grows from batch to batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, search_by: str, fan_in: int = 8
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._ledger = Ledger(spark, f"{path}/_finished")
+        self.search_by = search_by
+        self.fan_in = fan_in
+        self._ledger = Ledger(spark, f"{path}/_finished", sole_writer=True)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, or of those that precede ``before``."""
-        numbers = sorted(map(int, self._ledger.names()))
-        return numbers if before is None else [number for number in numbers if number < before]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before the newest or the next one."""
+        return self._rows(self._live_runs(before))
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all."""
-        chosen = self.batches() if batches is None else batches
-        return _read(self.spark, [f"{self.path}/batch={batch}" for batch in chosen], self.schema)
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one finished batch."""
+        return self._rows([_Run(batch, batch, 0)])
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """The earlier batches' rows that may agree with one of ``rows`` in the search column."""
+        if not self._live_runs(before):
+            return self._rows([])
+        return within_range_of(self.read(before), rows, self.search_by)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, unless one of that number is already finished."""
-        if batch not in self.batches():
-            folder = f"{self.path}/batch={batch}"
-            replacing_writer(rows.select(*self.schema.names), folder).parquet(folder)
-            self._ledger.record(str(batch))
+        """Add the next batch, unless one of that number is already finished."""
+        if str(batch) not in self._ledger.names():
+            self._compact()
+            self._write(rows, _Run(batch, batch, 0))
 
     def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> None:
         """Add, once each, the rows whose key the table does not hold yet.
 
-        Keys are never null, and rows with equal keys are copies. The first key should grow with
-        time: only stored files that overlap the batch's range of it are searched.
+        Keys are never null and include the search column. Rows with equal keys are copies.
         """
-        unseen = rows.distinct()
-        if earlier := self.batches(before=batch):
-            seen = within_range_of(self.read(earlier), rows, keys[0])
-            unseen = unseen.join(seen, list(keys), "left_anti")
-        self.append(unseen, batch)
+        self.append(rows.distinct().join(self.near(rows, batch), list(keys), "left_anti"), batch)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that were merged into others, for the site's retention policy."""
+        live = {run.name for run in self._live_runs()}
+        return [self._folder(name) for name in self._ledger.names() if name not in live]
+
+    def _live_runs(self, before: int | None = None) -> list[_Run]:
+        live: list[_Run] = []
+        runs = map(_Run.parse, self._ledger.names())
+        for run in sorted(runs, key=lambda run: (run.first, -run.last)):
+            if (not live or run.first > live[-1].last) and (before is None or run.last < before):
+                live.append(run)
+        return live
+
+    def _compact(self) -> None:
+        while True:
+            runs = self._live_runs()[-self.fan_in :]
+            if len(runs) < self.fan_in or runs[0].merges != runs[-1].merges:
+                return
+            rows = self._rows(runs).orderBy(self.search_by)
+            self._write(rows, _Run(runs[0].first, runs[-1].last, runs[0].merges + 1))
+
+    def _write(self, rows: DataFrame, run: _Run) -> None:
+        folder = self._folder(run.name)
+        replacing_writer(rows.select(*self.schema.names), folder).parquet(folder)
+        self._ledger.record(run.name)
+
+    def _rows(self, runs: Sequence[_Run]) -> DataFrame:
+        return _read(self.spark, [self._folder(run.name) for run in runs], self.schema)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/batch={name}"
+
+
+class _Run(NamedTuple):
+    """The consecutive batches in one folder of a log, and how often their rows were merged."""
+
+    first: int
+    last: int
+    merges: int
+
+    @classmethod
+    def parse(cls, name: str) -> _Run:
+        return cls(*map(int, name.split("-"))) if "-" in name else cls(int(name), int(name), 0)
+
+    @property
+    def name(self) -> str:
+        return f"{self.first}-{self.last}-{self.merges}" if self.merges else str(self.first)
 
 
 class KeyedTable:
@@ -67,6 +126,9 @@ class KeyedTable:
 
     An upsert writes only its own rows, however large the table is. After ``max_deltas`` of them
     the next one writes a new snapshot, which keeps reading cheap. Null keys equal each other.
+
+    Args:
+        search_by: A key by which those snapshots are sorted, so that a filter on it skips files.
     """
 
     def __init__(
@@ -76,13 +138,15 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         max_deltas: int = 32,
+        search_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.max_deltas = max_deltas
-        self._ledger = Ledger(spark, f"{path}/_finished")
+        self.search_by = search_by
+        self._ledger = Ledger(spark, f"{path}/_finished", sole_writer=True)
 
     def version(self) -> int:
         """How many writes have finished; 0 if the table does not exist yet."""
@@ -110,6 +174,7 @@ class KeyedTable:
             snapshot = _read(self.spark, folders[:1], self.schema)
             deltas = self._read_deltas(folders[1:]).unionByName(changes)
             kind, content = _SNAPSHOT, self._apply(snapshot, deltas)
+            content = content.orderBy(self.search_by) if self.search_by else content
         name = f"{version:010d}-{kind}"
         replacing_writer(content, f"{self.path}/{name}").parquet(f"{self.path}/{name}")
         self._ledger.record(name)

@@ -41,7 +41,7 @@ def stream_preadmit_worklist(
             "coverage_count",
         )
 
-    worklist = BatchLog(spark, f"{folder}/worklist", entries(booked).schema)
+    worklist = BatchLog(spark, f"{folder}/worklist", entries(booked).schema, "pat_enc_csn_id")
 
     def store(admissions: DataFrame, batch: int) -> None:
         worklist.append_unseen(entries(admissions), batch, ["pat_enc_csn_id"])

@@ -30,7 +30,7 @@ def stream_event_ingest(
     """Land the event feed in ``out_dir/events``, once per version, however late a copy comes."""
     folder = output_folder(spark, out_dir, "event-feed")
     events = feed.read(spark, source, "clinical_event")
-    table = BatchLog(spark, f"{folder}/events", events.schema)
+    table = BatchLog(spark, f"{folder}/events", events.schema, "clinical_event_id")
 
     def store(rows: DataFrame, batch: int) -> None:
         table.append_unseen(rows, batch, ["clinical_event_id"])
@@ -68,14 +68,18 @@ def stream_conversion(
     conversion.concept_map.report_problems(f"{folder}/map_problems")
     tree = conversion.tree()
     identified = conversion.identify(tree.forms)
-    parts = conversion.extract(tree).select(*VALUE_KEY, "result_text", VALUE)
-    forms = BatchLog(spark, f"{folder}/forms", identified.schema)
-    sections = BatchLog(spark, f"{folder}/sections", tree.sections.schema)
-    results = BatchLog(spark, f"{folder}/results", tree.results.schema)
-    form_sections = BatchLog(
-        spark, f"{folder}/form_sections", identified.join(tree.sections, "form_event_id").schema
-    )
-    extracted = BatchLog(spark, f"{folder}/extracted", parts.schema)
+    parts = conversion.translate(tree.with_forms(identified).flatten())
+    parts = parts.select(*VALUE_KEY, "result_text", VALUE)
+
+    def log_of(name: str, like: DataFrame, search_by: str) -> BatchLog:
+        return BatchLog(spark, f"{folder}/{name}", like.schema, search_by)
+
+    forms = log_of("forms", identified, "form_event_id")
+    sections = log_of("sections", tree.sections, "form_event_id")
+    results = log_of("results", tree.results, "section_event_id")
+    joined = identified.join(tree.sections, "form_event_id")
+    form_sections = log_of("form_sections", joined, "section_event_id")
+    extracted = log_of("extracted", parts, "result_datetime")
     converted = KeyedTable(spark, f"{folder}/converted", merge_values(parts).schema, VALUE_KEY)
 
     def store(arrived: DataFrame, batch: int) -> None:
@@ -86,12 +90,11 @@ def stream_conversion(
             results.append(_unpack(arrived, "results"), batch)
         finally:
             arrived.unpersist()
-        form_sections.append(_new_matches(forms, sections, "form_event_id", batch), batch)
-        completed = _new_matches(form_sections, results, "section_event_id", batch)
-        extracted.append(conversion.translate(completed), batch)
-        affected = extracted.read([batch])
-        if earlier := extracted.batches(before=batch):
-            siblings = rows_with_keys(extracted.read(earlier), affected, VALUE_KEY)
+        form_sections.append(_new_matches(forms, sections, batch), batch)
+        extracted.append(conversion.translate(_new_matches(form_sections, results, batch)), batch)
+        affected = extracted.read_batch(batch)
+        if batch:
+            siblings = rows_with_keys(extracted.near(affected, batch), affected, VALUE_KEY)
             affected = affected.unionByName(siblings)
         converted.upsert(merge_values(affected))
 
@@ -109,11 +112,11 @@ def _unpack(packed: DataFrame, level: str) -> DataFrame:
     return packed.where(F.isnotnull(level)).select(f"{level}.*")
 
 
-def _new_matches(left: BatchLog, right: BatchLog, key: str, batch: int) -> DataFrame:
-    """The rows that a batch adds to the join of two logs.
+def _new_matches(left: BatchLog, right: BatchLog, batch: int) -> DataFrame:
+    """The rows that a batch adds to the join of two logs on their search column.
 
-    One side of each join is the batch alone, so a small batch never shuffles the history.
+    One side of each join is the batch alone, and the other is read only near the batch's keys.
     """
-    earlier = left.batches(before=batch)
-    matches = left.read([batch]).join(right.read([*earlier, batch]), key)
-    return matches.unionByName(left.read(earlier).join(right.read([batch]), key))
+    new_left, new_right = left.read_batch(batch), right.read_batch(batch)
+    matches = new_left.join(right.near(new_left, batch).unionByName(new_right), left.search_by)
+    return matches.unionByName(left.near(new_right, batch).join(new_right, left.search_by))

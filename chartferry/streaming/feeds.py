@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartferry.sources.folders import Folder, is_folder
+from chartferry.sources.folders import Folder, is_folder, scratch_scope
 from chartferry.sources.schemas import SCHEMAS
 from chartferry.sources.tables import table_path
 
@@ -39,11 +39,17 @@ class Feed:
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str) -> None:
         """Pass each micro-batch and its number to ``store``.
 
-        After a stop the last batch comes again, so storing a batch twice must do no harm.
+        After a stop the last batch comes again, so storing a batch twice must do no harm. What a
+        batch writes to the scratch folder is removed when it ends.
         """
+
+        def store_and_clean_up(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                store(rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(store)
+            stream.writeStream.foreachBatch(store_and_clean_up)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartferry.functions.times import hour_start, moment
 from chartferry.operators.intervals import flag_covered
-from chartferry.operators.joins import join_summary, within_range_of
+from chartferry.operators.joins import join_summary, overlapping
 from chartferry.plans.staff.assignments import END, START
 from chartferry.plans.staff.records import (
     IDLE_MONTHS,
@@ -16,7 +16,7 @@ from chartferry.plans.staff.records import (
     current_role_first,
 )
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.folders import Folder, output_folder
+from chartferry.sources.folders import Folder, materialize, output_folder
 from chartferry.sources.stored import BatchLog, KeyedTable, rows_with_keys
 from chartferry.sources.tables import read_table
 from chartferry.streaming.feeds import Feed
@@ -83,17 +83,16 @@ def stream_hourly_sessions(
     folder = output_folder(spark, out_dir, "hourly-feed")
     sign_ins = feed.read(spark, source, "connect_session").select(*SESSION_KEY).dropna()
     sign_ins = sign_ins.withColumn("hour_start", hour_start("create_dttm"))
-    sessions = BatchLog(spark, f"{folder}/sessions", sign_ins.schema)
-    schema = _per_hour(sessions.read([])).schema
+    sessions = BatchLog(spark, f"{folder}/sessions", sign_ins.schema, "hour_start")
+    schema = _per_hour(sessions.read(before=0)).schema
     hourly = KeyedTable(spark, f"{folder}/hourly", schema, ["hour_start"])
 
     def store(rows: DataFrame, batch: int) -> None:
-        sessions.append_unseen(rows, batch, ["create_dttm", "user_id", "session_id"])
-        touched = sessions.read([batch])
-        if earlier := sessions.batches(before=batch):
-            nearby = within_range_of(sessions.read(earlier), touched, "hour_start")
-            hours = touched.select("hour_start").distinct()
-            touched = touched.unionByName(join_summary(nearby, hours, "hour_start", "left_semi"))
+        sessions.append_unseen(rows, batch, ["hour_start", *SESSION_KEY])
+        added = sessions.read_batch(batch)
+        hours = added.select("hour_start").distinct()
+        earlier = join_summary(sessions.near(added, batch), hours, "hour_start", "left_semi")
+        touched = added.unionByName(earlier)
         hourly.upsert(_per_hour(touched))
 
     feed.run(sign_ins, store, folder)
@@ -105,8 +104,8 @@ def stream_sessions_on_assignment(
 ) -> DataFrame:
     """Keep in ``out_dir/answers`` whether each sign-in came while its owner held a position.
 
-    A new session is tested against all claims so far. A late claim can only turn a no into a yes,
-    so it reopens just its account's uncovered sessions from its start on.
+    A new session is tested against the claims that last to about its time. A late claim can only
+    turn a no into a yes, so it reopens just its account's uncovered sessions of about its period.
     """
     folder = output_folder(spark, out_dir, "assignment-feed")
     sessions = feed.read(spark, source, "connect_session").select(*SESSION_KEY).dropna()
@@ -117,20 +116,25 @@ def stream_sessions_on_assignment(
         dated = rows.select("personnel_id", START, END).dropna(subset=START)
         return dated.join(holders, "personnel_id").select("user_id", START, END)
 
-    claims = BatchLog(spark, f"{folder}/claims", by_account(assignments).schema)
+    claims = BatchLog(spark, f"{folder}/claims", by_account(assignments).schema, END)
     schema = sessions.withColumn("on_assignment", F.lit(False)).schema
-    answers = KeyedTable(spark, f"{folder}/answers", schema, SESSION_KEY)
+    answers = KeyedTable(spark, f"{folder}/answers", schema, SESSION_KEY, search_by="create_dttm")
+    instant, period = ("create_dttm", "create_dttm"), (START, END)
 
     def store(rows: DataFrame, batch: int) -> None:
         claims.append(by_account(rows).distinct(), batch)
         asked = rows.select(*SESSION_KEY).dropna()
         relevant = claims.read()
         if answers.version():
-            earliest = claims.read([batch]).groupBy("user_id").agg(F.min(START).alias(START))
-            uncovered = answers.read().where("NOT on_assignment")
+            added = claims.read_batch(batch)
+            earliest = added.groupBy("user_id").agg(F.min(START).alias(START))
+            uncovered = overlapping(answers.read(), instant, added, period)
+            uncovered = uncovered.where("NOT on_assignment")
             reopened = join_summary(uncovered, earliest, "user_id", "inner")
             asked = asked.union(reopened.where(f"create_dttm >= {START}").select(*SESSION_KEY))
+            asked = materialize(asked, "asked")
             accounts = asked.select("user_id").distinct()
+            relevant = overlapping(relevant, period, asked, instant)
             relevant = join_summary(relevant, accounts, "user_id", "left_semi")
         bounds = {"at": "create_dttm", "start": START, "end": END}
         answers.upsert(

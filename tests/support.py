@@ -8,6 +8,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -120,3 +121,25 @@ def stop_before_recording(is_fatal):
 def physical_plan(result):
     """The text of the physical plan; after an action, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """Collect the physical plan of every Parquet table that is written during a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+def rows_scanned(spark, result):
+    """How many rows the scan of a one-table query yields, after Parquet has skipped what it can."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query = result.select("*")
+        query.collect()
+    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.longMetric("numOutputRows").value()

@@ -89,9 +89,13 @@ def test_a_map_too_large_to_broadcast_gives_the_same_rows(spark, awkward_dir, mo
     assert_matches_definition(getattr(jobs, name)(spark, awkward_dir), name, awkward_dir)
 
 
-def test_a_mistyped_map_name_is_pointed_out(spark, awkward_dir, caplog):
-    assert jobs.convert_exam(spark, awkward_dir, map_file="genral.csv").isEmpty()
-    assert "has no lines" in caplog.text
+@pytest.mark.parametrize(
+    "name", ["convert_exam", "concept_map_load", "conversion_incremental_merge"]
+)
+def test_a_mistyped_map_name_is_refused_before_any_write(spark, awkward_dir, tmp_path, name):
+    with pytest.raises(ValueError, match="no file 'genral.csv'"):
+        getattr(jobs, name)(spark, awkward_dir, map_file="genral.csv", out_dir=tmp_path)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_rule_usage_counts_each_row_under_its_first_matching_rule(spark, awkward_dir):

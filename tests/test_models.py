@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chartferry import jobs
 from chartferry.definitions import sql_definition
+from chartferry.models.concepts import _candidate_pairs
 from chartferry.sources.schemas import SCHEMAS
 from chartferry.sources.tables import read_table
 from tests.awkward import FOREVER, NOW
-from tests.support import bag, rows_of, run_sql, tables
+from tests.support import bag, frame, rows_of, run_sql, tables
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +93,15 @@ def test_models_cope_with_a_single_row_and_no_history(spark):
     assert rows_of(jobs.account_usage_segments(spark, source)) == [("u", 1, 0)]
 
 
+def test_fewer_profiles_than_segments_each_get_their_own(spark):
+    sessions = [
+        {"session_id": "s", "user_id": user, "create_dttm": NOW.replace(hour=hour)}
+        for user, hour in {"late": 22, "early": 6, "also early": 6}.items()
+    ]
+    segments = jobs.account_usage_segments(spark, tables(spark, connect_session=sessions))
+    assert sorted(rows_of(segments)) == [("also early", 1, 0), ("early", 1, 0), ("late", 1, 1)]
+
+
 @pytest.mark.parametrize(
     "name", ["account_usage_segments", "suggest_concept_targets", "finding_phrase_groups"]
 )
@@ -140,6 +150,77 @@ def test_values_decide_between_like_titles_and_strangers_get_no_proposal(spark):
     assert bag(proposals) == bag([(3, 1, "C2"), (3, 2, "C1"), (4, None, None), (5, None, None)])
 
 
+def test_reworded_titles_get_their_concept_and_never_the_other_eyes(spark):
+    known = {
+        "Cornea OD": ("Right Eye Cornea", "Mild haze"),
+        "Cornea OS": ("Left Eye Cornea", "Mild haze"),
+        "Eye Pressure OD": ("Right Eye IOP", "17"),
+        "Distance Acuity OS": ("Left Eye Acuity", "20/30"),
+        "Anterior Chamber OD": ("Right Eye AC", "Trace cells"),
+    }
+    reworded = {
+        (11, "Right corneal findings", "Haze"): "Right Eye Cornea",
+        (12, "Corneal exam, left", "Scar"): "Left Eye Cornea",
+        (13, "Pressures (Rt)", "21"): "Right Eye IOP",
+        (13, "L acuities at distant chart", "20/50"): "Left Eye Acuity",
+        (13, "Temperature", "37"): None,
+        (14, "Anterior Chamber OS", "Trace cells"): None,
+    }
+    assert not {title for _, title, _ in reworded} & set(known)
+    lines = ["header", *(f"F,S,,{n},A,{name},C,," for n, (name, _) in enumerate(known.values()))]
+    results = [(n, title, value) for n, (title, (_, value)) in enumerate(known.items())]
+    source = tables(
+        spark,
+        clinical_event=charted(*results, *reworded),
+        concept_map_line=[
+            {"file_name": "general.csv", "line_no": n, "line_text": line}
+            for n, line in enumerate(lines, 1)
+        ],
+        site_reference=[],
+    )
+    proposals = jobs.suggest_concept_targets(spark, source)
+    assert bag(proposals.select("usual_title", "titles_on_code", "target_data_element")) == bag(
+        [(title, 3 if code == 13 else 1, name) for (code, title, _), name in reworded.items()]
+    )
+
+
+def test_a_token_that_all_codes_share_pairs_none_of_them(spark):
+    weights = [(n, token, w) for n in range(30) for token, w in (("9", 0.5), (f"own {n}", 0.86))]
+    vectors = frame(spark, "event_cd int, token string, weight double", weights)
+    unmapped = vectors.withColumns({"title": F.lit(""), "part": F.lit("value")})
+    mapped = unmapped.selectExpr("part", "token", "event_cd similar_event_cd", "weight mapped_weight")
+    assert bag(_candidate_pairs(unmapped, mapped, 0.3)) == bag([(n, "", n) for n in range(30)])
+    assert _candidate_pairs(unmapped, mapped, 0.25).count() == 30 * 30
+
+
+def test_clauses_keep_their_own_meaning_in_words_that_no_list_holds(spark):
+    expected = {
+        "Haze, not improving": ["haze"],
+        "Haze without edema": ["haze", "no swelling"],
+        "Dense scar, no haze": ["scar", "no haze"],
+        "Corneal ulcer": ["ulcer"],
+        "Corneal abrasion": ["abrasion"],
+        "Corneal scar": ["scar"],
+        "Corneal dystrophy": ["dystrophy"],
+        "Abrasion, corneal": ["abrasion"],
+        "Ulcer paracentrally": ["ulcer"],
+        "Ulcer, patient declined drops": ["ulcer", "not assessed"],
+        "Unable to dilate; stromal dystrophy": ["dystrophy", "not assessed"],
+        "No infiltrate or pannus but guttae at the limbus": ["guttae", "no infiltrate", "no pannus"],
+        "Pterygium not seen": ["no pterygium"],
+        "Normal curvature with pterygium": ["pterygium"],
+    }
+    normal = ["WNL", "Normal", "unremarkable tear film, epithelium, stroma."]
+    results = [(1, "Cornea OD", text) for text in [*expected, *normal]]
+    results += [(1, "CORNEA OD ", "Keratitis"), (2, "Iris Color OS", "Hazel"), (3, "Pulse", "70")]
+    groups = jobs.finding_phrase_groups(spark, tables(spark, clinical_event=charted(*results)))
+    assert {(row.result_text, row.result_val): row.findings for row in groups.collect()} == {
+        **{("Cornea OD", text): findings for text, findings in expected.items()},
+        ("Cornea OD", "Keratitis"): ["keratitis"],
+        ("Iris Color OS", "Hazel"): ["hazel"],
+    }
+
+
 def test_findings_are_grouped_by_what_was_found(spark):
     expected = {
         "Mild haze": "haze",

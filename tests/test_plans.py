@@ -11,7 +11,7 @@ from chartferry.plans.conversion import concept_map
 from chartferry.sources.folders import materialize
 from chartferry.sources.schemas import SCHEMAS
 from chartferry.sources.tables import read_table
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, written_plans
 
 # Adaptive execution's thresholds for skew, scaled down to the size of a test.
 SMALL_SKEW = {
@@ -30,10 +30,12 @@ def scans_of(table, plan):
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_a_conversion_filters_and_prunes_all_three_event_scans(spark, data_dir):
-    plan = physical_plan(jobs.convert_exam(spark, data_dir / "sf0.001"))
-    scans = scans_of("clinical_event", plan)
-    forms, sections, results = (scan.split("PushedFilters")[1] for scan in scans)
+@pytest.mark.parametrize("name", ["convert_exam", "convert_forms_year"])
+def test_a_conversion_filters_and_prunes_all_three_event_scans(spark, data_dir, name):
+    with written_plans() as plans:
+        plans.append(physical_plan(getattr(jobs, name)(spark, data_dir / "sf0.001")))
+    scans = scans_of("clinical_event", "\n".join(plans))
+    forms, sections, *_, results = (scan.split("PushedFilters")[1] for scan in scans)
     assert all("GreaterThan(valid_until_dt_tm" in scan for scan in (forms, sections, results))
     assert "GreaterThanOrEqual(event_end_dt_tm" in forms
     assert "In(event_title_text" in forms and "In(event_title_text" in sections
@@ -41,6 +43,26 @@ def test_a_conversion_filters_and_prunes_all_three_event_scans(spark, data_dir):
     assert "result_val" not in forms + sections and "person_id" not in sections + results
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("map_revision_impact", 3), ("nightly_run", 3), ("pivot_dynamic", 1)]
+)
+def test_each_level_of_events_is_read_once(spark, data_dir, name, scans):
+    with written_plans() as plans:
+        plans.append(physical_plan(getattr(jobs, name)(spark, data_dir / "sf0.001")))
+    assert len(scans_of("clinical_event", "\n".join(plans))) == scans
+
+
+@pytest.mark.parametrize("name", ["staff_current_role", "staff_claimed_roles"])
+def test_a_lookup_of_some_users_ranks_only_their_history(spark, awkward_dir, name):
+    everyone = getattr(jobs, name)(spark, awkward_dir).collect()
+    wanted = sorted({row.username for row in everyone})[::2]
+    result = getattr(jobs, name)(spark, awkward_dir, usernames=wanted)
+    last_ranking = physical_plan(result).rpartition("WindowGroupLimit [personnel_id")[2]
+    assert re.search(r"Join \[.*personnel_id.*LeftSemi", last_ranking)
+    expected = [row for row in everyone if row.username in wanted]
+    assert sorted(map(str, result.collect())) == sorted(map(str, expected))
+
+
 @pytest.mark.parametrize(("most_lines", "broadcasts"), [(1000, 1), (10, 0)])
 def test_only_a_small_map_is_broadcast(spark, data_dir, monkeypatch, most_lines, broadcasts):
     monkeypatch.setattr(concept_map, "MAX_BROADCAST_LINES", most_lines)

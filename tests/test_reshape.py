@@ -1,12 +1,13 @@
 import pytest
 
+from chartferry import jobs
 from chartferry.operators.reshape import (
     distinct_cells,
     pivot_last,
     storable_names,
     wide_cells,
 )
-from tests.support import bag, frame, rows_of, session_settings
+from tests.support import assert_matches_definition, bag, frame, rows_of, session_settings
 
 LONG = "n int, ward string, shift string, item string, amount int"
 STOCK = [
@@ -57,6 +58,15 @@ def test_more_keys_than_columns_allowed_are_refused(spark):
             pivot(spark)
 
 
+@pytest.mark.parametrize("name", ["pivot_dynamic", "conversion_wide_export"])
+def test_jobs_continue_surplus_columns_in_further_tables(spark, awkward_dir, tmp_path, name):
+    job = getattr(jobs, name)
+    key_count = job(spark, awkward_dir).agg({"column_position": "max"}).first()[0]
+    with session_settings(spark, {"spark.sql.pivotMaxValues": str(key_count // 2 + 1)}):
+        assert_matches_definition(job(spark, awkward_dir, out_dir=tmp_path), name, awkward_dir)
+    assert sorted(path.name for path in tmp_path.glob("wide*")) == ["wide", "wide-continued-2"]
+
+
 def test_the_cells_of_a_very_wide_table_are_the_long_rows(spark):
     rows = [(n, f"ward {n % 3}", None, f"a.`{n}` b", n) for n in range(1, 201)]
     wide = pivot(spark, rows)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartferry import jobs
 from chartferry.sources.flat import nest_children, stack_setup_tables
-from chartferry.sources.folders import Ledger, materialize, scratch_folder
+from chartferry.sources.folders import Ledger, materialize, scratch_folder, scratch_scope
 from chartferry.sources.schemas import SchemaError
 from chartferry.sources.stored import BatchLog, KeyedTable
 from chartferry.sources.tables import check_table, read_setup_table, read_table
@@ -16,6 +17,7 @@ from tests.support import (
     bag,
     frame,
     rows_of,
+    rows_scanned,
     session_settings,
     stop_before_recording,
 )
@@ -80,16 +82,40 @@ def test_separate_tables_and_catalog_names_can_be_a_source(spark, awkward_dir):
 
 def test_a_log_ignores_replays_copies_and_unfinished_batches(spark, tmp_path):
     first = frame(spark, PAIRS, [(1, "a"), (1, "a"), (5, "e")])
-    log = BatchLog(spark, str(tmp_path), first.schema)
+    log = BatchLog(spark, str(tmp_path), first.schema, "k")
     log.append_unseen(first, 0, ["k"])
     with stop_before_recording(lambda _: True), pytest.raises(Stop):
         log.append(frame(spark, PAIRS, [(9, "half written")]), 1)
-    assert log.batches() == [0]
+    assert sorted(rows_of(log.read())) == [(1, "a"), (5, "e")]
     for _ in range(2):
         log.append_unseen(frame(spark, PAIRS, [(5, "e"), (6, "f")]), 1, ["k"])
     assert sorted(rows_of(log.read())) == [(1, "a"), (5, "e"), (6, "f")]
 
 
+def test_a_long_log_opens_few_folders_and_a_late_row_reads_only_its_own(spark, tmp_path):
+    schema, folder_counts = spark.range(0).schema, []
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        for batch in range(13):
+            log = BatchLog(spark, str(tmp_path), schema, "id", fan_in=2)
+            log.append(spark.range(100 * batch, 100 * batch + 100, numPartitions=1), batch)
+            folder_counts.append(len({Path(file).parent for file in log.read().inputFiles()}))
+            if batch in (4, 12):
+                recent_and_late = frame(spark, "id long", [(100 * batch - 1,), (3,)])
+                assert sorted(rows_of(log.near(recent_and_late, batch))) == [(3,), (100 * batch - 1,)]
+                assert rows_scanned(spark, log.near(recent_and_late, batch)) == 200
+    assert max(folder_counts) == 4
+    assert sorted(rows_of(log.read())) == [(number,) for number in range(1300)]
+    assert len(log.superseded_folders()) == len(list(tmp_path.glob("batch=*"))) - folder_counts[-1]
+
+
+def test_a_scope_removes_its_scratch_tables_except_those_kept(spark):
+    with scratch_scope() as keep:
+        step = materialize(spark.range(3), "step")
+        files, result = step.inputFiles(), keep(step, "result")
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert result.count() == 3
+
+
 def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), frame(spark, PAIRS, []).schema, ["k"], max_deltas=2)
     steps = [

@@ -2,11 +2,13 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartferry import jobs
+from chartferry.streaming.feeds import Feed
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_definition, stop_before_recording, write_tables
 
@@ -59,3 +61,10 @@ def test_a_file_restored_with_an_old_date_is_not_skipped(spark, tmp_path):
     last_year = time.time() - 365 * 24 * 3600
     os.utime(f"{source}/personnel_role.parquet/part-1.parquet", (last_year, last_year))
     assert jobs.stream_current_role(spark, source, out_dir=tmp_path / "out").count() == 2
+
+
+def test_batches_leave_nothing_in_the_scratch_folder(spark, awkward_dir, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("chartferry/*"))
+    jobs.stream_current_role(spark, awkward_dir, feed=Feed(files_per_batch=1), out_dir=tmp_path)
+    assert set(scratch.glob("chartferry/*")) == before
