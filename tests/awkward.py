@@ -117,7 +117,7 @@ def _events(dice):
     versions = [event for event in enumerate(events) for _ in range(dice.mostly(1, 2, 3))]
     versions += [(len(events), (None, (1, 1), 3, "Note", text, NOW)) for text in TEXTS * 15]
     dice.shuffle(versions)
-    return [
+    charted = [
         dice.record(
             {"clinical_event_id": row_id, "event_id": event_id},
             parent_event_id=parent,
@@ -135,6 +135,18 @@ def _events(dice):
         )
         for row_id, (event_id, (parent, owner, code, title, value, signed)) in enumerate(versions)
     ]
+    return [_as_lens_measure(row) if row["event_id"] % 9 == 0 else row for row in charted]
+
+
+def _as_lens_measure(row):
+    """Turn a result into a prescribed number, which may be unreadable or contradict another."""
+    if row.get("event_cd", 0) < 100:
+        return row
+    dice = Dice(row["clinical_event_id"])
+    subject = dice.pick("OD Sphere", "OD Sphere", "OD Axis", "OS Cylinder", "OS Base Curve")
+    title = f"Vision Correction {subject} {dice.pick('GL', 'GP', 'GP', 'SCL')}"
+    value = dice.pick("+1.50", "1.5", "-0.00", "0", "085", "1.", " 2", "1.505", "1000", "2\n", None)
+    return {**row, "event_title_text": title, "result_val": value}
 
 
 def _people(dice):
