@@ -2,7 +2,7 @@
 
 BPE's encoding of a text is the only sequence of tokens in which every two neighbours would also be
 the encoding of their own bytes. So the text need not be merged at all. An Aho-Corasick automaton
-finds the longest token at each position, and the encoder backs off to shorter tokens, or to an
+finds the longest token at a position, and the encoder backs off to shorter tokens, or to an
 earlier position, wherever two neighbours fail that test. No position is given up twice.
 """
 
@@ -33,6 +33,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 _MEMO_ENTRIES = 500_000
 _MEMO_KEY_LENGTH = 64
+_MEMO_MISSES = 8 * _MEMO_ENTRIES
+_TAIL_LENGTH = 10
 _PIECE_START = -1
 
 
@@ -73,7 +75,8 @@ class Tokenizer:
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
         parts = self._token_bytes.take(pc.if_else(known, ids, None))
         offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=id_lists.is_null()), b"")
+        part_lists = pa.ListArray.from_arrays(offsets, parts, mask=id_lists.is_null())
+        return pc.binary_join(part_lists, b"")
 
     def character_spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each token of an encoded text starts and ends, in code points from 0.
@@ -106,22 +109,32 @@ class Tokenizer:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text", keep: Sequence[str] | None = None
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    *,
+    text: str = "text",
+    decode: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Encode each row's whole text, in time proportional to its length and without a shuffle.
 
     A null or empty text gives no ids. Of two equally ranked merges the left one comes first.
     Repeated rows are each encoded.
 
+    Args:
+        decode: Also do what :func:`decode_ids` does, without sending the ids to Python again.
+
     Returns:
-        The columns in ``keep`` (by default all) and ``token_ids``.
+        The columns in ``keep`` (by default all), ``token_ids``, and ``decoded`` if asked for.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [list_array([shared.value.encode(each) for each in texts.to_pylist()])]
+        ids = list_array([shared.value.encode(each) for each in texts.to_pylist()])
+        return [ids, shared.value.decode(ids)] if decode else [ids]
 
-    return map_rows(docs, [text], encode, "token_ids array<int>", keep)
+    outputs = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
+    return map_rows(docs, [text], encode, outputs, keep)
 
 
 def decode_ids(
@@ -143,17 +156,24 @@ def decode_ids(
 
 
 class _Memo(dict):
-    """A function's results by argument. It skips long arguments, and starts afresh when full."""
+    """A function's results by argument, in bounded memory.
+
+    It skips long texts and takes no more once full. It starts afresh only after many further
+    misses, which show that the input has moved on.
+    """
 
     def __init__(self, compute: Callable) -> None:
-        self._compute = compute
+        self._compute, self._misses = compute, 0
 
-    def __missing__(self, key: Sequence) -> object:
+    def __missing__(self, key: str | int) -> object:
         value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
+        self._misses += 1
+        if self._misses <= _MEMO_ENTRIES:
+            if isinstance(key, int) or len(key) <= _MEMO_KEY_LENGTH:
+                self[key] = value
+        elif self._misses > _MEMO_MISSES:
+            self._misses = 0
             self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
         return value
 
 
@@ -164,51 +184,56 @@ class _Backtracker:
         spellings = [token.decode("latin-1") for token in tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(spellings) if spelling}
         self._sizes = [len(spelling) for spelling in spellings]
-        self._shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
-        self._compatible = _Memo(partial(_stay_apart, spellings, self._ranks))
+        self._max_size = max(self._sizes)
         self._automaton = ahocorasick.Automaton()
         for spelling, rank in self._ranks.items():
             self._automaton.add_word(spelling, rank)
         self._automaton.make_automaton()
+        self._shorter = [self._longest_match(spelling[:-1], 0) for spelling in spellings]
+        self._compatible = _Memo(partial(_stay_apart, spellings, self._ranks))
+        self._tails = _Memo(self._backtrack)
 
     def encode(self, piece: str) -> bytes:
         """The piece's ids, packed as C integers."""
         letters = piece.encode().decode("latin-1")
-        if letters in self._ranks:
-            return array("i", [self._ranks[letters]]).tobytes()
+        whole = self._ranks.get(letters)
+        return array("i", self._backtrack(letters) if whole is None else [whole]).tobytes()
+
+    def _backtrack(self, letters: str) -> tuple[int, ...]:
+        """The ids that merging would give. Words share endings, so short ones are remembered."""
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
-        longest = [None] * (len(letters) + 1)
-        for last, token in self._automaton.iter(letters):
-            longest[last + 1 - sizes[token]] = token
-
-        ids, dead_ends = [_PIECE_START], set()
-        position, token = 0, longest[0]
-        while position < len(letters):
-            if token is None:
+        ids, dead_ends, id_count = [_PIECE_START], set(), len(sizes)
+        position, token = 0, self._longest_match(letters, 0)
+        while True:
+            while token is None:
                 dead_ends.add(position)
                 position -= sizes[ids[-1]]
                 token = shorter[ids.pop()]
-            elif position + sizes[token] in dead_ends or not compatible[ids[-1], token]:
-                token = shorter[token]
-            else:
-                ids.append(token)
-                position += sizes[token]
-                token = longest[position]
-        return array("i", ids[1:]).tobytes()
-
-    def _longest_proper_prefix(self, spelling: str) -> int | None:
-        for size in range(len(spelling) - 1, 0, -1):
-            if spelling[:size] in self._ranks:
-                return self._ranks[spelling[:size]]
-        return None
-
-
-def _stay_apart(spellings: list[str], ranks: dict[str, int], pair: tuple[int, int]) -> bool:
+            after = position + sizes[token]
+            if after not in dead_ends and compatible[ids[-1] * id_count + token]:
+                if len(letters) - after > _TAIL_LENGTH:
+                    ids.append(token)
+                    position, token = after, self._longest_match(letters, after)
+                    continue
+                tail = self._tails[letters[after:]] if after < len(letters) else ()
+                if not tail or compatible[token * id_count + tail[0]]:
+                    return *ids[1:], token, *tail
+            token = shorter[token]
+
+    def _longest_match(self, letters: str, start: int) -> int | None:
+        size = self._automaton.longest_prefix(letters[start : start + self._max_size])
+        while (token := self._ranks.get(letters[start : start + size])) is None and size:
+            size -= 1
+        return token
+
+
+def _stay_apart(spellings: list[str], ranks: dict[str, int], pair: int) -> bool:
     """Whether merging the bytes of two tokens, lowest rank first, ends in just those two.
 
-    At the start of a piece there is only one: a vocabulary may hold tokens that no merge reaches.
+    The pair is one number, with the ids as its digits in the base of the vocabulary's size. At the
+    start of a piece there is only one token: a vocabulary may hold some that no merge reaches.
     """
-    wanted = [spellings[token] for token in pair if token != _PIECE_START]
+    wanted = [spellings[token] for token in divmod(pair, len(spellings)) if token != _PIECE_START]
     parts, never = list("".join(wanted)), len(spellings)
     merges = [ranks.get(left + right, never) for left, right in zip(parts, parts[1:])]
     while merges and (lowest := min(merges)) < never:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.llm.bpe import Tokenizer, decode_ids, encode_texts
+from chartferry.llm.bpe import Tokenizer, encode_texts
 from chartferry.llm.decontamination import flag_contamination
 from chartferry.llm.jaccard import near_copy_groups
 from chartferry.llm.language import fit_language_model, identify_languages
@@ -86,9 +86,8 @@ def token_round_trip(
     Returns:
         ``doc_id`` and the columns of :func:`token_digests`.
     """
-    tokenizer = Tokenizer.load(rank_file)
     docs = read_corpus_table(spark, folder, "documents")
-    decoded = decode_ids(encode_texts(docs, tokenizer, keep=["doc_id"]), tokenizer)
+    decoded = encode_texts(docs, Tokenizer.load(rank_file), decode=True, keep=["doc_id"])
     return decoded.select("doc_id", *token_digests())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.llm.batches import named
-from chartferry.llm.bpe import Tokenizer, decode_ids, encode_texts
+from chartferry.llm.bpe import Tokenizer, encode_texts
 from chartferry.llm.decontamination import flag_contamination
 from chartferry.llm.jaccard import drop_near_copies
 from chartferry.llm.jobs import read_corpus_table, token_digests
@@ -74,9 +74,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """
     tokenizer, carried = Tokenizer.load(), ["doc_id", "lang", "source"]
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    encoded = encode_texts(digested, tokenizer, keep=[*carried, "text_sha256"])
+    encoded = encode_texts(digested, tokenizer, decode=True, keep=[*carried, "text_sha256"])
     round_trip = (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip")
-    return decode_ids(encoded, tokenizer).select(*carried, "token_ids", *token_digests(), round_trip)
+    return encoded.select(*carried, "token_ids", *token_digests(), round_trip)
 
 
 STAGES = [
