@@ -129,7 +129,8 @@ def _templates(rows: DataFrame) -> DataFrame:
 
 def _at_each_position(templates: DataFrame, last: Column) -> DataFrame:
     """One row per ``position`` from 0 to ``last``. Generated code shares the arrays among them."""
-    return templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    positions = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return templates.withColumn("position", F.explode(positions))
 
 
 def _is_slot(entry: Column) -> Column:
@@ -161,8 +162,9 @@ def _index(benchmark: DataFrame, width: int) -> DataFrame:
 
     def slot(offset: int) -> Column:
         at = F.col("position") + offset
-        value = F.struct(F.lit(offset).alias("offset"), F.xxhash64(F.get("words", at)).alias("value"))
-        return F.when(_is_slot(F.get("template", at)), value)
+        value = F.xxhash64(F.get("words", at)).alias("value")
+        is_slot = _is_slot(F.get("template", at))
+        return F.when(is_slot, F.struct(F.lit(offset).alias("offset"), value))
 
     windows = _at_each_position(_templates(forms), last).select(
         _window_hash(width).alias("hash"),

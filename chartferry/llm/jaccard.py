@@ -142,7 +142,7 @@ class SizeAwareJoin:
     def _costs(self, signatures: DataFrame) -> list[tuple[int, float, float]]:
         """Per class of sizes: its largest, and the cost of its sets by subsets and by lists.
 
-        How many rivals a set's subsets have is estimated from the subset of its two rarest shingles.
+        How many rivals a set's subsets have is estimated from that of its two rarest shingles.
         """
         rarest = F.xxhash64(F.col("shingles")[0]["key"], F.col("shingles")[1]["key"])
         probes = signatures.select(
@@ -171,7 +171,7 @@ class SizeAwareJoin:
         return entries.withColumn("position", F.col("set.own") + F.col("index")).drop("index")
 
     def _follow_leaders(self) -> DataFrame:
-        """Link sets ``a`` in crowded lists to a similar leader ``b``, while that thins the lists."""
+        """Link sets ``a`` in crowded lists to a similar leader ``b``, while that thins them."""
         followers = self.sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
         pairs_before = inf
         while True:
@@ -206,7 +206,8 @@ class SizeAwareJoin:
             (F.sum("n") - F.max("n")).alias("outsiders"),
             F.max("early").alias("early"),
         )
-        return join_summary(entries, lists.where("outsiders > 0 AND early").drop("early"), "key", how)
+        promising = lists.where("outsiders > 0 AND early").drop("early")
+        return join_summary(entries, promising, "key", how)
 
     def _meetings(self, entries: DataFrame, above: int = 0) -> DataFrame:
         """A row of ``a`` and ``b`` per list in which sets of two clusters pass the filters.
@@ -262,9 +263,9 @@ class SizeAwareJoin:
 
 
 def cheapest_boundary(costs: list[tuple[int, float, float]]) -> int:
-    """The size up to which sets should list subsets, given each size's cost by subsets and lists."""
+    """The size up to which sets should list subsets, given each size's cost either way."""
     costs = sorted(costs)
-    extra_costs = accumulate((by_subsets - by_lists for _, by_subsets, by_lists in costs), initial=0)
+    extra_costs = accumulate((subsets - lists for _, subsets, lists in costs), initial=0)
     return min(zip(extra_costs, [0, *(size for size, _, _ in costs)]))[1]
 
 
@@ -272,7 +273,8 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """Each set that may have a partner once, however many rows have it, with a number ``node``."""
     content = ["size", "commonness", "shared", "signature", "sketch"]
     by_set = profiles.where(F.size("signature") > 0).groupBy("fingerprint")
-    sets = by_set.agg(F.min("id").alias("least_id"), *(F.first(name).alias(name) for name in content))
+    any_copy = [F.first(name).alias(name) for name in content]
+    sets = by_set.agg(F.min("id").alias("least_id"), *any_copy)
     numbered = sets.withColumns(
         {"node": F.monotonically_increasing_id(), "own": F.col("size") - F.size("shared")}
     )

@@ -92,7 +92,7 @@ def token_round_trip(
 
 
 def token_digests() -> list[Column]:
-    """``n_tokens``, and the SHA-256 of ``token_ids`` (decimal, between spaces) and of ``decoded``."""
+    """``n_tokens``, and the SHA-256 of ``token_ids`` (decimal, spaced) and of ``decoded``."""
     written_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -172,7 +172,7 @@ def _unit_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
-    """Weights from each feature's share of the texts, so that they do not drift with their number."""
+    """Weights from each feature's share of the texts, which do not drift with their number."""
     ship_library(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +226,8 @@ def _cluster(sample: DataFrame, idf: np.ndarray, count: int) -> tuple[np.ndarray
     outputs = "features array<int>, weights array<float>"
     vectors = map_rows(hashed, ["text"], vectorize, outputs, ["lang", "hash"])
     by_language = vectors.where(F.size("features") > 0).groupBy("lang")
-    fitted = sorted(by_language.applyInArrow(fit_language, "lang string, centroids binary").collect())
+    schema = "lang string, centroids binary"
+    fitted = sorted(by_language.applyInArrow(fit_language, schema).collect())
     languages = [row.lang for row in fitted for _ in range(len(row.centroids) // (4 * FEATURES))]
     centroids = np.frombuffer(b"".join(row.centroids for row in fitted), np.float32)
     return centroids.reshape(-1, FEATURES).T.copy(), tuple(languages)

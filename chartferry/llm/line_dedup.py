@@ -34,7 +34,8 @@ def remove_repeated_lines(
     key = document_key(doc_id, text)
     windows = materialize(_windows(docs, key, text, window), "line-windows")
     place = F.struct("document", "span")
-    firsts = windows.groupBy(*_WINDOW_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    by_window = windows.groupBy(*_WINDOW_HASH)
+    firsts = by_window.agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = join_summary(windows, firsts.where("n > 1"), _WINDOW_HASH, "inner")
     later = repeated.where(place != F.col("first")).groupBy("document")
     covered = later.agg(F.sort_array(F.collect_set("span")).alias("spans"))
@@ -67,7 +68,7 @@ def _windows(docs: DataFrame, key: Column, text: str, size: int) -> DataFrame:
         hashes = [F.xxhash64(F.lit(name), *contents).alias(name) for name in _WINDOW_HASH]
         return F.struct(*hashes, span.alias("span"))
 
-    filled = F.filter(F.transform(F.split(text, "\n"), numbered), lambda line: line["content"] != "")
+    filled = F.filter(F.transform(F.split(text, "\n"), numbered), lambda line: line.content != "")
     last_start = F.size("lines") - size
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     split = docs.select(key.alias("document"), filled.alias("lines"))

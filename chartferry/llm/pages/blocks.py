@@ -24,7 +24,9 @@ ROLE_HINTS = {
     "header": "branding header logo masthead topbar",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip tags toolbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related share side sidebar social widget",
+    "sidebar": (
+        "aside complementary popular rail recommended related share side sidebar social widget"
+    ),
     "notice": "alert banner consent cookie cookies dialog gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     "form": "button form label login newsletter search signup subscribe",
@@ -175,8 +177,8 @@ class _Reader:
         raw = "".join(self._pieces)
         if text := " ".join(raw.split()):
             depth, parent = len(self._open_blocks) - 2, self._open_blocks[-2][1]
-            link_share = self._linked / len(raw)
-            self.blocks.append(Block(text, self._path, link_share, depth, self._common_depth, parent))
+            linked = self._linked / len(raw)
+            self.blocks.append(Block(text, self._path, linked, depth, self._common_depth, parent))
             self._common_depth = depth
         self._pieces, self._path, self._linked = [], -1, 0
 

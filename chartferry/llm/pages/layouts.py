@@ -98,7 +98,8 @@ class _Layout:
                 ("", "pre", 1, 30),
             ]
         )
-        html = self._repeat(most_items, lambda: f"<{inner}>{_MAIN}{self._text(1, most_words)}</{inner}>")
+        item = f"<{inner}>{_MAIN}{{}}</{inner}>"
+        html = self._repeat(most_items, lambda: item.format(self._text(1, most_words)))
         for tag in reversed(outer.split()):
             html = f"<{tag}>{html}</{tag}>"
         return html
@@ -130,7 +131,8 @@ class _Layout:
         return self._part("notice", self._blurb("notice", 40))
 
     def _advert(self) -> str:
-        return self._part("advert", self._link(2, 10) if self._chance(0.3) else self._blurb("advert", 25))
+        pitch = self._link(2, 10) if self._chance(0.3) else self._blurb("advert", 25)
+        return self._part("advert", pitch)
 
     def _footer(self) -> str:
         return self._part("footer", self._some(lambda: self._links(2)) + self._blurb("footer", 30))
@@ -140,7 +142,8 @@ class _Layout:
         return self._part("form", f"<form>{self._blurb('form', 20)}{fields}</form>")
 
     def _comments(self) -> str:
-        tag = self._random.choice(["div", "div", "li", "article" if self._name_habit == 1 else "div"])
+        tags = ["div", "div", "li", "article" if self._name_habit == 1 else "div"]
+        tag = self._random.choice(tags)
         opening, signed = f"<{tag}{self._class('comments')}>", self._chance(0.7)
 
         def comment() -> str:

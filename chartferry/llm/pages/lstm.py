@@ -60,7 +60,7 @@ class BiLstm:
         errors = np.nan_to_num(errors) / max(int(np.isfinite(labels).sum()), 1)
 
         d_read = np.outer(errors, weights["output"])
-        d_gates = self._back_in_time(steps, np.stack((d_read[:, :size], d_read[:, size : 2 * size])))
+        d_gates = self._back_in_time(steps, np.stack(np.hsplit(d_read[:, : 2 * size], 2)))
         d_embedded = d_read[:, 2 * size :] + (d_gates @ weights["input"].swapaxes(1, 2)).sum(axis=0)
         d_embedded *= embedded > 0
         return {
@@ -106,7 +106,8 @@ class BiLstm:
         rows = np.stack((stops - lengths, stops - 1))
         state = cell = np.zeros((2, len(lengths), size), embedded.dtype)
         for running in np.searchsorted(-lengths, -np.arange(lengths[0])):
-            rows, state_before, cell_before = rows[:, :running], state[:, :running], cell[:, :running]
+            rows = rows[:, :running]
+            state_before, cell_before = state[:, :running], cell[:, :running]
             sums = embedded[rows] @ weights["input"] + state_before @ weights["recurrent"]
             sums += weights["gate_bias"]
             gates, candidate = _sigmoid(sums[..., : 3 * size]), np.tanh(sums[..., 3 * size :])

@@ -43,7 +43,7 @@ class ChatTemplate:
         return F.array_join(written, "")
 
     def encode(self, tokenizer: Tokenizer, turns: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of turns, and a mask that is true for the trained role's texts and end markers."""
+        """The ids of turns, and a mask of the trained role's texts and end markers."""
         start, end = self.marker_ids or (len(tokenizer.tokens), len(tokenizer.tokens) + 1)
         parts, trained = [[]], [False]
         for turn in turns:

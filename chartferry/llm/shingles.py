@@ -1,8 +1,8 @@
 """Documents as sets of word shingles, each with a signature made of its rarest shingles.
 
-Put all shingles of the corpus in one order. If two sets share at least ``a`` shingles, the first two
-of those are among the first ``size - a + 2`` of each set. That many of a set's rarest shingles are
-its signature: sets whose signatures do not meet twice cannot be similar.
+Put all shingles of the corpus in one order. If two sets share at least ``a`` shingles, the first
+two of those are among the first ``size - a + 2`` of each set. That many of a set's rarest shingles
+are its signature: sets whose signatures do not meet twice cannot be similar.
 
 Rarity is counted over all documents without a shuffled row per shingle. Documents are dealt into
 blocks, and the range of hashes is cut into as many buckets. Each block sends each bucket one packed

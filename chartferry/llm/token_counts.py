@@ -117,7 +117,8 @@ def _count(
 
     def count(texts: pa.Array, *more: pa.Array) -> list[tuple]:
         rows = zip(texts.fill_null("").to_pylist(), *(column.to_pylist() for column in more))
-        return list(zip(*(_attribute(shared.value, row[0], find_spans(*row), rule) for row in rows)))
+        counted = [_attribute(shared.value, row[0], find_spans(*row), rule) for row in rows]
+        return list(zip(*counted))
 
     return map_rows(docs, inputs, count, _OUTPUTS, keep)
 

@@ -1 +1 @@
-"""Tests of the corpus operators. Every text, page and chat turn written here is made up for them."""
+"""Tests of the corpus operators. Every text, page and chat turn in them is made up."""

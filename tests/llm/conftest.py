@@ -13,7 +13,7 @@ def tokenizer():
 def merging_encoder(tokenizer):
     """An independent encoder for the same vocabulary, which does apply the merges."""
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="session")

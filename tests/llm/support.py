@@ -20,7 +20,8 @@ def prose(seed, words, language="aa"):
     """Random words of a made-up language."""
     random = Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 5))) for _ in range(words))
+    chosen = (random.choices(syllables, k=random.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, chosen))
 
 
 def documents(spark, rows):

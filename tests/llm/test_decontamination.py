@@ -24,7 +24,7 @@ CASES = {
         [1],
         True,
     ),
-    "inconsistent values": (QUESTION.format("Zoë", 3, "cups", 3, "g", "Raj", "Li", "Bo"), [], False),
+    "inconsistent": (QUESTION.format("Zoë", 3, "cups", 3, "g", "Raj", "Li", "Bo"), [], False),
     "most of an item": (ORIGINAL.split(" ", 3)[3], [1], False),
     "a common phrase": ("I wonder how much more flour does Kim have in store", [], False),
     "two items": (f"{SERIES} who painted the blue barn", [2, 3], False),

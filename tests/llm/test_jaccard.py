@@ -44,7 +44,8 @@ def families():
     random, texts = Random(0), []
     for seed, length in enumerate([1, 2, 3, 4, 6, 9, 12, 18, 22, 25, 27, 30, 45, 80, 200, 900]):
         members = 90 if length == 45 else 7
-        texts += [edited(random, prose(seed, length), random.randint(0, 1 + length // 12)) for _ in range(members)]
+        for _ in range(members):
+            texts.append(edited(random, prose(seed, length), random.randint(0, 1 + length // 12)))
     chain = prose(50, 120).split()
     texts += [" ".join(chain[start : start + 40]) for start in range(0, 80, 3)]
     texts += [f"{prose(60, 50)} {prose(100 + extra, extra)}" for extra in range(2, 30)]
@@ -53,7 +54,7 @@ def families():
 
 
 @pytest.mark.parametrize("boundary, threshold", [(0, 0.8), (24, 0.5), (10**6, 0.8)])
-def test_any_boundary_gives_the_groups_of_brute_force(spark, large, monkeypatch, boundary, threshold):
+def test_any_boundary_agrees_with_brute_force(spark, large, monkeypatch, boundary, threshold):
     monkeypatch.setattr(jaccard, "cheapest_boundary", lambda costs: boundary)
     monkeypatch.setattr(jaccard, "TILE", 16)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 30_000)
@@ -77,7 +78,7 @@ def test_a_crowd_of_near_copies_costs_a_check_per_member(spark, monkeypatch):
 def test_the_boundary_minimises_the_total_cost():
     assert cheapest_boundary([]) == 0
     assert cheapest_boundary([(10, 5.0, 1.0)]) == 0
-    assert cheapest_boundary([(80, 90.0, 9.0), (10, 1.0, 5.0), (20, 6.0, 5.0), (40, 2.0, 7.0)]) == 40
+    assert cheapest_boundary([(80, 90, 9), (10, 1, 5), (20, 6, 5), (40, 2, 7)]) == 40
 
 
 def test_odd_rows_exact_ties_and_clashing_columns(spark):

@@ -14,8 +14,8 @@ from tests.support import frame, physical_plan, rows_of
 # An article and the pages around it, made up for the test.
 STORY = [
     "River bridge reopens",
-    "The old bridge over the river opened again on Monday, after two years of repairs that cost the "
-    "town more than it had planned and kept the two banks a long detour apart.",
+    "The old bridge over the river opened again on Monday, after two years of repairs that cost "
+    "the town more than it had planned and kept the two banks a long detour apart.",
     "What comes next",
     "Buses will cross it from May, and the ferry that stood in for it will be sold to the highest "
     "bidder, said the council, which hopes to recover a part of its outlay.",
@@ -29,7 +29,8 @@ LAYOUTS = {
         <aside><p>{REMARK}</p></aside></article><section id="comments"><h3>Comments</h3><article>
         <p>{REMARK}</p></article></section></main><form><p>Get our letter each week.</p></form>
         <footer><p>Published daily since long ago.</p></footer>""",
-    "telling names": f"""<div class="cookie-bar"><p>{REMARK}</p></div><div id="mainMenu">{LINKS}</div>
+    "telling names": f"""<div class="cookie-bar"><p>{REMARK}</p></div>
+        <div id="mainMenu">{LINKS}</div>
         <div class="post-body">{BODY}<div class="ad-slot">Shoes at half price today.</div></div>
         <div class="comment-list"><div class="comment"><p>{REMARK}</p></div></div>
         <div id="sidebar"><p>{REMARK}</p></div><div class="site-footer">Town Post Ltd.</div>""",

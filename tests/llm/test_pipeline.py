@@ -29,7 +29,10 @@ PLANTED = {
 
 
 def run_on(spark, folder, texts):
-    rows = [(n, t, None if n in (7, 42) else "aa", None, t and len(t) or None, *"xyz") for n, t in texts]
+    rows = [
+        (number, text, None if number in (7, 42) else "aa", None, len(text or "") or None, *"xyz")
+        for number, text in texts
+    ]
     frame(spark, DOCUMENTS, rows).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
     benchmark.write.parquet(f"{folder}/benchmark.parquet")

@@ -27,8 +27,9 @@ PAIRS = {
 @pytest.fixture(scope="module")
 def examples(spark, tokenizer):
     chosen = [(key, n, *turn) for key, pair in PAIRS.items() for n, turn in enumerate(pair[0])]
-    rejected = [(key, 5 * n, *turn) for key, pair in PAIRS.items() for n, turn in enumerate(pair[1])]
-    chosen += [chosen[0], (None, 0, *ASK), (9, None, *YES), (9, 0, "user", "b"), (9, 0, "user", "a")]
+    rejected = [(key, 5 * n, *row) for key, pair in PAIRS.items() for n, row in enumerate(pair[1])]
+    chosen += [chosen[0], (None, 0, *ASK), (9, None, *YES)]
+    chosen += [(9, 0, "user", "b"), (9, 0, "user", "a")]
     rejected += [(9, 0, "user", "a"), (9, 1, "user", "b"), (9, 2, *NO)]
     extras = {"side": F.lit(1), "prompt": F.lit(2), "chosen": F.lit(3)}
     sides = [frame(spark, TURNS, rows[::-1]).withColumns(extras) for rows in (chosen, rejected)]
@@ -41,7 +42,8 @@ def text_of(ids, tokenizer):
 
 def test_the_shared_turns_are_rendered_once(examples):
     assert examples[1].prompt == "[system\nBe brief.]\n[user\nIs it raining?]\n"
-    assert (examples[1].chosen, examples[1].rejected) == ("[assistant\nYes.]\n", "[assistant\nNo.]\n")
+    assert examples[1].chosen == "[assistant\nYes.]\n"
+    assert examples[1].rejected == "[assistant\nNo.]\n"
 
 
 def test_every_pair_gets_a_status_and_its_longest_shared_opening(examples):
@@ -79,4 +81,5 @@ def test_nulls_are_filled_and_typed_markers_stay_text(examples):
 
 
 def test_no_turns_give_no_examples(spark, tokenizer):
-    assert format_preferences(frame(spark, TURNS, []), frame(spark, TURNS, []), tokenizer).count() == 0
+    no_turns = frame(spark, TURNS, [])
+    assert format_preferences(no_turns, no_turns, tokenizer).count() == 0

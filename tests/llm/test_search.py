@@ -43,7 +43,8 @@ def test_the_tree_nests_covers_and_separates():
 
 def test_most_pairs_of_clustered_vectors_are_pruned():
     vectors = clustered(4000).astype(float)
-    queries, data = CoverTree(np.arange(400), vectors[:400], 16), CoverTree(np.arange(4000), vectors)
+    queries = CoverTree(np.arange(400), vectors[:400], 16)
+    data = CoverTree(np.arange(4000), vectors)
     search = DualTreeSearch(queries, data, 5, skip_same_id=False)
     assert search.scored_pairs < 0.25 * 400 * 4000
     np.testing.assert_array_equal(search.scores, -np.sort(-queries.vectors @ vectors.T)[:, :5])
@@ -74,7 +75,8 @@ def test_odd_vectors(spark):
     ]
     raw = frame(spark, "vec_id long, embedding array<float>", rows)
     data = raw.withColumns({"embedding": quantize("embedding", 4), "score": raw.vec_id})
-    found = top_inner_products(data.where("vec_id IN (1, 4, 6)"), data.withColumn("id", data.vec_id))
+    queries = data.where("vec_id IN (1, 4, 6)")
+    found = top_inner_products(queries, data.withColumn("id", data.vec_id))
     assert sorted(rows_of(found)) == [(1, 1, 2, 8), (1, 2, 3, 0)]
 
 

@@ -76,6 +76,7 @@ def test_the_job_places_every_document(spark, corpus_dir):
     plan = jobs.document_shards(spark, corpus_dir).collect()
     check_layout(plan, 16)
     assert {(row.law, row.grown_shard) for row in plan} == {("bytes", None)}
-    contents = [(row["doc_id"], row["text"].encode()) for row in table_rows(corpus_dir, "documents")]
+    docs = table_rows(corpus_dir, "documents")
+    contents = [(row["doc_id"], row["text"].encode()) for row in docs]
     expected = [(doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in contents]
     assert bag([row[:3] for row in plan]) == bag(expected)

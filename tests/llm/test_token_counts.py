@@ -11,7 +11,7 @@ WITH_SPANS = "text string, spans array<struct<name: string, start: int, end: int
 
 
 def sections_of(result):
-    return [(row.n_tokens, [tuple(section) for section in row.sections]) for row in result.collect()]
+    return [(row.n_tokens, list(map(tuple, row.sections))) for row in result.collect()]
 
 
 @pytest.mark.parametrize(
@@ -45,7 +45,8 @@ def test_random_spans_agree_with_brute_force(spark, tokenizer, merging_encoder):
 
 def test_odd_spans(spark, tokenizer):
     spans = [None, (None, None, None), ("back", 8, 2), ("wide", -3, 99)]
-    docs = frame(spark, WITH_SPANS, [("Hello world", spans), ("Hello", None), (None, [("a", 0, 4)])])
+    rows = [("Hello world", spans), ("Hello", None), (None, [("a", 0, 4)])]
+    docs = frame(spark, WITH_SPANS, rows)
     assert sections_of(count_span_tokens(docs, tokenizer)) == [
         (2, [(None, 0, 11, 2, 0), ("back", 8, 8, 0, 0), ("wide", 0, 11, 2, 0)]),
         (1, []),
