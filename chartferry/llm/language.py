@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.llm.batches import list_array, map_rows, ship_library, small_batches
-from chartferry.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
@@ -101,7 +100,7 @@ def fit_language_model(
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(rows, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(rows)
-    model = LanguageModel(idf, *_cluster(sample, idf, centroids_per_language))
+    model = LanguageModel(idf, *_cluster(sample, sample_per_language, idf, centroids_per_language))
     return replace(model, least_scores=_least_scores(rows, model, tolerance))
 
 
@@ -194,25 +193,34 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's distinct texts of least hash. Only hashes are shuffled to choose them."""
-    hashes = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    chosen = top_per_key(hashes, ["lang"], ["hash"], size)
-    cutoffs = chosen.groupBy("lang").agg(F.max("hash")).limit(max_languages + 1).collect()
-    if len(cutoffs) > max_languages:
+    """Each language's distinct texts of least hash: about twice ``size``, so surely that many.
+
+    Hashes are uniform, so a count per language tells where to cut, and no rows need ranking.
+    """
+    counted = rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.02))
+    counts = counted.limit(max_languages + 1).collect()
+    if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} labels; use fewer centroids per language")
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))
+    wanted = 2 * size + 20
+    spans = {lang: (2**64 - 1) * wanted // max(count, wanted) for lang, count in counts}
+    entries = (F.lit(value) for lang, span in spans.items() for value in (lang, span - 2**63))
+    cutoff = F.create_map(*entries)
     cutoff = cutoff.cast("map<string, long>")
     return rows.where(F.xxhash64("text") <= cutoff[F.col("lang")]).distinct()
 
 
-def _cluster(sample: DataFrame, idf: np.ndarray, count: int) -> tuple[np.ndarray, tuple[str, ...]]:
+def _cluster(
+    sample: DataFrame, size: int, idf: np.ndarray, count: int
+) -> tuple[np.ndarray, tuple[str, ...]]:
+    """The centroids of each language's ``size`` texts of least hash, and their languages."""
+
     def vectorize(texts: pa.Array) -> list[pa.Array]:
         found = [ngram_counts(text) for text in texts.to_pylist()]
         weights = [_unit_weights(counts, idf[features]) for features, counts in found]
         return [list_array([features for features, _ in found]), list_array(weights)]
 
     def fit_language(group: pa.Table) -> pa.Table:
-        group = group.sort_by("hash")
+        group = group.sort_by("hash")[:size]
         features, weights = (group[name].combine_chunks() for name in ("features", "weights"))
         used, columns = np.unique(features.flatten(), return_inverse=True)
         vectors = np.zeros((len(group), len(used)), np.float32)
