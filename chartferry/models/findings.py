@@ -178,8 +178,8 @@ def _name_findings(clauses: DataFrame) -> DataFrame:
         "IF(is_denied, 'no ' || term, term) AS finding",
         "IF(is_denied, 2, 0) AS precedence",
     )
-    hindered = clauses.where("is_obstacle").select(*_PHRASE, "clause", F.lit(NOT_ASSESSED), F.lit(1))
-    return found.union(hindered)
+    hindered = clauses.where("is_obstacle")
+    return found.union(hindered.select(*_PHRASE, "clause", F.lit(NOT_ASSESSED), F.lit(1)))
 
 
 def _split_clauses(text: Column) -> Column:
@@ -191,7 +191,7 @@ def _mentions(text: Column, any_of: tuple[str, ...]) -> Column:
 
 
 def _terms(text: str) -> Column:
-    """The text's distinct words that may name a finding, in the singular and in their usual form."""
+    """The text's distinct words that may name a finding, singular and in their usual form."""
     pairs = (quoted(other, usual) for usual, others in SYNONYMS.items() for other in others)
     usual_form = F.expr(f"map({', '.join(pairs)})")
     ignored = F.expr(f"array({quoted(*QUALIFIERS, *NEGATIONS, *DENIALS)})")

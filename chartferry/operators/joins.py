@@ -83,7 +83,7 @@ def children_of(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The table's rows whose ``column``, a number or time, is at or near its values in the batch."""
+    """The table's rows whose ``column``, a number or time, is near its values in the batch."""
     return overlapping(table, (column, column), batch, (column, column))
 
 
@@ -92,7 +92,7 @@ def overlapping(
 ) -> DataFrame:
     """The table's rows whose period may overlap one in the batch, both bounds included.
 
-    The batch is reduced at once to a few ranges, since only constants let a Parquet scan skip files.
+    The batch is reduced at once to a few ranges, as only constants let a Parquet scan skip files.
     A stray row gets a range of its own instead of widening the others'. A null end is open, and
     null starts match each other.
     """

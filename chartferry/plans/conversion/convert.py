@@ -128,8 +128,8 @@ def run_conversion(
     """List the map's bad lines in ``out_dir/map_problems`` and return the converted table.
 
     Args:
-        results: The :meth:`Conversion.results` of a conversion with the same settings, whose map and
-            look-back cover this one's. Several conversions can so share one pass over the events.
+        results: The :meth:`Conversion.results` of a conversion with the same settings, whose map
+            and look-back cover this one's. Conversions can so share one pass over the events.
     """
     folder = output_folder(conversion.events.sparkSession, out_dir, "conversion")
     conversion.concept_map.report_problems(f"{folder}/map_problems")

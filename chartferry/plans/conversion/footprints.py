@@ -37,9 +37,10 @@ class Footprint(NamedTuple):
         map_checksum = targets.agg(F.sum(_row_hash(targets))).first()[0]
         recipe = hashlib.sha256(repr((map_checksum, list(conversion.rules))).encode()).hexdigest()
         forms = conversion.identify(tree.forms).withColumn("recipe", F.lit(recipe[:16]))
+        parents = {"form_event_id": tree.sections, "section_event_id": tree.results}
         sections, results = (
             rows.select(_branch(parent).alias("branch"), _row_hash(rows).alias("hash"))
-            for rows, parent in [(tree.sections, "form_event_id"), (tree.results, "section_event_id")]
+            for parent, rows in parents.items()
         )
         branches = sections.union(results).groupBy("branch").agg(F.sum("hash").alias("checksum"))
         return cls(write_table(forms, f"{path}/forms"), write_table(branches, f"{path}/branches"))

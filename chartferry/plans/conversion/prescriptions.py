@@ -36,12 +36,13 @@ def prescription_register(
     results = tree._replace(results=tree.results.where(F.col("result_text").isin(titles))).flatten()
     text, form = F.col("result_val"), ["form_event_id", "person_id", "form_datetime"]
     parts = enumerate(["eye", "measure", "lens_type"], 1)
+    day = F.to_date(packed_timestamp("result_val"))
     readings = results.select(
         *form,
         *(F.regexp_extract("result_text", _TITLE, group).alias(name) for group, name in parts),
         text.isNotNull().alias("charted"),
         F.when(text.rlike(_NUMBER), text.try_cast("decimal(5,2)")).cast("double").alias("number"),
-        F.when(text.startswith(PACKED_PREFIX), F.to_date(packed_timestamp("result_val"))).alias("day"),
+        F.when(text.startswith(PACKED_PREFIX), day).alias("day"),
     )
     readings = materialize(readings, "prescription-readings")
 
@@ -69,7 +70,7 @@ def prescription_register(
 
 
 def _settle(reading: str, measure: str) -> Column:
-    """Aggregate a measure's readings to its ``value`` and the flags ``conflict`` and ``unreadable``."""
+    """Aggregate a measure's readings to its ``value``, ``conflict`` and ``unreadable``."""
     applies = F.col("measure") == measure
     least, greatest = (bound(F.when(applies, F.col(reading))) for bound in (F.min, F.max))
     return F.struct(

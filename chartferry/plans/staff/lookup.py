@@ -27,7 +27,7 @@ def staff_lookup(
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
 ) -> DataFrame:
-    """Write ``out_dir/lookup`` for :func:`look_up_staff`, in place of an earlier one, and return it.
+    """Write ``out_dir/lookup`` for :func:`look_up_staff`, replacing an earlier one, and return it.
 
     It has a row per member id, username, account, extension or directory entry and per member who
     holds it, with that member's name, current role, number of claims and latest claimed position.

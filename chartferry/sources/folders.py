@@ -145,7 +145,7 @@ class Ledger:
     Output without a record is thus what a stopped run left behind, and is written again.
 
     Args:
-        sole_writer: No one else records here once this ledger has. It then stops listing the folder.
+        sole_writer: No one else records here once this ledger has, so it can stop listing.
     """
 
     def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False) -> None:

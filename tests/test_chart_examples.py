@@ -207,7 +207,7 @@ def test_job_on_a_tangled_tree(spark, tangled_tree, name):
     assert bag(getattr(jobs, name)(spark, tangled_tree)) == bag(FROM_TANGLED_TREE[name])
 
 
-def test_the_archive_holds_each_form_as_an_outline_and_loses_no_event(spark, tangled_tree, tmp_path):
+def test_the_archive_outlines_each_form_and_loses_no_event(spark, tangled_tree, tmp_path):
     outline = "Exam\n  Lamp\n    Iris: Scar\n      Addendum: line\nbreak\n  : "
     archive = jobs.chart_archive(spark, tangled_tree, out_dir=tmp_path)
     assert rows_of(archive) == [(1, 1, 1, "Exam", SEEN, "M10", None, 5, outline)]
@@ -217,8 +217,9 @@ def test_the_archive_holds_each_form_as_an_outline_and_loses_no_event(spark, tan
 
 def test_versions_are_compared_with_their_neighbours(spark):
     def version(row_id, event_id, value, start, end=None, status=25):
-        life = {"valid_from_dt_tm": at(start), "valid_until_dt_tm": at(end) if end else datetime.max}
-        return event(event_id, value=value, clinical_event_id=row_id, result_status_cd=status, **life)
+        row = event(event_id, value=value, clinical_event_id=row_id, result_status_cd=status)
+        until = at(end) if end else datetime(2100, 1, 1)
+        return {**row, "valid_from_dt_tm": at(start), "valid_until_dt_tm": until}
 
     seamless = [version(2, 1, "a", 1, 2), version(1, 1, "b", 2)]
     gap = [version(3, 2, "a", 1, 2), version(4, 2, "a", 3, status=31)]

@@ -188,7 +188,7 @@ def test_a_token_that_all_codes_share_pairs_none_of_them(spark):
     weights = [(n, token, w) for n in range(30) for token, w in (("9", 0.5), (f"own {n}", 0.86))]
     vectors = frame(spark, "event_cd int, token string, weight double", weights)
     unmapped = vectors.withColumns({"title": F.lit(""), "part": F.lit("value")})
-    mapped = unmapped.selectExpr("part", "token", "event_cd similar_event_cd", "weight mapped_weight")
+    mapped = unmapped.drop("title").toDF("similar_event_cd", "token", "mapped_weight", "part")
     assert bag(_candidate_pairs(unmapped, mapped, 0.3)) == bag([(n, "", n) for n in range(30)])
     assert _candidate_pairs(unmapped, mapped, 0.25).count() == 30 * 30
 
@@ -206,7 +206,7 @@ def test_clauses_keep_their_own_meaning_in_words_that_no_list_holds(spark):
         "Ulcer paracentrally": ["ulcer"],
         "Ulcer, patient declined drops": ["ulcer", "not assessed"],
         "Unable to dilate; stromal dystrophy": ["dystrophy", "not assessed"],
-        "No infiltrate or pannus but guttae at the limbus": ["guttae", "no infiltrate", "no pannus"],
+        "No folds or pannus but guttae at the limbus": ["guttae", "no fold", "no pannus"],
         "Pterygium not seen": ["no pterygium"],
         "Normal curvature with pterygium": ["pterygium"],
     }

@@ -72,7 +72,8 @@ def test_old_forms_add_nothing_to_the_joins_of_a_short_conversion(spark, monkeyp
 
     monkeypatch.setattr(forms, "children_of", counted)
     old = [e for n in range(0, 900, 30) for e in form(n, ("Iris", 12, "x"), event_end_dt_tm=OLDEST)]
-    backdated = event(5, 101, "Iris", 12, "backdated", event_end_dt_tm=OLDEST, verified_dt_tm=OLDEST)
+    long_ago = {"event_end_dt_tm": OLDEST, "verified_dt_tm": OLDEST}
+    backdated = event(5, 101, "Iris", 12, "backdated", **long_ago)
     recent = [*form(100), backdated, *form(700, ("Iris", 12, "new"))]
     converted = jobs.convert_exam(spark, warehouse(spark, old + recent))
     assert bag(converted.select("target_data_val")) == bag([("backdated",), ("new",)])

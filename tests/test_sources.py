@@ -100,9 +100,9 @@ def test_a_long_log_opens_few_folders_and_a_late_row_reads_only_its_own(spark, t
             log.append(spark.range(100 * batch, 100 * batch + 100, numPartitions=1), batch)
             folder_counts.append(len({Path(file).parent for file in log.read().inputFiles()}))
             if batch in (4, 12):
-                recent_and_late = frame(spark, "id long", [(100 * batch - 1,), (3,)])
-                assert sorted(rows_of(log.near(recent_and_late, batch))) == [(3,), (100 * batch - 1,)]
-                assert rows_scanned(spark, log.near(recent_and_late, batch)) == 200
+                recent_and_late = [(100 * batch - 1,), (3,)]
+                nearby = log.near(frame(spark, "id long", recent_and_late), batch)
+                assert (bag(nearby), rows_scanned(spark, nearby)) == (bag(recent_and_late), 200)
     assert max(folder_counts) == 4
     assert sorted(rows_of(log.read())) == [(number,) for number in range(1300)]
     assert len(log.superseded_folders()) == len(list(tmp_path.glob("batch=*"))) - folder_counts[-1]

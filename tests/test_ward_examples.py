@@ -56,7 +56,7 @@ def ward(spark):
 
 EXPECTED = {
     "bed_attributes_keep_ended": [(*UNIT, "Room", "1", "Oxygen, Oxygen"), (*UNIT, "Room", "2", "")],
-    "bed_capacity_rollup": [(depth, *UNIT[:depth], *[None] * (4 - depth), 2, 1) for depth in range(5)],
+    "bed_capacity_rollup": [(n, *UNIT[:n], *[None] * (4 - n), 2, 1) for n in range(5)],
     "unit_attribute_supply": [(*UNIT, "Oxygen", 1, 0.5)],
     "preadmit_daily_load": [(date(2025, 7, 15), None, "2", 4, 2, 1, 1)],
     "preadmit_exclusions": [
