@@ -71,13 +71,14 @@ def account_usage_segments(
         .agg(F.count("*").alias("session_count"), F.expr(f"array({shares})").alias("profile"))
     )
     profiles = materialize(profiles, "usage-profiles")
-    # K-means cannot be fitted unless there are two profiles to tell apart.
-    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
+    # K-means needs two clusters or more, and a different profile for each.
+    clusters = profiles.select("profile").distinct().limit(segments).count()
+    if clusters < 2:
         return profiles.select("user_id", "session_count", F.lit(0).alias("segment"))
 
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     training = in_fixed_layout(profiles, ["user_id"], min_partitions=8)
-    fits = (KMeans(k=segments, seed=seed, tol=1e-3).fit(training) for seed in range(attempts))
+    fits = (KMeans(k=clusters, seed=seed, tol=1e-3).fit(training) for seed in range(attempts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     peaks = [(centre.argmax(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = [sorted(peaks).index(peak) for peak in peaks]

@@ -60,4 +60,5 @@ def pivot_dynamic(
 
     positions = first_seen(cells, ["pivot_column"], ordinal, "column_position").drop(ordinal)
     filled = cells.where("cell_value != ''").join(positions, "pivot_column")
-    return filled.select(*group_by, "pivot_column", "column_position", "cell_value")
+    position = filled.column_position.cast("int").alias("column_position")
+    return filled.select(*group_by, "pivot_column", position, "cell_value")

@@ -63,7 +63,9 @@ def test_jobs_continue_surplus_columns_in_further_tables(spark, awkward_dir, tmp
     job = getattr(jobs, name)
     key_count = job(spark, awkward_dir).agg({"column_position": "max"}).first()[0]
     with session_settings(spark, {"spark.sql.pivotMaxValues": str(key_count // 2 + 1)}):
-        assert_matches_definition(job(spark, awkward_dir, out_dir=tmp_path), name, awkward_dir)
+        cells = job(spark, awkward_dir, out_dir=tmp_path)
+    assert_matches_definition(cells, name, awkward_dir)
+    assert ("column_position", "int") in cells.dtypes
     assert sorted(path.name for path in tmp_path.glob("wide*")) == ["wide", "wide-continued-2"]
 
 
