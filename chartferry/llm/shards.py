@@ -108,7 +108,7 @@ def _running_totals(units: DataFrame) -> DataFrame:
     """Add each row's ``position``, ``byte_offset`` and twice the offset of its unit's middle.
 
     The rows are cut into ranges, and stored so that a retried task finds the same ranges. Sums run
-    within each range; the driver adds up one total per range to tell where each begins.
+    within each range; one total per range is collected to tell where each begins.
     """
     ranged = units.repartitionByRange(*_UNIT_ORDER).withColumn("part", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
