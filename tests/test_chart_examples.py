@@ -90,6 +90,15 @@ FROM_SOUND_CHART = [
             ("revised.csv", 4, False, False, False, 1),
         ],
     ),
+    (
+        "form_results_flatten",
+        {},
+        [
+            (100, 1, 1, "Exam", SEEN, "Lamp", 102, at(0), "Iris OD", 12, "unremarkable. "),
+            (200, 1, 2, "Exam", SEEN, "Lamp", 202, SEEN, "Iris OD", 12, "Unremarkable"),
+            (200, 1, 2, "Exam", SEEN, "Lamp", 203, SEEN, "Iris Color OD", 13, "Blue"),
+        ],
+    ),
     ("distinct_first_seen", {}, [(1, 1, at(0), 100, 1), (1, 2, SEEN, 200, 2)]),
 ]
 
@@ -241,6 +250,28 @@ def test_titles_are_compared_with_their_codes_label(spark):
     assert dict(rows_of(found)) == {**verdicts, "X": "no_label"}
 
 
+def test_prescription_details_are_labelled_and_unpacked(spark):
+    results = [
+        ("Vision Correction Type GL", 1, "Bifocal"),
+        ("Vision Correction Expiration Date GL", 2, "0:2026023009300000"),
+        ("Tonometry Time of Day", 3, "0:2025030902300000"),
+    ]
+    source = tables(
+        spark,
+        clinical_event=form(10, *results),
+        person=[patient(1, "M")],
+        encntr_alias=visits((1, "V")),
+        concept_map_line=map_lines((1, "Type note"), (2, "Expiry"), (3, "Time")),
+    )
+    values = bag([("Glass Type: Bifocal",), ("Expiration: 2026-02-30",), ("02:30:00",)])
+    for job in (jobs.prescription_value_rules, jobs.convert_optical_rx):
+        assert bag(job(spark, source, **GENERAL).select("target_data_val")) == values
+    assert sorted(rows_of(jobs.packed_datetime(spark, source))) == [
+        (13, "2026-02-30", "09:30:00", None, None),
+        (14, "2025-03-09", "02:30:00", datetime(2025, 3, 9, 2, 30), "03/09/2025 02:30:00"),
+    ]
+
+
 def test_prescription_texts_become_checked_numbers(spark):
     def prescription(first_id, *readings, **other):
         results = [(f"Vision Correction {subject} GL", 1, text) for subject, text in readings]
