@@ -19,15 +19,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from chartferry.llm.batches import list_array, map_rows
+from chartferry.llm.batches import joined_bytes, map_rows
+from chartferry.llm.pieces import SPLIT_PATTERN, split_texts
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# Cuts a text into the pieces that are encoded separately: contractions, words, numbers, other signs
-# and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
 """Bounds the vocabulary that is broadcast."""
 
@@ -66,8 +63,18 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; none for null. No text stands for a special token."""
-        pieces = self._splitter.findall(text or "", concurrent=False)
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.intc)
+        return self.encode_all(pa.array([text], pa.large_string())).flatten().to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text of a batch, whose distinct pieces are each looked up once."""
+        pieces = split_texts(texts, self.pattern)
+        numbered = pieces.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._piece_ids.__getitem__, distinct)), pa.large_binary())
+        content, piece_bounds = joined_bytes(packed.take(numbered.indices))
+        ids = content.view(np.intc)
+        text_bounds = piece_bounds[pieces.offsets.to_numpy()] // ids.itemsize
+        return pa.ListArray.from_arrays(pa.array(text_bounds, pa.int32()), ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or has a null or unknown id."""
@@ -88,10 +95,6 @@ class Tokenizer:
         ends = lengths.cumsum()
         return ends - lengths - starts_inside.take(ids), ends
 
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
     @cached_property
     def _piece_ids(self) -> _Memo:
         return _Memo(_Backtracker(self.tokens).encode)
@@ -130,7 +133,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = list_array([shared.value.encode(each) for each in texts.to_pylist()])
+        ids = shared.value.encode_all(texts)
         return [ids, shared.value.decode(ids)] if decode else [ids]
 
     outputs = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
@@ -165,7 +168,7 @@ class _Memo(dict):
     def __init__(self, compute: Callable) -> None:
         self._compute, self._misses = compute, 0
 
-    def __missing__(self, key: str | int) -> object:
+    def __missing__(self, key: bytes | str | int) -> object:
         value = self._compute(key)
         self._misses += 1
         if self._misses <= _MEMO_ENTRIES:
@@ -193,9 +196,9 @@ class _Backtracker:
         self._compatible = _Memo(partial(_stay_apart, spellings, self._ranks))
         self._tails = _Memo(self._backtrack)
 
-    def encode(self, piece: str) -> bytes:
+    def encode(self, piece: bytes) -> bytes:
         """The piece's ids, packed as C integers."""
-        letters = piece.encode().decode("latin-1")
+        letters = piece.decode("latin-1")
         whole = self._ranks.get(letters)
         return array("i", self._backtrack(letters) if whole is None else [whole]).tobytes()
 

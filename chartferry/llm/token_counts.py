@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,26 +118,29 @@ def _count(
 
     def count(texts: pa.Array, *more: pa.Array) -> list[tuple]:
         rows = zip(texts.fill_null("").to_pylist(), *(column.to_pylist() for column in more))
-        counted = [_attribute(shared.value, row[0], find_spans(*row), rule) for row in rows]
+        counted = []
+        for row, ids in zip(rows, shared.value.encode_all(texts)):
+            starts, ends = shared.value.character_spans(ids.values.to_numpy())
+            counted.append(_attribute(starts, ends, len(row[0]), find_spans(*row), rule))
         return list(zip(*counted))
 
     return map_rows(docs, inputs, count, _OUTPUTS, keep)
 
 
-def _attribute(tokenizer: Tokenizer, text: str, spans: list[Span], rule: str) -> tuple[int, list]:
+def _attribute(
+    starts: np.ndarray, ends: np.ndarray, length: int, spans: list[Span], rule: str
+) -> tuple[int, list]:
     """Join token spans to the given spans. Token starts and ends ascend, so it takes bisection."""
-    ids = tokenizer.encode(text)
-    starts, ends = tokenizer.character_spans(ids)
     deciding = CROSSING_RULES[rule](starts, ends)
-    lows = [min(max(start or 0, 0), len(text)) for _, start, _ in spans]
-    highs = [len(text) if end is None else min(end, len(text)) for _, _, end in spans]
+    lows = [min(max(start or 0, 0), length) for _, start, _ in spans]
+    highs = [length if end is None else min(end, length) for _, _, end in spans]
     highs = list(map(max, lows, highs))
 
     counted = deciding.searchsorted(highs) - deciding.searchsorted(lows)
     touching = starts.searchsorted(highs) - ends.searchsorted(lows, "right")
     inside = (ends.searchsorted(highs, "right") - starts.searchsorted(lows)).clip(0)
     figures = zip(spans, lows, highs, counted.tolist(), (touching - inside).tolist())
-    return len(ids), [
+    return len(starts), [
         (span[0], low, high, count, crossing if low < high else 0)
         for span, low, high, count, crossing in figures
     ]

@@ -1,7 +1,8 @@
 import pytest
 import tiktoken
 
-from chartferry.llm.bpe import SPLIT_PATTERN, Tokenizer
+from chartferry.llm.bpe import Tokenizer
+from chartferry.llm.pieces import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")
