@@ -73,6 +73,8 @@ def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
 
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binary values, uncopied, and their bounds from 0 to the end."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     values = values.cast(pa.large_binary())
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.batches import list_array, map_rows
+from chartferry.llm.batches import map_rows
 from chartferry.llm.bpe import Tokenizer
 
 UNKNOWN_ROLE = "unknown"
 
-_PARTS = ("prompt", "chosen", "rejected")
-_TOKEN_COLUMNS = """
+_SIDES = ("chosen", "rejected")
+_OUTPUTS = """
+    prompt string, chosen string, rejected string,
     prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<boolean>,
     rejected_ids array<int>, rejected_mask array<boolean>
 """
@@ -34,24 +38,37 @@ class ChatTemplate:
     marker_ids: tuple[int, int] | None = None
     trained_role: str = "assistant"
 
-    def render(self, turns: Column | str) -> Column:
-        """The text of an array of turns."""
-        start, end, line_feed = F.lit(self.start), F.lit(self.end), F.lit("\n")
-        written = F.transform(
-            turns, lambda turn: F.concat(start, turn.role, line_feed, turn.text, end, line_feed)
-        )
-        return F.array_join(written, "")
-
-    def encode(self, tokenizer: Tokenizer, turns: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of turns, and a mask of the trained role's texts and end markers."""
+    def render(self, conversations: pa.ListArray) -> pa.StringArray:
+        """The text of each list of turns."""
+        roles, texts, bounds = _turns(conversations)
+        written = pc.binary_join_element_wise(self.start, roles, "\n", texts, self.end + "\n", "")
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, written), "")
+
+    def encode(
+        self, tokenizer: Tokenizer, conversations: pa.ListArray
+    ) -> tuple[pa.ListArray, pa.ListArray]:
+        """Each list of turns as ids, and a mask of the trained role's texts and end markers."""
+        roles, texts, bounds = _turns(conversations)
         start, end = self.marker_ids or (len(tokenizer.tokens), len(tokenizer.tokens) + 1)
-        parts, trained = [[]], [False]
-        for turn in turns:
-            heading, text = tokenizer.encode(turn["role"] + "\n"), tokenizer.encode(turn["text"])
-            is_trained = turn["role"] == self.trained_role
-            parts += [[start], heading, text, [end], tokenizer.encode("\n")]
-            trained += [False, False, is_trained, is_trained, False]
-        return np.concatenate(parts).astype(np.int32), np.repeat(trained, list(map(len, parts)))
+
+        def in_every_turn(ids: Sequence[int]) -> pa.ListArray:
+            return pa.array([ids], pa.list_(pa.int32())).take(np.zeros(len(roles), int))
+
+        parts, is_learned = zip(
+            (in_every_turn([start]), False),
+            (tokenizer.encode_all(pc.binary_join_element_wise(roles, "\n", "")), False),
+            (tokenizer.encode_all(texts), True),
+            (in_every_turn([end]), True),
+            (in_every_turn(tokenizer.encode("\n")), False),
+        )
+        turn_by_turn = np.arange(len(parts) * len(roles)).reshape(len(parts), -1).T.ravel()
+        written = pa.concat_arrays(parts).take(turn_by_turn)
+        part_bounds = written.offsets.to_numpy()
+        is_reply = pc.equal(roles, self.trained_role).to_numpy(zero_copy_only=False)
+        mask = np.outer(is_reply, is_learned).repeat(np.diff(part_bounds))
+        id_bounds = part_bounds[len(parts) * bounds]
+        ids = pa.ListArray.from_arrays(id_bounds, written.values)
+        return ids, pa.ListArray.from_arrays(id_bounds, mask)
 
 
 def format_preferences(
@@ -59,79 +76,97 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer: Tokenizer,
     template: ChatTemplate = ChatTemplate(),
+) -> DataFrame:
+    """Apply :func:`format_pairs` to two tables of turns, as :func:`gather_turns` pairs them."""
+    return format_pairs(gather_turns(chosen=chosen, rejected=rejected), tokenizer, template)
+
+
+def gather_turns(**sides: DataFrame) -> DataFrame:
+    """Group tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation, in one shuffle.
+
+    Turns are ordered by number, with null last and ties by role and text. A repeated row counts
+    once, a null text is empty, and a null role is ``unknown``. Rows without ``conv_id`` belong to
+    no conversation and are left out, as are other columns. Nothing is cut: a conversation is one
+    training example and one row, so it must fit in a task.
+
+    Returns:
+        ``conv_id`` and, under each table's keyword, its array of ``role`` and ``text``. That is
+        empty where the table lacks the conversation.
+    """
+    message = _message(F.col("role"), F.col("text")).alias("message")
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", message).alias("entry")
+    tagged = [
+        turns.select("conv_id", entry, F.lit(side).alias("side")) for side, turns in sides.items()
+    ]
+
+    def in_order(side: str) -> Column:
+        entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
+        return F.sort_array(entries)["message"].alias(side)
+
+    turns = reduce(DataFrame.unionByName, tagged).where(F.col("conv_id").isNotNull())
+    return turns.groupBy("conv_id").agg(*map(in_order, sides))
+
+
+def format_pairs(
+    pairs: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Split each pair of conversations after the longest run of opening turns that they share.
 
-    Turns are equal if their role and text are, whatever their numbers. They are ordered by number,
-    with null last and ties by role and text. A repeated row counts once, a null text is empty, and
-    a null role is ``unknown``. Rows without ``conv_id`` belong to no pair and are left out. Nothing
-    is cut: a pair is one training example and one row, so it must fit in a task.
+    Turns are equal if their role and text are. A null conversation or text is empty, a null role
+    is ``unknown``, and a null turn has both. Repeated rows are each formatted, whatever their
+    length, and other columns are left out. There is no shuffle.
 
     Args:
-        chosen, rejected: Turns as ``conv_id``, ``turn``, ``role`` and ``text``. Conversations with
-            the same ``conv_id`` are a pair.
+        pairs: ``conv_id``, and the arrays ``chosen`` and ``rejected`` of ``role`` and ``text``.
 
     Returns:
-        Per ``conv_id``: ``status``; ``shared_turns``; the texts ``prompt``, ``chosen`` and
+        ``conv_id``; ``status``; ``shared_turns``; the texts ``prompt``, ``chosen`` and
         ``rejected``; their ``*_ids``; and ``chosen_mask`` and ``rejected_mask``, which are true for
         the ids that take part in the loss. The prompt never does. The status is the first that
         applies of ``unpaired``, ``identical``, ``no_prompt`` (the first turns differ) and
         ``not_a_reply`` (a completion does not open with the trained role), or else ``ok``.
     """
-    pairs = _paired_turns(chosen, rejected)
-    agrees = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+
+    def filled(side: str) -> Column:
+        messages = F.transform(side, lambda turn: _message(turn["role"], turn["text"]))
+        return F.coalesce(messages, F.array()).alias(side)
+
+    agrees = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     shared_turns = F.array_position(F.array_append(agrees, False), False) - 1
+    split = pairs.select("conv_id", *map(filled, _SIDES))
+    split = split.withColumn("shared_turns", shared_turns.cast("int"))
+
     count = F.col("shared_turns")
-    split = pairs.withColumn("shared_turns", shared_turns.cast("int")).withColumns(
-        {
-            "prompt_turns": F.slice("chosen", 1, count),
-            "chosen_turns": F.slice("chosen", count + 1, F.size("chosen")),
-            "rejected_turns": F.slice("rejected", count + 1, F.size("rejected")),
-        }
-    )
-    replies = [F.get(f"{part}_turns", 0).role == template.trained_role for part in _PARTS[1:]]
+    replies = [F.get(side, count)["role"] == template.trained_role for side in _SIDES]
     status = (
         F.when((F.size("chosen") == 0) | (F.size("rejected") == 0), "unpaired")
-        .when(F.col("chosen") == F.col("rejected"), "identical")
+        .when(count == F.greatest(*map(F.size, _SIDES)), "identical")
         .when(count == 0, "no_prompt")
         .when(replies[0] & replies[1], "ok")
         .otherwise("not_a_reply")
     )
-    texts = {part: template.render(f"{part}_turns") for part in _PARTS}
-    vocabulary = chosen.sparkSession.sparkContext.broadcast(tokenizer)
+    vocabulary = pairs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode(*parts: pa.Array) -> list[pa.Array]:
-        columns = []
-        for part in parts:
-            encoded = [template.encode(vocabulary.value, turns) for turns in part.to_pylist()]
-            columns += map(list_array, zip(*encoded))
-        prompt_ids, _prompt_mask, *completions = columns
-        return [prompt_ids, *completions]
+    def write(*parts: pa.ListArray) -> list[pa.Array]:
+        prompt, chosen, rejected = (template.encode(vocabulary.value, part) for part in parts)
+        return [*map(template.render, parts), prompt[0], *chosen, *rejected]
 
     return map_rows(
-        split.withColumns({"status": status, **texts}),
-        [f"{part}_turns" for part in _PARTS],
-        encode,
-        _TOKEN_COLUMNS,
-        keep=["conv_id", "status", "shared_turns", *_PARTS],
+        split.withColumn("status", status),
+        [F.slice("chosen", 1, count), *(F.slice(side, count + 1, F.size(side)) for side in _SIDES)],
+        write,
+        _OUTPUTS,
+        keep=["conv_id", "status", "shared_turns"],
     )
 
 
-def _paired_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per ``conv_id`` the arrays ``chosen`` and ``rejected`` of roles and texts, in order."""
-    message = F.struct(
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", message.alias("message"))
-
-    def tagged(turns: DataFrame, side: str) -> DataFrame:
-        return turns.select("conv_id", entry.alias("entry"), F.lit(side).alias("side"))
+def _message(role: Column, text: Column) -> Column:
+    role, text = F.coalesce(role, F.lit(UNKNOWN_ROLE)), F.coalesce(text, F.lit(""))
+    return F.struct(role.alias("role"), text.alias("text"))
 
-    def in_order(side: str) -> Column:
-        entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
-        return F.sort_array(entries)["message"].alias(side)
 
-    both = tagged(chosen, "chosen").unionByName(tagged(rejected, "rejected"))
-    by_pair = both.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
-    return by_pair.agg(in_order("chosen"), in_order("rejected"))
+def _turns(conversations: pa.ListArray) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The roles and texts of all turns, and the conversations' bounds among them."""
+    roles, texts = (field.cast(pa.string()) for field in conversations.flatten().flatten())
+    bounds = conversations.offsets.to_numpy()
+    return roles, texts, bounds - bounds[0]

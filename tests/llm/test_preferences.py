@@ -3,8 +3,8 @@ from itertools import compress
 import pytest
 from pyspark.sql import functions as F
 
-from chartferry.llm.preferences import ChatTemplate, format_preferences
-from tests.support import frame
+from chartferry.llm.preferences import ChatTemplate, format_pairs, format_preferences
+from tests.support import frame, physical_plan, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate("[", "]")
@@ -83,3 +83,18 @@ def test_nulls_are_filled_and_typed_markers_stay_text(examples):
 def test_no_turns_give_no_examples(spark, tokenizer):
     no_turns = frame(spark, TURNS, [])
     assert format_preferences(no_turns, no_turns, tokenizer).count() == 0
+
+
+def test_ready_made_pairs_need_no_shuffle(spark, tokenizer):
+    turns = "array<struct<role: string, text: string>>"
+    rows = [(1, [ASK, YES], [ASK, NO], "x")] * 2
+    rows += [(None, None, [ASK], "x"), (3, [None, YES], [(None, None), NO], None), (4, [], [], "")]
+    pairs = frame(spark, f"conv_id long, chosen {turns}, rejected {turns}, status string", rows)
+    result = format_pairs(pairs, tokenizer, TEMPLATE)
+    assert "Exchange" not in physical_plan(result)
+    assert rows_of(result.select("conv_id", "status", "prompt", "rejected")) == [
+        *[(1, "ok", "[user\nIs it raining?]\n", "[assistant\nNo.]\n")] * 2,
+        (None, "unpaired", "", "[user\nIs it raining?]\n"),
+        (3, "ok", "[unknown\n]\n", "[assistant\nNo.]\n"),
+        (4, "unpaired", "", ""),
+    ]
