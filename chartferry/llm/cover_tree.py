@@ -13,9 +13,10 @@ import numpy as np
 
 SCALE_STEP = 1.3
 """A node's radius divided by the distance within which its children's centres cover it."""
+ROUNDING_SLACK = 1e-9
+"""The share by which bounds are widened, so that rounding never prunes a winner."""
 
 _CENTRES_PER_ROUND = 64
-_ROUNDING_SLACK = 1e-9
 
 
 @dataclass(slots=True)
@@ -67,14 +68,26 @@ class CoverTree:
 class DualTreeSearch:
     """The ``k`` greatest inner products of each query in one tree with the vectors of another.
 
+    Args:
+        floors: Per row of the query tree, a score below which nothing is wanted, such as its
+            ``k``-th best in another block.
+
     Attributes:
         scores, ids: One row per row of the query tree, best first and ties to the smaller id.
             Places that no vector fills score minus infinity.
         scored_pairs: How many products were computed; the rest were pruned.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_same_id: bool) -> None:
+    def __init__(
+        self,
+        queries: CoverTree,
+        data: CoverTree,
+        k: int,
+        skip_same_id: bool,
+        floors: np.ndarray | float = -np.inf,
+    ) -> None:
         self._queries, self._data, self._skip_same_id = queries, data, skip_same_id
+        self._floors = np.full(len(queries.ids), floors, queries.vectors.dtype)
         self.scores = np.full((len(queries.ids), k), -np.inf, queries.vectors.dtype)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.scored_pairs = 0
@@ -84,7 +97,7 @@ class DualTreeSearch:
 
     def _visit(self, query: Node, other: Node) -> list[tuple[Node, Node]]:
         """Prune or score a pair of nodes, or else split the wider one, most promising last."""
-        if _best_possible(query, other) < self.scores[query.rows, -1].min():
+        if _best_possible(query, other) < self._floors[query.rows].min():
             return []
         if other.children and (other.radius >= query.radius or not query.children):
             children = sorted(other.children, key=lambda child: query.centre @ child.centre)
@@ -98,7 +111,7 @@ class DualTreeSearch:
         ids = self._data.ids[data_rows]
         products = self._queries.vectors[query_rows] @ self._data.vectors[data_rows].T
         self.scored_pairs += products.size
-        enters = products >= best[:, -1:]
+        enters = products >= self._floors[query_rows, None]
         if self._skip_same_id:
             enters &= self._queries.ids[query_rows, None] != ids
         rows, columns = np.nonzero(enters)
@@ -111,12 +124,13 @@ class DualTreeSearch:
         order = np.lexsort((rivals, -scores, owners))
         winners = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
         best[changed], best_ids[changed] = scores[winners], rivals[winners]
+        self._floors[query_rows] = np.maximum(self._floors[query_rows], best[:, -1])
 
 
 def _best_possible(a: Node, b: Node) -> float:
     """An upper bound on the inner product of any two vectors that the nodes cover."""
     spread = a.radius * b.norm + b.radius * a.norm + a.radius * b.radius
-    return a.centre @ b.centre + spread + _ROUNDING_SLACK * (a.norm * b.norm + spread)
+    return a.centre @ b.centre + spread + ROUNDING_SLACK * (a.norm * b.norm + spread)
 
 
 def _cover(points: np.ndarray, reach: float) -> Iterator[np.ndarray]:

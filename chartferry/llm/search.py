@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product, with a dual-tree search in each pair of blocks."""
+"""Exact top-k search by inner product, pruned by covering radii between and within blocks."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chartferry.llm.batches import ship_library
+from chartferry.llm.batches import map_rows
 from chartferry.llm.cover_tree import CoverTree, DualTreeSearch
+from chartferry.llm.regions import cover_table, padded_matrix, per_region
 from chartferry.operators.ranking import RANK, top_per_key
-from chartferry.sources.folders import materialize
+from chartferry.sources.folders import materialize, scratch_scope
+
+_BLOCK_PAIR = ["query_block", "data_block"]
 
 
 def top_inner_products(
@@ -23,12 +26,15 @@ def top_inner_products(
     vector: str = "embedding",
     skip_same_id: bool = True,
     block_rows: int = 8192,
+    region_count: int = 512,
 ) -> DataFrame:
     """For each query, the ``k`` data vectors of greatest inner product, or all if there are fewer.
 
-    Both sides are dealt into blocks by the hash of their ids, so a task holds two blocks however
-    many vectors are alike. Each pair of blocks is indexed and searched by cover trees, and only
-    its best ``k`` per query go on to the final ranking.
+    The data is covered by balls, and both sides are cut into blocks along these regions. A crowded
+    region is dealt over many blocks, so a task holds two blocks however many vectors are alike.
+    Each query first searches one block of its most promising region. Its ``k``-th score there rules
+    out the regions whose radius cannot reach it, and only the remaining pairs of blocks are
+    shuffled. Each pair is indexed and searched by cover trees.
 
     Ties go to the smaller id. Rows take no part if their id or vector is null, or a component is
     null or not finite. A repeated id counts once, with its least vector. Shorter vectors, empty
@@ -40,28 +46,36 @@ def top_inner_products(
             a ``long`` cannot hold fails the job.
         skip_same_id: Whether a query is kept from finding the data row with its own id.
         block_rows: The mean number of vectors in a block.
+        region_count: The most regions. It bounds the sample and the centres that are broadcast.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(data.sparkSession)
     element_types = [side.schema[vector].dataType.elementType for side in (queries, data)]
     kind = "long" if all(isinstance(each, IntegralType) for each in element_types) else "double"
-    queries, data = (_usable(side, vec_id, vector, kind) for side in (queries, data))
-    query_blocks, data_blocks = (side.count() // block_rows + 1 for side in (queries, data))
 
-    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        return _search_blocks(query_block, data_block, k, skip_same_id)
+    def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        def in_pair(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
+            return _search_blocks(query_block, data_block, k, skip_same_id)
+
+        wanted = materialize(visits.select(*_BLOCK_PAIR).distinct(), "block-pairs")
+        visited = blocks.join(wanted, "data_block")
+        pairs = visits.groupBy(*_BLOCK_PAIR).cogroup(visited.groupBy(*_BLOCK_PAIR))
+        return pairs.applyInArrow(in_pair, f"query_id long, vec_id long, score {kind}")
 
-    cell = ["query_block", "data_block"]
-    left = _in_cells(queries, "query_block", query_blocks, "data_block", data_blocks)
-    right = _in_cells(data, "data_block", data_blocks, "query_block", query_blocks)
-    pairs = left.groupBy(*cell).cogroup(right.groupBy(*cell))
-    found = pairs.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col(RANK).alias("rank"), "vec_id", "score")
+    with scratch_scope() as keep:
+        queries, data = (_usable(side, vec_id, vector, kind) for side in (queries, data))
+        index = _BlockIndex(data, region_count, block_rows)
+        first_visits = index.first_visits(queries)
+        found = materialize(search(first_visits, index.blocks), "first-scores")
+        kth_score = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(kth_score)
+        visits = index.further_visits(first_visits.drop("floor").join(floors, "id", "left"))
+        found = found.unionByName(search(visits, index.blocks))
+        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return keep(best.select("query_id", F.col(RANK).alias("rank"), "vec_id", "score"), "best")
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -69,6 +83,76 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, lambda x: F.when(_is_finite(x), F.floor(x.cast("double") * scale)))
 
 
+class _BlockIndex:
+    """The data in blocks, and the visits of queries to them.
+
+    A visit is a query's ``id``, ``vector``, ``floor`` and ``query_block``, with a ``data_block``.
+    The floor is a score that ``k`` rows are known to reach, or null.
+    """
+
+    def __init__(self, data: DataFrame, region_count: int, block_rows: int) -> None:
+        regions, located = cover_table(data, region_count)
+        self._counts, self._block_rows = regions.counts, block_rows
+        self._regions = data.sparkSession.sparkContext.broadcast(regions)
+        self.blocks = located.select(self._block(self._counts).alias("data_block"), "id", "vector")
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """One visit per query, to a block of its most promising region."""
+        regions = self._regions
+        aimed = map_rows(
+            queries, ["vector"], lambda rows: [regions.value.most_promising(rows)], "region int"
+        )
+        aimed = materialize(aimed, "queries")
+        return aimed.select(
+            self._block(per_region(aimed, "count(*)", len(self._counts))).alias("query_block"),
+            self._block(self._counts).alias("data_block"),
+            "id",
+            "vector",
+            F.lit(None).cast("double").alias("floor"),
+        )
+
+    def further_visits(self, first_visits: DataFrame) -> DataFrame:
+        """One visit to every other block that may hold a row at or above the query's floor."""
+        regions, ends = self._regions, self._counts.cumsum()
+        firsts, lasts = (ends - self._counts) // self._block_rows, (ends - 1) // self._block_rows
+
+        def route(vectors: pa.ListArray, floors: pa.Array) -> list[pa.Array]:
+            reached = regions.value.within_reach(vectors, _safe_floors(floors))
+            return [_block_ranges(reached, firsts, lasts)]
+
+        ranges = "ranges array<struct<first: long, last: long>>"
+        routes = materialize(map_rows(first_visits, ["vector", "floor"], route, ranges), "routes")
+        visits = routes.select("*", F.inline("ranges")).withColumnRenamed("data_block", "searched")
+        visits = visits.withColumn("data_block", F.explode(F.sequence("first", "last")))
+        return visits.where("data_block != searched").select(*_BLOCK_PAIR, "id", "vector", "floor")
+
+    def _block(self, counts: np.ndarray) -> Column:
+        """A row's block, when the regions lie end to end and its id picks a place in its own."""
+
+        def of_region(values: np.ndarray) -> Column:
+            return F.expr(f"array({', '.join(f'{value}L' for value in values)})[region]")
+
+        place = F.pmod(F.xxhash64("id"), of_region(counts.clip(1)))
+        return F.floor((of_region(counts.cumsum() - counts) + place) / self._block_rows)
+
+
+def _block_ranges(reached: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.ListArray:
+    """For each query, the blocks of the regions that it reaches, merged into disjoint ranges."""
+    queries, regions = np.nonzero(reached)
+    firsts, lasts = firsts[regions], lasts[regions]
+    opens = np.ones(len(queries), bool)
+    opens[1:] = (queries[1:] != queries[:-1]) | (firsts[1:] > lasts[:-1] + 1)
+    closes = np.roll(opens, -1)
+    ranges = pa.StructArray.from_arrays([firsts[opens], lasts[closes]], ["first", "last"])
+    bounds = queries[opens].searchsorted(np.arange(len(reached) + 1))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ranges)
+
+
+def _safe_floors(floors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Just below the given ones, as a large integer score may have been rounded up to a double."""
+    return np.nextafter(floors.fill_null(-np.inf).to_numpy(), -np.inf)
+
+
 def _is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
 
@@ -81,22 +165,17 @@ def _usable(rows: DataFrame, vec_id: str, vector: str, kind: str) -> DataFrame:
     return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
 
-def _in_cells(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its own block, once for every block of the other side."""
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    return rows.select(block.alias(own), others.alias(other), "id", "vector")
-
-
 def _search_blocks(queries: pa.Table, data: pa.Table, k: int, skip_same_id: bool) -> pa.Table:
     score_type = data.schema.field("vector").type.value_type
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
     if not len(queries) or not len(data):
         return schema.empty_table()
     query_vectors, data_vectors = _matrices(queries["vector"], data["vector"])
-    query_tree = CoverTree(queries["id"].to_numpy(), query_vectors)
+    query_tree = CoverTree(np.arange(len(queries)), query_vectors)
+    floors = _safe_floors(queries["floor"])[query_tree.ids]
+    query_tree.ids = queries["id"].to_numpy()[query_tree.ids]
     data_tree = CoverTree(data["id"].to_numpy(), data_vectors)
-    best = DualTreeSearch(query_tree, data_tree, min(k, len(data)), skip_same_id)
+    best = DualTreeSearch(query_tree, data_tree, min(k, len(data)), skip_same_id, floors)
     rows, places = np.nonzero(best.scores > -np.inf)
     with np.errstate(invalid="raise"):
         scores = best.scores[rows, places].astype(score_type.to_pandas_dtype())
@@ -109,6 +188,5 @@ def _matrices(queries: pa.ChunkedArray, data: pa.ChunkedArray) -> list[np.ndarra
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     largest_product = np.abs(values.astype(float)).max(initial=0) ** 2 * lengths.max()
     needs_width = values.dtype.kind == "i" and largest_product >= 2**53
-    matrix = np.zeros((len(vectors), lengths.max()), np.longdouble if needs_width else float)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    matrix = padded_matrix(vectors, kind=np.longdouble if needs_width else float)
     return np.split(matrix, [len(queries)])

@@ -1,9 +1,12 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from chartferry.llm import jobs
+from chartferry.llm import jobs, search
 from chartferry.llm.cover_tree import SCALE_STEP, CoverTree, DualTreeSearch
 from chartferry.llm.search import quantize, top_inner_products
+from chartferry.sources.folders import materialize
 from tests.llm.support import defined_result
 from tests.support import bag, frame, rows_of
 
@@ -61,6 +64,23 @@ def test_blocks_agree_with_brute_force_despite_ties_and_a_hot_vector(spark, spre
     assert bag(found) == bag(brute_force(queries, data, 7))
 
 
+def test_most_pairs_of_clustered_blocks_are_never_shuffled(spark):
+    data = list(enumerate(clustered(4000).tolist()))
+    queries, pair_counts = data[::8], []
+
+    def count_pairs(rows, label):
+        stored = materialize(rows, label)
+        if label == "block-pairs":
+            pair_counts.append(stored.count())
+        return stored
+
+    sides = [frame(spark, VECTORS, side) for side in (queries, data)]
+    with mock.patch.object(search, "materialize", count_pairs):
+        found = top_inner_products(*sides, 5, block_rows=50, region_count=40)
+    assert bag(found) == bag(brute_force(queries, data, 5))
+    assert 0 < sum(pair_counts) < 0.4 * (500 / 50) * (4000 / 50)
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, -0.3]),
