@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from chartferry import jobs
+from tests.awkward import FOREVER
 from tests.records import SEEN, at, event, form, map_lines, patient, records, visits
 from tests.support import bag, rows_of, tables
 
@@ -293,3 +294,66 @@ def test_prescription_texts_become_checked_numbers(spark):
         (30, "OD", None, None, None, "unreadable", False),
         (40, "OD", None, 5.0, None, "unreadable", False),
     ]
+
+
+def test_fields_are_lined_up_across_catalog_map_and_chart(spark):
+    live = {"active_ind": 1, "beg_effective_dt_tm": at(0), "end_effective_dt_tm": FOREVER}
+    ids = {"dcp_form_instance_id": 1, "dcp_section_ref_id": 2, "dcp_section_instance_id": 3}
+    binding = {"parent_entity_name": "DCP_INPUT_REF", "merge_name": "DISCRETE_TASK_ASSAY"}
+
+    def setup_row(table, **columns):
+        return {"source_table": table, **live, **ids, **columns}
+
+    setup = [
+        setup_row("dcp_forms_ref", description=" Exam "),
+        setup_row("dcp_forms_ref", description="Retired", end_effective_dt_tm=at(1)),
+        setup_row("dcp_forms_def"),
+        setup_row("dcp_section_ref", description="Lamp"),
+    ]
+    for number, code in enumerate([12, 14, None], 1):
+        setup += [
+            setup_row("dcp_input_ref", dcp_input_ref_id=number, input_type=4),
+            setup_row("name_value_prefs", parent_entity_id=number, merge_id=number, **binding),
+            setup_row("discrete_task_assay", task_assay_cd=number, event_cd=code),
+        ]
+    events = exam(1, ("Iris OD", 12, "Scar"), ("Pupil", 99, "Round"), ("Note", None, "Seen"))
+    source = tables(
+        spark,
+        site_reference=setup,
+        concept_map_line=map_lines((12, FLAG), (12, FLAG), (13, "Colour"), ("TBD", "Lens")),
+        clinical_event=[*events, events[2], *exam(2, name="Exam ")],
+    )
+    assert bag(jobs.catalog_map_coverage(spark, source)) == {
+        ("Exam", "Lamp", 12, True, True, 2): 1,
+        ("Exam", "Lamp", 13, False, True, 0): 1,
+        ("Exam", "Lamp", 14, True, False, 0): 1,
+        ("Exam", "Lamp", 99, False, False, 1): 1,
+        ("Exam ", "Lamp", 12, False, False, 1): 1,
+    }
+
+
+def test_distinct_cells_are_numbered_by_row_and_then_by_column(spark):
+    events = [event(9, None, "", 1, "null"), event(4, None, "Iris", 1), event(7, None, "iris", 1)]
+    source = tables(spark, clinical_event=[*events, events[1]])
+    assert rows_of(jobs.unique_key_values(spark, source).orderBy("pair_no")) == [
+        ("person_id", "1", 4, 1),
+        ("encntr_id", "1", 4, 2),
+        ("event_cd", "1", 4, 3),
+        ("event_title_text", "Iris", 4, 4),
+        ("result_val", None, 4, 5),
+        ("result_status_cd", "25", 4, 6),
+        ("event_title_text", "iris", 7, 7),
+        ("event_title_text", "", 9, 8),
+        ("result_val", "null", 9, 9),
+    ]
+
+
+def test_exported_events_come_back_as_the_same_text(spark, tmp_path):
+    values = [None, "", "NULL", "\\N", ' a, "b" \\', "one\r\ntwo\n", "né", "né"]
+    skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 7)
+    events = [event(5, None, "Note", 12, value, verified_dt_tm=skipped_hour) for value in values]
+    result = jobs.csv_write_read(spark, tables(spark, clinical_event=events), out_dir=tmp_path)
+    before = ("5", "5", "", "1", "1", "12", "Note")
+    times = ("2025-06-25 09:00:00.000000", "2025-03-09 02:30:00.000007")
+    after = ("25", *times, "", "2100-12-31 00:00:00.000000", "")
+    assert bag(result) == bag([(*before, value or "", *after) for value in values])

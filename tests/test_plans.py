@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartferry import jobs
+from chartferry.operators import graphs
 from chartferry.operators.joins import join_summary, within_range_of
 from chartferry.plans.conversion import concept_map
 from chartferry.sources.folders import materialize
@@ -97,6 +98,32 @@ def test_a_patient_with_most_of_the_chart_is_split_over_tasks(spark, data_dir, n
     assert "SortMergeJoin(skew=true) [person_id" in physical_plan(result)
 
 
+def test_a_parent_of_a_third_of_all_nodes_is_split_in_every_jump(spark, monkeypatch):
+    plans = []
+
+    def run_and_materialize(rows, label):
+        rows.toArrow()
+        plans.append(physical_plan(rows).partition("== Initial Plan ==")[0])
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graphs, "materialize", run_and_materialize)
+    links = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS node",
+        "xxhash64(CASE WHEN id % 3 = 1 THEN 3 WHEN id % 3 = 2 THEN id - 1"
+        " WHEN id IN (3, 6) THEN id + 3 ELSE id END) AS parent",
+    )
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, SMALL_SKEW | many_tasks):
+        roots = run_and_materialize(graphs.trace_roots(links), "roots")
+    depths = dict(roots.groupBy("depth").count().collect())
+    assert depths == {0: 29_998, 1: 1, 2: 1, 3: 30_000, 4: 30_000}
+    jumps = re.findall(r"Join(\S*) \[coalesce\(next", "\n".join(plans))
+    assert jumps == ["(skew=true)"] * 4
+
+
 def test_files_outside_a_batchs_range_are_not_read(spark, tmp_path):
     spark.range(10_000, numPartitions=10).write.parquet(str(tmp_path / "history"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

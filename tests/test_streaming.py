@@ -8,9 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartferry import jobs
+from chartferry.sources.stored import BatchLog
 from chartferry.streaming.feeds import Feed
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_definition, stop_before_recording, write_tables
+from tests.records import event
+from tests.support import (
+    add_file,
+    assert_matches_definition,
+    rows_scanned,
+    session_settings,
+    stop_before_recording,
+    write_tables,
+)
 
 # Each job's streamed tables, and the stored table that a batch writes last.
 STREAMS = {
@@ -68,3 +77,30 @@ def test_batches_leave_nothing_in_the_scratch_folder(spark, awkward_dir, tmp_pat
     before = set(scratch.glob("chartferry/*"))
     jobs.stream_current_role(spark, awkward_dir, feed=Feed(files_per_batch=1), out_dir=tmp_path)
     assert set(scratch.glob("chartferry/*")) == before
+
+
+def test_a_batch_reads_no_more_history_as_the_stream_grows(spark, tmp_path, monkeypatch):
+    batches, size, near = 18, 100, BatchLog.near
+    for batch in range(batches):
+        # Each file also delivers the very first event and its predecessor's last one again.
+        ids = {0, *range(max(batch * size - 1, 0), (batch + 1) * size)}
+        add_file(tmp_path / "in", "clinical_event", [event(number) for number in ids])
+        arrival = time.time() - 60 * (batches - batch)
+        os.utime(tmp_path / f"in/clinical_event.parquet/part-{batch}.parquet", (arrival, arrival))
+    searches = []
+
+    def note_search(log, rows, before):
+        searches.append(near(log, rows, before))
+        return searches[-1]
+
+    monkeypatch.setattr(BatchLog, "near", note_search)
+    # A merged folder then has several files, as it would with real volumes.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = jobs.stream_event_ingest(
+            spark, tmp_path / "in", feed=Feed(files_per_batch=1), out_dir=tmp_path / "out"
+        )
+    assert stored.count() == batches * size
+    assert len(searches) == batches
+    for history in searches[1:]:
+        assert len({Path(file).parent for file in history.inputFiles()}) <= 9
+        assert rows_scanned(spark, history) <= 2.5 * size
