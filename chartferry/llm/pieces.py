@@ -14,6 +14,12 @@ from chartferry.llm.batches import joined_bytes
 # Matches contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The ranges of letters and digits that are newer than Unicode 16. tiktoken takes them for signs.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SIGN, _LETTER, _NUMBER, _BLANK = range(4)
 
@@ -67,11 +73,14 @@ def _piece_bounds(characters: np.ndarray, is_text_bound: np.ndarray) -> np.ndarr
 
 @cache
 def _character_kinds() -> np.ndarray:
-    """The kind of every code point."""
+    """The kind of every code point, as of Unicode 16."""
     alphabet = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
     alphabet = alphabet.decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(alphabet), _SIGN, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
         for run in regex.finditer(pattern, alphabet):
             kinds[run.start() : run.end()] = kind
+    for span in _AFTER_UNICODE_16:
+        ends = [int(code, 16) for code in span.split("-")]
+        kinds[ends[0] : ends[-1] + 1] = _SIGN
     return kinds

@@ -4,6 +4,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 
 from chartferry.llm.pieces import SPLIT_PATTERN, split_texts
 
@@ -21,9 +22,20 @@ def test_every_short_text_is_split_like_the_pattern():
     )
 
 
-def test_every_character_is_split_like_the_pattern():
-    codes = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
-    assert_split_like_the_pattern(["".join(map(chr, codes)), "I'd've I'm can't 'tis ''s"])
+def test_contractions_begin_only_where_a_piece_does():
+    assert_split_like_the_pattern(["I'd've I'm can't 'tis ''s"])
+
+
+def test_every_character_is_split_as_tiktoken_classes_it():
+    alphabet = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    classes = {"a": r"\p{L}", "1": r"\p{N}", "\n": r"\s", ".": r"[^\s\p{L}\p{N}]"}
+    runs = []
+    for example, pattern in classes.items():
+        matcher = tiktoken.Encoding("c", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        runs.append(bytes(matcher.encode_ordinary(example + alphabet)).decode())
+    assert sum(map(len, runs)) == len(alphabet) + len(classes)
+    assert split_texts(pa.array(runs)).value_lengths().to_pylist() == [1] * len(classes)
 
 
 @pytest.mark.parametrize("texts", [[], [""], ["", ""], ["'"], [" "], ["it'", "s"], ["a ", "b"]])
