@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from chartferry.llm.batches import list_array, ship_library
 
 BLOCK_BYTES = 4 << 20
+MAX_TASKS = 100_000
+"""Beyond this many blocks, a task takes several in turn, so that Spark can still track them all."""
 SKETCH_WORDS = 4
 PADDING = 0
 """Closes a signature that is longer than its set, as if all sets ended in this shingle."""
@@ -71,7 +73,8 @@ def profile_sets(
     volume = F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW)
     block_count = (rows.agg(volume).first()[0] or 0) // BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64("id", "text"), F.lit(block_count))
-    blocks = rows.withColumn("block", block).repartition(block_count, "block").groupBy("block")
+    dealt = rows.withColumn("block", block).repartition(min(block_count, MAX_TASKS), "block")
+    blocks = dealt.groupBy("block")
 
     def sets_of(texts: pa.Table) -> list[np.ndarray]:
         return [shingle_set(each, words) for each in texts["text"].to_pylist()]

@@ -5,11 +5,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartferry.llm import jaccard, jobs, shingles
 from chartferry.llm.jaccard import cheapest_boundary, near_copy_groups
 from tests.llm.support import documents, prose, table_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan, rows_of
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -75,6 +76,18 @@ def test_a_crowd_of_near_copies_costs_a_check_per_member(spark, monkeypatch):
     assert sum(checked) < 2000
 
 
+def test_blocks_that_share_a_task_give_the_same_profiles(spark, monkeypatch):
+    def profiles():
+        docs = documents(spark, families())
+        return shingles.profile_sets(docs, F.col("doc_id"), "text", 2, Fraction(4, 5))
+
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
+    expected = sorted(rows_of(profiles()))
+    monkeypatch.setattr(shingles, "MAX_TASKS", 2)
+    assert re.search(r"hashpartitioning\(block#\w+, 2\)", physical_plan(profiles()))
+    assert sorted(rows_of(profiles())) == expected
+
+
 def test_the_boundary_minimises_the_total_cost():
     assert cheapest_boundary([]) == 0
     assert cheapest_boundary([(10, 5.0, 1.0)]) == 0
