@@ -2,8 +2,11 @@
 
 Both sides are rewritten to templates, in which those words are typed placeholders. Windows of the
 templates are joined by hash. A match counts if it fills the item's slots consistently: the same
-value wherever the item repeats one, and different values where the item's differ. Everything runs
-on built-in functions.
+value wherever the item repeats one, and different values where the item's differ.
+
+A value may take several words, like "Mary Jane", "twenty-five" or "3/4". A text that has one is
+read twice: word by word, and with each such value as a single slot. Everything runs on built-in
+functions.
 """
 
 from __future__ import annotations
@@ -39,8 +42,10 @@ SENTENCE_OPENERS = """
     after an and at before but each every find for how if in it on so that the then there they this
     to what when where which who why""".split()
 
-# A number, a word or a unit sign. Everything between tokens is ignored.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\d++(?:,\d{3}){0,6}(?:\.\d++)?|[$€£¥%°]"
+# The marks across which a value never goes on.
+_STOPS = ".,;:!?\r\n"
+# A word, a number or a unit sign, with its stop if it has one. Everything else is ignored.
+_TOKEN = r"(?:\p{L}[\p{L}\p{M}]*+|\d++(?:,\d{3}){0,6}(?:\.\d++)?|[$€£¥%°])" + f"[{_STOPS}]?"
 # What stands in a template for a slot or a pronoun; any other word stands as its hash.
 _NUMBER, _NAME, _UNIT, _PRONOUN = 1, 2, 3, 4
 
@@ -74,23 +79,26 @@ def flag_contamination(
 
     Returns:
         Every row with ``contaminated``; the sorted ``item_ids`` found in it; ``coverage``, the
-        greatest share of one of them; and ``reparameterised``, true if a slot's value differs.
+        greatest share of one of them; and ``reparameterised``, true if a slot's value differs in
+        the reading that covers most of an item. A tie goes to the verbatim reading.
     """
     if window < MIN_ITEM_TOKENS:
         raise ValueError(f"window must be at least {MIN_ITEM_TOKENS}")
     key = document_key(doc_id, text)
     hits = _hits(docs.select(key.alias("document"), F.col(text).alias("text")), benchmark, window)
     consistent = _matches(hits).where(F.col("consistency") >= min_consistency)
-    items = consistent.groupBy("document", "item").agg(
+    items = consistent.groupBy("document", "reading", "item").agg(
         _distinct_count(F.flatten(F.collect_set("positions"))).alias("tokens"),
         F.max("reparameterised").alias("reparameterised"),
     )
     coverage = F.col("tokens") / F.col("item.tokens")
     found = items.where((F.col("tokens") >= min_tokens) | (coverage >= min_coverage))
-    findings = found.groupBy("document").agg(
-        F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
-        F.max(coverage).alias("coverage"),
-        F.max("reparameterised").alias("reparameterised"),
+    fit = F.struct(coverage.alias("coverage"), (~F.col("reparameterised")).alias("verbatim"))
+    best = found.groupBy("document", "item.item_id", "item.text_hash").agg(F.max(fit).alias("fit"))
+    findings = best.groupBy("document").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("fit.coverage").alias("coverage"),
+        F.max(~F.col("fit.verbatim")).alias("reparameterised"),
     )
 
     def verdict(finding: Column) -> dict[str, Column]:
@@ -105,7 +113,7 @@ def flag_contamination(
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the arrays ``words``, in lower case, and ``template``."""
+    """Per ``reading`` of ``text``, a row with arrays ``words``, in lower case, and ``template``."""
 
     def canonical(token: Column, word: Column) -> Column:
         listed = (
@@ -117,14 +125,48 @@ def _templates(rows: DataFrame) -> DataFrame:
         return (
             F.when(word.isin(*NUMBER_WORDS, *UNITS, *PRONOUNS, *SENTENCE_OPENERS), listed)
             .when(word < "A", _NUMBER)
-            .when((token != word) & (token != F.upper(token)), _NAME)
+            .when(~token.startswith(word) & (token != F.upper(token)), _NAME)
             .otherwise(F.xxhash64(word))
         )
 
     tokens = rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+    bare = F.transform("tokens", lambda token: F.lower(F.btrim(token, F.lit(_STOPS))))
+    words = tokens.withColumn("words", bare)
     templates = words.withColumn("template", F.zip_with("tokens", "words", canonical))
-    return templates.drop("text", "tokens")
+    bounded = templates.withColumn("bounds", _value_bounds())
+    return bounded.select(*rows.drop("text").columns, F.inline(_readings()))
+
+
+def _value_bounds() -> Column:
+    """The positions, from 0 to the end, that do not lie between two words of one value."""
+
+    def is_bound(at: Column) -> Column:
+        entry = F.get("template", at)
+        same_type = _is_slot(entry) & (entry == F.get("template", at - 1))
+        stopped = F.right(F.get("tokens", at - 1), F.lit(1)).isin(*_STOPS)
+        return F.when(same_type, stopped).otherwise(True)
+
+    return F.filter(F.sequence(F.lit(0), F.array_size("template")), is_bound)
+
+
+def _readings() -> Column:
+    """The text word by word and, if that differs, with the words between two bounds joined."""
+    bounds, words = F.col("bounds"), F.col("words")
+
+    def value(start: Column, index: Column) -> Column:
+        last = bounds[index + 1] - 1
+        parts = F.transform(F.sequence(start, last), lambda at: words[at])
+        return F.when(last == start, words[start]).otherwise(F.array_join(parts, " "))
+
+    starts = F.slice(bounds, 1, F.array_size(bounds) - 1)
+    by_word = F.struct(F.lit(0).alias("reading"), "words", "template")
+    by_value = F.struct(
+        F.lit(1).alias("reading"),
+        F.transform(starts, value).alias("words"),
+        F.transform(starts, lambda start: F.col("template")[start]).alias("template"),
+    )
+    differs = F.array_size(bounds) <= F.array_size(words)
+    return F.when(differs, F.array(by_word, by_value)).otherwise(F.array(by_word))
 
 
 def _at_each_position(templates: DataFrame, last: Column) -> DataFrame:
@@ -186,6 +228,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     short_hashes = [F.xxhash64(_window_words(each)) for each in windows_by_width if each < width]
     windows = _at_each_position(_templates(docs), F.size("words") - MIN_ITEM_TOKENS).select(
         "document",
+        "reading",
         "position",
         _window_words(width).alias("found"),
         F.explode(F.array(_window_hash(width), *short_hashes)).alias("hash"),
@@ -202,7 +245,7 @@ def _matches(hits: DataFrame) -> DataFrame:
 
     shift = (F.col("position") - F.col("start")).alias("shift")
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
-    matches = hits.groupBy("document", "item", shift).agg(
+    matches = hits.groupBy("document", "reading", "item", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(positions))).alias("positions"),
         F.flatten(F.collect_set(F.transform("slots", pairing))).alias("pairings"),
     )
@@ -210,6 +253,7 @@ def _matches(hits: DataFrame) -> DataFrame:
     pairings = _distinct_count(F.transform("pairings", lambda pair: F.xxhash64(pair)))
     return matches.select(
         "document",
+        "reading",
         "item",
         F.sort_array("positions").alias("positions"),
         F.coalesce(F.try_divide(values, pairings), F.lit(1.0)).alias("consistency"),

@@ -4,6 +4,7 @@ import pytest
 
 from chartferry.llm import decontamination, jobs
 from chartferry.llm.decontamination import flag_contamination
+from chartferry.sources.folders import materialize
 from tests.llm.support import documents, prose, table_rows
 from tests.support import bag, frame, physical_plan
 
@@ -11,8 +12,10 @@ from tests.support import bag, frame, physical_plan
 QUESTION = "{} buys {} {} of flour and gives {} {} to {}. How much more flour does {} have than {}?"
 ORIGINAL = QUESTION.format("Tom", 12, "kg", 5, "kg", "Ann", "Tom", "Ann")
 SERIES = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31"
+JOURNEY = "{0} rides {1} miles and rests. {0} then walks {2} miles. How far does {0} go?"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SERIES), (3, "Who painted the blue barn?")]
 ITEMS += [(4, None), (5, ""), (6, "the flour"), (None, "which bird sings before the sun is up")]
+ITEMS += [(7, JOURNEY.format("Ana Maria", "forty-two", "1 1/2"))]
 BENCHMARK = "item_id long, text string"
 
 CASES = {
@@ -24,6 +27,20 @@ CASES = {
         [1],
         True,
     ),
+    "longer values": (
+        QUESTION.format("Mary Jane", "sixty-two", "kg", "3/4", "kg", "Li Na", "Mary Jane", "Li Na"),
+        [1],
+        True,
+    ),
+    "shorter values": (JOURNEY.format("Bo", 7, 2), [7], True),
+    "inconsistent longer values": (
+        QUESTION.format("Mary Jane", "sixty-two", "kg", "3/4", "kg", "Li Na", "Mary Lou", "Li Bo"),
+        [],
+        False,
+    ),
+    "a longer name after a stop": ("Quiz: " + JOURNEY.format("Jo Ann Lee", 7, 2), [7], True),
+    "verbatim after a heading": (f"Quiz {ORIGINAL}", [1], False),
+    "very many longer values": ("Mary Jane has 1 2 " * 40_000, [], False),
     "inconsistent": (QUESTION.format("Zoë", 3, "cups", 3, "g", "Raj", "Li", "Bo"), [], False),
     "most of an item": (ORIGINAL.split(" ", 3)[3], [1], False),
     "a common phrase": ("I wonder how much more flour does Kim have in store", [], False),
@@ -39,7 +56,7 @@ CASES = {
 def flag_cases(spark):
     rows = [(None, text, name, "x") for name, (text, _, _) in CASES.items()]
     docs = frame(spark, "doc_id long, text string, words string, coverage string", rows * 2)
-    return flag_contamination(docs, frame(spark, BENCHMARK, ITEMS)).collect()
+    return flag_contamination(materialize(docs, "cases"), frame(spark, BENCHMARK, ITEMS)).collect()
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +72,7 @@ def test_verdict(verdicts, name):
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, large, monkeypatch, verdicts):
-    plans, materialize = [], decontamination.materialize
+    plans = []
 
     def noting_plans(rows, label):
         plans.append(physical_plan(rows))
