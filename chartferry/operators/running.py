@@ -149,14 +149,22 @@ class OrderedRows:
         return summaries.select(*self.keys, _SLICE, F.struct(*earlier).alias("_carried"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
     """Number all rows from 1, without gaps and without gathering them in one task.
 
     The rows are sorted across partitions and numbered within each. Only the partitions' sizes are
     collected, to find where each one starts.
+
+    Args:
+        store: What keeps the sorted rows, if they must outlast the current scratch scope.
     """
     slots = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    ranked = materialize(rows.orderBy(*order).withColumns(slots), "numbered")
+    ranked = store(rows.orderBy(*order).withColumns(slots), "numbered")
     slices = sorted(ranked.groupBy(_SLICE).agg(F.count("*"), F.min(name)).collect())
     starts = accumulate((size for _, size, _ in slices), initial=1)
     shifts = [
@@ -164,9 +172,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         for (number, _, first_slot), start in zip(slices, starts)
     ]
     shift_table = literal_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
-    return ranked.join(F.broadcast(shift_table), _SLICE).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    shifted = ranked.join(F.broadcast(shift_table), _SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+
+
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 0, for keys that are few or large. Null keys equal each other.
+
+    One range sort spreads every key over as many tasks as it needs.
+    """
+    numbered = number_rows(rows, [*keys, *order], name)
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    shifted = join_null_safe(numbered, materialize(firsts, "first-numbers"), keys)
+    return shifted.select(*rows.columns, (F.col(name) - F.col("_first")).alias(name))
 
 
 def _size_up(key_hashes: DataFrame) -> tuple[list[int], int]:
