@@ -1,7 +1,7 @@
 """The corpus operators as jobs over whole tables.
 
-Each takes a session and a folder that holds ``documents``, ``embeddings``, ``pages`` or
-``benchmark`` as ``<table>.parquet``.
+Each takes a session and a folder that holds ``documents``, ``embeddings``, ``pages``,
+``conversations`` or ``benchmark`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from chartferry.llm.decontamination import flag_contamination
 from chartferry.llm.jaccard import near_copy_groups
 from chartferry.llm.language import fit_language_model, identify_languages
 from chartferry.llm.line_dedup import remove_repeated_lines
+from chartferry.llm.merkle import build_manifest
+from chartferry.llm.packing import WINDOW, assemble_sequences, cut_documents, pack_pieces
 from chartferry.llm.pages.extraction import extract_main_text, fit_block_labeller
+from chartferry.llm.prefix_trie import build_prefix_trie
 from chartferry.llm.search import quantize, top_inner_products
 from chartferry.llm.shards import plan_shards
 from chartferry.llm.token_counts import count_section_tokens
+from chartferry.llm.word_ids import WordEncoder
 from chartferry.sources.folders import Folder
 from chartferry.sources.tables import table_path
 
@@ -150,3 +154,38 @@ def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
     """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return flag_contamination(docs, read_corpus_table(spark, folder, "benchmark")).drop("text")
+
+
+def packing_layout(
+    spark: SparkSession, folder: Folder, *, window: int = WINDOW, vocabulary: Folder | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in :func:`training_sequences`, with its checksum.
+
+    Returns:
+        ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
+        ``offset`` and ``solved``.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    pieces = cut_documents(docs, WordEncoder.load(vocabulary), window=window)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return pack_pieces(digested, window=window)
+
+
+def training_sequences(
+    spark: SparkSession, folder: Folder, *, window: int = WINDOW, vocabulary: Folder | None = None
+) -> DataFrame:
+    """All documents as packed and padded sequences of ids; see ``assemble_sequences``."""
+    docs = read_corpus_table(spark, folder, "documents")
+    pieces = cut_documents(docs, WordEncoder.load(vocabulary), window=window)
+    return assemble_sequences(pack_pieces(pieces, window=window), window=window)
+
+
+def document_manifest(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The Merkle root of all documents, and each one's witness; see ``build_manifest``."""
+    return build_manifest(read_corpus_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The trie of the opening turns that conversations share; see ``build_prefix_trie``."""
+    return build_prefix_trie(read_corpus_table(spark, folder, "conversations"))
