@@ -13,9 +13,6 @@ UPDATED = "updated"
 DELETED = "deleted"
 UNCHANGED = "unchanged"
 
-# So many ids take some tens of megabytes when they are broadcast.
-MAX_BROADCAST_IDS = 2_000_000
-
 _RANGES_PER_BATCH = 32
 
 
@@ -69,19 +66,6 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return both.withColumn("change_type", change_type)
 
 
-def children_of(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Thin out, without a shuffle, the rows whose integer ``key`` is that of no parent.
-
-    The range of the parents' keys lets a Parquet scan skip files. If the parents are few enough to
-    broadcast, the other rows in that range go too. Rows that have a parent always stay.
-    """
-    least, greatest, count = parents.agg(F.min(key), F.max(key), F.count(key)).first()
-    near = children.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-    if count > MAX_BROADCAST_IDS:
-        return near
-    return near.join(F.broadcast(parents.select(key)), key, "left_semi")
-
-
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose ``column``, a number or time, is near its values in the batch."""
     return overlapping(table, (column, column), batch, (column, column))

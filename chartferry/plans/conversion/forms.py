@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
-from chartferry.operators.joins import children_of
 from chartferry.operators.ranking import first_per_key
+from chartferry.operators.semi_joins import Parents, children_of
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import Source, read_table
@@ -70,16 +70,23 @@ class FormTree(NamedTuple):
         """One row per form, section and result that hang together. Repeated rows multiply."""
         return self._with_results(self.forms.join(self.sections, "form_event_id"), self.results)
 
-    def flatten_few(self, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def flatten_few(
+        self, enrich: Callable[[DataFrame], DataFrame], max_broadcast_ids: int | None = None
+    ) -> DataFrame:
         """Flatten ``enrich(forms)``, where the forms are a small part of the history.
 
-        Their sections are found and stored at once. Each level is then read only as far as it hangs
-        under the one above, whatever its own dates, so the rest of the history is never shuffled.
+        They and their sections are found and stored at once. Each level is read only as far as it
+        hangs under the one above, whatever its own dates, so the rest of the history is never
+        shuffled.
+
+        Args:
+            max_broadcast_ids: Beyond so many parents, a Bloom filter stands in for their ids.
         """
-        tree = self.with_forms(enrich(self.forms))
-        sections = children_of(self.sections, self.forms, "form_event_id")
-        sections = materialize(tree.forms.join(sections, "form_event_id"), "form-sections")
-        return tree._with_results(sections, children_of(self.results, sections, "section_event_id"))
+        forms = Parents.store(enrich(self.forms), "form_event_id", max_broadcast_ids)
+        joined = forms.rows.join(children_of(self.sections, forms), "form_event_id")
+        sections = Parents.store(joined, "section_event_id", max_broadcast_ids)
+        results = children_of(self.results, sections)
+        return self.with_forms(forms.rows)._with_results(sections.rows, results)
 
     def _with_results(self, form_sections: DataFrame, results: DataFrame) -> DataFrame:
         chains = form_sections.join(results, "section_event_id")
@@ -111,6 +118,28 @@ def form_results_flatten(
     return current_forms(spark, source, settings).flatten()
 
 
+def late_form_results(
+    spark: SparkSession,
+    source: Source,
+    *,
+    delay_days: int = 2,
+    max_broadcast_ids: int = 0,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The results of forms that reached the warehouse days late, and may have missed a conversion.
+
+    Such forms lie scattered over the whole history, so no range of ids finds their sections and
+    results. A Bloom filter of their ids keeps all others out of the shuffle.
+
+    Args:
+        delay_days: A form is late if it arrived over this many days after the care took place.
+    """
+    events = read_table(spark, source, "clinical_event").where(is_current(settings))
+    late = events.where(f"ods_update_dt_tm - event_end_dt_tm > INTERVAL {delay_days:d} DAYS")
+    tree = FormTree.of(events).with_forms(FormTree.of(late).forms)
+    return tree.flatten_few(lambda forms: forms, max_broadcast_ids)
+
+
 def chart_as_of(
     spark: SparkSession, source: Source, *, at: datetime = datetime(2025, 6, 15)
 ) -> DataFrame:

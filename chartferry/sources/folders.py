@@ -8,14 +8,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from itertools import chain, count
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +24,7 @@ _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporar
 
 Folder = str | os.PathLike
 Part = TypeVar("Part")
+Written = TypeVar("Written")
 
 # The folders that ``materialize`` has made in the innermost ``scratch_scope``, if one is open.
 _scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
@@ -88,14 +89,36 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a new scratch folder.
 
     Unlike a cache, the result outlives lost executors, ends the lineage and tells Spark its true
     size when it plans the next join. It lasts until the enclosing :func:`scratch_scope` ends, or
     else as long as the application.
+
+    Args:
+        partition_by: Columns whose values get folders of their own, to be read one at a time.
+    """
+    return _materialize(_scope.get(), rows, label, partition_by)
+
+
+def measured(
+    rows: DataFrame, write: Callable[[DataFrame], Written], measures: Mapping[str, Column]
+) -> tuple[Written, dict]:
+    """Write the rows, and take aggregates of them on the way instead of by a second scan.
+
+    They are taken in the tasks that write, of which Spark counts each once even if it is retried.
     """
-    return _materialize(_scope.get(), rows, label)
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return write(rows.observe(observation, *named)), observation.get
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
+    """As :func:`materialize`, together with aggregates of the rows."""
+    return measured(rows, partial(materialize, label=label), measures)
 
 
 @contextmanager
@@ -124,6 +147,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute, so that a catalog reads it as Spark does."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     file_system, location = _locate(spark, path)
@@ -179,10 +208,12 @@ class Ledger:
             self._known = self.names() if self._known is None else sorted([*self._known, name])
 
 
-def _materialize(scope: list | None, rows: DataFrame, label: str) -> DataFrame:
+def _materialize(
+    scope: list | None, rows: DataFrame, label: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     spark = rows.sparkSession
     own_folder = scratch_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(own_folder)
+    rows.write.mode("errorifexists").parquet(own_folder, partitionBy=list(partition_by) or None)
     file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
     if scope is not None:
