@@ -12,12 +12,14 @@ from chartferry.plans.conversion.losses import identifier_audit
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.plans.events.trees import event_tree_audit
 from chartferry.settings import DEFAULTS, Settings
-from chartferry.sources.folders import Folder, materialize, output_folder, write_table
+from chartferry.sources.folders import Folder, materialize, output_folder
+from chartferry.sources.publications import Draft, Publication
 from chartferry.sources.tables import Source
 
 RELEASED = "released"
 
 _VISIT = ["mrn", "csn"]
+_WRITERS = {"parquet": Draft.write_table, "csv": Draft.write_csv}
 
 
 def conversion_release(
@@ -26,6 +28,7 @@ def conversion_release(
     *,
     map_file: str = GENERAL_MAP,
     days: int = 365,
+    delivery_format: str = "parquet",
     settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
 ) -> DataFrame:
@@ -33,8 +36,14 @@ def conversion_release(
 
     A visit is held for the first of these that applies: ``no_number``, ``ambiguous_identity`` (a
     patient or visit with several or shared numbers), ``misfiled`` (a result under another patient's
-    or visit's section) and ``conflict`` (different answers to one field). ``out_dir`` gets the
-    tables ``delivery``, ``quarantine`` and ``control_totals``, in place of earlier ones.
+    or visit's section) and ``conflict`` (different answers to one field).
+
+    The outputs ``delivery``, ``quarantine`` and ``control_totals`` are written, read back and
+    checked. Only then do they replace the earlier ones, together, as the next edition of the
+    ``Publication`` in ``out_dir``. A run that fails leaves the earlier release in force.
+
+    Args:
+        delivery_format: ``parquet`` or ``csv``.
 
     Returns:
         Per ``mrn`` and ``csn``: ``outcome``, ``value_count`` and ``delivered_count``.
@@ -42,7 +51,9 @@ def conversion_release(
     Raises:
         RuntimeError: If the written rows do not add up to the control totals.
     """
-    folder = output_folder(spark, out_dir, "release")
+    if delivery_format not in _WRITERS:
+        raise ValueError(f"delivery_format must be one of {list(_WRITERS)}")
+    publication = Publication(spark, output_folder(spark, out_dir, "release"))
     conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
     origin = ["person_id", "encntr_id", "event_id", "event_cd", "result_text", "result_val"]
     extract = materialize(conversion.extract().select(*VALUE_KEY, VALUE, *origin), "extract")
@@ -51,14 +62,38 @@ def conversion_release(
     values = join_null_safe(merge_values(extract), visits.drop("value_count"), _VISIT)
     values = materialize(values, "judged-values")
     is_released = F.col("outcome") == RELEASED
-    delivery = write_table(values.where(is_released).drop("outcome"), f"{folder}/delivery")
-    quarantine = write_table(values.where(~is_released), f"{folder}/quarantine")
-    _write_totals(visits, delivery, quarantine, f"{folder}/control_totals")
+    with publication.draft(as_of=settings.as_of, map_file=map_file, days=days) as draft:
+        released = values.where(is_released).drop("outcome")
+        delivery = _WRITERS[delivery_format](draft, "delivery", released)
+        quarantine = draft.write_table("quarantine", values.where(~is_released))
+        totals = draft.write_table("control_totals", _totals(visits, delivery, quarantine))
+        if wrong := totals.where("value_count IS DISTINCT FROM written_count").collect():
+            raise RuntimeError(f"the written rows do not match the control totals: {wrong}")
 
     delivered = delivery.groupBy(*_VISIT).agg(F.count("*").alias("delivered_count"))
     return join_null_safe(visits, delivered, _VISIT, "left").fillna(0, "delivered_count")
 
 
+def release_control_totals(
+    spark: SparkSession,
+    source: Source,
+    *,
+    map_file: str = GENERAL_MAP,
+    days: int = 365,
+    settings: Settings = DEFAULTS,
+    out_dir: Folder | None = None,
+) -> DataFrame:
+    """Publish a release with a CSV delivery, and return the totals that its receiver will find.
+
+    Returns:
+        Per ``outcome``: ``visit_count``, ``value_count`` and ``written_count``.
+    """
+    folder = output_folder(spark, out_dir, "release")
+    options = {"map_file": map_file, "days": days, "settings": settings}
+    conversion_release(spark, source, delivery_format="csv", out_dir=folder, **options)
+    return Publication(spark, folder).edition().read("control_totals")
+
+
 def _judge_visits(
     spark: SparkSession, source: Source, extract: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -91,12 +126,10 @@ def _judge_visits(
     return answers.groupBy(*_VISIT).agg(outcome.alias("outcome"), value_count.alias("value_count"))
 
 
-def _write_totals(visits: DataFrame, delivery: DataFrame, quarantine: DataFrame, path: str) -> None:
+def _totals(visits: DataFrame, delivery: DataFrame, quarantine: DataFrame) -> DataFrame:
     expected = visits.groupBy("outcome").agg(
         F.count("*").alias("visit_count"), F.sum("value_count").alias("value_count")
     )
     outcomes = quarantine.select("outcome").union(delivery.select(F.lit(RELEASED)))
     written = outcomes.groupBy("outcome").agg(F.count("*").alias("written_count"))
-    totals = write_table(expected.join(written, "outcome", "full"), path)
-    if wrong := totals.where("value_count IS DISTINCT FROM written_count").collect():
-        raise RuntimeError(f"the written rows do not match the control totals: {wrong}")
+    return expected.join(written, "outcome", "full")

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from chartferry import jobs
+from chartferry.sources.publications import Publication
 from tests.awkward import FOREVER
 from tests.records import SEEN, at, event, form, map_lines, patient, records, visits
 from tests.support import bag, rows_of, tables
@@ -168,7 +169,8 @@ def test_only_sound_visits_are_released_and_the_totals_prove_it(spark, faulty_ch
         ("M7", "V7", "conflict", 1, 0),
         ("M8", "V8", "misfiled", 1, 0),
     ]
-    written = {path.name: rows_of(spark.read.parquet(str(path))) for path in tmp_path.iterdir()}
+    release = Publication(spark, tmp_path).edition()
+    written = {name: rows_of(spark.read.parquet(release.path(name))) for name in release.outputs}
     assert written["delivery"] == [("M1", "V1", SEEN, *IRIS, "Unremarkable")]
     assert ("M7", "V7", SEEN, *IRIS, "Haze; Scar", "conflict") in written["quarantine"]
     assert ("ambiguous_identity", 2, 2, 2) in written["control_totals"]
