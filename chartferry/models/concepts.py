@@ -43,7 +43,7 @@ def suggest_concept_targets(
     gets a concept of the other. A proposal names the mapped code that it rests on and a
     ``similarity`` from 0 to 1. A field like no mapped one gets a row without a proposal.
     """
-    concept_map = ConceptMap.load(spark, source, map_file)
+    concept_map = ConceptMap.load(spark, source, map_file, settings=settings)
     targets = concept_map.entries.select("event_cd", *CONCEPT).dropna(subset="event_cd")
     targets = targets.where("target_data_element != ''").distinct()
     mapped_codes = targets.select("event_cd", F.lit(True).alias("is_mapped")).distinct()

@@ -14,8 +14,22 @@ from chartferry.functions.text import numeric_code
 from chartferry.operators.joins import DELETED, INSERTED, UPDATED, compare_tables, join_summary
 from chartferry.operators.ranking import first_per_key
 from chartferry.plans.conversion.forms import FormTree
-from chartferry.sources.csv_dialect import LOADED, parse_lines, read_lines
-from chartferry.sources.folders import Folder, materialize, output_folder, write_table
+from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.csv_dialect import (
+    LOADED,
+    CsvDialect,
+    parse_lines,
+    read_lines,
+    status_counts,
+)
+from chartferry.sources.csv_records import CsvRecords
+from chartferry.sources.folders import (
+    Folder,
+    materialize,
+    materialize_measured,
+    output_folder,
+    write_table,
+)
 from chartferry.sources.stored import KeyedTable
 from chartferry.sources.tables import Source, literal_table, read_table
 
@@ -61,6 +75,11 @@ def parse_map(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def store_map(raw_lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored result of :func:`parse_map`, and its lines per status, counted on the way."""
+    return materialize_measured(parse_map(raw_lines), "concept-map", status_counts())
+
+
 class ConceptMap:
     """Parsed map lines, ready to be joined to charted results.
 
@@ -84,7 +103,13 @@ class ConceptMap:
             self.lines = raw_lines.sparkSession.createDataFrame(head, self.lines.schema)
 
     @classmethod
-    def load(cls, spark: SparkSession, source: Source, *map_files: str | None) -> ConceptMap:
+    def load(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        *map_files: str | None,
+        settings: Settings = DEFAULTS,
+    ) -> ConceptMap:
         """Load one map, or several as one.
 
         Args:
@@ -94,7 +119,7 @@ class ConceptMap:
         Raises:
             ValueError: If that table holds files, but none of these.
         """
-        parts = [_raw_lines(spark, source, map_file) for map_file in map_files]
+        parts = [_raw_lines(spark, source, map_file, settings) for map_file in map_files]
         concept_map = cls(reduce(DataFrame.unionByName, parts))
         if not concept_map.has_lines:
             for map_file in map_files:
@@ -155,16 +180,23 @@ def concept_map_load(
     *,
     map_file: str | None = None,
     view: str = "concept_map",
+    settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
 ) -> DataFrame:
     """Load the concept map files, going on past bad lines, and say what became of each line.
 
     The loaded lines become the session's table ``view``. Rejected ones are written to
-    ``out_dir/quarantine`` with their file, line number, reason and text.
+    ``out_dir/quarantine`` with their file, line number, reason and text. The lines of each status
+    are counted on the way and logged.
+
+    Args:
+        settings: With ``multi_line_maps``, a quoted field of a map that is given by its path may
+            hold line breaks. A record then has the number of its first line.
     """
     _check_name(spark, source, map_file)
-    raw_lines = _raw_lines(spark, source, map_file)
-    lines = materialize(parse_map(raw_lines), "concept-map")
+    raw_lines = _raw_lines(spark, source, map_file, settings)
+    lines, counts = store_map(raw_lines)
+    log.info("concept map lines: %s", counts)
     lines.where(F.col("load_status") == LOADED).drop("load_status").createOrReplaceTempView(view)
     rejected = lines.where(F.col("load_status") != LOADED).selectExpr(
         "file_name", "line_no", "load_status AS reason"
@@ -181,6 +213,7 @@ def concept_map_insert_values(
     rows: Sequence[Mapping[str, str]] = PLACEHOLDER_ROWS,
     map_file: str = GENERAL_MAP,
     view: str = "concept_map",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Patch a loaded map with literal rows, and make the result the session's table ``view``.
 
@@ -195,7 +228,7 @@ def concept_map_insert_values(
                 raise ValueError(f"the concept map has no column {field!r}")
             if len(value or "") > MAP_FIELDS[field]:
                 raise ValueError(f"{field} holds at most {MAP_FIELDS[field]} characters")
-    lines = _parsed_lines(spark, source, map_file)
+    lines = _parsed_lines(spark, source, map_file, settings)
     loaded = lines.where(F.col("load_status") == LOADED).select(*MAP_FIELDS)
     patched = loaded.unionByName(literal_table(spark, list(rows), loaded.schema))
     patched.createOrReplaceTempView(view)
@@ -208,6 +241,7 @@ def concept_map_merge(
     *,
     map_file: str = GENERAL_MAP,
     revised_file: str = REVISED_MAP,
+    settings: Settings = DEFAULTS,
     out_dir: Folder | None = None,
 ) -> DataFrame:
     """Upsert a revised edition into the stored map, and say what that did to every mapping.
@@ -218,7 +252,8 @@ def concept_map_merge(
     keys = ["source_form", "source_section", "event_cd", "target_exam_area", "target_data_element"]
 
     def edition(file: str) -> DataFrame:
-        lines = _parsed_lines(spark, source, file).where("usable AND event_cd IS NOT NULL")
+        lines = _parsed_lines(spark, source, file, settings)
+        lines = lines.where("usable AND event_cd IS NOT NULL")
         last = first_per_key(lines, keys, [F.desc("line_no")])
         return last.select(*keys, "target_cui", "target_format")
 
@@ -237,9 +272,11 @@ def concept_map_merge(
     return outcome
 
 
-def _parsed_lines(spark: SparkSession, source: Source, map_file: str) -> DataFrame:
+def _parsed_lines(
+    spark: SparkSession, source: Source, map_file: str, settings: Settings
+) -> DataFrame:
     _check_name(spark, source, map_file)
-    return materialize(parse_map(_raw_lines(spark, source, map_file)), "concept-map")
+    return store_map(_raw_lines(spark, source, map_file, settings))[0]
 
 
 def _check_name(spark: SparkSession, source: Source, map_file: str | None) -> None:
@@ -251,8 +288,13 @@ def _check_name(spark: SparkSession, source: Source, map_file: str | None) -> No
         raise ValueError(f"concept_map_line has no file {map_file!r}; a path must hold a slash")
 
 
-def _raw_lines(spark: SparkSession, source: Source, map_file: str | None) -> DataFrame:
+def _raw_lines(
+    spark: SparkSession, source: Source, map_file: str | None, settings: Settings
+) -> DataFrame:
     if map_file is not None and "/" in map_file:
-        return read_lines(spark, map_file)
+        if not settings.multi_line_maps:
+            return read_lines(spark, map_file)
+        records = CsvRecords.scan(spark, map_file, CsvDialect()).rows()
+        return records.selectExpr("file_name", "first_line AS line_no", "record_text AS line_text")
     lines = read_table(spark, source, "concept_map_line")
     return lines if map_file is None else lines.where(F.col("file_name") == map_file)

@@ -17,11 +17,13 @@ class Settings:
         as_of: The run's clock, in the hospital's local time and without a zone.
         mrn_pool: The alias pool that holds this site's patient numbers.
         username_issuer: The issuer under which the messaging system files chart usernames.
+        multi_line_maps: Whether quoted fields of the site's concept map files may hold line breaks.
     """
 
     as_of: datetime = datetime(2025, 7, 1, 12)
     mrn_pool: int = 7001
     username_issuer: str = "CHART"
+    multi_line_maps: bool = False
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:

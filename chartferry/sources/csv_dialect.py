@@ -7,7 +7,7 @@ three ways, so they are read as lines and split by one regular expression.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,7 @@ LOADED = "loaded"
 MALFORMED = "malformed"
 TOO_LONG = "too_long"
 BAD_VALUE = "bad_value"
+STATUSES = (LOADED, MALFORMED, TOO_LONG, BAD_VALUE)
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class CsvDialect:
     Attributes:
         delimiter: The character between fields.
         quote: Encloses a whole field. Inside, only a doubled quote is special.
-        escape: Makes the next character literal in a field that is not enclosed.
+        escape: Makes the next character literal in a field that is not enclosed; ``None`` for none.
         null_tokens: Fields written like this, enclosed or not, are null; so is an empty one.
         header_lines: How many lines to skip at the start of each file.
         date_format: How dates are written. Other types are read as Spark casts them from text.
@@ -37,37 +38,74 @@ class CsvDialect:
 
     delimiter: str = ","
     quote: str = '"'
-    escape: str = "\\"
+    escape: str | None = "\\"
     null_tokens: tuple[str, ...] = ("NULL", "null", r"\N")
     header_lines: int = 1
     date_format: str = "M/d/yyyy"
 
     def split(self, line: Column, count: int) -> Column:
         """The line's values as an array; null unless it is exactly ``count`` well-formed fields."""
-        delimiter, quote, escape = map(_in_pattern, (self.delimiter, self.quote, self.escape))
-        # Possessive repeats keep the match linear, and off the stack, however long the line is.
-        enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
-        bare = f"(?!{quote})(?:[^{delimiter}{escape}]++|{escape}.)*+"
-        field = f"({enclosed}|{bare}){delimiter}"
-        closed = F.concat(line, F.lit(self.delimiter))
-        written = F.regexp_extract_all(closed, F.lit(f"(?s){field}"), 1)
-        well_formed = closed.rlike(rf"(?s)\A(?:{field}){{{count}}}\z")
-        return F.when(well_formed, F.transform(written, self._value))
+        return self._split(line, f"{{{count}}}+", self._value)
+
+    def names(self, header: Column) -> Column:
+        """A header's names as an array, none of them null; null unless it is well-formed."""
+        return self._split(header, "++", self._text)
+
+    def ends_inside_quotes(self, line: Column, *, starts_inside: bool) -> Column:
+        """Whether the line break after a line belongs to a quoted value.
+
+        Stray text after a closing quote is passed over here, and rejected by :meth:`split`.
+        """
+        delimiter, quote, quoted_text, bare_text = self._patterns()
+        field = f"(?:{quote}{quoted_text}{quote}|(?!{quote})){bare_text}{delimiter}"
+        opening = f"(?:{field})*+{quote}{quoted_text}"
+        if starts_inside:
+            opening = f"{quoted_text}(?:{quote}{bare_text}{delimiter}{opening})?"
+        has_quote = line.contains(self.quote)
+        return F.when(has_quote, line.rlike(rf"(?s)\A{opening}\z")).otherwise(starts_inside)
+
+    def closes_within_field(self, line: Column) -> Column:
+        """Whether a line that starts inside quotes closes them before the end of the field."""
+        delimiter, quote, quoted_text, _ = self._patterns()
+        return line.rlike(rf"(?s)\A{quoted_text}{quote}(?!{delimiter}|\r?\z)")
 
     def typed(self, text: Column, kind: str) -> Column:
         """A field's text as a value of a Spark type; null if it is not one."""
         return F.try_to_date(text, self.date_format) if kind == "date" else text.try_cast(kind)
 
+    def _patterns(self) -> tuple[str, str, str, str]:
+        """The delimiter, the quote, and the content of an enclosed field and of a bare one."""
+        delimiter, quote = _in_pattern(self.delimiter), _in_pattern(self.quote)
+        # Possessive repeats keep the match linear, and off the stack, however long the line is.
+        bare_text = f"[^{delimiter}]*+"
+        if self.escape is not None:
+            escape = _in_pattern(self.escape)
+            bare_text = f"(?:[^{delimiter}{escape}]++|{escape}.)*+"
+        return delimiter, quote, f"(?:[^{quote}]++|{quote}{quote})*+", bare_text
+
+    def _split(self, line: Column, repeat: str, read: Callable[[Column], Column]) -> Column:
+        delimiter, quote, quoted_text, bare_text = self._patterns()
+        field = f"({quote}{quoted_text}{quote}|(?!{quote}){bare_text}){delimiter}"
+        closed = F.concat(line, F.lit(self.delimiter))
+        written = F.regexp_extract_all(closed, F.lit(f"(?s){field}"), 1)
+        well_formed = closed.rlike(rf"(?s)\A(?:{field}){repeat}\z")
+        return F.when(well_formed, F.transform(written, read))
+
     def _value(self, written: Column) -> Column:
         tokens = [mark + token + mark for token in self.null_tokens for mark in ("", self.quote)]
+        return F.when(~written.isin("", *tokens), self._text(written))
+
+    def _text(self, written: Column) -> Column:
         inside = F.substr(written, F.lit(2), F.length(written) - 2)
         unquoted = F.replace(inside, F.lit(self.quote * 2), F.lit(self.quote))
-        unescaped = F.regexp_replace(written, f"(?s){_in_pattern(self.escape)}(.)", "$1")
-        return (
-            F.when(written.isin("", *tokens), None)
-            .when(written.startswith(self.quote), unquoted)
-            .otherwise(unescaped)
-        )
+        unescaped = written
+        if self.escape is not None:
+            unescaped = F.regexp_replace(written, f"(?s){_in_pattern(self.escape)}(.)", "$1")
+        return F.when(written.startswith(self.quote), unquoted).otherwise(unescaped)
+
+
+# What most tools write: only quotes are special, and only an empty field is null.
+STANDARD = CsvDialect(escape=None, null_tokens=())
 
 
 def parse_lines(
@@ -83,24 +121,43 @@ def parse_lines(
         One row per line after the header: ``file_name``, ``line_no``, ``load_status`` and the
         columns, which are null unless the line is loaded. A bad line never stops the load.
     """
-    widths = {name: kind for name, kind in columns.items() if isinstance(kind, int)}
-    typed = {
-        name: dialect.typed(F.col(name), kind)
-        for name, kind in columns.items()
-        if name not in widths
-    }
-    overflow = " OR ".join(f"length(`{name}`) > {width}" for name, width in widths.items())
-    status = F.when(F.isnull("_fields"), MALFORMED).when(F.expr(overflow or "false"), TOO_LONG)
-    for name, value in typed.items():
-        status = status.when(F.isnotnull(name) & value.isNull(), BAD_VALUE)
-    if_loaded = (f"IF(load_status = '{LOADED}', `{name}`, NULL) AS `{name}`" for name in columns)
-    return (
-        lines.where(F.col("line_no") > dialect.header_lines)
-        .withColumn("_fields", dialect.split(F.col("line_text"), len(columns)))
-        .selectExpr("*", *(f"_fields[{i}] AS `{name}`" for i, name in enumerate(columns)))
-        .withColumns({"load_status": status.otherwise(LOADED), **typed})
-        .selectExpr("file_name", "line_no", "load_status", *if_loaded)
+    body = lines.where(F.col("line_no") > dialect.header_lines)
+    return bind_fields(body, "line_text", columns, dialect, ["file_name", "line_no", "load_status"])
+
+
+def bind_fields(
+    rows: DataFrame,
+    text: str,
+    columns: Mapping[str, int | str],
+    dialect: CsvDialect,
+    keep: Sequence[str],
+) -> DataFrame:
+    """The expressions in ``keep``, which may use ``load_status``, and the fields of ``text``.
+
+    A null text stands for a record that was too long to be read at all.
+    """
+    overflows, unreadable, values = [f"{text} IS NULL"], F.lit(False), []
+    for place, (name, kind) in enumerate(columns.items()):
+        value = F.expr(f"IF(load_status = '{LOADED}', _fields[{place}], NULL)")
+        if isinstance(kind, int):
+            overflows.append(f"length(_fields[{place}]) > {kind}")
+        elif kind != "string":
+            field, value = F.col("_fields")[place], dialect.typed(value, kind)
+            unreadable |= field.isNotNull() & dialect.typed(field, kind).isNull()
+        values.append(value.alias(name))
+    status = (
+        F.when(F.expr(f"_fields IS NULL AND {text} IS NOT NULL"), MALFORMED)
+        .when(F.expr(" OR ".join(overflows)), TOO_LONG)
+        .when(unreadable, BAD_VALUE)
+        .otherwise(LOADED)
     )
+    fields = rows.withColumn("_fields", dialect.split(F.col(text), len(columns)))
+    return fields.withColumn("load_status", status).select(*map(F.expr, keep), *values)
+
+
+def status_counts() -> dict[str, Column]:
+    """The aggregates that count the records of each ``load_status``."""
+    return {status: F.expr(f"count_if(load_status = '{status}')") for status in STATUSES}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

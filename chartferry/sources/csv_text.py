@@ -50,6 +50,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files by their header. Every column is text, and an empty field is ``''``.
 
+    Each file is read by one task, which suits the short files of :func:`write_csv`. For a large
+    file see :mod:`chartferry.sources.csv_loads`.
+
     Args:
         columns: The header, if known. Spark would rename columns that differ only in case.
         ordinal: The name of an extra column that sorts the rows in file order.

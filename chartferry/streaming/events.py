@@ -60,7 +60,7 @@ def stream_conversion(
         events=feed.read(spark, source, "clinical_event"),
         people=read_table(spark, source, "person"),
         visit_aliases=read_table(spark, source, "encntr_alias"),
-        concept_map=ConceptMap.load(spark, source, map_file),
+        concept_map=ConceptMap.load(spark, source, map_file, settings=settings),
         rules=PRESCRIPTION_RULES,
         since=settings.days_from_today(-days),
         settings=settings,
