@@ -6,31 +6,129 @@ DataFrames have no row order, so "first" and "last" refer to an ``ordinal`` colu
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartferry.functions.text import quoted
 from chartferry.operators.running import number_rows
+from chartferry.sources.folders import materialize
 from chartferry.sources.tables import literal_table
 
 NULL_KEY = "null"
 MAX_WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
+# Each cell, in order of position, brings as many nulls as there are empty columns before it.
+_SCATTERED = """flatten(transform(_cells, (cell, i) -> concat(
+    array_repeat(
+        IF(false, cell._value, NULL), cell._position - nvl(get(_cells, i - 1)._position, 0) - 1),
+    array(cell._value))))"""
 
-class ColumnGroup(NamedTuple):
-    """As many pivot keys as one table can have columns for.
+
+class WideTable(NamedTuple):
+    """The group columns, and one column for each of as many pivot keys as a table can have.
 
     Attributes:
-        row_bytes: An upper estimate of the mean size of a wide row with these columns, as text.
+        row_bytes: An upper estimate of the mean size of a row, as text.
     """
 
+    rows: DataFrame
     keys: list[str]
     row_bytes: int
 
 
+@dataclass(frozen=True)
+class Pivot:
+    """A pivot with any number of columns found in the data, in which the last row of a cell wins.
+
+    The long rows are read once, however many tables the columns need. Only one table's keys are
+    ever on the driver.
+
+    Attributes:
+        cells: The stored result of :func:`last_cells`, with its ordinal as ``_ordinal``.
+        columns: Per ``pivot_column``: ``cell_count``, ``byte_count``, and ``column_position`` from
+            1 in order of first appearance.
+        width: The most keys in one table, from ``spark.sql.pivotMaxValues``.
+    """
+
+    group_by: Sequence[str]
+    cells: DataFrame
+    columns: DataFrame
+    column_count: int
+    width: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, group_by: Sequence[str], key: str, value: str, ordinal: str
+    ) -> Pivot:
+        """Reduce long rows to their cells, and number the columns."""
+        spark = rows.sparkSession
+        width, order = int(spark.conf.get(MAX_WIDTH_SETTING)), ["_ordinal", "pivot_column"]
+        cells = last_cells(rows, group_by, key, value, ordinal)
+        cells = materialize(cells.withColumnRenamed(ordinal, "_ordinal"), "cells")
+        usage = cells.groupBy("pivot_column").agg(
+            F.min("_ordinal").alias("_ordinal"),
+            F.count("*").alias("cell_count"),
+            F.zeroifnull(F.sum(F.octet_length("cell_value"))).alias("byte_count"),
+        )
+        first = usage.orderBy(*order).limit(width + 1).drop("_ordinal")
+        head = first.toArrow()
+        if len(head) > width:
+            columns = number_rows(usage, order, "column_position").drop("_ordinal")
+            return cls(group_by, cells, columns, columns.count(), width)
+        head = head.append_column("column_position", pa.array(range(1, len(head) + 1), pa.int64()))
+        schema = StructType([*first.schema]).add("column_position", "long")
+        columns = F.broadcast(spark.createDataFrame(head, schema))
+        return cls(group_by, cells, columns, len(head), width)
+
+    def tables(self, *, keep_order: bool = False, storable: bool = False) -> Iterator[WideTable]:
+        """The wide tables, at least one, each with a row for every group and ``''`` in gaps.
+
+        Args:
+            keep_order: Sort the groups by first appearance.
+            storable: Name the columns by :func:`storable_names` instead of exactly by their keys.
+
+        Raises:
+            ValueError: If a column would be named like a group column; before any table is yielded.
+        """
+        if not storable:
+            clashes = self.columns.where(F.col("pivot_column").isin(list(self.group_by))).collect()
+            _refuse_clashes([row.pivot_column for row in clashes], self.group_by)
+        offset = F.col("column_position") - 1
+        placed = self.cells.join(self.columns, "pivot_column").select(
+            *map(_exactly, self.group_by),
+            F.floor(offset / self.width).cast("int").alias("table_no"),
+            (offset % self.width + 1).cast("int").alias("_position"),
+            F.col("cell_value").alias("_value"),
+            "_ordinal",
+        )
+        count = max(-(-self.column_count // self.width), 1)
+        if count > 1:
+            placed = materialize(placed, "placed-cells", partition_by=["table_no"])
+            groups = self.cells.groupBy(*map(_exactly, self.group_by))
+            groups = materialize(groups.agg(F.min("_ordinal").alias("_ordinal")), "groups")
+        for number in range(count):
+            cells = placed
+            if count > 1:
+                cells = placed.where(F.col("table_no") == number).unionByName(groups, True)
+            first, last = number * self.width + 1, (number + 1) * self.width
+            own = self.columns.where(F.col("column_position").between(first, last))
+            columns = sorted(own.collect(), key=lambda column: column.column_position)
+            keys = [column.pivot_column for column in columns]
+            least_rows = max((column.cell_count for column in columns), default=1)
+            row_bytes = sum(column.byte_count for column in columns) // least_rows + len(keys) + 1
+            names = storable_names(keys, self.group_by) if storable else keys
+            yield WideTable(_spread(cells, self.group_by, names, "", keep_order), keys, row_bytes)
+
+    def blank_table(self) -> WideTable:
+        """A table of the groups alone, to replace one that an earlier, wider pivot has left."""
+        return WideTable(self.cells.select(*map(_exactly, self.group_by)).distinct(), [], 1)
+
+
 def first_seen(rows: DataFrame, keys: Sequence[str], ordinal: str, number: str) -> DataFrame:
     """The distinct keys, each with its least ``ordinal`` and numbered from 1 in that order."""
     firsts = rows.groupBy(*keys).agg(F.min(ordinal).alias(ordinal))
@@ -50,46 +148,27 @@ def distinct_cells(rows: DataFrame, columns: Sequence[str], ordinal: str, number
     )
 
 
-def column_groups(rows: DataFrame, key: str, value: str, ordinal: str) -> Iterator[ColumnGroup]:
-    """All distinct values of ``key`` as text, in order of first appearance, in one or more groups.
-
-    A group has at most ``spark.sql.pivotMaxValues`` keys. The keys are sorted on the cluster and
-    fetched a partition at a time, so there may be any number of them.
-    """
-    width = int(rows.sparkSession.conf.get(MAX_WIDTH_SETTING))
-    usage = rows.groupBy(_key_text(key).alias("key")).agg(
-        F.min(ordinal).alias("ordinal"),
-        F.count("*").alias("cells"),
-        F.zeroifnull(F.sum(F.octet_length(F.col(value).cast("string")))).alias("size"),
-    )
-    ordered = usage.orderBy("ordinal", "key").drop("ordinal").toLocalIterator()
-    group = list(islice(ordered, width))
-    while True:
-        least_rows = max((column.cells for column in group), default=1)
-        row_bytes = sum(column.size for column in group) // least_rows + len(group) + 1
-        yield ColumnGroup([column.key for column in group], row_bytes)
-        if not (group := list(islice(ordered, width))):
-            return
-
-
 def pivot_keys(rows: DataFrame, key: str, ordinal: str) -> list[str]:
     """The distinct values of ``key`` as text, in order of first appearance.
 
     Raises:
-        ValueError: If they are too many for one table; see :func:`column_groups`.
+        ValueError: If they are too many for one table; :class:`Pivot` makes several.
     """
-    first, *more = islice(column_groups(rows, key, key, ordinal), 2)
-    if more:
-        raise ValueError(f"{key} has over {len(first.keys)} values; pivot it in column groups")
-    return first.keys
+    width = int(rows.sparkSession.conf.get(MAX_WIDTH_SETTING))
+    firsts = rows.groupBy(_key_text(key).alias("key")).agg(F.min(ordinal).alias("ordinal"))
+    keys = [row.key for row in firsts.orderBy("ordinal", "key").limit(width + 1).collect()]
+    if len(keys) > width:
+        raise ValueError(f"{key} has over {width} values; pivot it into several tables")
+    return keys
 
 
 def last_cells(
     rows: DataFrame, group_by: Sequence[str], key: str, value: str, ordinal: str
 ) -> DataFrame:
     """A pivot in long form: the last ``cell_value`` and least ordinal per ``pivot_column``."""
-    return rows.groupBy(*group_by, _key_text(key).alias("pivot_column")).agg(
-        F.max_by(value, ordinal).cast("string").alias("cell_value"), F.min(ordinal).alias(ordinal)
+    return rows.groupBy(*map(_exactly, group_by), _key_text(key).alias("pivot_column")).agg(
+        F.max_by(_exactly(value), ordinal).cast("string").alias("cell_value"),
+        F.min(ordinal).alias(ordinal),
     )
 
 
@@ -108,7 +187,7 @@ def pivot_last(
     """Turn long rows into one row per group, with a column per key. The last row of a cell wins.
 
     Spark's ``pivot`` tests every row against every key. Here rows are first reduced to one per
-    cell, and each group's cells are then spread over the columns once.
+    cell, and each group's sorted cells are then scattered into an array that the columns index.
 
     Args:
         keys: The keys that get a column; by default all, in order of first appearance. A group
@@ -122,8 +201,7 @@ def pivot_last(
     """
     keys = pivot_keys(rows, key, ordinal) if keys is None else keys
     names = keys if names is None else names
-    if clashes := sorted(set(names) & set(group_by)):
-        raise ValueError(f"pivot keys {clashes} are named like group columns")
+    _refuse_clashes(names, group_by)
 
     long = rows.select(
         *group_by,
@@ -133,18 +211,10 @@ def pivot_last(
     )
     cells = (
         long.join(_positions(rows, keys), "pivot_column", "left")
-        .groupBy(*group_by, F.zeroifnull("column_position").alias("_position"))
+        .groupBy(*group_by, F.col("column_position").alias("_position"))
         .agg(F.max_by("_value", "_ordinal").alias("_value"), F.min("_ordinal").alias("_ordinal"))
     )
-    groups = cells.groupBy(*group_by).agg(
-        F.map_from_entries(F.collect_list(F.struct("_position", "_value"))).alias("_cells"),
-        F.min("_ordinal").alias("_ordinal"),
-    )
-    if keep_order:
-        groups = groups.orderBy("_ordinal")
-    missing = "NULL" if fill is None else quoted(fill)
-    spread = (f"coalesce(_cells[{position}], {missing})" for position in range(1, len(keys) + 1))
-    return groups.selectExpr(*(f"`{name}`" for name in group_by), *spread).toDF(*group_by, *names)
+    return _spread(cells, group_by, names, fill, keep_order)
 
 
 def wide_cells(wide: DataFrame, group_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -177,8 +247,34 @@ def storable_names(keys: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     return names
 
 
+def _spread(
+    cells: DataFrame, group_by: Sequence[str], names: Sequence[str], fill: str | None, ordered: bool
+) -> DataFrame:
+    """One row per group, in time linear in its width. A cell without ``_position`` adds nothing."""
+    cell = F.when(F.isnotnull("_position"), F.struct("_position", "_value"))
+    groups = cells.groupBy(*map(_exactly, group_by)).agg(
+        F.sort_array(F.collect_list(cell)).alias("_cells"), F.min("_ordinal").alias("_ordinal")
+    )
+    if ordered:
+        groups = groups.orderBy("_ordinal")
+    missing = "NULL" if fill is None else quoted(fill)
+    columns = (f"coalesce(get(_dense, {offset}), {missing})" for offset in range(len(names)))
+    dense = groups.withColumn("_dense", F.expr(_SCATTERED))
+    return dense.selectExpr(*map(_exactly, group_by), *columns).toDF(*group_by, *names)
+
+
+def _refuse_clashes(names: Sequence[str], group_by: Sequence[str]) -> None:
+    if clashes := sorted(set(names) & set(group_by)):
+        raise ValueError(f"pivot keys {clashes} are named like group columns")
+
+
+def _exactly(name: str) -> str:
+    """A column's name, quoted, since one from a CSV header may hold anything."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _key_text(key: str) -> Column:
-    return F.coalesce(F.col(key).cast("string"), F.lit(NULL_KEY))
+    return F.coalesce(F.col(_exactly(key)).cast("string"), F.lit(NULL_KEY))
 
 
 def _positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

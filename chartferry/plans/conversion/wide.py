@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,7 @@ from pyspark.sql import functions as F
 
 from chartferry.functions.ordering import ascending, sort_key
 from chartferry.operators.lists import list_distinct
-from chartferry.operators.reshape import (
-    NULL_KEY,
-    ColumnGroup,
-    column_groups,
-    pivot_last,
-    wide_cells,
-)
+from chartferry.operators.reshape import NULL_KEY, Pivot, pivot_last, wide_cells
 from chartferry.plans.conversion.convert import (
     RECORD,
     VALUE,
@@ -26,15 +21,29 @@ from chartferry.plans.conversion.convert import (
     run_conversion,
 )
 from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.csv_dialect import LOADED
+from chartferry.sources.csv_loads import FILE_ORDER, read_csv_in_order
 from chartferry.sources.csv_text import LINE_END, read_csv, rows_that_fit, write_csv
-from chartferry.sources.folders import Folder, numbered_folders, output_folder
+from chartferry.sources.folders import (
+    Folder,
+    materialize,
+    numbered_folders,
+    output_folder,
+    scratch_scope,
+    write_table,
+)
+from chartferry.sources.publications import Publication
 from chartferry.sources.tables import Source
 
+log = logging.getLogger(__name__)
+
 SLIT_FUNDUS_MAP = "slit_fundus.csv"
 
 # The concepts of the fixed import layout, in column order.
 IMPORT_LAYOUT = tuple(f"EYE#{number}" for number in range(101, 126))
 
+_LONG = [*RECORD, "pivot_column", VALUE]
+
 
 def wide_column_name() -> Column:
     """A concept's column name, ``area_element_cui``; null if any part is missing."""
@@ -77,17 +86,49 @@ def conversion_wide_export(
     """
     folder = output_folder(spark, out_dir, "wide-export")
     values = Conversion.open(spark, source, map_file, days, settings).values()
-    long = _long_rows(values.orderBy(*ascending(*VALUE_KEY))).fillna({"pivot_column": NULL_KEY})
-    write_csv(long, f"{folder}/long")
+    write_csv(_long_export(values), f"{folder}/long")
+    # These files are short and sound, so they need neither splitting nor a quarantine.
+    long = read_csv(spark, f"{folder}/long", columns=_LONG, ordinal=FILE_ORDER, line_end=LINE_END)
+    pivot = Pivot.of(long, RECORD, "pivot_column", VALUE, FILE_ORDER)
     parts, columns_before = [], 0
-    for path, header in pivot_csv(spark, f"{folder}/long", f"{folder}/wide").items():
-        written = read_csv(spark, path, columns=header, line_end=LINE_END)
-        cells = wide_cells(written, RECORD, header[len(RECORD) :])
-        parts.append(cells.withColumn("column_position", cells.column_position + columns_before))
-        columns_before += len(header) - len(RECORD)
+    for path, keys in _write_wide(pivot, f"{folder}/wide"):
+        written = read_csv(spark, path, columns=[*RECORD, *keys], line_end=LINE_END)
+        cells = wide_cells(written, RECORD, keys)
+        cells = cells.withColumn("column_position", cells.column_position + columns_before)
+        # Storing the further tables' cells keeps the plan as narrow as one table.
+        parts.append(materialize(cells, "wide-cells") if parts else cells)
+        columns_before += len(keys)
     return reduce(DataFrame.union, parts)
 
 
+def conversion_import_package(
+    spark: SparkSession,
+    source: Source,
+    *,
+    map_file: str = SLIT_FUNDUS_MAP,
+    days: int = 10,
+    settings: Settings = DEFAULTS,
+    out_dir: Folder | None = None,
+) -> DataFrame:
+    """Publish the long CSV, the wide CSV made from it and the list of its columns as one unit.
+
+    They are the outputs ``long``, ``wide-1``, ``wide-2`` and so on, and ``columns``, of the next
+    edition of the ``Publication`` in ``out_dir``. An importer never sees files of two runs.
+
+    Returns:
+        ``output_name``, ``format``, ``row_count`` and ``column_count`` of each.
+    """
+    values = Conversion.open(spark, source, map_file, days, settings).values()
+    publication = Publication(spark, output_folder(spark, out_dir, "import-package"))
+    with scratch_scope(), publication.draft(as_of=settings.as_of, map_file=map_file) as draft:
+        draft.write_csv("long", _long_export(values))
+        pivot = _read_long(spark, draft.path("long"))
+        for number, table in enumerate(pivot.tables(keep_order=True), 1):
+            draft.write_csv(f"wide-{number}", table.rows, rows_that_fit(table.row_bytes))
+        draft.write_csv("columns", pivot.columns.orderBy("column_position"))
+    return draft.manifest()
+
+
 def pivot_csv(
     spark: SparkSession,
     long_path: str,
@@ -95,20 +136,22 @@ def pivot_csv(
     group_by: Sequence[str] = tuple(RECORD),
     key: str = "pivot_column",
     value: str = VALUE,
-) -> dict[str, list[str]]:
-    """Pivot long CSV files into wide ones, and return the header of each folder written.
+    quarantine_path: str | None = None,
+) -> list[str]:
+    """Pivot long CSV files of any size into wide ones, and return the folders written.
 
     Records and columns come in order of first appearance, and the last row of a cell wins. Columns
     beyond ``spark.sql.pivotMaxValues`` continue, for the same records, in further folders.
+
+    Args:
+        quarantine_path: Where to list the records that cannot be read, and go on without them.
+
+    Raises:
+        ValueError: If there are such records and no place to list them.
     """
-    long = read_csv(spark, long_path, ordinal="_file_order")
-    layout, headers = (key, value, "_file_order"), {}
-    groups = column_groups(long, *layout)
-    for folder, group in numbered_folders(spark, wide_path, groups, blank=ColumnGroup([], 1)):
-        wide = pivot_last(long, group_by, *layout, keys=group.keys, keep_order=True)
-        write_csv(wide, folder, rows_that_fit(group.row_bytes))
-        headers[folder] = wide.columns
-    return headers
+    with scratch_scope():
+        pivot = _read_long(spark, long_path, group_by, key, value, quarantine_path)
+        return [folder for folder, _ in _write_wide(pivot, wide_path)]
 
 
 def pivot_static(
@@ -162,3 +205,33 @@ def pivot_key_list(
 
 def _long_rows(values: DataFrame) -> DataFrame:
     return values.select(*RECORD, wide_column_name().alias("pivot_column"), VALUE)
+
+
+def _long_export(values: DataFrame) -> DataFrame:
+    return _long_rows(values.orderBy(*ascending(*VALUE_KEY))).fillna({"pivot_column": NULL_KEY})
+
+
+def _read_long(
+    spark: SparkSession,
+    path: str,
+    group_by: Sequence[str] = tuple(RECORD),
+    key: str = "pivot_column",
+    value: str = VALUE,
+    quarantine_path: str | None = None,
+) -> Pivot:
+    long = read_csv_in_order(spark, path)
+    if rejected := sum(long.counts.values()) - long.counts[LOADED]:
+        if quarantine_path is None:
+            raise ValueError(f"{rejected} records of {path} cannot be read")
+        log.warning("%d records cannot be read; see %s", rejected, quarantine_path)
+    if quarantine_path is not None:
+        write_table(long.rejected, quarantine_path)
+    return Pivot.of(long.loaded.fillna(""), group_by, key, value, FILE_ORDER)
+
+
+def _write_wide(pivot: Pivot, path: str) -> Iterator[tuple[str, list[str]]]:
+    """Write table after table, yielding the folder and keys of each."""
+    tables, spark = pivot.tables(keep_order=True), pivot.cells.sparkSession
+    for folder, table in numbered_folders(spark, path, tables, pivot.blank_table()):
+        write_csv(table.rows, folder, rows_that_fit(table.row_bytes))
+        yield folder, table.keys

@@ -6,21 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartferry.operators.reshape import (
-    column_groups,
-    first_seen,
-    last_cells,
-    pivot_last,
-    storable_names,
-)
+from chartferry.operators.reshape import Pivot
 from chartferry.sources.csv_text import read_csv, write_csv
-from chartferry.sources.folders import (
-    Folder,
-    materialize,
-    numbered_folders,
-    output_folder,
-    write_table,
-)
+from chartferry.sources.folders import Folder, numbered_folders, output_folder, write_table
 from chartferry.sources.tables import Source, read_table
 
 
@@ -48,17 +36,43 @@ def pivot_dynamic(
     exact title. In the table, a title that differs from an earlier one only in case is numbered.
     Columns beyond ``spark.sql.pivotMaxValues`` continue in further tables beside it.
     """
-    ordinal = "clinical_event_id"
-    results = read_table(spark, source, "clinical_event").dropna(subset=[key, value])
-    cells = materialize(last_cells(results, group_by, key, value, ordinal), "cells")
-    layout = "pivot_column", "cell_value", ordinal
+    pivot = _pivot_results(spark, source, group_by, key, value)
     path = f"{output_folder(spark, out_dir, 'pivot')}/wide"
-    key_groups = (group.keys for group in column_groups(cells, *layout))
-    for folder, keys in numbered_folders(spark, path, key_groups, blank=[]):
-        names = storable_names(keys, taken=group_by)
-        write_table(pivot_last(cells, group_by, *layout, keys=keys, names=names), folder)
+    tables = pivot.tables(storable=True)
+    for folder, table in numbered_folders(spark, path, tables, pivot.blank_table()):
+        write_table(table.rows, folder)
 
-    positions = first_seen(cells, ["pivot_column"], ordinal, "column_position").drop(ordinal)
-    filled = cells.where("cell_value != ''").join(positions, "pivot_column")
+    filled = pivot.cells.where("cell_value != ''").join(pivot.columns, "pivot_column")
     position = filled.column_position.cast("int").alias("column_position")
     return filled.select(*group_by, "pivot_column", position, "cell_value")
+
+
+def pivot_column_directory(
+    spark: SparkSession,
+    source: Source,
+    *,
+    group_by: Sequence[str] = ("person_id", "encntr_id"),
+    key: str = "event_title_text",
+    value: str = "result_val",
+) -> DataFrame:
+    """List the columns that ``pivot_dynamic`` would write, to size the export before making it.
+
+    Returns:
+        ``pivot_column``, ``column_position``, the wide table's ``table_no`` from 1, and the
+        ``cell_count`` and ``byte_count`` of the column's cells.
+    """
+    pivot = _pivot_results(spark, source, group_by, key, value)
+    return pivot.columns.selectExpr(
+        "pivot_column",
+        "column_position",
+        f"(column_position - 1) DIV {pivot.width} + 1 AS table_no",
+        "cell_count",
+        "byte_count",
+    )
+
+
+def _pivot_results(
+    spark: SparkSession, source: Source, group_by: Sequence[str], key: str, value: str
+) -> Pivot:
+    results = read_table(spark, source, "clinical_event").dropna(subset=[key, value])
+    return Pivot.of(results, group_by, key, value, "clinical_event_id")

@@ -1,13 +1,24 @@
+import random
+
 import pytest
 
 from chartferry import jobs
 from chartferry.operators.reshape import (
+    Pivot,
     distinct_cells,
     pivot_last,
     storable_names,
     wide_cells,
 )
-from tests.support import assert_matches_definition, bag, frame, rows_of, session_settings
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+    written_plans,
+)
 
 LONG = "n int, ward string, shift string, item string, amount int"
 STOCK = [
@@ -91,3 +102,45 @@ def test_distinct_cells_are_numbered_row_by_row(spark):
         ("b", None, 2, 3),
         ("a", "null", 3, 4),
     ]
+
+
+@pytest.mark.parametrize("width", [7, 20, 100])
+def test_tables_side_by_side_are_the_plain_pivot_from_one_scan(spark, tmp_path, width):
+    dice, groups = random.Random(width), {}
+    places = [(dice.choice("ABCDEFGH"), dice.choice(["x", None])) for _ in range(150)]
+    rows = [(n, *place, f"k{dice.randrange(40)}", n % 9 or None) for n, place in enumerate(places)]
+    for _, *group, item, amount in rows:
+        groups.setdefault(tuple(group), {})[item] = str(amount or "")
+    keys = list(dict.fromkeys(row[3] for row in rows))
+    frame(spark, LONG, rows).repartition(3).write.parquet(str(tmp_path / "long"))
+
+    with session_settings(spark, {"spark.sql.pivotMaxValues": str(width)}):
+        with written_plans() as plans:
+            long = spark.read.parquet(str(tmp_path / "long"))
+            tables = list(Pivot.of(long, GROUP, "item", "amount", "n").tables(keep_order=True))
+    assert [table.keys for table in tables] == [
+        keys[first : first + width] for first in range(0, len(keys), width)
+    ]
+    for table in tables:
+        assert rows_of(table.rows) == [
+            (*group, *(cells.get(key, "") for key in table.keys)) for group, cells in groups.items()
+        ]
+        assert not set(table.rows.inputFiles()) & set(long.inputFiles())
+    assert sum("amount#" in plan for plan in plans) == 1
+    if len(tables) > 1:
+        assert "PartitionFilters: [isnotnull(table_no" in physical_plan(tables[1].rows)
+
+
+def test_a_row_is_scattered_once_however_wide_it_is(spark):
+    keys = [f"key {number}" for number in range(3000)]
+    rows = [(n, "West", "day", key, n) for n, key in enumerate(keys) if n % 3 == 1]
+    wide = pivot(spark, rows, keys=keys, fill=None)
+    assert physical_plan(wide).count("flatten(") == 1
+    assert rows_of(wide) == [("West", "day", *(n if n % 3 == 1 else None for n in range(3000)))]
+
+
+def test_a_clash_in_a_later_table_is_refused_before_the_first(spark):
+    rows = frame(spark, LONG, [*STOCK, (9, "West", "day", "shift", 1)])
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        with pytest.raises(ValueError, match="'shift'.* named like group columns"):
+            next(Pivot.of(rows, GROUP, "item", "amount", "n").tables())
