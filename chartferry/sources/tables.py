@@ -19,14 +19,17 @@ Source = str | os.PathLike | Mapping[str, DataFrame | str]
 """A folder holding ``<table>.parquet``, or a DataFrame or catalog name for each table."""
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of one warehouse table.
+def read_table(
+    spark: SparkSession, source: Source, table: str, also: Iterable[str] = ()
+) -> DataFrame:
+    """The declared columns of one warehouse table, and those of ``also`` that it has.
 
     A column that the table lacks is left out instead of being read as null, so that a job which
     needs it fails and the others still run.
     """
-    found = {name.lower() for name in _found_schema(spark, source, table).names}
-    schema = StructType([field for field in declared_schema(table) if field.name in found])
+    found = {field.name.lower(): field for field in _found_schema(spark, source, table)}
+    declared = [field for field in declared_schema(table) if field.name in found]
+    schema = StructType([*declared, *(found[name] for name in also if name in found)])
     if isinstance(source, Mapping):
         return _named(spark, source[table]).select(*schema.names)
     return spark.read.schema(schema).parquet(table_path(source, table))
