@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.functions.text import quoted
+from chartferry.operators.running import HotKeys
 
 
 def list_values(
@@ -18,23 +19,43 @@ def list_values(
     *,
     order_by: Sequence[str] = (),
     flags: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per key, in which ``value`` lists the group's non-null values, repeats included.
 
     Values are ordered by ``order_by`` (nulls last) and then by themselves, so input order never
-    matters. A group without values gives ``''``. Copies are counted first and written out last:
-    a task holds one entry per distinct value of a group, however many rows the group has.
+    matters. A group without values gives ``''``.
+
+    Ordinary groups take one shuffle, for Spark's ``listagg``. That holds every row of a group, so
+    hot groups go another way: their copies are counted first and written out last, and a task holds
+    one entry per distinct value. Both ways give the same text.
 
     Args:
         flags: Boolean columns to keep, each true if it is true on any row of the group.
+        hot: The hot values of some or all keys, from a table that is cheaper to read than ``rows``.
     """
     any_flag = [F.max(flag).alias(flag) for flag in flags]
-    counted = rows.groupBy(*keys, *order_by, value).agg(F.count("*").alias("_copies"), *any_flag)
-    order = "".join(f"{column} IS NULL, {column}, " for column in order_by)
-    copies = f"{value} || repeat({quoted(separator)} || {value}, int(_copies) - 1)"
-    entries = F.collect_list(F.expr(f"struct({order}{value}, {copies} AS text)"))
-    listed = F.array_join(F.sort_array(entries)["text"], separator)
-    return counted.groupBy(*keys).agg(listed.alias(value), *any_flag)
+    order = ", ".join(f"{column} NULLS LAST" for column in [*order_by, value])
+    listed = f"coalesce(listagg({value}, {quoted(separator)}) WITHIN GROUP (ORDER BY {order}), '')"
+
+    def list_directly(ordinary: DataFrame) -> DataFrame:
+        return ordinary.groupBy(*keys).agg(F.expr(listed).alias(value), *any_flag)
+
+    def list_counted(crowded: DataFrame) -> DataFrame:
+        alike = crowded.groupBy(*keys, *order_by, value)
+        counted = alike.agg(F.count("*").alias("_copies"), *any_flag)
+        places = "".join(f"{column} IS NULL, {column}, " for column in order_by)
+        copies = f"{value} || repeat({quoted(separator)} || {value}, int(_copies) - 1)"
+        entries = F.collect_list(F.expr(f"struct({places}{value}, {copies} AS text)"))
+        written_out = F.array_join(F.sort_array(entries)["text"], separator)
+        return counted.groupBy(*keys).agg(written_out.alias(value), *any_flag)
+
+    if rows.isStreaming or not keys:
+        return list_counted(rows)
+    hot = hot or HotKeys.of(rows.select(*keys))
+    if not hot.hashes:
+        return list_directly(rows)
+    return list_directly(rows.where(~hot.test())).union(list_counted(rows.where(hot.test())))
 
 
 def list_distinct(

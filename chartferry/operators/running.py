@@ -66,6 +66,23 @@ def latest(value: Column) -> Fold:
     )
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of those values of some columns whose rows would overfill a task."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> HotKeys:
+        """Estimate them from a random draw of a table that has just the key columns."""
+        return cls(keys.columns, _size_up(keys.select(F.xxhash64(*keys.columns)))[0])
+
+    def test(self) -> Column:
+        """Whether a row has one of them; never null."""
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows that are walked key by key, in ascending order with nulls first.

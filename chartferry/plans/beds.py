@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartferry.functions.ordering import ascending
 from chartferry.operators.joins import join_null_safe
 from chartferry.operators.lists import list_values
+from chartferry.operators.running import HotKeys
 from chartferry.sources.tables import Source, read_setup_table, read_table
 
 # The six levels of a location, top down: each one's name in reports and its column.
@@ -92,6 +93,7 @@ def _attribute_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _attribute_lists(beds: DataFrame, names: DataFrame) -> DataFrame:
-    named = beds.withColumn("code", F.explode_outer("open_attributes")).join(names, "code", "left")
-    listed = list_values(named, list(LEVELS), "attribute_name", ", ")
+    links = beds.withColumn("code", F.explode_outer("open_attributes"))
+    named, hot = links.join(names, "code", "left"), HotKeys.of(links.select(*LEVELS))
+    listed = list_values(named, list(LEVELS), "attribute_name", ", ", hot=hot)
     return listed.withColumnRenamed("attribute_name", "location_attributes")

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
 from chartferry.operators.lists import list_values
 from chartferry.operators.rules import Rule, first_match
+from chartferry.operators.running import HotKeys
 from chartferry.plans.conversion.concept_map import CONCEPT, FIELD, GENERAL_MAP, ConceptMap
 from chartferry.plans.conversion.forms import RESULT_COLUMNS, FormTree, is_current
 from chartferry.plans.conversion.identifiers import is_real_patient, live_csns, live_mrns
 from chartferry.plans.conversion.rule_sets import EXAM_RULES, PRESCRIPTION_RULES
 from chartferry.settings import DEFAULTS, Settings
 from chartferry.sources.folders import Folder, output_folder
+from chartferry.sources.layout import DAY_COLUMNS, PreparedWarehouse, from_time, prepare_warehouse
 from chartferry.sources.tables import Source, read_table
 
 OPTICAL_RX_MAP = "optical_rx.csv"
@@ -65,10 +70,10 @@ class Conversion:
     ) -> Conversion:
         """The conversion of the warehouse's forms of the last ``days`` days, or of all."""
         return cls(
-            events=read_table(spark, source, "clinical_event"),
+            events=read_table(spark, source, "clinical_event", also=DAY_COLUMNS.values()),
             people=read_table(spark, source, "person"),
             visit_aliases=read_table(spark, source, "encntr_alias"),
-            concept_map=ConceptMap.load(spark, source, map_file),
+            concept_map=ConceptMap.load(spark, source, map_file, settings=settings),
             rules=rules,
             since=None if days is None else settings.days_from_today(-days),
             settings=settings,
@@ -76,8 +81,8 @@ class Conversion:
 
     def tree(self) -> FormTree:
         """The current events that the map can use. Every test here runs in the table scans."""
-        tree = FormTree.of(self.events.where(is_current(self.settings)))
-        return self.concept_map.narrow(tree if self.since is None else tree.since(self.since))
+        tree = FormTree.of(self._current_events)
+        return self.concept_map.narrow(tree.with_forms(FormTree.of(self._recent_events).forms))
 
     def identify(self, forms: DataFrame) -> DataFrame:
         """The forms of real patients, once per live ``mrn`` and live ``csn``."""
@@ -104,22 +109,50 @@ class Conversion:
         """
         return self.translate(self.results(tree))
 
+    def merge(
+        self, extract: DataFrame, within: Sequence[str] = (), flags: Sequence[str] = ()
+    ) -> DataFrame:
+        """As :func:`merge_values`, without computing the extract twice to find hot records."""
+        return merge_values(extract, within, flags, self._hot_records)
+
     def values(self) -> DataFrame:
         """The converted table: one merged value per record and concept."""
-        return merge_values(self.extract())
+        in_session = inheritable_thread_target(self.events.sparkSession)
+        with ThreadPoolExecutor(1) as meanwhile:
+            hot = meanwhile.submit(in_session(lambda: self._hot_records))
+            return merge_values(self.extract(), hot=hot.result())
+
+    @cached_property
+    def _hot_records(self) -> HotKeys:
+        """A form is signed with its results, so a hot record shows as a common signing time."""
+        return HotKeys.of(self._recent_events.selectExpr("verified_dt_tm AS result_datetime"))
+
+    @cached_property
+    def _current_events(self) -> DataFrame:
+        unexpired = from_time(self.events, "valid_until_dt_tm", self.settings.today)
+        return unexpired.where(is_current(self.settings))
+
+    @cached_property
+    def _recent_events(self) -> DataFrame:
+        events = self._current_events
+        return events if self.since is None else from_time(events, "event_end_dt_tm", self.since)
 
 
 def merge_values(
-    extract: DataFrame, within: Sequence[str] = (), flags: Sequence[str] = ()
+    extract: DataFrame,
+    within: Sequence[str] = (),
+    flags: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join the values that feed one concept of one record, in the order of their titles.
 
     Args:
         within: Further columns across which values never merge.
         flags: Boolean columns to keep, each true if it is true for any merged value.
+        hot: The records with very many values, if they are known; see ``list_values``.
     """
-    keys = [*within, *VALUE_KEY]
-    return list_values(extract, keys, VALUE, VALUE_SEPARATOR, order_by=["result_text"], flags=flags)
+    keys, order = [*within, *VALUE_KEY], ["result_text"]
+    return list_values(extract, keys, VALUE, VALUE_SEPARATOR, order_by=order, flags=flags, hot=hot)
 
 
 def run_conversion(
@@ -184,6 +217,28 @@ def convert_forms_year(
     return run_conversion(conversion, out_dir, results)
 
 
+def prepared_conversions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: Settings = DEFAULTS,
+    out_dir: Folder | None = None,
+) -> DataFrame:
+    """Lay the warehouse out once, in ``out_dir/prepared``, and run three conversions on that copy.
+
+    Returns:
+        The converted values, each with the name of its ``conversion``.
+    """
+    folder = output_folder(spark, out_dir, "conversions")
+    prepare_warehouse(spark, source, settings=settings, out_dir=f"{folder}/prepared")
+    prepared = PreparedWarehouse(spark, f"{folder}/prepared", rest=source)
+    converted = []
+    for job in (convert_exam, convert_optical_rx, convert_forms_year):
+        values = job(spark, prepared, settings=settings, out_dir=f"{folder}/{job.__name__}")
+        converted.append(values.select(F.lit(job.__name__).alias("conversion"), "*"))
+    return reduce(DataFrame.union, converted)
+
+
 def conversion_extract(
     spark: SparkSession,
     source: Source,

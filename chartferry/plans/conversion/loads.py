@@ -114,7 +114,7 @@ class Backfill:
         return literal_table(self._spark, [], self._values(results).schema)
 
     def _values(self, results: DataFrame) -> DataFrame:
-        return merge_values(self.conversion.translate(results), within=["form_month"])
+        return self.conversion.merge(self.conversion.translate(results), within=["form_month"])
 
 
 def conversion_backfill_restart(

@@ -17,7 +17,7 @@ from chartferry.plans.conversion.concept_map import (
     REVISED_MAP,
     ConceptMap,
 )
-from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion, merge_values
+from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion
 from chartferry.plans.conversion.forms import current_forms
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.plans.conversion.wide import wide_column_name
@@ -37,7 +37,7 @@ def concept_map_audit(
 
     Two lines clash if they name different concepts that would share one wide column.
     """
-    concept_map = ConceptMap.load(spark, source, map_file)
+    concept_map = ConceptMap.load(spark, source, map_file, settings=settings)
     entries = concept_map.entries.withColumn("pivot_column", wide_column_name())
     mapping = ["file_name", *FIELD, *CONCEPT]
     first_lines = entries.groupBy(*mapping).agg(F.min("line_no").alias("first_line"))
@@ -85,7 +85,8 @@ def code_usage_profile(
     )
     codes = materialize(codes, "code-usage")
     all_uses = codes.select(F.sum("usage_count")).scalar()
-    in_map = ConceptMap.load(spark, source, map_file).entries.select("event_cd", "usable")
+    entries = ConceptMap.load(spark, source, map_file, settings=settings).entries
+    in_map = entries.select("event_cd", "usable")
     return codes.join(in_map.distinct(), "event_cd", "left").select(
         "event_cd",
         "event_name",
@@ -108,7 +109,7 @@ def unmapped_results(
 
     The reason is ``other_section`` or ``other_form`` if the map knows the code somewhere else.
     """
-    concept_map = ConceptMap.load(spark, source, map_file)
+    concept_map = ConceptMap.load(spark, source, map_file, settings=settings)
     recent = current_forms(spark, source, settings).since(settings.days_from_today(-days))
     dropped = (
         recent.flatten()
@@ -140,7 +141,7 @@ def catalog_map_coverage(
 ) -> DataFrame:
     """For every field: is it on a form in effect, is it mapped, and how often was it charted?"""
     catalog = fields_in_effect(spark, source, settings).withColumnRenamed("section", "section_name")
-    entries = ConceptMap.load(spark, source, map_file).entries
+    entries = ConceptMap.load(spark, source, map_file, settings=settings).entries
     results = current_forms(spark, source, settings).flatten()
     return (
         catalog.selectExpr(*FIELD, "'catalog' AS origin")
@@ -167,8 +168,9 @@ def map_revision_impact(
 ) -> DataFrame:
     """Count, per concept, the converted values that a revised map would add, remove or change."""
     present = Conversion.open(spark, source, map_file, days, settings)
-    both = ConceptMap.load(spark, source, map_file, revised_file)
-    editions = {False: present.concept_map, True: ConceptMap.load(spark, source, revised_file)}
+    both = ConceptMap.load(spark, source, map_file, revised_file, settings=settings)
+    revised = ConceptMap.load(spark, source, revised_file, settings=settings)
+    editions = {False: present.concept_map, True: revised}
     old_targets, new_targets = (
         edition.entries.select(*FIELD, *CONCEPT, F.lit(is_revised).alias("revised"))
         for is_revised, edition in editions.items()
@@ -180,7 +182,7 @@ def map_revision_impact(
     counts = {"added": old.isNull(), "removed": new.isNull()}
     counts |= {"changed": old != new, "unchanged": old == new}
     return (
-        merge_values(extract, within=["revised"])
+        present.merge(extract, within=["revised"])
         .groupBy(*VALUE_KEY)
         .agg(
             F.max(F.when(~F.col("revised"), F.col(VALUE))).alias("old"),

@@ -12,7 +12,7 @@ from chartferry.operators.joins import join_null_safe
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.operators.rules import Rule, first_match
 from chartferry.plans.conversion.concept_map import CONCEPT, GENERAL_MAP
-from chartferry.plans.conversion.convert import RECORD, VALUE, VALUE_KEY, Conversion, merge_values
+from chartferry.plans.conversion.convert import RECORD, VALUE, VALUE_KEY, Conversion
 from chartferry.plans.conversion.rule_sets import (
     EXAM_RULES,
     PRESCRIPTION_RULES,
@@ -42,9 +42,10 @@ def target_format_validation(
     counts per concept, with one invalid value as an example.
     """
     folder = output_folder(spark, out_dir, "format-check")
-    extract = Conversion.open(spark, source, map_file, days, settings, EXAM_RULES).extract()
-    flagged = extract.withColumn("checked", F.col("target_format").eqNullSafe(FLAG_FORMAT))
-    values = materialize(merge_values(flagged, flags=["checked"]), "format-check")
+    conversion = Conversion.open(spark, source, map_file, days, settings, EXAM_RULES)
+    is_flag = F.col("target_format").eqNullSafe(FLAG_FORMAT)
+    flagged = conversion.extract().withColumn("checked", is_flag)
+    values = materialize(conversion.merge(flagged, flags=["checked"]), "format-check")
     invalid = F.col("checked") & ~F.col(VALUE).isin("0", "1")
     write_table(values.where(~invalid).drop("checked"), f"{folder}/import")
     write_table(values.where(invalid).drop("checked"), f"{folder}/quarantine")
