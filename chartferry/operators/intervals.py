@@ -34,7 +34,7 @@ def flag_covered(
 ) -> DataFrame:
     """Add a column that says whether any period of the fact's key holds the fact's time."""
     openings = periods.dropna(subset=[key, start]).groupBy(key, F.col(start).alias(at))
-    openings = openings.agg(F.max(_reach(end)).alias("_reach"))
+    openings = openings.agg(F.max(reach(end)).alias("_reach"))
     walked = _facts_after(openings, facts, key, at, _cover=highest(F.col("_reach")))
     covered = F.col("_cover.endless") | (F.col("_cover.until") > F.col(at))
     return walked.select(*facts.columns, F.coalesce(covered, F.lit(False)).alias(name))
@@ -79,8 +79,8 @@ def uncovered_periods(periods: DataFrame, key: str, *, start: str, end: str) ->
 
     Periods that overlap or touch leave no gap. Empty and backward ones cover nothing.
     """
-    proper = _proper(periods, key, start, end)
-    openings = proper.groupBy(key, start).agg(F.max(_reach(end)).alias("_reach"))
+    proper = proper_periods(periods, key, start, end)
+    openings = proper.groupBy(key, start).agg(F.max(reach(end)).alias("_reach"))
     return (
         OrderedRows.of(openings, [key], [start], like=proper)
         .with_preceding(_cover=highest(F.col("_reach")))
@@ -96,22 +96,23 @@ def overlapping_periods(periods: DataFrame, key: str, *, start: str, end: str) -
     ``overlap_end`` is when that overlap ends; null if it never does. Of periods that start
     together, the first by the remaining columns counts as the earlier one.
     """
-    proper = _proper(periods, key, start, end)
+    proper = proper_periods(periods, key, start, end)
     order = [start, *(name for name in periods.columns if name not in (key, start))]
     return (
         OrderedRows.of(proper.distinct(), [key], order, like=proper)
-        .with_preceding(_cover=highest(_reach(end)))
+        .with_preceding(_cover=highest(reach(end)))
         .rows()
         .where(f"_cover.endless OR _cover.until > {start}")
         .select(*periods.columns, F.least("_cover.until", end).alias("overlap_end"))
     )
 
 
-def _proper(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def proper_periods(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The periods that have a key and a start, and are neither empty nor backward."""
     return periods.dropna(subset=[key, start]).where(f"{end} IS NULL OR {end} > {start}")
 
 
-def _reach(end: str) -> Column:
+def reach(end: str) -> Column:
     """How far a period reaches, comparable so that an open one reaches furthest."""
     return F.struct(F.isnull(end).alias("endless"), F.col(end).alias("until"))
 

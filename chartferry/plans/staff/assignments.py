@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.ordering import ascending, descending
-from chartferry.operators.intervals import count_in_periods, overlapping_periods, uncovered_periods
+from chartferry.operators.intervals import (
+    count_in_periods,
+    join_as_of,
+    overlapping_periods,
+    uncovered_periods,
+)
+from chartferry.operators.joins import join_summary
 from chartferry.operators.ranking import RANK, top_per_key
+from chartferry.operators.timelines import leader_timeline
+from chartferry.plans.staff.directory import staff_directory
 from chartferry.plans.staff.records import account_holders, chart_aliases, distinct_sessions
 from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.folders import Folder, output_folder, scratch_scope, write_table
 from chartferry.sources.stored import rows_with_keys
 from chartferry.sources.tables import Source, read_table
 
 START = "assignment_start_dttm"
 END = "assignment_end_dttm"
+POSITION = "care_position_name"
 
 _ACCOUNT_COLUMNS = (
     "ccmp_id",
@@ -97,3 +107,45 @@ def assignment_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     claims = read_table(spark, source, "personnel_assignment")
     return overlapping_periods(claims, "personnel_id", start=START, end=END)
+
+
+def position_holder_timeline(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: Settings = DEFAULTS,
+    out_dir: Folder | None = None,
+) -> DataFrame:
+    """Store, per care position, who its latest claimant was at any moment and how many held it.
+
+    ``out_dir/timeline`` is replaced; ask it with :func:`position_holders_at`. An earlier claim
+    leads again once later ones end. Staff whom the directory lacks count, but have no name.
+
+    Returns:
+        The position, ``held_from``, ``held_until`` (excluded; null if endless), ``holder_count``,
+        and the claimant's ``personnel_id``, ``name_full_formatted`` and ``extension``.
+    """
+    path = f"{output_folder(spark, out_dir, 'positions')}/timeline"
+    claims = read_table(spark, source, "personnel_assignment")
+    contact = ["name_full_formatted", "extension"]
+    staff = staff_directory(spark, source, settings=settings).select("personnel_id", *contact)
+    with scratch_scope():
+        periods = leader_timeline(claims, POSITION, holder="personnel_id", start=START, end=END)
+        named = join_summary(periods, staff, "personnel_id").select(*periods.columns, *contact)
+        return write_table(named, path)
+
+
+def position_holders_at(questions: DataFrame, out_dir: Folder, at: str = "moment") -> DataFrame:
+    """Add to each ``care_position_name`` and time its period, from the stored timeline alone.
+
+    Where nobody held the position, ``holder_count`` is 0 and the other new columns are null.
+    """
+    spark = questions.sparkSession
+    timeline = spark.read.parquet(f"{output_folder(spark, out_dir, 'positions')}/timeline")
+    periods = rows_with_keys(timeline, questions, [POSITION]).select(
+        POSITION, "held_from", F.struct(*timeline.drop(POSITION).columns).alias("_period")
+    )
+    begun = join_as_of(questions, periods, POSITION, at=at, since="held_from")
+    has_ended = F.col("_period.held_until") <= F.col(at)
+    running = begun.withColumn("_period", F.when(has_ended, None).otherwise(F.col("_period")))
+    return running.select(*questions.columns, "_period.*").fillna(0, "holder_count")
