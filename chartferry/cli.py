@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, run the nightly set, or pivot a CSV file."""
+"""The command line: list the jobs, run one, run the nightly set, or load or pivot a CSV file."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ from chartferry.plans.conversion.convert import RECORD, VALUE
 from chartferry.plans.conversion.wide import pivot_csv
 from chartferry.plans.nightly import NIGHTLY_JOBS, nightly_run
 from chartferry.settings import DEFAULTS, Settings
+from chartferry.sources.csv_loads import load_csv
 from chartferry.sources.csv_text import write_csv
 from chartferry.sources.folders import write_table
+from chartferry.sources.layout import PreparedWarehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,7 +40,10 @@ def _run(arguments: argparse.Namespace) -> None:
     job = getattr(jobs, arguments.job)
     options = dict(_option(job, assignment) for assignment in arguments.set)
     folder = f"{arguments.output}/{arguments.job}"
-    rows = call_job(job, _session(), arguments.input, _settings(arguments), folder, **options)
+    source = arguments.input
+    if arguments.prepared:
+        source = PreparedWarehouse(_session(), arguments.prepared, rest=source)
+    rows = call_job(job, _session(), source, _settings(arguments), folder, **options)
     write = write_csv if arguments.format == "csv" else write_table
     write(rows, f"{folder}/rows")
 
@@ -56,7 +61,12 @@ def _nightly(arguments: argparse.Namespace) -> None:
 
 def _pivot(arguments: argparse.Namespace) -> None:
     columns = arguments.group_by, arguments.key, arguments.value
-    pivot_csv(_session(), arguments.input, f"{arguments.output}/wide", *columns)
+    wide, quarantine = f"{arguments.output}/wide", f"{arguments.output}/quarantine"
+    pivot_csv(_session(), arguments.input, wide, *columns, quarantine)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    load_csv(_session(), arguments.input, out_dir=arguments.output)
 
 
 def _option(job: Callable, assignment: str) -> tuple[str, object]:
@@ -73,7 +83,8 @@ def _option(job: Callable, assignment: str) -> tuple[str, object]:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    return Settings(arguments.as_of, arguments.mrn_pool, arguments.username_issuer)
+    site = arguments.mrn_pool, arguments.username_issuer, arguments.multi_line_maps
+    return Settings(arguments.as_of, *site)
 
 
 def _session() -> SparkSession:
@@ -90,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     site.add_argument("--mrn-pool", type=int, default=DEFAULTS.mrn_pool)
     site.add_argument("--username-issuer", default=DEFAULTS.username_issuer)
+    site.add_argument(
+        "--multi-line-maps", action="store_true", help="let quoted map fields hold line breaks"
+    )
 
     parser = argparse.ArgumentParser(prog="chartferry", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -101,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    run.add_argument("--prepared", help="the output folder of an earlier prepare_warehouse")
     run.set_defaults(command=_run)
 
     nightly = commands.add_parser("nightly", parents=[folders, site], help="run the nightly jobs")
@@ -112,4 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     pivot.add_argument("--key", default="pivot_column")
     pivot.add_argument("--value", default=VALUE)
     pivot.set_defaults(command=_pivot)
+
+    load = commands.add_parser("load", parents=[folders], help="load a CSV file by its header")
+    load.set_defaults(command=_load)
     return parser

@@ -28,9 +28,10 @@ from chartferry.plans.conversion.convert import (
     convert_forms_year,
     convert_optical_rx,
     exam_value_rules,
+    prepared_conversions,
     prescription_value_rules,
 )
-from chartferry.plans.conversion.forms import chart_as_of, form_results_flatten
+from chartferry.plans.conversion.forms import chart_as_of, form_results_flatten, late_form_results
 from chartferry.plans.conversion.loads import (
     conversion_backfill_restart,
     conversion_incremental_merge,
@@ -50,7 +51,7 @@ from chartferry.plans.conversion.map_checks import (
     unmapped_results,
 )
 from chartferry.plans.conversion.prescriptions import prescription_register
-from chartferry.plans.conversion.release import conversion_release
+from chartferry.plans.conversion.release import conversion_release, release_control_totals
 from chartferry.plans.conversion.value_checks import (
     conversion_review_sample,
     exam_flag_rates,
@@ -60,6 +61,7 @@ from chartferry.plans.conversion.value_checks import (
     value_rule_usage,
 )
 from chartferry.plans.conversion.wide import (
+    conversion_import_package,
     conversion_wide_export,
     convert_exam_prepivot,
     pivot_conditional,
@@ -67,7 +69,7 @@ from chartferry.plans.conversion.wide import (
     pivot_static,
 )
 from chartferry.plans.events.archive import chart_archive
-from chartferry.plans.events.exports import csv_write_read, pivot_dynamic
+from chartferry.plans.events.exports import csv_write_read, pivot_column_directory, pivot_dynamic
 from chartferry.plans.events.ingest import event_ingest_validate, event_merge_latest
 from chartferry.plans.events.profiles import (
     approx_arrival_delay,
@@ -85,6 +87,7 @@ from chartferry.plans.staff.assignments import (
     assignment_overlaps,
     assignment_session_counts,
     position_coverage_gaps,
+    position_holder_timeline,
     staff_claimed_roles,
 )
 from chartferry.plans.staff.directory import (
@@ -112,6 +115,7 @@ from chartferry.plans.staff.usage import (
     staff_session_counts,
     staff_single_session,
 )
+from chartferry.sources.layout import prepare_warehouse
 from chartferry.streaming.admissions import stream_preadmit_worklist
 from chartferry.streaming.events import stream_conversion, stream_event_ingest
 from chartferry.streaming.staff import (

@@ -143,3 +143,9 @@ def rows_scanned(spark, result):
         query.collect()
     scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.longMetric("numOutputRows").value()
+
+
+def files_scanned(spark, table, query):
+    """From how many of a Parquet table's files the scan of ``query(table)`` yields any row."""
+    files = (spark.read.schema(table.schema).parquet(path) for path in table.inputFiles())
+    return sum(rows_scanned(spark, query(file)) > 0 for file in files)
