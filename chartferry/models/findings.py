@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +22,19 @@ BLANKS = ("", "null", r"\n", "n/a")
 PRESCRIPTION_TITLES = r"\A(?:vision )?correct"
 
 # Words that say how much, where or since when, or only join others, but not what was found.
+DEGREES = "trace minimal slight faint mild moderate marked severe dense small large very".split()
 QUALIFIERS = """
-    trace minimal slight faint mild moderate marked severe dense small large very
     nasal temporal superior inferior central peripheral upper lower above below near side
     right left both eye od os ou o clock mm
-    new old stable unchanged fading improving resolving worsening noted seen present see note
-    a an any at in is of on the to was""".split()
+    area sign signs evidence fully further interval significant
+    new old stable unchanged fading improving resolving noted seen present see note longer still
+    a an any at for in is are non of on the to was yet""".split()
+# Words for the course of a finding. To deny one of them is not to deny the finding.
+COURSES = """
+    change changes improvement progression worsening increase decrease growth healing
+    better worse larger smaller""".split()
 NEGATIONS = ("no", "not", "without")
-# Words that deny what stands before them.
+# Words that deny what they stand next to.
 DENIALS = ("absent", "resolved")
 NORMAL_WORDS = ("normal", "wnl", "unremarkable", "nad", "none", "negative")
 
@@ -46,13 +54,30 @@ SYNONYMS = {
 
 NOT_ASSESSED = "not assessed"
 UNSPECIFIED = "unspecified"
+NEEDS_REVIEW = "needs review"
 
 # A word that scores less than this, of at most 2, only ever describes other words.
 _LEAST_HEAD_SCORE = 0.5
-_CLAUSE_BREAK = rf"[,;.()\n]|\b(?:and|with|but|plus)\b|(?=\b(?:{'|'.join(NEGATIONS)})\b)"
-_PLACE = r"(?<=\S) (?:at|in|on|near|over|under|along|around|from|since|after|due to) .*"
+# Other ways of denying, or of seeming to, each with the plain word that is read instead.
+_REWORDINGS = {
+    r"\b(?:not|no longer) (?:seen|present|noted|found|visible)\b": "absent",
+    r"\b(?:negative for|free of|absence of|neither|not an?|not(?= \S+ n?or\b))\b": "no",
+    r"\b(?:not(?: \S+)?|almost|half|(?!full|complete|total)\w+ly) resolved\b": "resolving",
+    r"\bwithin normal limits\b": "normal",
+}
+# A negation reaches forward to the end of its scope at most. A scope is a list of items.
+_SCOPE_BREAK = (
+    r"[;.()\n]|\b(?:with|but|plus|otherwise|except|however|though|apart from)\b"
+    r"|(?=\b(?:no|without)\b)"
+)
+_ITEM_BREAK = r",|\band\b"
+_ALTERNATIVE = r"\bn?or\b|/"
+_NEGATED = rf"\A(?:no|without)\b(?!(?: significant| further| interval)? (?:{'|'.join(COURSES)})\b)"
+_NOT_WORD = r"\bnot(?: yet)? (\p{L}+)"
+_PLACE = r"(?<=\S) (?:at|in|of|on|near|over|under|along|around|from|since|after|due to) "
 _ADVERB = r"\b\p{L}{3,}[^a\W]ly\b"
 _PHRASE = ["field", "phrase_id"]
+_MANNER = ("is_denied", "is_firm", "is_doubtful")
 
 
 def finding_phrase_groups(
@@ -61,27 +86,37 @@ def finding_phrase_groups(
     """Put every distinct abnormal text of each free-text field into groups of like meaning.
 
     A field is a title, whatever its case and padding, whose values are mostly words. A text is read
-    clause by clause. Each clause names one finding, and a negation holds only within its clause.
-    Which word names the finding is learned from all texts: it is the one that most often ends a
-    clause or stands alone. So ``corneal ulcer`` and ``corneal scar`` differ without a word list.
-    Normal entries are left out.
+    clause by clause, and each clause names one finding. Which word names it is learned from all
+    texts: the one that most often ends a clause or stands alone. So ``corneal ulcer`` and ``corneal
+    scar`` differ without a word list.
+
+    "No" denies what follows it, through a list that "or" closes and up to a preposition. "Not"
+    denies one word, and "absent" or "resolved" their own clause. A text is left out as normal only
+    if it mentions nothing else. One that cannot be read with confidence is marked for review, and
+    forms a group of that name if it has no other.
 
     Returns:
         One row per ``result_text`` (the field's usual spelling) and ``result_val``, with its
         ``result_count``; ``findings``, all its groups, those affirmed first; ``finding_group``, the
-        first of them; and that group's ``typical_phrase`` and ``group_count`` of mentions.
+        first of them; that group's ``typical_phrase`` and ``group_count`` of mentions; and
+        ``needs_review``.
     """
     phrases = materialize(_free_text_phrases(spark, source, settings), "finding-phrases")
     clauses = materialize(_clauses(phrases), "finding-clauses")
     ranked = F.sort_array(F.collect_list(F.struct("precedence", "clause", "finding")))["finding"]
     by_phrase = _name_findings(clauses).groupBy(*_PHRASE)
     named = by_phrase.agg(F.array_distinct(ranked).alias("findings"))
-    normal = clauses.groupBy(*_PHRASE).agg(F.bool_or("is_normal").alias("says_normal"))
+    remarks = clauses.groupBy(*_PHRASE).agg(
+        F.expr("bool_or(is_normal) AND max(size(terms)) = 0").alias("only_normal"),
+        F.expr("bool_or(is_doubtful AND size(terms) > 0)").alias("needs_review"),
+    )
+    unnamed = F.when(F.col("needs_review"), NEEDS_REVIEW).otherwise(UNSPECIFIED)
     grouped = (
         phrases.join(named, _PHRASE, "left")
-        .join(normal, _PHRASE, "left")
-        .where("findings IS NOT NULL OR says_normal IS NOT TRUE")
-        .withColumn("findings", F.coalesce("findings", F.array(F.lit(UNSPECIFIED))))
+        .join(remarks, _PHRASE, "left")
+        .fillna(False, ["only_normal", "needs_review"])
+        .where("findings IS NOT NULL OR NOT only_normal")
+        .withColumn("findings", F.coalesce("findings", F.array(unnamed)))
     )
     grouped = materialize(grouped, "finding-groups")
 
@@ -102,6 +137,7 @@ def finding_phrase_groups(
         "typical_phrase",
         "group_count",
         "findings",
+        "needs_review",
     )
 
 
@@ -131,28 +167,94 @@ def _free_text_phrases(spark: SparkSession, source: Source, settings: Settings)
     return join_summary(phrases, fields, "field", "inner")
 
 
+def _items(phrases: DataFrame) -> DataFrame:
+    """One row per item of each scope's list, with what the rest of its phrase says about it."""
+    plain = F.regexp_replace(F.lower("result_val"), r"[ \t-]+", " ")
+    for pattern, word in _REWORDINGS.items():
+        plain = F.regexp_replace(plain, pattern, word)
+    split = phrases.select(*_PHRASE, _parts(plain, _SCOPE_BREAK).alias("scopes"))
+    scopes = split.withColumn("obstacle_scope", _first("scopes", _any_of(OBSTACLES))).select(
+        *_PHRASE, "obstacle_scope", F.posexplode("scopes").alias("scope_no", "scope")
+    )
+    graded = rf"\A\d|{_any_of(DEGREES)}"
+    is_new_statement = F.transform("items", lambda item, place: (place > 0) & item.rlike(graded))
+    about_scope = {
+        "is_negated": F.col("scope").rlike(_NEGATED),
+        "ends_denied": F.col("scope").rlike(_any_of(DENIALS) + r"\z"),
+        "last_listed": _first("items", _ALTERNATIVE),
+        "first_graded": F.nullif(F.array_position(is_new_statement, True), F.lit(0)) - 1,
+        "obstacle_item": _first("items", _any_of(OBSTACLES)),
+    }
+    lists = scopes.withColumn("items", _parts(F.col("scope"), _ITEM_BREAK)).withColumns(about_scope)
+    items = lists.select(
+        *scopes.drop("scope").columns, *about_scope, F.posexplode("items").alias("item_no", "text")
+    )
+    in_reach = "(item_no >= first_graded) IS NOT TRUE"
+    return items.selectExpr(
+        *_PHRASE,
+        "scope_no",
+        "item_no",
+        "text",
+        f"is_negated AND {in_reach} AND item_no <= nvl(last_listed, 0) AS under_negation",
+        f"{in_reach} AND (is_negated AND last_listed IS NULL OR ends_denied) AS maybe_denied",
+        "(scope_no > obstacle_scope OR item_no >= obstacle_item) IS TRUE AS may_be_excuse",
+    )
+
+
 def _clauses(phrases: DataFrame) -> DataFrame:
-    """One row per thing that a phrase mentions: its ``terms``, and how its clause speaks of it."""
-    plain = F.regexp_replace(F.lower("result_val"), r"not (?:seen|present|noted|found)", DENIALS[0])
-    # "Not improving" and the like tell the course of a finding; they deny nothing.
-    plain = F.regexp_replace(plain, r"\bnot \p{L}+ing\b[^,;.]*", "")
-    split = phrases.select(*_PHRASE, _split_clauses(plain).alias("clauses"))
-    obstacles = F.transform("clauses", lambda clause: _mentions(clause, OBSTACLES))
-    clauses = split.withColumn("obstacle_at", F.array_position(obstacles, True) - 1).select(
-        *_PHRASE, "obstacle_at", F.posexplode_outer("clauses").alias("number", "text")
-    )
-    text = F.col("text")
-    normal_clauses = _split_clauses(F.lit(", ".join(NORMAL_PHRASES.values()).lower()))
-    is_normal = _mentions(text, NORMAL_WORDS) | F.array_contains(normal_clauses, text)
-    things = F.split(F.regexp_replace(text, _PLACE, ""), r"\bn?or\b|/")
-    return clauses.select("*", F.posexplode(things).alias("place", "thing")).select(
+    """One row per thing that a phrase mentions: its ``terms``, and how the phrase speaks of it.
+
+    A mention ``is_firm`` if its wording alone makes it a finding. Others, such as a place or what
+    is called normal, are findings only if other texts show their word to name one.
+    """
+    text, rest = F.col("text"), F.col("rest")
+    normal_text = ", ".join(NORMAL_PHRASES.values()).lower()
+    normal_items = map(str.strip, re.split(f"{_SCOPE_BREAK}|{_ITEM_BREAK}", normal_text))
+    halves = F.split(rest, _PLACE, 2)
+    items = _items(phrases).withColumn("rest", F.regexp_replace(text, _NOT_WORD, ""))
+    items = items.withColumns(
+        {
+            "subject": halves[0],
+            "place": F.coalesce(F.get(halves, 1), F.lit("")),
+            "is_stock": text.isin(*normal_items, *DENIALS),
+            "says_normal": rest.rlike(_any_of(NORMAL_WORDS)),
+        }
+    )
+    says_normal, denial = F.col("says_normal"), _any_of(DENIALS)
+    denied = F.col("under_negation") | F.col("subject").rlike(denial)
+    denied |= rest.rlike(_any_of([*DENIALS, "negative", "none"]) + r"\z")
+    # In "gram negative ulcer" and "normal tension glaucoma" it is not the last word that is normal.
+    modifies = rest.rlike(rf"\S negative \S|{_any_of(NORMAL_WORDS)} \S+ \S")
+    firm = (~says_normal | modifies) & ~F.col("may_be_excuse")
+    doubtful = says_normal | F.col("maybe_denied") & ~denied
+    # In "no sign of ulcer" the subject names nothing, and the place takes its part.
+    stands_in = F.size(_terms(F.col("subject"))) == 0
+
+    def things(part: Column | str, *manner: Column) -> Column:
+        fields = [value.alias(name) for name, value in zip(_MANNER, manner)]
+        alternatives = F.split(part, _ALTERNATIVE)
+        return F.transform(alternatives, lambda thing: F.struct(thing.alias("thing"), *fields))
+
+    # What has resolved was a finding, wherever in the clause it stands.
+    is_over = F.col("place").rlike(denial)
+    place_denied, place_firm = stands_in & denied | is_over, (stands_in | is_over & ~denied) & firm
+    mentions = F.concat(
+        things("subject", denied, firm, doubtful),
+        things("place", place_denied, place_firm, doubtful | denied & ~stands_in),
+        things(F.regexp_extract(text, _NOT_WORD, 1), F.lit(True), F.lit(False), F.lit(False)),
+    )
+    clauses = items.select("*", F.posexplode(mentions).alias("thing_no", "mention"))
+    # The parts and qualities that the normal phrases and the field's title name can be normal.
+    sound_parts = _terms(F.concat_ws(" ", F.lit(normal_text), "field"))
+    terms = _terms(F.col("mention.thing"))
+    terms = F.when(says_normal, F.array_except(terms, sound_parts)).otherwise(terms)
+    return clauses.where("thing_no = 0 OR mention.thing != ''").select(
         *_PHRASE,
-        F.struct("number", "place").alias("clause"),
-        _terms("thing").alias("terms"),
-        _mentions(text, NEGATIONS + DENIALS).alias("is_denied"),
-        ((is_normal & ~text.startswith("not ")) | text.isin(*DENIALS)).alias("is_normal"),
-        _mentions(text, OBSTACLES).alias("is_obstacle"),
-        F.expr("obstacle_at BETWEEN 0 AND number").alias("may_be_excuse"),
+        F.struct("scope_no", "item_no", "thing_no").alias("clause"),
+        F.when(F.col("is_stock"), F.array()).otherwise(terms).alias("terms"),
+        *(f"mention.{name}" for name in _MANNER),
+        (F.col("is_stock") | says_normal & ~F.col("under_negation")).alias("is_normal"),
+        text.rlike(_any_of(OBSTACLES)).alias("is_obstacle"),
     )
 
 
@@ -161,11 +263,11 @@ def _name_findings(clauses: DataFrame) -> DataFrame:
 
     What follows "unable" is mostly the reason. It counts only if charted as a finding elsewhere.
     """
-    mentions = clauses.where("NOT is_normal AND NOT is_obstacle").select(
+    mentions = clauses.where("NOT is_obstacle").select(
         "*", F.posexplode("terms").alias("position", "term")
     )
     is_head = "int(position = size(terms) - 1) + int(size(terms) = 1)"
-    evidence = mentions.where("NOT may_be_excuse").groupBy("term")
+    evidence = mentions.where("is_firm").groupBy("term")
     heads = evidence.agg(F.expr(f"avg({is_head})").alias("score"))
     best = (
         join_summary(mentions, heads.where(F.col("score") >= _LEAST_HEAD_SCORE), "term", "inner")
@@ -182,19 +284,26 @@ def _name_findings(clauses: DataFrame) -> DataFrame:
     return found.union(hindered.select(*_PHRASE, "clause", F.lit(NOT_ASSESSED), F.lit(1)))
 
 
-def _split_clauses(text: Column) -> Column:
-    return F.array_remove(F.transform(F.split(text, _CLAUSE_BREAK), lambda part: F.trim(part)), "")
+def _parts(text: Column, pattern: str) -> Column:
+    return F.array_remove(F.transform(F.split(text, pattern), lambda part: F.trim(part)), "")
+
+
+def _first(texts: str, pattern: str) -> Column:
+    """The place, from 0, of the first text that holds the pattern; null if none does."""
+    matches = F.transform(texts, lambda text: text.rlike(pattern))
+    return F.nullif(F.array_position(matches, True), F.lit(0)) - 1
 
 
-def _mentions(text: Column, any_of: tuple[str, ...]) -> Column:
-    return text.rlike(rf"\b(?:{'|'.join(any_of)})\b")
+def _any_of(some_words: Sequence[str]) -> str:
+    return rf"\b(?:{'|'.join(some_words)})\b"
 
 
-def _terms(text: str) -> Column:
+def _terms(text: Column) -> Column:
     """The text's distinct words that may name a finding, singular and in their usual form."""
     pairs = (quoted(other, usual) for usual, others in SYNONYMS.items() for other in others)
     usual_form = F.expr(f"map({', '.join(pairs)})")
-    ignored = F.expr(f"array({quoted(*QUALIFIERS, *NEGATIONS, *DENIALS)})")
+    listed = quoted(*DEGREES, *QUALIFIERS, *COURSES, *NEGATIONS, *DENIALS, *NORMAL_WORDS)
+    ignored = F.expr(f"array({listed})")
     content = F.array_except(words(F.regexp_replace(text, _ADVERB, "")), ignored)
     singular = F.transform(content, lambda word: F.regexp_replace(word, r"(?<=..[^isu])s\z", ""))
     return F.array_distinct(F.transform(singular, lambda word: F.coalesce(usual_form[word], word)))

@@ -240,3 +240,43 @@ def test_findings_are_grouped_by_what_was_found(spark):
     assert {row.result_val: row.finding_group for row in groups} == expected
     haze = {(row.typical_phrase, row.group_count) for row in groups if row.finding_group == "haze"}
     assert haze == {("Mild haze", 4)}
+
+
+def test_no_finding_is_lost_or_reversed_by_the_words_around_it(spark):
+    wordings = {
+        "Gram negative {0}": "{0}",
+        "Seidel-negative {0}": "{0}",
+        "Normal tension {0}": "{0}",
+        "{0} otherwise normal": "{0}",
+        "Within normal limits except for {0}": "{0}",
+        "Partially resolved {0}": "{0}",
+        "{0} not yet resolved": "{0}",
+        "{0} fully resolved": "no {0}",
+        "{0} from resolved {1}": "{0}, no {1}",
+        "No {0}, {1} or {2}": "no {0}, no {1}, no {2}",
+        "No {0} or {1}, {2}": "{2}, no {0}, no {1}",
+        "No {0}, mild {1} or {2}": "{1}, {2}, no {0}",
+        "{2} without {0}, {1}, or haze": "{2}, no {0}, no {1}, no haze",
+        "Neither {0} nor {1}": "no {0}, no {1}",
+        "Negative for {0}": "no {0}",
+        "No sign of {0} or {1}": "no {0}, no {1}",
+        "No change in {0}": "{0}",
+        "No further growth of {0} or {1}": "{0}, {1}",
+        "No {0} around the {1}": "{1}, no {0}",
+        "Not healing {0}": "{0}",
+        "{0} not draining": "{0}",
+        "{0} no longer visible": "no {0}",
+    }
+    # Each wording gets nouns of its own, so that no other text can vouch for them.
+    nouns = (f"{a}{b}{c}oma" for a in "bcdfghjkl" for b in "aeiou" for c in "lr")
+    expected = {}
+    for wording, findings in wordings.items():
+        own = next(nouns), "ulcer" if "around" in wording else next(nouns), next(nouns)
+        expected[wording.format(*own)] = findings.format(*own).split(", ")
+    expected |= {"Ulcer": ["ulcer"], "Normal curvature": ["needs review"]}
+    expected |= {"No ulcer, scar": ["scar", "no ulcer"]}
+    events = charted(*((1, "Cornea OD", text) for text in [*expected, "Cornea normal", "None"]))
+    groups = jobs.finding_phrase_groups(spark, tables(spark, clinical_event=events)).collect()
+    assert {row.result_val: row.findings for row in groups} == expected
+    doubted = {row.result_val for row in groups if row.needs_review}
+    assert {"Normal curvature", "No ulcer, scar"} <= doubted and len(doubted) <= 6
