@@ -4,6 +4,10 @@ Both sides are rewritten to templates, in which those words are typed placeholde
 templates are joined by hash. A match counts if it fills the item's slots consistently: the same
 value wherever the item repeats one, and different values where the item's differ.
 
+Wording that many items share, such as an instruction, says nothing about any one of them. Items
+with one template therefore count as one, and each is judged by the tokens that are its own. No
+window leads to more than a few wordings, so the work never grows as documents times items.
+
 A value may take several words, like "Mary Jane", "twenty-five" or "3/4". A text that has one is
 read twice: word by word, and with each such value as a single slot. Everything runs on built-in
 functions.
@@ -11,15 +15,15 @@ functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartferry.llm.documents import document_key, with_findings
+from chartferry.operators.joins import join_summary
 from chartferry.sources.folders import materialize
 
-MIN_ITEM_TOKENS = 4
 MAX_BROADCAST_TOKENS = 4_000_000
-"""The benchmark's windows, under 32 bytes per token, are broadcast up to this many tokens."""
+"""The benchmark's windows, about 32 bytes per token, are broadcast up to this many tokens."""
 
 # English words for numbers and units, and the pronouns that change along with a name.
 NUMBER_WORDS = """
@@ -44,10 +48,17 @@ SENTENCE_OPENERS = """
 
 # The marks across which a value never goes on.
 _STOPS = ".,;:!?\r\n"
-# A word, a number or a unit sign, with its stop if it has one. Everything else is ignored.
-_TOKEN = r"(?:\p{L}[\p{L}\p{M}]*+|\d++(?:,\d{3}){0,6}(?:\.\d++)?|[$€£¥%°])" + f"[{_STOPS}]?"
+# Scripts without spaces: Thai, Lao, Tibetan and Burmese; Khmer; kana; Chinese characters.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# A word, a letter of those scripts, a number or a unit sign, with its stop if it has one.
+_TOKEN = (
+    rf"(?:[a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*+|\p{{L}}\p{{M}}*+"
+    rf"|\d++(?:,\d{{3}}){{0,6}}(?:\.\d++)?|[$€£¥%°])[{_STOPS}]?"
+)
 # What stands in a template for a slot or a pronoun; any other word stands as its hash.
 _NUMBER, _NAME, _UNIT, _PRONOUN = 1, 2, 3, 4
+# An item is indexed in three cases, and in each by its words and by its two readings' templates.
+_VIEW = ["case", "reading", "verbatim"]
 
 
 def flag_contamination(
@@ -60,59 +71,79 @@ def flag_contamination(
     min_tokens: int = 13,
     min_coverage: float = 0.6,
     min_consistency: float = 0.8,
+    min_evidence: int = 3,
+    max_sharing: int = 4,
 ) -> DataFrame:
     """Mark the documents that hold a benchmark item, verbatim or re-parameterised.
 
-    Punctuation and spacing are ignored, and so is writing a passage in one case. Windows that are
-    mostly slots must match word for word, as must items shorter than a window. Null items and those
-    under ``MIN_ITEM_TOKENS`` match nothing, and a repeated item counts once. Null and empty texts
-    are clean. Every position of a text is searched, however long it is. Each row is judged by its
-    own text, also where ids are null or repeated.
+    Punctuation and spacing are ignored, and so is writing a passage in one case. Scripts without
+    spaces are read by character. Every item with a token is searched for, by its words and by its
+    template; one that has no window's worth of own tokens is a single window, shared wording and
+    all. Null items match nothing, and items of equal text count once, under their least id. Null
+    and empty texts are clean. Every position of a text is searched, however long it is. Each row is
+    judged by its own text, also where ids are null or repeated.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         window: The tokens in a window.
-        min_tokens, min_coverage: An item is found if consistent matches cover this many of its
+        min_tokens, min_coverage: An item is found if consistent matches cover this many of its own
             tokens, or this share of them.
         min_consistency: The least number of distinct values, on the side that has fewer, per
             distinct pairing of an item's value with a document's. At 1 they pair one to one.
+        min_evidence: How many tokens of a re-parameterised item must be unchanged. Numbers agree by
+            chance, so they count only in a window that is unchanged throughout.
+        max_sharing: The tokens of a window that more different items have are no item's own.
 
     Returns:
         Every row with ``contaminated``; the sorted ``item_ids`` found in it; ``coverage``, the
-        greatest share of one of them; and ``reparameterised``, true if a slot's value differs in
-        the reading that covers most of an item. A tie goes to the verbatim reading.
+        greatest share of one of them; ``reparameterised``, true if a slot's value differs in the
+        reading that covers most of an item, a tie going to the verbatim one; and ``evidence``, the
+        most unchanged tokens in such a reading. Of items with one template, those quoted are named,
+        or else the best fit of least id.
     """
-    if window < MIN_ITEM_TOKENS:
-        raise ValueError(f"window must be at least {MIN_ITEM_TOKENS}")
+    if min(window, max_sharing) < 1:
+        raise ValueError("window and max_sharing must be at least 1")
     key = document_key(doc_id, text)
-    hits = _hits(docs.select(key.alias("document"), F.col(text).alias("text")), benchmark, window)
-    consistent = _matches(hits).where(F.col("consistency") >= min_consistency)
+    texts = docs.select(key.alias("document"), F.col(text).alias("text"))
+    hits = _hits(texts, _index(benchmark, window, max_sharing), window)
+    needed = F.when(F.col("item.is_whole"), min_evidence).otherwise(min(min_evidence, 1))
+    telling = hits.where(F.col("item.verbatim") | (F.size("agreeing") >= needed))
+    consistent = _matches(telling).where(F.col("consistency") >= min_consistency)
     items = consistent.groupBy("document", "reading", "item").agg(
-        _distinct_count(F.flatten(F.collect_set("positions"))).alias("tokens"),
-        F.max("reparameterised").alias("reparameterised"),
+        _distinct_count(F.flatten(F.collect_set("covered"))).alias("tokens"),
+        _distinct_count(F.flatten(F.collect_set("agreeing"))).alias("evidence"),
+        F.bool_and("unchanged").alias("unchanged"),
     )
     coverage = F.col("tokens") / F.col("item.tokens")
     found = items.where((F.col("tokens") >= min_tokens) | (coverage >= min_coverage))
-    fit = F.struct(coverage.alias("coverage"), (~F.col("reparameterised")).alias("verbatim"))
-    best = found.groupBy("document", "item.item_id", "item.text_hash").agg(F.max(fit).alias("fit"))
-    findings = best.groupBy("document").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    found = found.where(F.col("item.verbatim") | (F.col("evidence") >= min_evidence))
+    fit = F.struct(coverage.alias("coverage"), "unchanged", "evidence", "item.item_id")
+    best_first = F.struct(-coverage, ~F.col("unchanged"), -F.col("evidence"), "item.item_id")
+    families = found.groupBy("document", "item.family").agg(
+        F.min_by(fit, best_first).alias("fit"),
+        F.collect_set(F.when(F.col("item.verbatim"), F.col("item.item_id"))).alias("quoted"),
+    )
+    named = F.when(F.size("quoted") > 0, F.col("quoted")).otherwise(F.array("fit.item_id"))
+    findings = families.groupBy("document").agg(
+        F.array_distinct(F.array_compact(F.flatten(F.collect_list(named)))).alias("item_ids"),
         F.max("fit.coverage").alias("coverage"),
-        F.max(~F.col("fit.verbatim")).alias("reparameterised"),
+        F.max(~F.col("fit.unchanged")).alias("reparameterised"),
+        F.max("fit.evidence").alias("evidence"),
     )
 
     def verdict(finding: Column) -> dict[str, Column]:
         return {
             "contaminated": finding.isNotNull(),
-            "item_ids": F.coalesce(finding["item_ids"], F.array()),
+            "item_ids": F.coalesce(F.sort_array(finding["item_ids"]), F.array()),
             "coverage": F.coalesce(finding["coverage"], F.lit(0.0)),
             "reparameterised": F.coalesce(finding["reparameterised"], F.lit(False)),
+            "evidence": F.coalesce(finding["evidence"], F.lit(0)),
         }
 
     return with_findings(docs, key, materialize(findings, "contamination"), verdict)
 
 
-def _templates(rows: DataFrame) -> DataFrame:
+def _templates(rows: DataFrame, always_both: bool = False) -> DataFrame:
     """Per ``reading`` of ``text``, a row with arrays ``words``, in lower case, and ``template``."""
 
     def canonical(token: Column, word: Column) -> Column:
@@ -134,7 +165,7 @@ def _templates(rows: DataFrame) -> DataFrame:
     words = tokens.withColumn("words", bare)
     templates = words.withColumn("template", F.zip_with("tokens", "words", canonical))
     bounded = templates.withColumn("bounds", _value_bounds())
-    return bounded.select(*rows.drop("text").columns, F.inline(_readings()))
+    return bounded.select(*rows.drop("text").columns, F.inline(_readings(always_both)))
 
 
 def _value_bounds() -> Column:
@@ -149,7 +180,7 @@ def _value_bounds() -> Column:
     return F.filter(F.sequence(F.lit(0), F.array_size("template")), is_bound)
 
 
-def _readings() -> Column:
+def _readings(always_both: bool) -> Column:
     """The text word by word and, if that differs, with the words between two bounds joined."""
     bounds, words = F.col("bounds"), F.col("words")
 
@@ -166,7 +197,7 @@ def _readings() -> Column:
         F.transform(starts, lambda start: F.col("template")[start]).alias("template"),
     )
     differs = F.array_size(bounds) <= F.array_size(words)
-    return F.when(differs, F.array(by_word, by_value)).otherwise(F.array(by_word))
+    return F.when(differs | always_both, F.array(by_word, by_value)).otherwise(F.array(by_word))
 
 
 def _at_each_position(templates: DataFrame, last: Column) -> DataFrame:
@@ -179,86 +210,151 @@ def _is_slot(entry: Column) -> Column:
     return entry.between(_NUMBER, _UNIT)
 
 
-def _window_words(width: int) -> Column:
-    return F.slice("words", F.col("position") + 1, width)
+def _span(values: str) -> Column:
+    """The part of an array that the row's window covers."""
+    return F.slice(values, F.col("position") + 1, F.col("span"))
+
 
+def _window_key(verbatim: Column) -> Column:
+    by_words, by_template = (F.xxhash64(verbatim, _span(name)) for name in ("words", "template"))
+    return F.when(verbatim, by_words).otherwise(by_template)
 
-def _window_hash(width: int) -> Column:
-    """The hash of a window's template, or of its words if it is short or over two thirds slots."""
-    entries = [F.get("template", F.col("position") + offset) for offset in range(width)]
-    slots = sum(_is_slot(entry).cast("int") for entry in entries)
-    by_words = F.xxhash64(_window_words(width))
-    return F.when(3 * slots <= 2 * width, F.xxhash64(*entries)).otherwise(by_words)
 
+def _patterns(benchmark: DataFrame) -> DataFrame:
+    """Per view, one item for each ``wording`` and way of repeating values in it.
 
-def _index(benchmark: DataFrame, width: int) -> DataFrame:
-    """The items' windows: ``hash``, ``item``, ``start``, ``width`` and the values in ``slots``."""
+    A ``family`` is the items that differ only in their values.
+    """
+    texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     # Names cannot be told in a passage of one case, so each item is also indexed in those forms.
-    forms = benchmark.select(
+    cases = texts.select(
         "item_id",
         F.xxhash64("text").alias("text_hash"),
-        F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text"),
+        F.posexplode(F.array("text", F.lower("text"), F.upper("text"))).alias("case", "text"),
+    )
+    family = F.min_by(F.xxhash64("template"), F.struct("case", -F.col("reading")))
+    readings = _templates(cases, always_both=True).where(F.size("words") > 0)
+    views = readings.withColumn("family", family.over(Window.partitionBy("text_hash")))
+    views = views.withColumn("verbatim", F.explode(F.lit([False, True])))
+
+    verbatim = F.col("verbatim")
+    first_uses = F.zip_with(
+        "words", "template", lambda w, t: F.when(_is_slot(t), F.array_position("words", w))
+    )
+    wording = F.when(verbatim, F.xxhash64("words")).otherwise(F.xxhash64("template"))
+    variant = F.when(verbatim, F.xxhash64("template")).otherwise(F.xxhash64(first_uses))
+    least_id = F.struct(F.isnull("item_id"), "item_id", "text_hash")
+    chosen = F.min_by(F.struct("item_id", "family", "words", "template"), least_id).alias("chosen")
+    alike = views.where("NOT verbatim OR reading = 0").groupBy(
+        *_VIEW, wording.alias("wording"), variant.alias("variant")
+    )
+    patterns = alike.agg(chosen).select(*_VIEW, "wording", "variant", "chosen.*")
+    return materialize(patterns, "item-patterns")
+
+
+def _index(benchmark: DataFrame, width: int, max_sharing: int) -> DataFrame:
+    """The items' windows that hold ``own`` tokens, each with its ``key``, ``start`` and ``span``.
+
+    A window's ``anchor`` is the hash of its template, as far as ``width`` goes.
+    """
+    patterns = _patterns(benchmark)
+    identity, tokens = [*_VIEW, "wording", "variant"], F.size("words")
+    places = F.sequence("position", F.col("position") + F.col("span") - 1)
+    key = _window_key(F.col("verbatim"))
+    windows = _at_each_position(patterns, tokens - width).withColumn("span", F.lit(width))
+    windows = windows.select(*identity, F.xxhash64(*_VIEW, key).alias("key"), "position", "span")
+    common = windows.groupBy("key").agg(F.count_distinct("wording").alias("items"))
+    common = join_summary(windows, common.where(F.col("items") > max_sharing), "key", "inner")
+    shared = F.sort_array(F.array_distinct(F.flatten(F.collect_list(places))))
+    marked = patterns.join(common.groupBy(*identity).agg(shared.alias("shared")), identity, "left")
+
+    is_whole = tokens - F.zeroifnull(F.array_size("shared")) < width
+    marked = marked.withColumns(
+        {
+            "is_whole": is_whole,
+            "span": F.when(is_whole, tokens).otherwise(width),
+            "shared": F.coalesce(F.when(~is_whole, F.col("shared")), F.array()),
+        }
+    )
+    item = F.struct(
+        "item_id",
+        "family",
+        "verbatim",
+        "is_whole",
+        F.xxhash64("wording", "shared").alias("reading"),
+        (tokens - F.size("shared")).alias("tokens"),
     )
-    tokens = F.size("words")
-    last = F.when(tokens >= MIN_ITEM_TOKENS, F.greatest(tokens - width, F.lit(0)))
-
-    def slot(offset: int) -> Column:
-        at = F.col("position") + offset
-        value = F.xxhash64(F.get("words", at)).alias("value")
-        is_slot = _is_slot(F.get("template", at))
-        return F.when(is_slot, F.struct(F.lit(offset).alias("offset"), value))
-
-    windows = _at_each_position(_templates(forms), last).select(
-        _window_hash(width).alias("hash"),
-        F.struct("item_id", "text_hash", tokens.alias("tokens")).alias("item"),
+    anchored = F.least("span", F.lit(width))
+    kinds = F.transform(_span("template"), lambda kind: F.when(_is_slot(kind), kind).otherwise(0))
+    entries = _at_each_position(marked.withColumn("item", item), tokens - F.col("span")).select(
+        F.xxhash64(anchored, F.slice(_span("template"), 1, width)).alias("anchor"),
+        key.alias("key"),
+        "item",
         F.col("position").alias("start"),
-        F.least(tokens, F.lit(width)).alias("width"),
-        F.array(*map(slot, range(width))).alias("slots"),
+        "span",
+        F.filter(places, lambda at: ~F.array_contains("shared", at)).alias("own"),
+        F.transform(_span("words"), lambda word: F.xxhash64(word)).alias("values"),
+        F.when(~F.col("verbatim"), kinds.cast("array<tinyint>")).alias("kinds"),
     )
-    return materialize(windows.distinct().withColumn("slots", F.array_compact("slots")), "items")
-
-
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """Each document window that an item has too, with the words ``found`` in it."""
-    index = _index(benchmark, width)
-    windows_by_width = dict(index.groupBy("width").count().collect())
-    if width * sum(windows_by_width.values()) <= MAX_BROADCAST_TOKENS:
-        index = F.broadcast(index)
-
-    short_hashes = [F.xxhash64(_window_words(each)) for each in windows_by_width if each < width]
-    windows = _at_each_position(_templates(docs), F.size("words") - MIN_ITEM_TOKENS).select(
-        "document",
-        "reading",
-        "position",
-        _window_words(width).alias("found"),
-        F.explode(F.array(_window_hash(width), *short_hashes)).alias("hash"),
+    return materialize(entries.where(F.size("own") > 0).distinct(), "items")
+
+
+def _hits(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """Each document window that an item has too, with its words' hashes and those ``agreeing``."""
+    by_anchor_size = index.groupBy(F.least("span", F.lit(width)))
+    sizes = dict(by_anchor_size.agg(F.sum(F.greatest("span", F.lit(width)))).collect())
+    anchors, entries = index.select("anchor", "span").distinct(), index.drop("anchor").distinct()
+
+    def anchor(size: int) -> Column:
+        opening = (F.get("template", F.col("position") + offset) for offset in range(size))
+        return F.xxhash64(F.lit(size), *opening)
+
+    readings = _templates(docs)
+    probes = _at_each_position(readings, F.size("words") - 1)
+    probes = probes.withColumn("anchor", F.explode(F.array(*map(anchor, sizes or [width]))))
+    if sum(sizes.values()) <= MAX_BROADCAST_TOKENS:
+        windows, entries = probes.join(F.broadcast(anchors), "anchor"), F.broadcast(entries)
+    else:
+        # A text's arrays must be shuffled once, not once per position.
+        bare = probes.drop("words", "template")
+        by_text = join_summary(bare, anchors, "anchor", "inner").groupBy("document", "reading")
+        starts = by_text.agg(F.collect_set(F.struct("position", "span")).alias("starts"))
+        windows = readings.join(starts, ["document", "reading"]).select("*", F.inline("starts"))
+
+    keys = F.array(*(_window_key(F.lit(verbatim)) for verbatim in (False, True)))
+    found = windows.select(
+        "document", "reading", "position", "span", _span("words").alias("found"), keys.alias("key")
     )
-    return windows.join(index, "hash")
+    hits = found.withColumn("key", F.explode("key")).join(entries, ["key", "span"])
+    hits = hits.withColumn("found", F.transform("found", lambda word: F.xxhash64(word)))
+    agreeing = """filter(sequence(start, start + span - 1), at -> values = found
+        OR values[at - start] = found[at - start] AND kinds[at - start] != {})"""
+    return hits.withColumn("agreeing", F.expr(agreeing.format(_NUMBER)))
 
 
 def _matches(hits: DataFrame) -> DataFrame:
     """Gather the hits that place an item at the same point of a document, and check their slots."""
 
-    def pairing(slot: Column) -> Column:
-        filled = F.xxhash64(F.get("found", slot["offset"]))
-        return F.struct(slot["value"].alias("asked"), filled.alias("filled"))
+    def pairing(value: Column, offset: Column) -> Column:
+        pair = F.struct(value.alias("asked"), F.col("found")[offset].alias("filled"))
+        return F.when(_is_slot(F.col("kinds")[offset]), pair)
+
+    def union(arrays: Column | str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     shift = (F.col("position") - F.col("start")).alias("shift")
-    positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     matches = hits.groupBy("document", "reading", "item", shift).agg(
-        F.array_distinct(F.flatten(F.collect_set(positions))).alias("positions"),
-        F.flatten(F.collect_set(F.transform("slots", pairing))).alias("pairings"),
+        F.sort_array(union("own")).alias("covered"),
+        F.sort_array(union("agreeing")).alias("agreeing"),
+        F.flatten(F.collect_set(F.array_compact(F.transform("values", pairing)))).alias("pairings"),
     )
     values = F.least(_distinct_count("pairings.asked"), _distinct_count("pairings.filled"))
     pairings = _distinct_count(F.transform("pairings", lambda pair: F.xxhash64(pair)))
-    return matches.select(
-        "document",
-        "reading",
-        "item",
-        F.sort_array("positions").alias("positions"),
-        F.coalesce(F.try_divide(values, pairings), F.lit(1.0)).alias("consistency"),
-        F.exists("pairings", lambda pair: pair["asked"] != pair["filled"]).alias("reparameterised"),
-    )
+    judged = {
+        "consistency": F.coalesce(F.try_divide(values, pairings), F.lit(1.0)),
+        "unchanged": F.forall("pairings", lambda pair: pair["asked"] == pair["filled"]),
+    }
+    return matches.withColumns(judged)
 
 
 def _distinct_count(values: Column | str) -> Column:

@@ -1,4 +1,7 @@
 import re
+from collections import defaultdict
+from itertools import product
+from random import Random
 
 import pytest
 
@@ -16,6 +19,8 @@ JOURNEY = "{0} rides {1} miles and rests. {0} then walks {2} miles. How far does
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SERIES), (3, "Who painted the blue barn?")]
 ITEMS += [(4, None), (5, ""), (6, "the flour"), (None, "which bird sings before the sun is up")]
 ITEMS += [(7, JOURNEY.format("Ana Maria", "forty-two", "1 1/2"))]
+ITEMS += [(8, "Define photosynthesis briefly"), (9, "Tom has 3 apples and 5 pears."), (10, "Oslo")]
+ITEMS += [(11, "小明有3个苹果，他又买了5个，现在一共有多少个苹果？"), (12, "什么是熵？")]
 BENCHMARK = "item_id long, text string"
 
 CASES = {
@@ -47,7 +52,13 @@ CASES = {
     "two items": (f"{SERIES} who painted the blue barn", [2, 3], False),
     "another table of numbers": ("Totals: " + ", ".join(map(str, range(40))), [], False),
     "at the end of a long text": (f"{prose(0, 500)} " * 400 + ORIGINAL, [1], False),
-    "too short an item": ("sift the flour", [], False),
+    "an item of two words": ("sift the flour", [6], False),
+    "an item of one word": ("flights to Oslo are late", [10], False),
+    "any other name": ("flights to Lima are late", [], False),
+    "a short item": ("now define photosynthesis briefly please", [8], False),
+    "other values in a short item": ("Ann has 7 apples and 9 pears.", [9], True),
+    "no spaces": ("请回答：什么是熵？小明有3个苹果他又买了5个现在一共有多少个苹果", [11, 12], False),
+    "other values and no spaces": ("小明有8个苹果，他又买了2个，现在一共有多少个苹果？", [11], True),
     "empty": ("", [], False),
     "null": (None, [], False),
 }
@@ -102,3 +113,101 @@ def test_the_job_flags_just_the_documents_that_quote_an_item(spark, corpus_dir):
     assert any(flag for _, flag in expected)
     found = jobs.benchmark_contamination(spark, corpus_dir).select("doc_id", "contaminated")
     assert bag(found) == bag(expected)
+
+
+def test_shared_wording_flags_nothing_and_a_template_counts_once(spark):
+    instruction = "read the passage below and then pick the one answer that fits it best of all"
+    items = [(n, f"{instruction}: {prose(n, 3 + n % 20)}") for n in range(300)]
+    items += [(n, JOURNEY.format("Al", n, n + 1)) for n in range(300, 600)]
+    cases = {
+        instruction: [],
+        f"{instruction}: {prose(1000, 20)}": [],
+        items[20][1]: [20],
+        items[19][1]: [19],
+        prose(19, 22): [19],
+        items[444][1]: [444],
+        JOURNEY.format("Bo", 7, 2): [300],
+    }
+    docs = documents(spark, list(enumerate(cases)))
+    found = flag_contamination(docs, frame(spark, BENCHMARK, items)).collect()
+    assert {row.text: row.item_ids for row in found} == cases
+    assert {row.evidence for row in found if row.item_ids == [19]} == {22, 29}
+
+
+def plain_readings(text):
+    """A text of spaced tokens as pairs of kind and value: word by word, and with values joined."""
+    by_word, by_value = [], []
+    for token in text.split():
+        kind = 1 if token.isdigit() else 3 if token.lower() in ("kg", "cm") else token.lower()
+        by_word.append((2 if token.istitle() else kind, token.lower()))
+    for kind, value in by_word:
+        if kind in (1, 2, 3) and by_value and by_value[-1][0] == kind:
+            value = f"{by_value.pop()[1]} {value}"
+        by_value.append((kind, value))
+    return by_word, by_value
+
+
+def plain_patterns(items, window):
+    """Per view and distinct item: what is compared, its tokens, its own places and its span."""
+    for case, (reading, side) in product((str, str.lower), [(0, 0), (1, 0), (0, 1)]):
+        chosen, having = {}, defaultdict(set)
+        for tokens in (plain_readings(case(text))[reading] for text in items):
+            wording, values = tuple(token[side] for token in tokens), [v for _, v in tokens]
+            chosen.setdefault((wording, tuple(map(values.index, values))), tokens)
+            for start in range(len(tokens) - window + 1):
+                having[wording[start : start + window]].add(wording)
+        for (wording, _), tokens in chosen.items():
+            own = set(places := range(len(tokens)))
+            for start in places:
+                if len(having[wording[start : start + window]]) > 4:
+                    own -= set(range(start, start + window))
+            yield (side, tokens, *((own, window) if len(own) >= window else (places, len(places))))
+
+
+def plain_coverage(text, patterns):
+    """The greatest share of an item that counts as found, by trying every alignment."""
+    best = 0
+    for doc, (side, item, own, span) in product(plain_readings(text), patterns):
+        covered, agreeing = set(), set()
+        for shift in range(-len(item), len(doc)):
+            matched, same = set(), set()
+            for start in range(max(-shift, 0), min(len(item), len(doc) - shift) - span + 1):
+                pairs = {at: (item[at], doc[at + shift]) for at in range(start, start + span)}
+                if all(a[side] == b[side] for a, b in pairs.values()) and pairs.keys() & own:
+                    equal = {at for at, (a, b) in pairs.items() if a[1] == b[1]}
+                    equal = {at for at in equal if len(equal) == span or item[at][0] != 1}
+                    matched, same = matched | (pairs.keys() if equal else set()), same | equal
+            slots = (at for at in matched if item[at][0] in (1, 2, 3))
+            fillings = {(item[at][1], doc[at + shift][1]) for at in slots}
+            if all(len(set(values)) / len(fillings) >= 0.8 for values in zip(*fillings)):
+                covered, agreeing = covered | matched.intersection(own), agreeing | same
+        if (len(covered) >= 7 or len(covered) / len(own) >= 0.6) and (side or len(agreeing) >= 3):
+            best = max(best, len(covered) / len(own))
+    return best
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_cases_agree_with_a_plain_matcher(spark, seed):
+    dice, kinds = Random(seed), [["Al", "Bo", "Cy"], ["1", "2", "3"], ["kg", "cm"]]
+
+    def tokens(count):
+        fixed = "ka ri to mu sa ne".split()
+        return [dice.choice(dice.choice([fixed] * 4 + kinds)) for _ in range(count)]
+
+    def varied(token):
+        others = next((kind for kind in kinds if token in kind), [token] * 9 + ["zu"])
+        return dice.choice(others) if dice.random() < 0.4 else token
+
+    opening = tokens(7)
+    items = [opening * (n % 2) + tokens(dice.randint(2, 14)) for n in range(16)]
+    items += [list(map(varied, items[2])) for _ in range(8)]
+    copies = (list(map(varied, dice.choice(items)))[dice.choice([0, 0, 3]) :] for _ in range(120))
+    texts = [" ".join(tokens(2) + copy + tokens(2)) for copy in copies]
+    items = list(map(" ".join, items))
+
+    patterns = list(plain_patterns(items, window=4))
+    expected = list(enumerate(float(plain_coverage(text, patterns)) for text in texts))
+    assert 20 < sum(coverage > 0 for _, coverage in expected) < 110
+    tables = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items))
+    found = flag_contamination(*tables, window=4, min_tokens=7)
+    assert bag(found.select("doc_id", "coverage")) == bag(expected)
