@@ -11,21 +11,26 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache
+from functools import cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.batches import list_array, map_rows, ship_library, small_batches
+from chartferry.llm.batches import list_array, map_rows, named, ship_library, small_batches
+from chartferry.llm.documents import private_name
+from chartferry.operators.running import number_rows
+from chartferry.sources.folders import materialize, materialize_measured
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 2048
-"""Bounds the model that is broadcast to 256 MB."""
+"""Bounds what is broadcast at a time to 256 MB. Each further group of so many takes a pass."""
 
 _BLANK = ord(" ")
 _MIX = np.uint32(0x9E3779B1)
@@ -53,20 +58,28 @@ class LanguageModel:
         centroids: One unit-length column per centroid.
         languages: The language of each centroid.
         least_scores: Per language and length class, the cosine below which a text is rejected.
+        further: The stored centroids beyond ``MAX_CENTROIDS``, in groups of that many.
     """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
     least_scores: dict[str, np.ndarray] = field(default_factory=dict)
+    further: tuple[DataFrame, ...] = ()
 
-    def predict(self, text: str | None) -> Prediction:
-        """The language of a whole text."""
+    def predict(self, text: str | None, rival: dict | None = None) -> Prediction:
+        """The language of a whole text, by the centroids that are in memory.
+
+        Args:
+            rival: The ``lang_pred`` and ``score`` that the further centroids have given it.
+        """
         features, counts = ngram_counts(text)
         if not features.size or not self.languages:
             return Prediction(UNDETERMINED, 0.0, not features.size, 0)
         cosines = _unit_weights(counts, self.idf[features]) @ self.centroids.take(features, axis=0)
         language, score = self.languages[cosines.argmax()], min(round(float(cosines.max()), 6), 1.0)
+        if rival and rival["score"] > score:
+            language, score = rival["lang_pred"], rival["score"]
         length_class = (int(counts.sum()) // 3).bit_length()
         limits = self.least_scores.get(language)
         rejected = limits is not None and bool(score < limits[length_class])
@@ -85,22 +98,21 @@ def fit_language_model(
     """Learn languages from labelled texts. Rows without a label or without a letter are ignored.
 
     The IDF weights and the rejection limits come from all labelled rows. Only the centroids are
-    fitted on a sample. Row order and partitioning do not affect the model.
+    fitted on a sample. Row order and partitioning do not affect the model. There may be any number
+    of labels.
 
     Args:
         centroids_per_language: The most clusters per language, for its scripts and registers.
         sample_per_language: The most texts to cluster: the distinct ones of least hash.
         tolerance: A text is rejected if its cosine falls short of a low one for its language and
             length (two standard deviations under the mean) by more than this share of it.
-
-    Raises:
-        ValueError: If there are so many labels that the model could exceed ``MAX_CENTROIDS``.
     """
     rows = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = _sample(rows, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(rows)
-    model = LanguageModel(idf, *_cluster(sample, sample_per_language, idf, centroids_per_language))
+    sample = _sample(rows, sample_per_language)
+    first, *further = _in_groups(_cluster(sample, sample_per_language, idf, centroids_per_language))
+    model = LanguageModel(idf, *_fetch(first), further=tuple(further))
     return replace(model, least_scores=_least_scores(rows, model, tolerance))
 
 
@@ -118,13 +130,25 @@ def identify_languages(
         The columns in ``keep`` (by default all), ``lang_pred``, ``score`` (the cosine, 0 to 1),
         ``rejected`` and ``length_class`` (the binary logarithm of the text's length).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(texts: pa.Array) -> list[tuple]:
-        return list(zip(*map(shared.value.predict, texts.to_pylist())))
-
+    context, rival = docs.sparkSession.sparkContext, private_name()
+    keep = docs.columns if keep is None else keep
+    inputs, nearest = [named(text), rival], "struct<lang_pred: string, score: double>"
+    docs = docs.withColumn(rival, F.lit(None).cast(nearest))
+
+    def predict(shared: Broadcast, texts: pa.Array, rivals: pa.Array) -> list[tuple]:
+        return list(zip(*map(shared.value.predict, texts.to_pylist(), rivals.to_pylist())))
+
+    def challenge(*arguments: Broadcast | pa.Array) -> list[list]:
+        return [list(zip(*predict(*arguments)[:2]))]
+
+    for group in reversed(model.further):
+        part = context.broadcast(LanguageModel(model.idf, *_fetch(group)))
+        scored = map_rows(docs, inputs, partial(challenge, part), f"{rival} {nearest}")
+        docs = materialize(scored, "rival-languages")
+        part.destroy()
+    last = partial(predict, context.broadcast(replace(model, further=())))
     outputs = "lang_pred string, score double, rejected boolean, length_class int"
-    return map_rows(docs, [text], predict, outputs, keep)
+    return map_rows(docs, inputs, last, outputs, keep)
 
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -192,27 +216,21 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     return np.log1p(1 / (shares + 0.05)).astype(np.float32)
 
 
-def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
+def _sample(rows: DataFrame, size: int) -> DataFrame:
     """Each language's distinct texts of least hash: about twice ``size``, so surely that many.
 
     Hashes are uniform, so a count per language tells where to cut, and no rows need ranking.
     """
-    counted = rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.02))
-    counts = counted.limit(max_languages + 1).collect()
-    if len(counts) > max_languages:
-        raise ValueError(f"more than {max_languages} labels; use fewer centroids per language")
     wanted = 2 * size + 20
-    spans = {lang: (2**64 - 1) * wanted // max(count, wanted) for lang, count in counts}
-    entries = (F.lit(value) for lang, span in spans.items() for value in (lang, span - 2**63))
-    cutoff = F.create_map(*entries)
-    cutoff = cutoff.cast("map<string, long>")
-    return rows.where(F.xxhash64("text") <= cutoff[F.col("lang")]).distinct()
+    share = wanted / F.greatest(F.approx_count_distinct("text", 0.02), F.lit(wanted))
+    cutoffs = rows.groupBy("lang").agg(((2 * share - 1) * 2.0**63).alias("cutoff"))
+    cutoffs = materialize(cutoffs.hint("rebalance"), "sample-cutoffs")
+    drawn = rows.join(cutoffs, "lang").where(F.xxhash64("text") <= F.col("cutoff"))
+    return drawn.drop("cutoff").distinct()
 
 
-def _cluster(
-    sample: DataFrame, size: int, idf: np.ndarray, count: int
-) -> tuple[np.ndarray, tuple[str, ...]]:
-    """The centroids of each language's ``size`` texts of least hash, and their languages."""
+def _cluster(sample: DataFrame, size: int, idf: np.ndarray, count: int) -> DataFrame:
+    """``lang``, ``cluster`` and ``centroid``, from each language's ``size`` texts of least hash."""
 
     def vectorize(texts: pa.Array) -> list[pa.Array]:
         found = [ngram_counts(text) for text in texts.to_pylist()]
@@ -228,17 +246,34 @@ def _cluster(
         found = _spherical_kmeans(vectors, count)
         centroids = np.zeros((len(found), FEATURES), np.float32)
         centroids[:, used] = found
-        return pa.table({"lang": group["lang"][:1], "centroids": [centroids.tobytes()]})
+        packed = [centroid.tobytes() for centroid in centroids]
+        lang = group["lang"][: len(packed)]
+        return pa.table({"lang": lang, "cluster": range(len(packed)), "centroid": packed})
 
     hashed = sample.withColumn("hash", F.xxhash64("text"))
     outputs = "features array<int>, weights array<float>"
     vectors = map_rows(hashed, ["text"], vectorize, outputs, ["lang", "hash"])
     by_language = vectors.where(F.size("features") > 0).groupBy("lang")
-    schema = "lang string, centroids binary"
-    fitted = sorted(by_language.applyInArrow(fit_language, schema).collect())
-    languages = [row.lang for row in fitted for _ in range(len(row.centroids) // (4 * FEATURES))]
-    centroids = np.frombuffer(b"".join(row.centroids for row in fitted), np.float32)
-    return centroids.reshape(-1, FEATURES).T.copy(), tuple(languages)
+    return by_language.applyInArrow(fit_language, "lang string, cluster long, centroid binary")
+
+
+def _in_groups(centroids: DataFrame) -> list[DataFrame]:
+    """The stored centroids by name, in one or more groups of up to ``MAX_CENTROIDS``."""
+    stored, found = materialize_measured(centroids, "centroids", {"count": F.count("*")})
+    if found["count"] <= MAX_CENTROIDS:
+        return [stored]
+    numbered = number_rows(stored, ["lang", "cluster"], "number")
+    firsts = range(1, found["count"] + 1, MAX_CENTROIDS)
+    return [numbered.where(F.col("number").between(n, n + MAX_CENTROIDS - 1)) for n in firsts]
+
+
+def _fetch(group: DataFrame) -> tuple[np.ndarray, tuple[str, ...]]:
+    """A group's centroids as the columns of a matrix, and their languages."""
+    fitted = sorted(group.collect())
+    centroids = np.zeros((FEATURES, len(fitted)), np.float32)
+    for column, row in enumerate(fitted):
+        centroids[:, column] = np.frombuffer(row.centroid, np.float32)
+    return centroids, tuple(row.lang for row in fitted)
 
 
 def _spherical_kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -258,7 +293,7 @@ def _least_scores(rows: DataFrame, model: LanguageModel, tolerance: float) -> di
     low = F.greatest(F.avg("score") - 2 * F.stddev_pop("score"), F.avg("score") / 3)
     classes = sorted(scored.groupBy("lang", "length_class").agg(F.round(low, 4)).collect())
     limits = {}
-    for language in {row.lang for row in classes}:
-        known = [(0, 0.0), *(row[1:] for row in classes if row.lang == language)]
+    for language, own in groupby(classes, lambda row: row.lang):
+        known = [(0, 0.0), *(row[1:] for row in own)]
         limits[language] = (1 - tolerance) * np.interp(range(_LENGTH_CLASSES), *zip(*known))
     return limits
