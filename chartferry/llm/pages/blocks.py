@@ -2,7 +2,8 @@
 
 A path is a set of bits, so an element's path is its parent's plus its own bits at any depth. The
 bits say which tags are open, which one holds the text, which class and id words occur (hashed), and
-which roles the tags and those words hint at.
+which roles the tags and those words hint at. An element whose hints contradict each other hints at
+nothing but that.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import lru_cache
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 BLOCK_TAGS = """
@@ -30,8 +33,10 @@ ROLE_HINTS = {
     "notice": "alert banner consent cookie cookies dialog gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     "form": "button form label login newsletter search signup subscribe",
-    "comments": "comment comments discussion replies reply respond responses",
+    "comments": "comment comments discussion feedback reactions replies reply respond responses",
 }
+# A class name that opens with one of these tells what an element has or is about, not what it is.
+STATE_PREFIXES = ("category", "has", "no", "tag", "topic", "with", "without")
 _HASHED_NAME_BITS = 32
 
 _BIT_NAMES = [
@@ -40,6 +45,8 @@ _BIT_NAMES = [
     *(f"hint {role}" for role in ROLE_HINTS),
     *(f"name {number}" for number in range(_HASHED_NAME_BITS)),
     "hint furniture",
+    "hint mixed",
+    "inset",
     "nearest furniture",
     "nearest content",
 ]
@@ -53,6 +60,7 @@ _BLOCKS = frozenset(BLOCK_TAGS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 _CELLS = {"td", "th"}
+_GAPS = ("", " ", "\n")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -78,7 +86,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*+", re.ASCII)
 
 
 class Block(NamedTuple):
-    """Text that no block tag interrupts.
+    """Text that no block tag interrupts. An advert within a line is an inset, a leaf of its own.
 
     Attributes:
         text: With references decoded and each run of white space as one space; never empty.
@@ -87,6 +95,7 @@ class Block(NamedTuple):
         depth: How many block elements are open.
         common_depth: How many of them also hold the previous block.
         parent: A number for the element around the one that holds the text.
+        gap: What parts it from the text before: a line feed, or at an inset a space or nothing.
     """
 
     text: str
@@ -95,6 +104,7 @@ class Block(NamedTuple):
     depth: int
     common_depth: int
     parent: int
+    gap: str
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -113,11 +123,24 @@ def page_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def joined_text(blocks: Sequence[Block], kept: Sequence[bool]) -> str:
+    """The kept blocks in order. A line closes up where an inset is left out."""
+    parts, gap = [], ""
+    for block, is_kept in zip(blocks, kept):
+        gap = max(gap, block.gap, key=_GAPS.index)
+        if is_kept:
+            parts += gap, block.text
+            gap = ""
+    return "".join(parts[1:])
+
+
 def hinted_label(block: Block) -> bool | None:
     """Whether the markup says that a block is main text; None if it is silent or says both."""
     in_content = bool(block.path & BIT["hint content"])
     if block.path & BIT["nearest furniture"]:
         return False
+    if block.path & BIT["hint mixed"]:
+        return None
     if block.path & (BIT["hint furniture"] | BIT["hint header"]):
         return None if in_content else False
     return True if block.path & BIT["in article"] and block.link_share < 0.5 else None
@@ -132,7 +155,8 @@ class _Reader:
         self._places = defaultdict(list)
         # The place in the stack and the number of each open block element.
         self._open_blocks = [(0, 0), (0, 0)]
-        self._block_elements = self._common_depth = 0
+        self._block_elements = self._common_depth = self._inset = 0
+        self._gap = "\n"
         self._pieces, self._path, self._linked = [], -1, 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -164,6 +188,9 @@ class _Reader:
         path = self._paths[-1]
         if path & _HIDDEN:
             return
+        if path & BIT["inset"] != self._inset:
+            self._end_leaf()
+            self._inset ^= BIT["inset"]
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._pieces.append(text)
@@ -172,14 +199,19 @@ class _Reader:
             self._linked += len(text) if path & BIT["in a"] else 0
 
     def end_block(self) -> None:
+        self._end_leaf()
+        self._gap = "\n"
+
+    def _end_leaf(self) -> None:
         if not self._pieces:
             return
         raw = "".join(self._pieces)
+        self._gap = self._gap or " " * raw[:1].isspace()
         if text := " ".join(raw.split()):
             depth, parent = len(self._open_blocks) - 2, self._open_blocks[-2][1]
-            linked = self._linked / len(raw)
-            self.blocks.append(Block(text, self._path, linked, depth, self._common_depth, parent))
-            self._common_depth = depth
+            place = depth, self._common_depth, parent, self._gap
+            self.blocks.append(Block(text, self._path, self._linked / len(raw), *place))
+            self._common_depth, self._gap = depth, " " * raw[-1].isspace()
         self._pieces, self._path, self._linked = [], -1, 0
 
     def _close_from(self, place: int) -> None:
@@ -207,14 +239,23 @@ def _own_bits(tag: str, attributes: str) -> tuple[int, int]:
 
 @lru_cache(maxsize=4096)
 def _named_bits(tag: str, names: str, hidden: bool) -> tuple[int, int]:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    roles = {_ROLE_OF[word] for word in (tag, *words) if word in _ROLE_OF}
-    bits = {f"in {tag}", f"leaf {tag}", *(f"hint {role}" for role in roles)}
-    bits |= {f"name {zlib.crc32(word.encode()) % _HASHED_NAME_BITS}" for word in words}
-    if roles - {"content", "header"}:
-        bits |= {"hint furniture", "nearest furniture"}
-    elif "content" in roles:
-        bits.add("nearest content")
+    labels = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names.split()]
+    labels = [words for words in labels if words and words[0] not in STATE_PREFIXES]
+    hints = [{_ROLE_OF[word] for word in words if word in _ROLE_OF} for words in [[tag], *labels]]
+    roles = set().union(*hints)
+    is_furniture = bool(roles - {"content", "header"})
+    bits = {f"in {tag}", f"leaf {tag}"}
+    bits |= {f"name {zlib.crc32(word.encode()) % _HASHED_NAME_BITS}" for word in chain(*labels)}
+    if is_furniture and {"content"} in hints and hints[0] <= {"content"}:
+        bits.add("hint mixed")
+    else:
+        bits |= {f"hint {role}" for role in roles}
+        if is_furniture:
+            bits |= {"hint furniture", "nearest furniture"}
+        elif "content" in roles:
+            bits.add("nearest content")
+        if "advert" in roles and tag not in _BLOCKS:
+            bits.add("inset")
     added = sum(BIT.get(name, 0) for name in bits) | (_HIDDEN if hidden else 0)
     replaced = (group for group in (_LEAF_BITS, _NEAREST_BITS) if added & group)
     return added, sum(replaced)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from html import escape
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.llm.batches import map_rows
-from chartferry.llm.pages.blocks import Block, hinted_label, page_blocks
+from chartferry.llm.pages.blocks import Block, hinted_label, joined_text, page_blocks
 from chartferry.llm.pages.features import WIDTH, block_shapes, block_vectors
 from chartferry.llm.pages.layouts import practice_page
 from chartferry.llm.pages.lstm import BiLstm
@@ -29,7 +29,7 @@ def fit_block_labeller(
     sample_pages: int = 200,
     sample_page_chars: int = 200_000,
     sample_blocks: int = 20_000,
-    practice_pages: int = 1500,
+    practice_pages: int = 2500,
     epochs: int = 4,
 ) -> BiLstm:
     """Train a labeller without hand-made labels, on a bounded sample of the pages.
@@ -81,11 +81,9 @@ def extract_main_text(
 
     def extract(sources: pa.Array) -> list[list]:
         parsed = [page_blocks(source) for source in sources.to_pylist()]
-        kept = [
-            [block.text for block in compress(page, labels)]
-            for page, labels in zip(parsed, label_blocks(labeller, parsed))
-        ]
-        return [list(map("\n".join, kept)), list(map(len, parsed)), list(map(len, kept))]
+        labels = label_blocks(labeller, parsed)
+        texts = list(map(joined_text, parsed, labels))
+        return [texts, list(map(len, parsed)), list(map(np.count_nonzero, labels))]
 
     return map_rows(pages, [html], extract, "text string, n_blocks int, n_kept_blocks int", keep)
 

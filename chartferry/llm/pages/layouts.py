@@ -73,12 +73,27 @@ class _Layout:
             body = f"<{tag}{self._class('content')}>{body}</{tag}>"
         if self._tag_habit == self._name_habit == 1:
             body += self._some(self._footer, self._comments, self._form, self._notice, chance=0.25)
+        elif self._chance(0.15):
+            body += self._comments(signed=True)
+        if self._chance(0.12):
+            return self._mislabelled(title + body)
         return self._part("content", title + body) if self._chance(0.93) else title + body
 
+    def _mislabelled(self, article: str) -> str:
+        """An article whose classes also name furniture, as those for its state or subject may."""
+        tag, own = self._random.choice([("article", ""), ("article", "post"), ("div", "story")])
+        roles = self._random.sample(sorted(ROLE_HINTS), self._random.randint(1, 2))
+        others = (self._random.choice(ROLE_HINTS[role].split()) for role in roles)
+        return f'<{tag} class="{own} {" ".join(others)}">{article}</{tag}>'
+
     def _paragraph(self) -> str:
         text = self._sentences(1, self._paragraph_words)
         if self._chance(0.25):
             text = f"{self._text(3, 20)} {self._link(1, 4)} {text}"
+        if self._chance(0.03):
+            name = self._random.choice(ROLE_HINTS["advert"].split())
+            text += f' <span class="{name}">{self._sentences(1, 14)}</span> '
+            text += self._some(lambda: _MAIN + self._sentences(1, 20), chance=0.8)
         return f"<{self._paragraph_tag}>{_MAIN}{text}</{self._paragraph_tag}>"
 
     def _structure(self) -> str:
@@ -141,14 +156,15 @@ class _Layout:
         fields = self._repeat(2, lambda: f"<label>{self._text(1, 3)}</label><input>")
         return self._part("form", f"<form>{self._blurb('form', 20)}{fields}</form>")
 
-    def _comments(self) -> str:
+    def _comments(self, signed: bool = False) -> str:
         tags = ["div", "div", "li", "article" if self._name_habit == 1 else "div"]
         tag = self._random.choice(tags)
-        opening, signed = f"<{tag}{self._class('comments')}>", self._chance(0.7)
+        opening, signed = f"<{tag}{self._class('comments')}>", signed or self._chance(0.7)
+        byline_tag = self._random.choice(["div", "div", "span", "h4"])
 
         def comment() -> str:
             author = self._link(1, 2) if self._chance(0.5) else self._text(1, 3)
-            byline = f"<div>{author}</div>" if signed else ""
+            byline = f"<{byline_tag}>{author}</{byline_tag}>" if signed else ""
             return f"{opening}{byline}<p>{self._sentences(2, 70)}</p></{tag}>"
 
         heading = self._some(lambda: self._heading("comments"), chance=0.7)
@@ -192,7 +208,7 @@ class _Layout:
             *["<main>{}</main>"] * (3 if self._tag_habit else 0),
         ]
         if self._chance(0.04):
-            wrappers = ["<form>{}</form>", '<div class="with-sidebar">{}</div>']
+            wrappers = ["<form>{}</form>", '<div class="sidebar-right">{}</div>']
         return self._random.choice(wrappers).format(inner)
 
     def _class(self, role: str | None) -> str:

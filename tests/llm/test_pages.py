@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from chartferry.llm import jobs
-from chartferry.llm.pages.blocks import page_blocks
+from chartferry.llm.pages.blocks import joined_text, page_blocks
 from chartferry.llm.pages.extraction import extract_main_text, fit_block_labeller, label_blocks
 from chartferry.llm.pages.lstm import BiLstm
 from tests.llm.support import table_rows
@@ -39,6 +39,20 @@ LAYOUTS = {
     "layout table": f"<table><tr><td>{LINKS}<td>{BODY}</table><div>© Town Post</div>",
     "bare": BODY,
 }
+PAGE = f"<nav>{LINKS}</nav>{{}}<footer>© Town Post</footer>"
+THREAD = "".join(f"<div><b>{name}</b><p>{REMARK}</p></div>" for name in ("Sam", "Kit Lee", "Jo"))
+ADVERT = '<span class="advert">Shoes at <b>half price</b> today.</span>'
+ARTICLES = {
+    "a state in the class": f'<article class="post has-comments">{BODY}</article>',
+    "subjects in the class": f'<article class="post category-social tag-legal">{BODY}</article>',
+    "unknown kinds of class": f'<article class="comments-open section-legal">{BODY}</article>',
+    "contrary names": f'<div class="entry share-enabled">{BODY}</div>',
+    "an advert in a line": f"<article>{BODY.replace(' after', f' {ADVERT} after')}</article>",
+    "adverts at the ends": f"<article>{BODY.replace('Few', f'{ADVERT}Few')}<p>{ADVERT}</article>",
+    "a named thread": f'<article>{BODY}<div id="feedback"><p>{REMARK}</p></div></article>',
+    "an unnamed thread": f'<article>{BODY}<div id="x7"><h3>Your say</h3>{THREAD}</div></article>',
+}
+LAYOUTS |= {name: PAGE.format(article) for name, article in ARTICLES.items()}
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +62,7 @@ def labeller(spark, data_dir):
 
 def main_text(labeller, html):
     blocks = page_blocks(html)
-    return [block.text for block, kept in zip(blocks, label_blocks(labeller, [blocks])[0]) if kept]
+    return joined_text(blocks, label_blocks(labeller, [blocks])[0]).splitlines()
 
 
 @pytest.mark.parametrize(
@@ -68,6 +82,33 @@ def test_blocks_of_broken_and_unusual_markup(html, texts):
     assert [block.text for block in page_blocks(html)] == texts
 
 
+def test_a_line_with_an_inset_reads_as_written_or_closes_up():
+    blocks = page_blocks('<p>a<i class="ad">b </i>c <i class="ad">d</i></p><p><i class="ad">e</i>f')
+    assert joined_text(blocks, [True] * 6) == "ab c d\nef"
+    assert joined_text(blocks, [block.text in "acf" for block in blocks]) == "a c\nf"
+
+
+def test_batched_logits_equal_a_plain_loop_over_each_sequence():
+    network, lengths = BiLstm(5, embedding=4, hidden=3, dtype=np.float64), [4, 1, 0, 9, 4]
+    weights, embedded = network.weights, np.random.default_rng(1).normal(size=(18, 4))
+
+    def states(rows, way):
+        state = cell = np.zeros(3)
+        for row in rows:
+            sums = row @ weights["input"][way] + state @ weights["recurrent"][way]
+            *gates, candidate = np.split(sums + weights["gate_bias"][way, 0], 4)
+            let_in, keep, let_out = (1 / (1 + np.exp(-gate)) for gate in gates)
+            cell = keep * cell + let_in * np.tanh(candidate)
+            yield (state := let_out * np.tanh(cell))
+
+    expected = [
+        np.concatenate(read) @ weights["output"] + weights["output_bias"][0]
+        for rows in np.split(embedded, np.cumsum(lengths)[:-1])
+        for read in zip(states(rows, 0), list(states(rows[::-1], 1))[::-1], rows)
+    ]
+    assert network.logits(embedded, lengths) == pytest.approx(expected)
+
+
 def test_gradients_agree_with_finite_differences():
     network = BiLstm(5, embedding=4, hidden=3, dtype=np.float64)
     vectors, lengths = np.random.default_rng(0).normal(0, 9, (8, 5)), [3, 1, 4]
