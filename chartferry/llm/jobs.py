@@ -17,6 +17,7 @@ from chartferry.llm.line_dedup import remove_repeated_lines
 from chartferry.llm.merkle import build_manifest
 from chartferry.llm.packing import WINDOW, assemble_sequences, cut_documents, pack_pieces
 from chartferry.llm.pages.extraction import extract_main_text, fit_block_labeller
+from chartferry.llm.preferences import format_preferences
 from chartferry.llm.prefix_trie import build_prefix_trie
 from chartferry.llm.search import quantize, top_inner_products
 from chartferry.llm.shards import plan_shards
@@ -105,6 +106,23 @@ def token_digests() -> list[Column]:
     ]
 
 
+def preference_examples(
+    spark: SparkSession,
+    folder: Folder,
+    *,
+    chosen: str = "conversations",
+    rejected: str = "rejected_conversations",
+    rank_file: Folder | None = None,
+) -> DataFrame:
+    """Pair the conversations of two tables by id, as one prompt and two masked completions each.
+
+    Returns:
+        The columns of ``format_pairs``.
+    """
+    sides = (read_corpus_table(spark, folder, table) for table in (chosen, rejected))
+    return format_preferences(*sides, Tokenizer.load(rank_file))
+
+
 def page_main_texts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Extract the article of every web page.
 
@@ -117,14 +135,19 @@ def page_main_texts(spark: SparkSession, folder: Folder) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
 
 
-def document_shards(spark: SparkSession, folder: Folder, *, shard_count: int = 16) -> DataFrame:
+def document_shards(
+    spark: SparkSession, folder: Folder, *, shard_count: int = 16, copies: str = "cut"
+) -> DataFrame:
     """The manifest of a split of all documents into shards of nearly equal bytes.
 
+    Equal texts lie next to each other. ``copies`` names their rule; see ``plan_shards``.
+
     Returns:
         ``doc_id``, ``size``, ``text_crc32``, ``law`` (what the shards are equal in), ``shard``,
         ``slot``, ``grown_shard`` (null: with one more shard, every cut moves) and ``byte_offset``.
     """
-    return plan_shards(read_corpus_table(spark, folder, "documents"), shard_count).select(
+    docs = read_corpus_table(spark, folder, "documents")
+    return plan_shards(docs, shard_count, copies=copies).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -150,7 +173,8 @@ def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell for every document whether it holds items of the benchmark.
 
     Returns:
-        ``doc_id``, ``contaminated``, ``item_ids``, ``coverage`` and ``reparameterised``.
+        ``doc_id``, ``contaminated``, ``item_ids``, ``coverage``, ``reparameterised`` and
+        ``evidence``.
     """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return flag_contamination(docs, read_corpus_table(spark, folder, "benchmark")).drop("text")

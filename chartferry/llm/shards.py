@@ -15,7 +15,9 @@ from chartferry.sources.tables import literal_table
 MAX_SHARDS = 1_000_000
 """Bounds the table of shard starts that is broadcast."""
 
-_UNIT_ORDER = ("first_copy", "single")
+COPY_RULES = ("cut", "whole")
+
+_ORDER = ("first_copy", "document", "row")
 
 
 def plan_shards(
@@ -24,36 +26,48 @@ def plan_shards(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
-    tolerance: float = 0.02,
+    copies: str = "cut",
 ) -> DataFrame:
     """Lay the documents end to end, and cut the line into stretches of equal size.
 
     Documents lie in the order of their ids, except that copies of a text follow its first document.
-    A document goes to the stretch that holds its middle byte. A group of copies moves as a whole if
-    it is no larger than ``tolerance`` of a shard or than the largest document; a larger one may be
-    cut. No shard differs from the mean size by more than that limit. Texts are never shuffled.
+    Texts are never shuffled, and a large group of copies is spread over many tasks.
 
     A document's size is its UTF-8 bytes plus one for a separator, so a null or empty text has size
     1 and checksum 0. Null ids come last, and each repeated row gets a slot of its own. Shards stay
     empty if there are too few documents, or one spans several stretches.
 
+    Args:
+        copies: The rule for all groups of equal texts, whatever their size. With ``cut`` a document
+            goes to the stretch that holds its own middle byte: no shard is further from the mean
+            than the largest document, and a group is parted where a cut falls in it. With ``whole``
+            it goes where its group's middle lies, and the largest group bounds the difference.
+
     Returns:
         Per row: the id, ``size``, ``text_crc32``, ``shard``, ``slot`` (from 0 within the shard,
         without gaps), ``byte_offset`` in the whole line and the row's key ``document``.
     """
     if not 1 <= shard_count <= MAX_SHARDS:
         raise ValueError(f"shard_count must lie between 1 and {MAX_SHARDS}")
+    if copies not in COPY_RULES:
+        raise ValueError(f"copies must be one of {COPY_RULES}")
     content = F.coalesce(text, F.lit("")).cast("binary")
     sized = docs.select(
         document_key(doc_id, text).alias("document"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    sized = materialize(sized, "sizes")
-    total, largest = (value or 1 for value in sized.agg(F.sum("size"), F.max("size")).first())
-    placed = _running_totals(_units(sized, max(largest, tolerance * total / shard_count)))
-
-    shard = F.expr(f"CAST(twice_middle AS DECIMAL(20)) * {shard_count} DIV {2 * total}")
+    placed, total = _running_totals(_with_first_copy(materialize(sized, "sizes")))
+    if copies == "whole":
+        extents = placed.groupBy("first_copy").agg(
+            (2 * F.min("byte_offset") + F.sum("size")).alias("twice_middle")
+        )
+        placed = join_summary(placed, extents, "first_copy")
+    else:
+        placed = placed.withColumn("twice_middle", 2 * F.col("byte_offset") + F.col("size"))
+
+    shard = F.expr(f"CAST(twice_middle AS DECIMAL(20)) * {shard_count} DIV {2 * max(total, 1)}")
     placed = materialize(placed.withColumn("shard", shard.cast("int")), "placed")
     starts = placed.groupBy("shard").agg(F.min("position").alias("first_position"))
     return placed.join(F.broadcast(starts), "shard").select(
@@ -68,7 +82,13 @@ def plan_shards(
 
 
 def write_shards(
-    docs: DataFrame, path: str, shard_count: int, *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    path: str,
+    shard_count: int,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    copies: str = "cut",
 ) -> DataFrame:
     """Write the documents by :func:`plan_shards` into new Parquet folders ``shard=N``.
 
@@ -78,7 +98,7 @@ def write_shards(
     Returns:
         The plan, as a manifest.
     """
-    plan = plan_shards(docs, shard_count, doc_id=doc_id, text=text)
+    plan = plan_shards(docs, shard_count, doc_id=doc_id, text=text, copies=copies)
     key = private_name()
     keyed = docs.drop("shard", "slot").withColumn(key, document_key(doc_id, text))
     places = plan.select(F.col("document").alias(key), "shard", "slot")
@@ -88,51 +108,42 @@ def write_shards(
     return plan
 
 
-def _units(sized: DataFrame, limit: float) -> DataFrame:
-    """Add the keys of ``_UNIT_ORDER``, in which just the rows that must stay together are equal."""
+def _with_first_copy(sized: DataFrame) -> DataFrame:
+    """Add the key of the first document that has the row's text."""
     same_text = ["text_hash", "text_crc32"]
     rows = sized.select("*", "document.text_hash")
-    groups = rows.groupBy(*same_text).agg(
-        F.min("document").alias("first"), F.sum("size").alias("bytes"), F.count("*").alias("copies")
-    )
-    moves_whole = F.col("bytes") <= limit
-    return join_summary(rows, groups.where("copies > 1"), same_text).select(
-        *sized.columns,
-        F.coalesce("first", "document").alias("first_copy"),
-        F.when(~moves_whole, F.col("document")).alias("single"),
-        F.when(moves_whole, F.col("bytes")).alias("group_size"),
+    groups = rows.groupBy(*same_text).agg(F.min("document").alias("first"), F.count("*").alias("n"))
+    return join_summary(rows, groups.where("n > 1"), same_text).select(
+        *sized.columns, F.coalesce("first", "document").alias("first_copy")
     )
 
 
-def _running_totals(units: DataFrame) -> DataFrame:
-    """Add each row's ``position``, ``byte_offset`` and twice the offset of its unit's middle.
+def _running_totals(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` and ``byte_offset``, and the size of all together.
 
     The rows are cut into ranges, and stored so that a retried task finds the same ranges. Sums run
     within each range; one total per range is collected to tell where each begins.
     """
-    ranged = units.repartitionByRange(*_UNIT_ORDER).withColumn("part", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*_ORDER).withColumn("part", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     totals = sorted(ranged.groupBy("part").agg(F.count("*"), F.sum("size")).collect())
     rows_before = accumulate((total[1] for total in totals), initial=0)
     bytes_before = accumulate((total[2] for total in totals), initial=0)
     records = [
-        {"part": total.part, "rows_before": rows, "bytes_before": size}
-        for total, rows, size in zip(totals, rows_before, bytes_before)
+        {"part": total.part, "rows_before": count, "bytes_before": size}
+        for total, count, size in zip(totals, rows_before, bytes_before)
     ]
     schema = "part int, rows_before long, bytes_before long"
-    starts = literal_table(units.sparkSession, records, schema)
-
-    by_unit = Window.partitionBy("part").orderBy(*_UNIT_ORDER)
-    by_row = Window.partitionBy("part").orderBy(*_UNIT_ORDER, "document")
-    by_row = by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row_end = F.col("bytes_before") + F.sum("size").over(by_row)
-    unit_end = F.col("bytes_before") + F.sum("size").over(by_unit)
-    twice_middle = F.coalesce(2 * unit_end - F.col("group_size"), 2 * row_end - F.col("size"))
-    return ranged.join(F.broadcast(starts), "part").select(
+    starts = literal_table(rows.sparkSession, records, schema)
+
+    so_far = Window.partitionBy("part").orderBy(*_ORDER)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.join(F.broadcast(starts), "part").select(
         "document",
+        "first_copy",
         "size",
         "text_crc32",
-        (F.col("rows_before") + F.row_number().over(by_row) - 1).alias("position"),
-        (row_end - F.col("size")).alias("byte_offset"),
-        twice_middle.alias("twice_middle"),
+        (F.col("rows_before") + F.row_number().over(so_far) - 1).alias("position"),
+        (F.col("bytes_before") + F.sum("size").over(so_far) - F.col("size")).alias("byte_offset"),
     )
+    return placed, sum(total[2] for total in totals)

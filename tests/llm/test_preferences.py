@@ -1,8 +1,10 @@
-from itertools import compress
+from itertools import compress, takewhile
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartferry.llm import jobs
 from chartferry.llm.preferences import ChatTemplate, format_pairs, format_preferences
 from tests.support import frame, physical_plan, rows_of
 
@@ -98,3 +100,27 @@ def test_ready_made_pairs_need_no_shuffle(spark, tokenizer):
         (3, "ok", "[unknown\n]\n", "[assistant\nNo.]\n"),
         (4, "unpaired", "", ""),
     ]
+
+
+def test_the_job_equals_plain_formatting_of_random_pairs(spark, merging_encoder, tmp_path):
+    def written(turns):
+        text, ids, mask, encode = "", [], [], merging_encoder.encode_ordinary
+        for role, content in turns:
+            text += f"<|im_start|>{role}\n{content}<|im_end|>\n"
+            head, body = [START, *encode(role + "\n")], [*encode(content), END]
+            ids += head + body + encode("\n")
+            mask += [False] * len(head) + [role == "assistant"] * len(body) + [False]
+        return text, ids, mask
+
+    dice, turns = Random(0), [ASK, YES, NO, ("system", ""), ("assistant", " é\n")]
+    openings = [dice.choices(turns, k=dice.randrange(4)) for _ in range(150)]
+    pairs = [[some + dice.choices(turns, k=dice.randint(1, 3)) for _ in "ab"] for some in openings]
+    for side, table in enumerate(["conversations", "rejected_conversations"]):
+        rows = [(i, n, *turn) for i, pair in enumerate(pairs) for n, turn in enumerate(pair[side])]
+        frame(spark, TURNS, rows[::-1]).write.parquet(f"{tmp_path}/{table}.parquet")
+    found = sorted(jobs.preference_examples(spark, tmp_path).collect())
+    for row, (chosen, rejected) in zip(found, pairs, strict=True):
+        shared = len(list(takewhile(lambda both: both[0] == both[1], zip(chosen, rejected))))
+        assert (row.prompt, row.prompt_ids) == written(chosen[:shared])[:2]
+        assert (row.chosen, row.chosen_ids, row.chosen_mask) == written(chosen[shared:])
+        assert (row.rejected, row.rejected_ids, row.rejected_mask) == written(rejected[shared:])

@@ -4,6 +4,7 @@ from itertools import accumulate
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 from chartferry.llm import jobs
 from chartferry.llm.shards import plan_shards, write_shards
@@ -21,7 +22,7 @@ def check_layout(rows, shard_count):
     for shard in range(shard_count):
         members = [row for row in rows if row.shard == shard]
         assert [row.slot for row in members] == list(range(len(members)))
-        assert abs(sum(row.size for row in members) - mean) <= max(*sizes, 0.02 * mean)
+        assert abs(sum(row.size for row in members) - mean) <= max(sizes)
 
 
 def test_distinct_texts_are_cut_in_id_order_as_one_running_sum_would(spark):
@@ -37,16 +38,29 @@ def test_distinct_texts_are_cut_in_id_order_as_one_running_sum_would(spark):
         assert bag(plan_shards(documents(spark, rows[::-1]), 7).drop("document")) == bag(expected)
 
 
-def test_copies_share_a_shard_unless_they_would_unbalance_it(spark, large):
+@pytest.mark.parametrize("copies", ["cut", "whole"])
+def test_small_and_large_groups_of_copies_follow_the_same_rule(spark, large, copies):
     rows = [(n, "hot text" if n % 3 == 0 else f"text {n % 500}") for n in range(3000)]
+    groups, expected, start = defaultdict(list), [], 0
+    for doc_id, text in rows:
+        groups[text].append(doc_id)
+    total = sum(len(text) + 1 for _, text in rows)
+    for text, ids in groups.items():
+        size = len(text) + 1
+        for place, doc_id in enumerate(ids):
+            twice_middle = 2 * start + size * (len(ids) if copies == "whole" else 2 * place + 1)
+            expected.append((doc_id, twice_middle * 8 // (2 * total), start + place * size))
+        start += size * len(ids)
     with session_settings(spark, MANY_RANGES):
-        plan = plan_shards(documents(spark, rows), 8).collect()
-    check_layout(plan, 8)
-    shards = defaultdict(set)
-    for row in plan:
-        shards[rows[row.doc_id][1]].add(row.shard)
-    assert shards.pop("hot text") == {0, 1, 2}
-    assert {len(each) for each in shards.values()} == {1}
+        plan = plan_shards(documents(spark, rows), 8, copies=copies)
+    assert bag(plan.select("doc_id", "shard", "byte_offset")) == bag(expected)
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_ranges_and_shards(spark):
+    with session_settings(spark, MANY_RANGES):
+        plan = plan_shards(documents(spark, [(None, "same")] * 800), 8)
+    check_layout(plan.collect(), 8)
+    assert len(plan.inputFiles()) > 1
 
 
 def test_odd_rows_and_clashing_columns(spark):
