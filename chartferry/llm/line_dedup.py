@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from chartferry.llm.documents import document_key, private_name, with_findings
 from chartferry.operators.joins import join_summary
-from chartferry.sources.folders import materialize
+from chartferry.operators.semi_joins import BloomFilter
+from chartferry.sources.folders import materialize, materialize_measured
 
 _WINDOW_HASH = ["hash_a", "hash_b"]
+_SHINGLE_WORDS = 5
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 3
+    docs: DataFrame,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    window: int = 3,
+    near_copy: float | None = None,
 ) -> DataFrame:
     """Remove every line that lies in a later occurrence of ``window`` consecutive lines.
 
@@ -26,6 +33,11 @@ def remove_repeated_lines(
     and so null and empty ones, are unchanged. Rows with the same id and text are one document and
     each get its result. The work for a text is proportional to its length.
 
+    Args:
+        near_copy: A document loses all its lines if its five-word shingles are at least this
+            similar to those of the earlier document that has most of its windows. Otherwise just
+            its changed lines would stay, as a scrap that no search for near copies could recognise.
+
     Returns:
         Every row with its text rewritten, ``n_lines`` before that and ``n_removed_lines``.
     """
@@ -38,7 +50,14 @@ def remove_repeated_lines(
     firsts = by_window.agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = join_summary(windows, firsts.where("n > 1"), _WINDOW_HASH, "inner")
     later = repeated.where(place != F.col("first")).groupBy("document")
-    covered = later.agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    removed = F.sort_array(F.collect_set("span")).alias("spans")
+    if near_copy is None:
+        covered = later.agg(removed)
+    else:
+        other = F.when(F.col("first.document") != F.col("document"), F.xxhash64("first.document"))
+        covered = later.agg(removed, F.mode(other, deterministic=True).alias("original"))
+        texts = docs.select(F.xxhash64(key).alias("key"), F.col(text).alias("text"))
+        covered = _covering_near_copies(covered, texts, near_copy)
 
     lines, spans = private_name(), private_name()
     split = F.when(F.col(text) != "", F.split(text, "\n")).otherwise(F.array())
@@ -75,6 +94,35 @@ def _windows(docs: DataFrame, key: Column, text: str, size: int) -> DataFrame:
     return split.select("document", F.inline(F.transform(starts, window_at)))
 
 
+def _covering_near_copies(covered: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Stretch ``spans`` over the whole of each document that is similar to its ``original``.
+
+    A Bloom filter keeps the texts of all documents that are in no such pair out of the shuffles.
+    """
+    covered = covered.withColumn("copy", F.xxhash64("document"))
+    covered, found = materialize_measured(covered, "covered-lines", {"pairs": F.count("original")})
+    pairs = covered.select("copy", "original").dropna()
+    members = pairs.select(F.explode(F.array("copy", "original")).alias("key"))
+    texts = BloomFilter.of(members, "key", 2 * found["pairs"]).sift(texts, "key")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - _SHINGLE_WORDS, F.lit(0)))
+    shingles = F.transform(
+        starts, lambda at: F.xxhash64(*(F.get("words", at + i) for i in range(_SHINGLE_WORDS)))
+    )
+    sets = texts.withColumn("words", words).select(
+        "key", F.array_distinct(shingles).alias("set"), F.size(F.split("text", "\n")).alias("lines")
+    )
+    sets = materialize(sets.distinct(), "paired-shingles")
+
+    compared = pairs.join(sets.toDF("copy", "own", "lines"), "copy")
+    compared = compared.join(sets.selectExpr("key AS original", "set AS other"), "original")
+    common = F.size(F.array_intersect("own", "other"))
+    is_similar = (1 + threshold) * common >= threshold * (F.size("own") + F.size("other")) - 1e-9
+    everything = F.expr("array(struct(0 AS start, lines AS stop))").alias("everything")
+    judged = covered.join(compared.where(is_similar).select("copy", everything), "copy", "left")
+    return judged.select("document", F.coalesce("everything", "spans").alias("spans"))
+
+
 def _uncovered(lines: Column, spans: Column) -> Column:
     """The lines outside spans whose starts and stops ascend; null without spans.
 
