@@ -4,7 +4,8 @@
 
 A stage takes a session, the documents that its predecessor kept and the corpus folder. All but the
 last return the columns they were given, extra ones included and untouched, whatever their names.
-No documents give no rows. Nulls outside ``text`` never decide whether a document stays.
+No documents give no rows. Nulls outside ``text`` never decide whether a document stays. A text
+of any length is read whole, as one row.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from chartferry.llm.language import fit_language_model, identify_languages
 from chartferry.llm.line_dedup import remove_repeated_lines
 from chartferry.sources.folders import Folder, output_folder, scratch_scope, write_table
 
+NEAR_COPY_SIMILARITY = 0.8
+
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -30,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
     """Drop the texts that are null, have no letter, or are far from every labelled language.
 
     Repeated rows stay or go together. If no document has a ``lang``, all with a letter stay.
+    A very long text is judged by all its letters.
     """
     judged = identify_languages(_hide_extras(docs), fit_language_model(docs))
     return _like(docs, judged.where("NOT rejected"))
@@ -38,10 +42,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Remove the runs of three or more lines that occurred before, and update ``n_chars``.
 
-    A document goes if that leaves only white space. Null, empty and short texts stay as they are,
-    and repeated rows are treated alike.
+    A document goes if that leaves only white space, or if it is a near copy of the one whose lines
+    it repeats: the next stage could not recognise the scrap that would be left. Null, empty and
+    short texts stay as they are, very long ones are searched to their end, and repeated rows are
+    treated alike.
     """
-    rewritten = remove_repeated_lines(_hide_extras(docs))
+    rewritten = remove_repeated_lines(_hide_extras(docs), near_copy=NEAR_COPY_SIMILARITY)
     changed = F.col("n_removed_lines") > 0
     kept = rewritten.where(~changed | F.col("text").rlike(r"\S"))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -51,15 +57,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Folde
 def keep_one_per_near_copy_group(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Keep the least id of each group linked by five-word shingles at a similarity of 0.8.
 
-    Texts without a word are no one's copies and stay. Of repeated rows, one stays.
+    Texts without a word are no one's copies and stay. Of repeated rows, one stays. Very long texts
+    are compared by all their shingles.
     """
-    return drop_near_copies(docs, words=5, threshold=0.8)
+    return drop_near_copies(docs, words=5, threshold=NEAR_COPY_SIMILARITY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. Very long texts are searched
+    to their end.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _like(docs, flag_contamination(_hide_extras(docs), benchmark).where("NOT contaminated"))
@@ -68,6 +76,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Encode every row, and decode it again as a check. A null or empty text gives no ids.
 
+    Very long texts are encoded whole, and each repeated row is encoded.
+
     Returns:
         ``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens``, the digests ``ids_sha256``
         and ``decoded_sha256``, and ``round_trip``: whether the ids decode to the text.
