@@ -212,7 +212,8 @@ def _climb(nodes: DataFrame, arity: int, height: int) -> tuple[DataFrame, DataFr
     if tier.where("block > 0").isEmpty():
         return tier.drop("block"), roots.select("tree", "top")
 
-    above, tops = _climb(roots.selectExpr("tree", "block AS position", "top AS node"), arity, height)
+    next_tier = roots.selectExpr("tree", "block AS position", "top AS node")
+    above, tops = _climb(next_tier, arity, height)
     above = above.selectExpr("tree", "position AS block", "top", "witness AS further")
     joined = join_null_safe(tier.drop("top"), above, ["tree", "block"])
     extended = joined.withColumn("witness", F.concat("witness", "further"))

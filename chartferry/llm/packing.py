@@ -99,7 +99,8 @@ def pack_pieces(pieces: DataFrame, *, doc_id: str = "doc_id", window: int = WIND
     length = F.col("length")
     with scratch_scope() as keep:
         stored = materialize(pieces.withColumn(lot, F.xxhash64(named(doc_id), "start")), "pieces")
-        histogram = dict(stored.groupBy(F.when(length.between(1, window), length)).count().collect())
+        by_length = stored.groupBy(F.when(length.between(1, window), length))
+        histogram = dict(by_length.count().collect())
         if None in histogram:
             raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {window}")
         ranked = number_rows(stored, ["length", lot], rank, store=keep)

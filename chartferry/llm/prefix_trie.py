@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -220,7 +219,7 @@ def _combined(*ids: str) -> Column:
     """The exclusive or of those ids that are not null."""
 
     def combine(half: str) -> Column:
-        return reduce(lambda a, b: a.bitwiseXOR(b), (F.zeroifnull(f"{each}.{half}") for each in ids))
+        return F.expr(" ^ ".join(f"zeroifnull({each}.{half})" for each in ids))
 
     return F.struct(*(combine(half).alias(half) for half in _HALVES))
 

@@ -88,7 +88,7 @@ def test_a_witness_grows_as_soon_as_its_siblings_are_complete():
 @pytest.mark.parametrize("arity, block_height", [(3, 1), (3, 2), (2, 3)])
 def test_blocks_never_change_the_result(spark, large, arity, block_height):
     sizes = {f"s{size}": size for size in (1, 2, 3, 4, 8, 9, 10, 27, 28, 82)}
-    rows = corpus({**sizes, None: 5, "": 1, "￿": 2, "😀": 1, "Z": 3})
+    rows = corpus({**sizes, None: 5, "": 1, "\uffff": 2, "😀": 1, "Z": 3})
     docs = frame(spark, SCHEMA, rows).repartition(3)
     assert_equals_plain(build_manifest(docs, arity=arity, block_height=block_height), rows, arity)
 

@@ -24,7 +24,7 @@ from tests.llm.support import documents, prose, table_rows
 from tests.support import bag, frame
 
 TRICKY = [
-    *" \t\n\r\x0b\x0c\x1c\x00\x85\xa0.,'!aAsSJIΣİ1é字😀̌̇́",
+    *" \t\n\r\x0b\x0c\x1c\x00\x85\xa0.,'!aAsSJIΣİ1é字😀\u030c\u0307\u0301",
     *["<|endoftext|>", "<|Endoftext|>", "'ll", " The", "..."],
 ]
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -71,3 +73,35 @@ def test_the_last_stage_encodes_what_is_left_of_each_text(outputs, merging_encod
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert [output.count() for output in run_on(spark, tmp_path, []).values()] == [0] * 5
+
+
+@pytest.mark.parametrize(
+    "stage, staying",
+    [
+        ("language_id", [4, 4]),
+        ("line_dedup", [1, 2, 3, 4, 4]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 4, 4]),
+        ("bpe_encoding", [1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, corpus_dir, stage, staying):
+    texts = [(1, None), (2, ""), (3, " \n\n\n "), (4, PASSAGE), (4, PASSAGE)]
+    docs = frame(spark, DOCUMENTS, [(*row, "aa", None, None, *"xyz") for row in texts])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, corpus_dir)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(staying)
+
+
+def test_near_copies_of_many_lines_leave_no_scraps(spark, corpus_dir):
+    texts, expected = {}, {}
+    for number in range(50):
+        lines = [prose(100 * number + line, 12) for line in range(10)]
+        texts[number] = expected[number] = "\n".join(lines)
+        lines[number % 10] += " changed"
+        texts[100 + number] = "\n".join(lines)
+    # A short text of its own before a long quotation is no near copy, and keeps what is its own.
+    expected[200] = prose(9000, 6)
+    texts[200] = "\n".join([expected[200], *texts[0].split("\n")[:6]])
+    docs = frame(spark, DOCUMENTS, list(texts.items()))
+    kept = corpus_pipeline.remove_repeated_passages(spark, docs, corpus_dir).collect()
+    assert {row.doc_id: row.text for row in kept} == expected
