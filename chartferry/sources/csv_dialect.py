@@ -7,12 +7,13 @@ three ways, so they are read as lines and split by one regular expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartferry.functions.text import quoted
 from chartferry.operators.running import OrderedRows, total
 from chartferry.sources.folders import materialize
 
@@ -43,13 +44,24 @@ class CsvDialect:
     header_lines: int = 1
     date_format: str = "M/d/yyyy"
 
-    def split(self, line: Column, count: int) -> Column:
-        """The line's values as an array; null unless it is exactly ``count`` well-formed fields."""
-        return self._split(line, f"{{{count}}}+", self._value)
+    def split(self, line: Column, count: int | None = None) -> Column:
+        """The line's fields as written; null unless all are well-formed and they are ``count``."""
+        delimiter, quote, quoted_text, bare_text = self._patterns()
+        field = f"({quote}{quoted_text}{quote}|(?!{quote}){bare_text}){delimiter}"
+        closed = F.concat(line, F.lit(self.delimiter))
+        repeat = "++" if count is None else f"{{{count}}}+"
+        well_formed = closed.rlike(rf"(?s)\A(?:{field}){repeat}\z")
+        return F.when(well_formed, F.regexp_extract_all(closed, F.lit(f"(?s){field}"), 1))
 
-    def names(self, header: Column) -> Column:
-        """A header's names as an array, none of them null; null unless it is well-formed."""
-        return self._split(header, "++", self._text)
+    def value(self, written: str) -> str:
+        """The SQL for what a field means, given the SQL for how it is written."""
+        tokens = [mark + token + mark for token in self.null_tokens for mark in ("", self.quote)]
+        return f"IF({written} IN ({quoted('', *tokens)}), NULL, {self._text(written)})"
+
+    def names(self, header: DataFrame, text: str) -> DataFrame:
+        """Each header's ``names`` as an array, none of them null; null unless it is well-formed."""
+        written = header.select(self.split(F.col(text)).alias("written"))
+        return written.selectExpr(f"transform(written, name -> {self._text('name')}) AS names")
 
     def ends_inside_quotes(self, line: Column, *, starts_inside: bool) -> Column:
         """Whether the line break after a line belongs to a quoted value.
@@ -83,25 +95,14 @@ class CsvDialect:
             bare_text = f"(?:[^{delimiter}{escape}]++|{escape}.)*+"
         return delimiter, quote, f"(?:[^{quote}]++|{quote}{quote})*+", bare_text
 
-    def _split(self, line: Column, repeat: str, read: Callable[[Column], Column]) -> Column:
-        delimiter, quote, quoted_text, bare_text = self._patterns()
-        field = f"({quote}{quoted_text}{quote}|(?!{quote}){bare_text}){delimiter}"
-        closed = F.concat(line, F.lit(self.delimiter))
-        written = F.regexp_extract_all(closed, F.lit(f"(?s){field}"), 1)
-        well_formed = closed.rlike(rf"(?s)\A(?:{field}){repeat}\z")
-        return F.when(well_formed, F.transform(written, read))
-
-    def _value(self, written: Column) -> Column:
-        tokens = [mark + token + mark for token in self.null_tokens for mark in ("", self.quote)]
-        return F.when(~written.isin("", *tokens), self._text(written))
-
-    def _text(self, written: Column) -> Column:
-        inside = F.substr(written, F.lit(2), F.length(written) - 2)
-        unquoted = F.replace(inside, F.lit(self.quote * 2), F.lit(self.quote))
-        unescaped = written
+    def _text(self, written: str) -> str:
+        quote, unescaped = quoted(self.quote), written
         if self.escape is not None:
-            unescaped = F.regexp_replace(written, f"(?s){_in_pattern(self.escape)}(.)", "$1")
-        return F.when(written.startswith(self.quote), unquoted).otherwise(unescaped)
+            escaped = quoted(f"(?s){_in_pattern(self.escape)}(.)")
+            unescaped = f"regexp_replace({written}, {escaped}, '$1')"
+        inside = f"substr({written}, 2, length({written}) - 2)"
+        unquoted = f"replace({inside}, {quote} || {quote}, {quote})"
+        return f"IF(startswith({written}, {quote}), {unquoted}, {unescaped})"
 
 
 # What most tools write: only quotes are special, and only an empty field is null.
@@ -138,11 +139,11 @@ def bind_fields(
     """
     overflows, unreadable, values = [f"{text} IS NULL"], F.lit(False), []
     for place, (name, kind) in enumerate(columns.items()):
-        value = F.expr(f"IF(load_status = '{LOADED}', _fields[{place}], NULL)")
+        value = F.expr(f"IF(load_status = '{LOADED}', _{place}, NULL)")
         if isinstance(kind, int):
-            overflows.append(f"length(_fields[{place}]) > {kind}")
+            overflows.append(f"length(_{place}) > {kind}")
         elif kind != "string":
-            field, value = F.col("_fields")[place], dialect.typed(value, kind)
+            field, value = F.col(f"_{place}"), dialect.typed(value, kind)
             unreadable |= field.isNotNull() & dialect.typed(field, kind).isNull()
         values.append(value.alias(name))
     status = (
@@ -152,7 +153,9 @@ def bind_fields(
         .otherwise(LOADED)
     )
     fields = rows.withColumn("_fields", dialect.split(F.col(text), len(columns)))
-    return fields.withColumn("load_status", status).select(*map(F.expr, keep), *values)
+    texts = (f"{dialect.value(f'_fields[{place}]')} AS _{place}" for place in range(len(columns)))
+    judged = fields.selectExpr("*", *texts).withColumn("load_status", status)
+    return judged.select(*map(F.expr, keep), *values)
 
 
 def status_counts() -> dict[str, Column]:

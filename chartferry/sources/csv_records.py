@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ MAX_RECORD_BYTES = 64 << 20
 
 _SPLIT_SCHEMA = """
     path string, block bigint, split int, entered_inside boolean, file_start bigint,
-    split_start bigint, open_since bigint"""
-_BEFORE = """
-    OVER (PARTITION BY path, block ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-_RECORD = ["path", "split", "file_start", "position", "end_position", "text"]
+    split_start bigint, open_since bigint, file_name string"""
+_BEFORE = """OVER (
+    PARTITION BY task, block, path ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+_RECORD = ["file_name", "split", "file_start", "position", "end_position", "text"]
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class CsvRecords:
     def header(self) -> list[str]:
         """The names in the first record, which all files that are not empty must share."""
         first = self._rows(self._single.where("block = 0 AND line = 1")).where("first_line = 1")
-        found = first.select(self.dialect.names(F.col("record_text"))).distinct().limit(2).collect()
+        found = self.dialect.names(first, "record_text").distinct().limit(2).collect()
         if len(found) != 1 or found[0][0] is None:
             raise ValueError(f"expected one readable header, found {[row[0] for row in found]}")
         return found[0][0]
@@ -102,7 +103,7 @@ class CsvRecords:
         records = [{"split": number, "before": start} for number, start in enumerate(starts)]
         before = literal_table(body.sparkSession, records, "split int, before bigint")
         within = F.row_number().over(Window.partitionBy("split").orderBy("position"))
-        numbered = body.join(F.broadcast(before), "split")
+        numbered = _dealt(body, "split").join(F.broadcast(before), "split")
         numbered = numbered.withColumn("record_no", F.col("before") + within)
         return numbered.drop("split", "before", "position")
 
@@ -114,7 +115,7 @@ class CsvRecords:
         if self._spanning is not None:
             records = records.unionByName(self._spanning)
         return records.selectExpr(
-            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+            "file_name",
             "position - file_start AS first_line",
             "end_position - file_start AS last_line",
             r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
@@ -133,18 +134,19 @@ def _scanned_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataF
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("row"),
         text.alias("text"),
         dialect.ends_inside_quotes(text, starts_inside=False).alias("opens"),
         dialect.ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
     )
-    counted = lines.selectExpr(
+    counted = _dealt(lines, "task").selectExpr(
         "*",
         f"count(1) {_BEFORE} + 1 AS line",
         f"count_if(opens AND NOT stays_open) {_BEFORE} % 2 = 1 AS flipped",
     )
     anchor = f"last(IF(opens = stays_open, opens != flipped, NULL), true) {_BEFORE} AS anchor"
-    return counted.selectExpr("* EXCEPT (row)", anchor)
+    return counted.selectExpr("* EXCEPT (task, row)", anchor)
 
 
 def _summaries(lines: DataFrame) -> list[Row]:
@@ -175,6 +177,7 @@ def _chained(summaries: list[Row]) -> Iterator[dict]:
         outcome = split.inside if inside else split.outside
         yield {
             "path": path,
+            "file_name": unquote(path.rpartition("/")[2]),
             "block": split.block,
             "split": number,
             "entered_inside": inside,
@@ -192,7 +195,7 @@ def _gathered(lines: DataFrame, dialect: CsvDialect, max_record_bytes: int) -> D
     """Put together the lines that start or end inside quotes, having first sized up each record."""
     so_far = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     last_start = F.max(F.when(~F.col("starts_inside"), F.col("position"))).over(so_far)
-    lines = lines.withColumn("record", F.coalesce(last_start, "open_since"))
+    lines = _dealt(lines, "split").withColumn("record", F.coalesce(last_start, "open_since"))
     closes_badly = F.col("starts_inside") & dialect.closes_within_field(F.col("text"))
     sized = lines.groupBy("record").agg(
         (F.bool_and("ends_inside") | F.bool_or(closes_badly)).alias("is_slip"),
@@ -200,10 +203,17 @@ def _gathered(lines: DataFrame, dialect: CsvDialect, max_record_bytes: int) -> D
     )
     judged = join_summary(lines, sized, "record", "inner")
     text = r"listagg(IF(fits OR is_slip, text, NULL), '\n') WITHIN GROUP (ORDER BY position)"
-    records = judged.groupBy("path", "file_start", F.expr("IF(is_slip, position, record)")).agg(
+    by_record = judged.groupBy("file_name", "file_start", F.expr("IF(is_slip, position, record)"))
+    records = by_record.agg(
         F.min("split").alias("split"),
         F.min("position").alias("first_position"),
         F.max("position").alias("end_position"),
         F.expr(text).alias("text"),
     )
     return records.withColumnRenamed("first_position", "position").select(*_RECORD)
+
+
+def _dealt(rows: DataFrame, number: str) -> DataFrame:
+    """Deal numbered splits to tasks in turn. Hashing would give some three and others none."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, number)
