@@ -26,7 +26,7 @@ DEGREES = "trace minimal slight faint mild moderate marked severe dense small la
 QUALIFIERS = """
     nasal temporal superior inferior central peripheral upper lower above below near side
     right left both eye od os ou o clock mm
-    area sign signs evidence fully further interval significant
+    area sign signs evidence fully further interval significant remains persists
     new old stable unchanged fading improving resolving noted seen present see note longer still
     a an any at for in is are non of on the to was yet""".split()
 # Words for the course of a finding. To deny one of them is not to deny the finding.
@@ -67,7 +67,7 @@ _REWORDINGS = {
 }
 # A negation reaches forward to the end of its scope at most. A scope is a list of items.
 _SCOPE_BREAK = (
-    r"[;.()\n]|\b(?:with|but|plus|otherwise|except|however|though|apart from)\b"
+    r"[;.()\n]|\b(?:with|but|plus|otherwise|except|however|though|besides|(?:apart|aside) from)\b"
     r"|(?=\b(?:no|without)\b)"
 )
 _ITEM_BREAK = r",|\band\b"
