@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from chartferry.llm.cover_tree import ROUNDING_SLACK, CoverTree
 from chartferry.sources.folders import materialize
 
 SAMPLE_ROWS_PER_REGION = 8
+MAX_WIDTH = 2048
+"""The most components of a centre. Scores are always those of whole vectors; see ``outlines``."""
 
 
 class Regions(NamedTuple):
@@ -28,17 +31,21 @@ class Regions(NamedTuple):
     radii: np.ndarray
     counts: np.ndarray
 
+    def promises(self, queries: pa.ListArray) -> np.ndarray:
+        """The inner product of each query with each centre."""
+        points, centres = _at_one_width(queries, self.centres)
+        return points @ centres.T
+
     def most_promising(self, queries: pa.ListArray) -> np.ndarray:
         """For each query, the region with rows whose centre gives the greatest inner product."""
-        points, centres = _at_one_width(queries, self.centres)
-        return np.where(self.counts > 0, points @ centres.T, -np.inf).argmax(axis=1)
+        return np.where(self.counts > 0, self.promises(queries), -np.inf).argmax(axis=1)
 
-    def within_reach(self, queries: pa.ListArray, floors: np.ndarray) -> np.ndarray:
+    def within_reach(self, queries: pa.ListArray, floors: pa.Array) -> np.ndarray:
         """For each query and region, whether a row there may score the query's floor or more."""
         points, centres = _at_one_width(queries, self.centres)
         reach = self.radii + ROUNDING_SLACK * (np.linalg.norm(centres, axis=1) + self.radii)
         best_possible = points @ centres.T + np.outer(np.linalg.norm(points, axis=1), reach)
-        return ~(best_possible < floors[:, None]) & (self.counts > 0)
+        return ~(best_possible < safe_floors(floors)[:, None]) & (self.counts > 0)
 
 
 def cover_table(vectors: DataFrame, count: int) -> tuple[Regions, DataFrame]:
@@ -49,14 +56,13 @@ def cover_table(vectors: DataFrame, count: int) -> tuple[Regions, DataFrame]:
     """
     wanted = count * SAMPLE_ROWS_PER_REGION
     share = wanted / max(vectors.count(), wanted)
-    sample = vectors.select("vector").sample(share, seed=0).limit(wanted).toArrow()
-    centres = _spread_out(padded_matrix(sample["vector"].combine_chunks()), count)
+    heads = vectors.select(F.slice("vector", 1, MAX_WIDTH).alias("head"))
+    sample = heads.sample(share, seed=0).limit(wanted).toArrow()
+    centres = spread_out(outlines(sample["head"].combine_chunks()), count)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def locate(rows: pa.ListArray) -> list[np.ndarray]:
-        points, candidates = _at_one_width(rows, shared.value)
-        nearest = (np.square(candidates).sum(axis=1) - 2 * points @ candidates.T).argmin(axis=1)
-        return [nearest, np.linalg.norm(points - candidates[nearest], axis=1)]
+        return nearest_centres(rows, shared.value)
 
     located = map_rows(vectors, ["vector"], locate, "region int, distance double")
     located = materialize(located, "regions")
@@ -71,6 +77,31 @@ def per_region(rows: DataFrame, aggregate: str, count: int) -> np.ndarray:
     return np.array([found.get(region, 0) for region in range(count)])
 
 
+def nearest_centres(vectors: pa.ListArray, centres: np.ndarray) -> list[np.ndarray]:
+    """The number of each vector's nearest centre, and the distance to it."""
+    points, centres = _at_one_width(vectors, centres)
+    nearest = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    return [nearest, np.linalg.norm(points - centres[nearest], axis=1)]
+
+
+def safe_floors(floors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Just below the given ones, as a large integer score may have been rounded up to a double."""
+    return np.nextafter(floors.fill_null(-np.inf).to_numpy(), -np.inf)
+
+
+def outlines(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows, in which all components past ``MAX_WIDTH`` are replaced by their norm.
+
+    The inner product of two outlines is at least that of the vectors, so its bounds hold for them.
+    """
+    longer = np.flatnonzero(vectors.value_lengths().to_numpy() > MAX_WIDTH)
+    if not longer.size:
+        return padded_matrix(vectors)
+    tails = np.zeros(len(vectors))
+    tails[longer] = [np.linalg.norm(vectors[row].values[MAX_WIDTH:].to_numpy()) for row in longer]
+    return np.column_stack([padded_matrix(pc.list_slice(vectors, 0, MAX_WIDTH)), tails])
+
+
 def padded_matrix(vectors: pa.ListArray, width: int = 0, kind: type = float) -> np.ndarray:
     """The vectors as rows, filled up with zeros to the longest one and to at least ``width``."""
     lengths = vectors.value_lengths().to_numpy()
@@ -79,12 +110,7 @@ def padded_matrix(vectors: pa.ListArray, width: int = 0, kind: type = float) ->
     return matrix
 
 
-def _at_one_width(vectors: pa.ListArray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    points = padded_matrix(vectors, centres.shape[1])
-    return points, np.pad(centres, ((0, 0), (0, points.shape[1] - centres.shape[1])))
-
-
-def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
+def spread_out(points: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` points, each the farthest from those chosen before; else the origin."""
     if not len(points):
         return np.zeros((1, 0))
@@ -93,3 +119,9 @@ def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
         chosen.append(gaps.argmax())
         gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
     return CoverTree(np.array(chosen), points[chosen], leaf_size=1).vectors
+
+
+def _at_one_width(vectors: pa.ListArray, centres: np.ndarray) -> list[np.ndarray]:
+    sides = [outlines(vectors), centres]
+    width = max(side.shape[1] for side in sides)
+    return [np.pad(side, ((0, 0), (0, width - side.shape[1]))) for side in sides]

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chartferry.llm.batches import map_rows
+from chartferry.llm.batches import list_array, map_rows
+from chartferry.llm.block_balls import CROWDED_BLOCKS, BlockBalls
 from chartferry.llm.cover_tree import CoverTree, DualTreeSearch
-from chartferry.llm.regions import cover_table, padded_matrix, per_region
+from chartferry.llm.regions import cover_table, padded_matrix, per_region, safe_floors
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.sources.folders import materialize, scratch_scope
 
 _BLOCK_PAIR = ["query_block", "data_block"]
+_NARROW = 64
 
 
 def top_inner_products(
@@ -31,19 +36,20 @@ def top_inner_products(
     """For each query, the ``k`` data vectors of greatest inner product, or all if there are fewer.
 
     The data is covered by balls, and both sides are cut into blocks along these regions. A crowded
-    region is dealt over many blocks, so a task holds two blocks however many vectors are alike.
-    Each query first searches one block of its most promising region. Its ``k``-th score there rules
-    out the regions whose radius cannot reach it, and only the remaining pairs of blocks are
-    shuffled. Each pair is indexed and searched by cover trees.
+    region is split by distance into blocks with a radius each, and copies of one vector are dealt
+    over many, so a task holds two blocks however many vectors are alike. Each query first searches
+    its most promising block. Its ``k``-th score there rules out the regions and blocks whose radius
+    cannot reach it, and only the remaining pairs of blocks are shuffled. Each pair is indexed and
+    searched by cover trees.
 
     Ties go to the smaller id. Rows take no part if their id or vector is null, or a component is
     null or not finite. A repeated id counts once, with its least vector. Shorter vectors, empty
-    ones included, count as padded with zeros.
+    ones included, count as padded with zeros. Very long ones are scored whole, apart from the rest.
 
     Args:
         vec_id: The integer id column of both sides.
         vector: Their array column. If both hold integers, scores are exact integers; a score that
-            a ``long`` cannot hold fails the job.
+            a ``long`` cannot hold ranks by its rounded value, and is given as the nearest one.
         skip_same_id: Whether a query is kept from finding the data row with its own id.
         block_rows: The mean number of vectors in a block.
         region_count: The most regions. It bounds the sample and the centres that are broadcast.
@@ -55,6 +61,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     element_types = [side.schema[vector].dataType.elementType for side in (queries, data)]
     kind = "long" if all(isinstance(each, IntegralType) for each in element_types) else "double"
+    schema = f"query_id long, vec_id long, score {kind}, rounded double"
 
     def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:
         def in_pair(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
@@ -63,18 +70,18 @@ def top_inner_products(
         wanted = materialize(visits.select(*_BLOCK_PAIR).distinct(), "block-pairs")
         visited = blocks.join(wanted, "data_block")
         pairs = visits.groupBy(*_BLOCK_PAIR).cogroup(visited.groupBy(*_BLOCK_PAIR))
-        return pairs.applyInArrow(in_pair, f"query_id long, vec_id long, score {kind}")
+        return pairs.applyInArrow(in_pair, schema)
 
     with scratch_scope() as keep:
         queries, data = (_usable(side, vec_id, vector, kind) for side in (queries, data))
         index = _BlockIndex(data, region_count, block_rows)
-        first_visits = index.first_visits(queries)
+        first_visits = index.first_visits(queries, k)
         found = materialize(search(first_visits, index.blocks), "first-scores")
-        kth_score = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
+        kth_score = F.when(F.count("*") >= k, F.min("rounded")).alias("floor")
         floors = found.groupBy(F.col("query_id").alias("id")).agg(kth_score)
         visits = index.further_visits(first_visits.drop("floor").join(floors, "id", "left"))
         found = found.unionByName(search(visits, index.blocks))
-        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        best = top_per_key(found, ["query_id"], [F.desc("rounded"), F.desc("score"), "vec_id"], k)
         return keep(best.select("query_id", F.col(RANK).alias("rank"), "vec_id", "score"), "best")
 
 
@@ -92,38 +99,51 @@ class _BlockIndex:
 
     def __init__(self, data: DataFrame, region_count: int, block_rows: int) -> None:
         regions, located = cover_table(data, region_count)
-        self._counts, self._block_rows = regions.counts, block_rows
+        self._is_crowded = regions.counts > CROWDED_BLOCKS * block_rows
+        self._counts, self._block_rows = np.where(self._is_crowded, 0, regions.counts), block_rows
         self._regions = data.sparkSession.sparkContext.broadcast(regions)
-        self.blocks = located.select(self._block(self._counts).alias("data_block"), "id", "vector")
-
-    def first_visits(self, queries: DataFrame) -> DataFrame:
+        crowded = F.col("region").isin(np.flatnonzero(self._is_crowded).tolist())
+        block = self._block(self._counts).alias("data_block")
+        self.blocks, self._balls = located.where(~crowded).select(block, "id", "vector"), None
+        if self._is_crowded.any():
+            self._balls = BlockBalls(located.where(crowded), block_rows)
+            self.blocks = self.blocks.unionByName(self._balls.blocks)
+
+    def first_visits(self, queries: DataFrame, k: int) -> DataFrame:
         """One visit per query, to a block of its most promising region."""
         regions = self._regions
         aimed = map_rows(
             queries, ["vector"], lambda rows: [regions.value.most_promising(rows)], "region int"
         )
         aimed = materialize(aimed, "queries")
-        return aimed.select(
-            self._block(per_region(aimed, "count(*)", len(self._counts))).alias("query_block"),
-            self._block(self._counts).alias("data_block"),
-            "id",
-            "vector",
-            F.lit(None).cast("double").alias("floor"),
-        )
+        query_block = self._block(per_region(aimed, "count(*)", len(self._counts)))
+        aimed, data_block = aimed.withColumn("query_block", query_block), self._block(self._counts)
+        if self._balls:
+            best = materialize(self._balls.most_promising(aimed, k), "best-balls")
+            aimed, data_block = aimed.join(best, "id", "left"), F.coalesce("ball", data_block)
+        no_floor = F.lit(None).cast("double").alias("floor")
+        return aimed.select("query_block", data_block.alias("data_block"), "id", "vector", no_floor)
 
     def further_visits(self, first_visits: DataFrame) -> DataFrame:
         """One visit to every other block that may hold a row at or above the query's floor."""
-        regions, ends = self._regions, self._counts.cumsum()
+        regions, is_crowded, ends = self._regions, self._is_crowded, self._counts.cumsum()
         firsts, lasts = (ends - self._counts) // self._block_rows, (ends - 1) // self._block_rows
 
         def route(vectors: pa.ListArray, floors: pa.Array) -> list[pa.Array]:
-            reached = regions.value.within_reach(vectors, _safe_floors(floors))
-            return [_block_ranges(reached, firsts, lasts)]
-
-        ranges = "ranges array<struct<first: long, last: long>>"
-        routes = materialize(map_rows(first_visits, ["vector", "floor"], route, ranges), "routes")
-        visits = routes.select("*", F.inline("ranges")).withColumnRenamed("data_block", "searched")
+            reached = regions.value.within_reach(vectors, floors)
+            crowded = [np.flatnonzero(row).astype(np.int32) for row in reached & is_crowded]
+            return [_block_ranges(reached & ~is_crowded, firsts, lasts), list_array(crowded)]
+
+        reach = "ranges array<struct<first: long, last: long>>, crowded array<int>"
+        routes = map_rows(first_visits, ["vector", "floor"], route, reach)
+        routes = materialize(routes.withColumnRenamed("data_block", "searched"), "routes")
+        visits = routes.select("*", F.inline("ranges"))
         visits = visits.withColumn("data_block", F.explode(F.sequence("first", "last")))
+        if self._balls:
+            region = F.explode("crowded").alias("region")
+            asking = routes.select("query_block", region, "id", "vector", "floor")
+            deeper = routes.join(self._balls.within_reach(asking), "id")
+            visits = visits.drop("first", "last").unionByName(deeper)
         return visits.where("data_block != searched").select(*_BLOCK_PAIR, "id", "vector", "floor")
 
     def _block(self, counts: np.ndarray) -> Column:
@@ -148,11 +168,6 @@ def _block_ranges(reached: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ranges)
 
 
-def _safe_floors(floors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Just below the given ones, as a large integer score may have been rounded up to a double."""
-    return np.nextafter(floors.fill_null(-np.inf).to_numpy(), -np.inf)
-
-
 def _is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
 
@@ -166,27 +181,50 @@ def _usable(rows: DataFrame, vec_id: str, vector: str, kind: str) -> DataFrame:
 
 
 def _search_blocks(queries: pa.Table, data: pa.Table, k: int, skip_same_id: bool) -> pa.Table:
-    score_type = data.schema.field("vector").type.value_type
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
+    """Each query's ``k`` best in every class of lengths, so that no vector is padded far."""
+    score_type, id_type = data.schema.field("vector").type.value_type, pa.int64()
+    fields = {"query_id": id_type, "vec_id": id_type, "score": score_type, "rounded": pa.float64()}
+    schema = pa.schema(fields)
     if not len(queries) or not len(data):
         return schema.empty_table()
+    pairs = product(_by_length(queries), _by_length(data))
+    found = (_search_trees(*pair, k, skip_same_id) for pair in pairs)
+    return pa.concat_tables(pa.table(columns, schema=schema) for columns in found)
+
+
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    classes = np.ceil(np.log2(lengths.clip(_NARROW)))
+    return [rows.filter(classes == each) for each in np.unique(classes)]
+
+
+def _search_trees(queries: pa.Table, data: pa.Table, k: int, skip_same_id: bool) -> list:
     query_vectors, data_vectors = _matrices(queries["vector"], data["vector"])
     query_tree = CoverTree(np.arange(len(queries)), query_vectors)
-    floors = _safe_floors(queries["floor"])[query_tree.ids]
+    floors = safe_floors(queries["floor"])[query_tree.ids]
     query_tree.ids = queries["id"].to_numpy()[query_tree.ids]
     data_tree = CoverTree(data["id"].to_numpy(), data_vectors)
     best = DualTreeSearch(query_tree, data_tree, min(k, len(data)), skip_same_id, floors)
     rows, places = np.nonzero(best.scores > -np.inf)
-    with np.errstate(invalid="raise"):
-        scores = best.scores[rows, places].astype(score_type.to_pandas_dtype())
-    return pa.table([query_tree.ids[rows], best.ids[rows, places], scores], schema=schema)
+    scores = best.scores[rows, places]
+    rounded = scores.astype(float)
+    if pa.types.is_integer(data["vector"].type.value_type):
+        longs = np.iinfo(np.int64)
+        scores = scores.astype(np.longdouble).clip(longs.min, longs.max).astype(np.int64)
+    return [query_tree.ids[rows], best.ids[rows, places], scores, rounded]
 
 
 def _matrices(queries: pa.ChunkedArray, data: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at one width, in a floating-point type that keeps integer products exact."""
+    """Both sides at one width, in a floating-point type that keeps integer products exact.
+
+    The width is that of the narrower side, as further components would be multiplied by zero.
+    """
+    widths = [pc.max(pc.list_value_length(side)).as_py() for side in (queries, data)]
     vectors = pa.concat_arrays([*queries.chunks, *data.chunks])
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    largest_product = np.abs(values.astype(float)).max(initial=0) ** 2 * lengths.max()
+    if min(widths) < max(widths):
+        vectors = pc.list_slice(vectors, 0, max(min(widths), 1))
+    values = vectors.flatten().to_numpy()
+    largest_product = np.abs(values.astype(float)).max(initial=0) ** 2 * min(widths)
     needs_width = values.dtype.kind == "i" and largest_product >= 2**53
     matrix = padded_matrix(vectors, kind=np.longdouble if needs_width else float)
     return np.split(matrix, [len(queries)])

@@ -3,8 +3,9 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from chartferry.llm import jobs, search
+from chartferry.llm import block_balls, jobs, search
 from chartferry.llm.cover_tree import SCALE_STEP, CoverTree, DualTreeSearch
+from chartferry.llm.regions import MAX_WIDTH, cover_table
 from chartferry.llm.search import quantize, top_inner_products
 from chartferry.sources.folders import materialize
 from tests.llm.support import defined_result
@@ -81,6 +82,41 @@ def test_most_pairs_of_clustered_blocks_are_never_shuffled(spark):
     assert 0 < sum(pair_counts) < 0.4 * (500 / 50) * (4000 / 50)
 
 
+def test_visits_per_query_stay_level_as_clusters_outnumber_the_regions(spark, monkeypatch):
+    visits, route = [], search._BlockIndex.further_visits
+
+    def counting_route(index, first_visits):
+        further = route(index, first_visits)
+        visits.append(1 + further.count() / 50)
+        return further
+
+    monkeypatch.setattr(search._BlockIndex, "further_visits", counting_route)
+    monkeypatch.setattr(block_balls, "FAN_OUT", 16)
+    monkeypatch.setattr(block_balls, "SHELF_BALLS", 32)
+    for clusters in (25, 200):
+        random = np.random.default_rng(clusters)
+        centres = random.integers(-1000, 1000, (clusters, 8)).repeat(50, axis=0)
+        data = list(enumerate((centres + random.integers(-5, 5, centres.shape)).tolist()))
+        queries = data[::clusters]
+        sides = [frame(spark, VECTORS, side) for side in (queries, data)]
+        found = top_inner_products(*sides, 5, block_rows=40, region_count=3)
+        assert bag(found) == bag(brute_force(queries, data, 5))
+    assert visits[1] < 2 * visits[0] < 6
+
+
+def test_very_long_vectors_and_scores_beyond_a_long(spark):
+    zeros, huge = [0] * 50_000, 2**40
+    data = list(enumerate(clustered(60).tolist()))
+    data += [(60, [1, *zeros, 9000]), (61, [2, *zeros, 8000]), (62, [3, *zeros, -9000]), (63, [])]
+    data += [(64, [huge]), (65, [2 * huge]), (66, [3 * huge]), (67, [-huge])]
+    queries = [data[0], data[60], data[63], data[64]]
+    sides = [frame(spark, VECTORS, side) for side in (queries, data)]
+    expected = [(*row[:3], min(row[3], 2**63 - 1)) for row in brute_force(queries, data, 5)]
+    assert bag(top_inner_products(*sides, 5, block_rows=10)) == bag(expected)
+    regions, _ = cover_table(sides[1].selectExpr("embedding AS vector"), 68)
+    assert regions.centres.shape[1] <= MAX_WIDTH
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, -0.3]),
