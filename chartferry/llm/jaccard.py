@@ -8,14 +8,16 @@ The size between the two is the one of least estimated cost. Every candidate is
 whole sets.
 
 Only groups are wanted, so sets that are known to be connected are never compared. Before the join,
-each crowd of near copies is linked to its most typical member and becomes one cluster. It then
-costs a check per member instead of one per pair. No list is cut and no candidate dropped.
+each crowd of near copies is linked to its most typical member and becomes one cluster. A crowd that
+hangs together without such a leader is contracted in rounds, each of a few checks per cluster. So a
+crowd costs checks per member instead of per pair. No list is cut and no candidate dropped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 from math import inf
 
@@ -23,13 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartferry.llm.documents import document_key, freeing_shuffles, private_name
-from chartferry.llm.shingles import SKETCH_WORDS, profile_sets
+from chartferry.llm.shingles import SKETCH_WORDS, distinct_texts, profile_sets
 from chartferry.operators.graphs import connected_components
 from chartferry.operators.joins import join_summary
-from chartferry.sources.folders import materialize, scratch_scope
+from chartferry.sources.folders import materialize, materialize_measured, scratch_scope
 
 CROWD = 8
 """An inverted list with more sets than this is worth a round of linking to its leader."""
+CIRCLE = 32
+"""How many entries of its list an entry meets in the first round of contracting."""
+TRIES = 2
+"""How many of those it met a cluster is checked against in that round."""
 TILE = 1024
 """A long list is compared in tiles of about this many entries a side, spread over the tasks."""
 ENTRY_COST = 30
@@ -66,7 +72,8 @@ def near_copy_groups(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     identity = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
-        profiles = materialize(profile_sets(docs, identity, text, words, ratio), "profiles")
+        texts = distinct_texts(docs, identity, text)
+        profiles = materialize(profile_sets(texts, words, ratio), "profiles")
         sets = _distinct_sets(profiles)
         labels = connected_components(SizeAwareJoin(sets, ratio).links())
         members = sets.join(labels, "node", "left").select(
@@ -74,10 +81,11 @@ def near_copy_groups(
         )
         least = members.groupBy("component").agg(F.min("least_id").alias("component_id"))
         named = join_summary(members, least, "component").select("fingerprint", "component_id")
-        groups = profiles.join(named, "fingerprint", "left").select(
-            F.col("id").alias("doc_id"),
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "id").alias("component_id"),
+        placed = profiles.join(named, "fingerprint", "left").select(
+            "digest", "size", F.coalesce("component_id", "id").alias("least_id")
+        )
+        groups = texts.members.join(placed, "digest").selectExpr(
+            "id AS doc_id", "size AS n_shingles", "IF(size > 0, least_id, id) AS component_id"
         )
         return keep(groups, "near-copies")
 
@@ -117,11 +125,12 @@ class SizeAwareJoin:
     def links(self) -> DataFrame:
         """Similar nodes ``a`` and ``b``: enough of them to connect all that are similar."""
         followers = self._follow_leaders()
-        entries = materialize(self._with_rivals(self._entries(followers)), "entries")
+        entries, contracted = self._contract_crowds(self._entries(followers))
         signatures = materialize(_signatures(entries), "signatures")
         boundary = cheapest_boundary(self._costs(signatures))
         small, large = self._by_subsets(signatures, boundary), self._by_lists(entries, boundary)
-        return followers.unionByName(self._similar(small.unionByName(large)))
+        joined = self._similar(small.unionByName(large))
+        return reduce(DataFrame.unionByName, [followers, *contracted, joined])
 
     def _by_subsets(self, signatures: DataFrame, boundary: int) -> DataFrame:
         """The candidate pairs of two sets of at most ``boundary`` shingles."""
@@ -188,6 +197,50 @@ class SizeAwareJoin:
             links = self._similar(best.agg(F.max("y.set")["node"].alias("b")))
             followers, pairs_before = followers.unionByName(materialize(links, "followers")), pairs
 
+    def _contract_crowds(self, entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """Merge linked clusters in rounds, while a round costs less than the join.
+
+        The clusters that are left get twice the tries in the next round. A round that does not
+        halve the rivals is followed by one with wider circles.
+
+        Returns:
+            The entries that still have rivals, with their new clusters, and each round's links.
+        """
+        found, effort, before = [], 1, inf
+        rivals = {"mean": F.avg(_rival_count()), "all": F.sum(_rival_count().cast("double"))}
+        while True:
+            entries, met = materialize_measured(self._with_rivals(entries), "entries", rivals)
+            effort *= 4 if (met["all"] or 0) > before / 2 else 1
+            if (met["mean"] or 0) <= ENTRY_COST + effort * CIRCLE:
+                return entries, found
+            similar = self._similar(self._tries(entries, effort, len(found)))
+            links = materialize(similar.selectExpr("cluster_a AS a", "cluster_b AS b"), "links")
+            if links.isEmpty():
+                return entries, found
+            labels = connected_components(links).withColumnRenamed("node", "cluster")
+            entries = entries.join(labels, "cluster", "left").select(
+                "key", "position", "set", F.coalesce("component", "cluster").alias("cluster")
+            )
+            found, before = [*found, links], met["all"]
+
+    def _tries(self, entries: DataFrame, effort: int, round_number: int) -> DataFrame:
+        """A few candidates ``a`` and ``b`` per cluster, met in random circles within the lists."""
+        circles = F.ceil(F.col("length") / (effort * CIRCLE))
+        circle = F.pmod(F.xxhash64("key", "set.node", F.lit(round_number)), circles).alias("circle")
+        entry = F.struct("set", "position", "cluster")
+        outsiders = entries.where("cluster != main").select("key", circle, entry.alias("x"))
+        pairs = outsiders.join(entries.select("key", circle, entry.alias("y")), ["key", "circle"])
+        candidates = pairs.where(F.expr("x.cluster != y.cluster") & self._may_link()).selectExpr(
+            f"xxhash64(x.set.node, y.set.node, {round_number}) AS draw",
+            "x.set.node AS a",
+            "y.set.node AS b",
+            "x.cluster AS cluster_a",
+            "y.cluster AS cluster_b",
+        )
+        lots = candidates.groupBy("cluster_a", F.pmod("draw", F.lit(TRIES << round_number)))
+        drawn = lots.agg(F.min(F.struct("draw", "a", "b", "cluster_b")).alias("pair"))
+        return drawn.select("pair.a", "pair.b", "cluster_a", "pair.cluster_b")
+
     def _with_rivals(self, entries: DataFrame, how: str = "inner") -> DataFrame:
         """Keep the entries of lists that can yield a new link, and describe their lists.
 
@@ -255,7 +308,7 @@ class SizeAwareJoin:
             pairs = pairs.join(self.sets.select(F.col("node").alias(side), content), side)
         overlap = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
         similar = self._reaches(overlap, F.col("set_a.size"), F.col("set_b.size"))
-        return pairs.where(similar).select("a", "b")
+        return pairs.where(similar).drop("set_a", "set_b")
 
     def _reaches(self, overlap: Column, size: Column, other_size: Column) -> Column:
         top, bottom = self.threshold.as_integer_ratio()

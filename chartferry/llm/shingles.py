@@ -4,15 +4,17 @@ Put all shingles of the corpus in one order. If two sets share at least ``a`` sh
 two of those are among the first ``size - a + 2`` of each set. That many of a set's rarest shingles
 are its signature: sets whose signatures do not meet twice cannot be similar.
 
-Rarity is counted over all documents without a shuffled row per shingle. Documents are dealt into
-blocks, and the range of hashes is cut into as many buckets. Each block sends each bucket one packed
-row of its own counts, and gets the totals back in the same order.
+Rarity is counted over all distinct texts without a shuffled row per shingle. The texts are dealt
+into blocks, and the range of hashes is cut into as many buckets. Each block sends each bucket one
+packed row of its own counts, and gets the totals back in the same order. Very many blocks do so
+through relays, which keeps the rows well filled.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartferry.llm.batches import list_array, ship_library
+from chartferry.sources.folders import materialize_measured
 
 BLOCK_BYTES = 4 << 20
 MAX_TASKS = 100_000
 """Beyond this many blocks, a task takes several in turn, so that Spark can still track them all."""
+MAX_FAN_OUT = 1 << 15
+"""With more buckets, a packed row would hold so few shingles that a relay costs less."""
 SKETCH_WORDS = 4
 PADDING = 0
 """Closes a signature that is longer than its set, as if all sets ended in this shingle."""
@@ -34,11 +39,26 @@ _PROFILE = """
     fingerprint binary, size long, commonness double,
     shared array<long>, signature array<long>, sketch array<long>
 """
+_COUNTS = "bucket long, sender long, keys binary, counts binary"
+_LEVELS = "sender long, bucket long, levels binary"
 _BYTES_PER_ROW = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NOTHING = np.empty(0, np.int64)
 
 
+class DistinctTexts(NamedTuple):
+    """Each text of a table once, in blocks of about ``BLOCK_BYTES`` at most.
+
+    Attributes:
+        members: The ``id`` of every row, and the 128-bit ``digest`` of its text.
+        texts: ``block``, ``digest``, the least ``id`` that has the text, and the ``text`` as bytes.
+    """
+
+    members: DataFrame
+    texts: DataFrame
+    block_count: int
+
+
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """The sorted 64-bit hashes of the distinct runs of ``words`` words in UTF-8 text.
 
@@ -56,72 +76,140 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return shingles[_starts_run(shingles)]
 
 
-def profile_sets(
-    docs: DataFrame, doc_id: Column, text: str, words: int, threshold: Fraction
-) -> DataFrame:
-    """Describe the shingle set of each row.
+def distinct_texts(docs: DataFrame, doc_id: Column, text: str) -> DistinctTexts:
+    """Merge exact copies in the one shuffle that deals the texts into blocks.
 
-    Returns:
-        ``id``; the set's 128-bit ``fingerprint`` and ``size``; and four columns that are empty or 0
-        if the row has too many shingles of its own to reach ``threshold`` with any other. They are
-        ``shared``, the shingles that another row has too; ``signature``, the shared part of it,
-        rarest first; ``commonness``, the mean rarity level of the whole signature; and ``sketch``,
-        a bitmap in which each shared shingle flips one bit.
+    Copies that together would burden a task are merged before it. Each such group outweighs a
+    ``MAX_TASKS``-th of all rows, which bounds the list of them that is broadcast.
     """
-    ship_library(docs.sparkSession)
+
+    def merged(copies: DataFrame) -> DataFrame:
+        by_text = copies.groupBy("block", "digest")
+        return by_text.agg(F.min("id").alias("id"), F.first("text").alias("text"))
+
+    digest = F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
     rows = docs.select(doc_id.alias("id"), F.col(text).cast("binary").alias("text"))
-    volume = F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW)
-    block_count = (rows.agg(volume).first()[0] or 0) // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(block_count))
-    dealt = rows.withColumn("block", block).repartition(min(block_count, MAX_TASKS), "block")
-    blocks = dealt.groupBy("block")
+    rows = rows.withColumn("digest", digest)
+    weight = F.coalesce(F.length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    volume = {"bytes": F.coalesce(F.sum("weight"), F.lit(0))}
+    weighed = rows.select("id", "digest", weight.alias("weight"))
+    members, total = materialize_measured(weighed, "members", volume)
+    surplus = members.groupBy("digest").agg((F.sum("weight") - F.max("weight")).alias("weight"))
+    is_heavy = F.col("weight") > max(BLOCK_BYTES // 16, total["bytes"] // MAX_TASKS)
+    heavy, saved = materialize_measured(surplus.where(is_heavy), "heavy-texts", volume)
+
+    block_count = (total["bytes"] - saved["bytes"]) // BLOCK_BYTES + 1
+    rows = rows.withColumn("block", F.pmod("digest.high", F.lit(block_count)))
+    if saved["bytes"]:
+        heavy = F.broadcast(heavy.select("digest"))
+        light = rows.join(heavy, "digest", "left_anti")
+        rows = light.unionByName(merged(rows.join(heavy, "digest", "left_semi")))
+    dealt = rows.repartition(min(block_count, MAX_TASKS), "block")
+    return DistinctTexts(members.drop("weight"), merged(dealt), block_count)
+
+
+def profile_sets(distinct: DistinctTexts, words: int, threshold: Fraction) -> DataFrame:
+    """Describe the shingle set of each text.
+
+    Returns:
+        ``digest`` and ``id``; the set's 128-bit ``fingerprint`` and ``size``; and four columns that
+        are empty or 0 if the text has too many shingles of its own to reach ``threshold`` with any
+        other. They are ``shared``, the shingles that another text has too; ``signature``, the
+        shared part of it, rarest first; ``commonness``, the mean rarity level of the whole
+        signature; and ``sketch``, a bitmap in which each shared shingle flips one bit.
+    """
+    ship_library(distinct.texts.sparkSession)
+    blocks, relayed = distinct.texts.groupBy("block"), distinct.block_count > MAX_FAN_OUT
+    fan_out = isqrt(distinct.block_count - 1) + 1 if relayed else distinct.block_count
 
     def sets_of(texts: pa.Table) -> list[np.ndarray]:
         return [shingle_set(each, words) for each in texts["text"].to_pylist()]
 
     def count(texts: pa.Table) -> pa.Table:
-        return _block_counts(sets_of(texts), texts["block"][0].as_py(), block_count)
+        tally = np.unique(np.concatenate(sets_of(texts)), return_counts=True)
+        key_type = np.uint64 if relayed else np.uint32
+        return _packed_counts(*tally, texts["block"][0].as_py(), fan_out, key_type)
 
     def profile(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = _unpack(answers.sort_by("bucket")["levels"], np.uint8)
-        return _profiles(sets_of(texts), levels, threshold).add_column(0, "id", texts["id"])
+        profiles = _profiles(sets_of(texts), _in_hash_order(answers), threshold)
+        return profiles.add_column(0, "id", texts["id"]).add_column(0, "digest", texts["digest"])
 
-    counts = blocks.applyInArrow(count, "bucket long, sender long, keys binary, counts binary")
-    by_bucket = counts.groupBy("bucket")
-    levels = by_bucket.applyInArrow(_rarity_levels, "sender long, bucket long, levels binary")
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(_PROFILE)])
+    counts = blocks.applyInArrow(count, _COUNTS)
+    levels = _relayed_levels(counts, fan_out) if relayed else _levels(counts)
+    carried = [distinct.texts.schema[name] for name in ("digest", "id")]
+    schema = StructType([*carried, *StructType.fromDDL(_PROFILE)])
     return blocks.cogroup(levels.groupBy("sender")).applyInArrow(profile, schema)
 
 
-def _block_counts(sets: list[np.ndarray], block: int, bucket_count: int) -> pa.Table:
-    """In how many of a block's sets each shingle is, as one row per bucket.
+def _levels(counts: DataFrame) -> DataFrame:
+    """Answer each packed row with the logarithm of every total: 0 for a shingle of one text."""
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        _, shingle, totals = _totals(bucket, np.uint32)
+        return _answers(bucket, np.ceil(4 * np.log2(totals)).astype(np.uint8)[shingle], np.uint32)
+
+    return counts.groupBy("bucket").applyInArrow(answer, _LEVELS)
 
-    A hash's upper half picks the bucket, and only the lower half is sent. Shingles that agree in
-    both are counted together, which can only make them seem less rare, and does so in every block.
+
+def _relayed_levels(counts: DataFrame, fan_out: int) -> DataFrame:
+    """As :func:`_levels`, for ``fan_out`` wide buckets and up to its square of senders.
+
+    A relay adds up what ``fan_out`` senders have for one wide bucket, which is about a block's
+    worth, sends that on to as many narrow buckets, and hands their answers back.
+    """
+
+    def send_on(rows: pa.Table) -> pa.Table:
+        hashes, _, totals = _totals(rows, np.uint64)
+        return _packed_counts(hashes, totals, rows["relay"][0].as_py(), fan_out**2, np.uint32)
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, shingle, _ = _totals(rows, np.uint64)
+        return _answers(rows, _in_hash_order(answers)[shingle], np.uint64)
+
+    relay = F.col("sender") - F.col("sender") % fan_out + F.col("bucket")
+    relays = counts.withColumn("relay", relay).groupBy("relay")
+    levels = _levels(relays.applyInArrow(send_on, _COUNTS))
+    return relays.cogroup(levels.groupBy("sender")).applyInArrow(hand_back, _LEVELS)
+
+
+def _packed_counts(
+    hashes: np.ndarray, counts: np.ndarray, sender: int, bucket_count: int, key_type: type
+) -> pa.Table:
+    """The counts of sorted hashes, as one row per bucket.
+
+    A hash's upper half picks the bucket, so the last hop needs only the lower half as its key.
+    Shingles that agree in both are counted together, which can only make them seem less rare, and
+    does so in every block.
     """
-    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
     buckets = (hashes >> np.uint64(32)) * np.uint64(bucket_count) >> np.uint64(32)
     starts = np.flatnonzero(_starts_run(buckets))
     return pa.table(
         {
             "bucket": buckets[starts].astype(np.int64),
-            "sender": np.full(len(starts), block, np.int64),
-            "keys": _pack(hashes.astype(np.uint32), starts),
+            "sender": np.full(len(starts), sender, np.int64),
+            "keys": _pack(hashes.astype(key_type), starts),
             "counts": _pack(counts.clip(max=np.iinfo(np.uint16).max).astype(np.uint16), starts),
         }
     )
 
 
-def _rarity_levels(counts: pa.Table) -> pa.Table:
-    """Answer each block with the logarithm of every total: 0 just for a shingle of one row."""
-    _, shingle = np.unique(_unpack(counts["keys"], np.uint32), return_inverse=True)
-    totals = np.bincount(shingle, weights=_unpack(counts["counts"], np.uint16))
-    levels = np.ceil(4 * np.log2(totals)).astype(np.uint8)[shingle]
-    lengths = [len(keys) // 4 for keys in counts["keys"].to_pylist()]
+def _totals(counts: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of packed rows, the place of each entry among them, and their totals."""
+    keys, places = np.unique(_unpack(counts["keys"], key_type), return_inverse=True)
+    return keys, places, np.bincount(places, weights=_unpack(counts["counts"], np.uint16))
+
+
+def _answers(counts: pa.Table, levels: np.ndarray, key_type: type) -> pa.Table:
+    """One level per entry, packed like the rows that asked."""
+    lengths = [len(keys) // np.dtype(key_type).itemsize for keys in counts["keys"].to_pylist()]
     packed = _pack(levels, np.cumsum([0, *lengths[:-1]]))
     return counts.select(["sender", "bucket"]).append_column("levels", packed)
 
 
+def _in_hash_order(answers: pa.Table) -> np.ndarray:
+    return _unpack(answers.sort_by("bucket")["levels"], np.uint8)
+
+
 def _profiles(sets: list[np.ndarray], levels: np.ndarray, threshold: Fraction) -> pa.Table:
     """Describe a block's sets, given the levels of its distinct shingles in hash order."""
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)

@@ -63,29 +63,68 @@ def test_any_boundary_agrees_with_brute_force(spark, large, monkeypatch, boundar
     assert bag(found) == bag(brute_force(families(), 2, threshold))
 
 
-def test_a_crowd_of_near_copies_costs_a_check_per_member(spark, monkeypatch):
-    checked, check = [], jaccard.SizeAwareJoin._similar
+@pytest.fixture
+def checked(monkeypatch):
+    """The sizes of the batches of pairs that are compared on their whole sets."""
+    sizes, check = [], jaccard.SizeAwareJoin._similar
 
     def counting_check(join, pairs):
-        checked.append(pairs.count())
+        sizes.append(pairs.count())
         return check(join, pairs)
 
     monkeypatch.setattr(jaccard.SizeAwareJoin, "_similar", counting_check)
+    return sizes
+
+
+def filled_forms(count):
+    """One form with 14 two-way choices. Texts link if they differ in three choices at most."""
+    random, parts = Random(count), [prose(part, 8) for part in range(14)]
+    texts = (" ".join(f"{part} {random.choice('xy')}" for part in parts) for _ in range(count))
+    return list(enumerate(f"{text} the end" for text in texts))
+
+
+def test_checks_grow_linearly_in_a_crowd_without_a_leader(spark, checked):
+    for count in (500, 2000):
+        checked.clear()
+        rows = filled_forms(count)
+        found = bag(near_copy_groups(documents(spark, rows), words=2, threshold=0.9))
+        assert sum(checked) < 3 * count
+        if count == 500:
+            assert found == bag(brute_force(rows, 2, 0.9))
+        else:
+            assert {component for _, _, component in found} == {0}
+
+
+def test_a_crowd_of_near_copies_costs_a_check_per_member(spark, checked):
     rows = [(number, f"{prose(1, 100)} x{number // 2}") for number in range(4000)]
     assert bag(near_copy_groups(documents(spark, rows)).select("component_id")) == {(0,): 4000}
     assert sum(checked) < 2000
 
 
-def test_blocks_that_share_a_task_give_the_same_profiles(spark, monkeypatch):
+def test_blocks_that_share_a_task_or_a_relay_give_the_same_profiles(spark, monkeypatch):
     def profiles():
-        docs = documents(spark, families())
-        return shingles.profile_sets(docs, F.col("doc_id"), "text", 2, Fraction(4, 5))
+        texts = shingles.distinct_texts(documents(spark, families()), F.col("doc_id"), "text")
+        return shingles.profile_sets(texts, 2, Fraction(4, 5))
 
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
-    expected = sorted(rows_of(profiles()))
+    expected = sorted(rows_of(profiles().drop("digest")))
     monkeypatch.setattr(shingles, "MAX_TASKS", 2)
     assert re.search(r"hashpartitioning\(block#\w+, 2\)", physical_plan(profiles()))
-    assert sorted(rows_of(profiles())) == expected
+    assert sorted(rows_of(profiles().drop("digest"))) == expected
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 2)
+    assert "relay" in physical_plan(profiles())
+    assert sorted(rows_of(profiles().drop("digest"))) == expected
+
+
+def test_copies_reach_the_blocks_once_even_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 50_000)
+    hot, rare = prose(1, 40), prose(2, 40)
+    docs = documents(spark, [(None, hot)] * 3000 + [(9, hot), (4, rare), (3, rare), (5, None)])
+    distinct = shingles.distinct_texts(docs, F.col("doc_id"), "text")
+    assert distinct.block_count == 1
+    assert bag(distinct.texts.select("id")) == bag([(9,), (3,), (5,)])
+    groups = near_copy_groups(docs).select("doc_id", "component_id")
+    assert bag(groups) == bag([(None, 9)] * 3000 + [(9, 9), (4, 3), (3, 3), (5, 5)])
 
 
 def test_the_boundary_minimises_the_total_cost():
