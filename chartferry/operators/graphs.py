@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.sources.folders import materialize
+from chartferry.sources.folders import materialize, materialize_measured
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
@@ -41,7 +41,7 @@ def trace_roots(links: DataFrame, with_paths: bool = False) -> DataFrame:
     )
     # Most nodes are leaves, which no walk passes through. They take a single jump at the end.
     parents = starts.selectExpr("next AS node").distinct()
-    inner = _finish_walks(materialize(starts.join(parents, "node", "left_semi"), "walks"))
+    inner = _finish_walks(starts.join(parents, "node", "left_semi"))
     return _jump(starts, inner).selectExpr(
         "node",
         f"coalesce(outcome, '{CYCLIC}') AS outcome",
@@ -63,14 +63,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component``, for every node that is not itself its component's least.
     """
-    edges = _proper_edges(edges)
+    edges, edge_count = _proper_edges(edges)
     passes = []
-    while not edges.isEmpty():
+    while edge_count:
         ends = edges.selectExpr("explode(array(a, b)) AS node", "a AS parent")
         trees = trace_roots(ends.groupBy("node").agg(F.min("parent").alias("parent")))
         moves = trees.where("node != top").selectExpr("node", "top AS component")
         passes.append(materialize(moves, "components"))
-        edges = _proper_edges(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
+        collapsed = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])
+        edges, edge_count = _proper_edges(collapsed)
 
     labels = passes.pop() if passes else edges.selectExpr("b AS node", "a AS component")
     for moves in reversed(passes):
@@ -80,23 +81,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _finish_walks(walks: DataFrame) -> DataFrame:
     """Lengthen the open walks until only those that never end are open."""
+    measures = {
+        "open": F.count_if(F.isnull("outcome")),
+        "deepest": F.max(F.when(F.isnotnull("outcome"), F.col("depth"))),
+    }
+    walks, progress = materialize_measured(walks, "walks", measures)
     finished: list[DataFrame] = []
     span = 1
-    while True:
+    while progress["open"]:
         known = reduce(DataFrame.unionByName, finished, walks)
         finished.append(walks.where("outcome IS NOT NULL"))
         walks = walks.where("outcome IS NULL")
         for _ in range(_JUMPS_PER_PASS):
             walks = _jump(walks, known)
-        walks = materialize(walks, "walks")
+        walks, progress = materialize_measured(walks, "walks", measures)
         span *= _JUMPS_PER_PASS + 1
-        still_open, deepest = walks.selectExpr(
-            "count_if(outcome IS NULL)", "max(depth) FILTER (WHERE outcome IS NOT NULL)"
-        ).first()
         # Every walk of up to span - 2 links has ended by now. A longer one that ends would pass
         # through a node of exactly that depth; without such a node, the open walks are loops.
-        if not still_open or deepest is None or deepest < span - 2:
-            return reduce(DataFrame.unionByName, finished, walks)
+        if progress["deepest"] is None or progress["deepest"] < span - 2:
+            break
+    return reduce(DataFrame.unionByName, finished, walks)
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
@@ -116,10 +120,11 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, with ``a`` below ``b``."""
+def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once, with ``a`` below ``b``, and their number."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
+    stored, counted = materialize_measured(ordered.distinct(), "edges", {"edges": F.count("*")})
+    return stored, counted["edges"]
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
