@@ -40,6 +40,8 @@ TILE = 1024
 """A long list is compared in tiles of about this many entries a side, spread over the tasks."""
 ENTRY_COST = 30
 """What making and shuffling a list entry costs, in comparisons of two entries."""
+TASK_COST = 100_000
+"""What launching a task costs, some ten milliseconds, in the same unit."""
 
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 
@@ -187,8 +189,10 @@ class SizeAwareJoin:
             waiting = self._entries(followers).where("cluster = set.node")
             leader = F.max(F.struct("set", "position")).alias("y")
             lists = waiting.groupBy("key").agg(F.count("*").alias("length"), leader)
-            crowded = materialize(lists.where(F.col("length") > CROWD), "crowds")
-            pairs = crowded.agg(F.sum(F.pow("length", 2))).first()[0]
+            crowded, sized = materialize_measured(
+                lists.where(F.col("length") > CROWD), "crowds", {"pairs": F.sum(F.pow("length", 2))}
+            )
+            pairs = sized["pairs"]
             if not pairs or pairs > pairs_before / 2:
                 return followers
             entries = waiting.select("key", F.struct("set", "position").alias("x"))
@@ -200,22 +204,27 @@ class SizeAwareJoin:
     def _contract_crowds(self, entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         """Merge linked clusters in rounds, while a round costs less than the join.
 
-        The clusters that are left get twice the tries in the next round. A round that does not
-        halve the rivals is followed by one with wider circles.
+        No round starts if the join's tasks would take less time to compare than to launch. The
+        clusters that are left get twice the tries in the next round. A round that does not halve
+        the rivals is followed by one with wider circles.
 
         Returns:
             The entries that still have rivals, with their new clusters, and each round's links.
         """
         found, effort, before = [], 1, inf
         rivals = {"mean": F.avg(_rival_count()), "all": F.sum(_rival_count().cast("double"))}
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         while True:
             entries, met = materialize_measured(self._with_rivals(entries), "entries", rivals)
+            if not found and (met["all"] or 0) <= tasks * TASK_COST:
+                return entries, found
             effort *= 4 if (met["all"] or 0) > before / 2 else 1
             if (met["mean"] or 0) <= ENTRY_COST + effort * CIRCLE:
                 return entries, found
             similar = self._similar(self._tries(entries, effort, len(found)))
-            links = materialize(similar.selectExpr("cluster_a AS a", "cluster_b AS b"), "links")
-            if links.isEmpty():
+            links = similar.selectExpr("cluster_a AS a", "cluster_b AS b")
+            links, counted = materialize_measured(links, "links", {"links": F.count("*")})
+            if not counted["links"]:
                 return entries, found
             labels = connected_components(links).withColumnRenamed("node", "cluster")
             entries = entries.join(labels, "cluster", "left").select(

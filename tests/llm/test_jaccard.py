@@ -95,6 +95,15 @@ def test_checks_grow_linearly_in_a_crowd_without_a_leader(spark, checked):
             assert {component for _, _, component in found} == {0}
 
 
+def test_a_join_that_is_cheaper_than_its_tasks_is_not_contracted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ENTRY_COST", 0)
+    monkeypatch.setattr(jaccard, "CIRCLE", 1)
+    monkeypatch.setattr(jaccard.SizeAwareJoin, "_tries", lambda *_: pytest.fail("a round started"))
+    rows = filled_forms(60)
+    found = near_copy_groups(documents(spark, rows), words=2, threshold=0.9)
+    assert bag(found) == bag(brute_force(rows, 2, 0.9))
+
+
 def test_a_crowd_of_near_copies_costs_a_check_per_member(spark, checked):
     rows = [(number, f"{prose(1, 100)} x{number // 2}") for number in range(4000)]
     assert bag(near_copy_groups(documents(spark, rows)).select("component_id")) == {(0,): 4000}
