@@ -163,6 +163,35 @@ def verify_documents(
     return proofs.select(F.col("id").alias(doc_id), *verdict(F.col("leaf")))
 
 
+def compare_manifests(
+    old: DataFrame, new: DataFrame, *, doc_id: str = "doc_id", source: str = "source"
+) -> DataFrame:
+    """The documents in which two editions of a dataset differ, from their manifests alone.
+
+    A source whose subroot is the same in both is left out before its leaves are grouped. Null ids
+    and sources match each other, and a row that is repeated more or less often is a difference. A
+    document that moves is removed from one source and added to the other.
+
+    Returns:
+        Per source and id that differs: ``change``, which is added, removed or changed.
+    """
+
+    def entries(manifest: DataFrame) -> DataFrame:
+        keys = named(source).alias("tree"), named(doc_id).alias("id")
+        return manifest.select(*keys, "leaf", "position", "subroot")
+
+    def in_changed_sources(own: DataFrame, other: DataFrame, sign: int) -> DataFrame:
+        subroots = entries(other).where("position = 0").select("tree", "subroot")
+        leaves = join_null_safe(entries(own), subroots, ["tree", "subroot"], "left_anti")
+        return leaves.withColumn("sign", F.lit(sign))
+
+    signed = in_changed_sources(old, new, -1).unionByName(in_changed_sources(new, old, 1))
+    gains = signed.groupBy("tree", "id", "leaf").agg(F.sum("sign").alias("gain")).where("gain != 0")
+    change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+    changes = gains.groupBy("tree", "id").agg(change.otherwise("changed"))
+    return changes.toDF(source, doc_id, "change")
+
+
 def leaf_hash(*fields: Column | str) -> Column:
     """The hash of the fields as text: each ``-`` if null, else its byte count, ``:`` and itself."""
     texts = [(named(field) if isinstance(field, str) else field).cast("string") for field in fields]

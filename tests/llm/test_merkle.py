@@ -12,6 +12,7 @@ from chartferry.llm.merkle import (
     FIELDS,
     WitnessTree,
     build_manifest,
+    compare_manifests,
     verify_documents,
     witness_digest,
 )
@@ -125,6 +126,18 @@ def test_only_changed_and_unknown_documents_fail_verification(spark):
     assert failed[-5] == folded
 
 
+def test_two_manifests_tell_which_documents_differ(spark):
+    same = [(1, "kept", "aa", 1, "x"), (2, "kept", None, None, None), (3, "a", "aa", 1, "x")]
+    before = [(4, "a", "aa", 1, "x"), (5, "a", "aa", 1, "x"), (None, None, None, 0, "")]
+    after = [(4, "a", "aa", 1, "y"), (5, "b", "aa", 1, "x"), (None, None, None, 0, None), same[2]]
+    old, new = (build_manifest(frame(spark, SCHEMA, same + rows)) for rows in (before, after))
+    changed = [("a", 4, "changed"), (None, None, "changed")]
+    moved, repeated = [("a", 5, "removed"), ("b", 5, "added")], [("a", 3, "added")]
+    assert bag(compare_manifests(old, new)) == bag(changed + moved + repeated)
+    assert compare_manifests(old, old).count() == 0
+    assert bag(compare_manifests(old, new.limit(0)).select("change")) == {("removed",): 6}
+
+
 def test_the_manifest_of_the_corpus(spark, corpus_dir):
     rows = [tuple(row[name] for name in FIELDS) for row in table_rows(corpus_dir, "documents")]
     assert_equals_plain(jobs.document_manifest(spark, corpus_dir), rows)
