@@ -41,7 +41,7 @@ def trace_roots(links: DataFrame, with_paths: bool = False) -> DataFrame:
     )
     # Most nodes are leaves, which no walk passes through. They take a single jump at the end.
     parents = starts.selectExpr("next AS node").distinct()
-    inner = _finish_walks(starts.join(parents, "node", "left_semi"))
+    inner = _finish_walks(materialize(starts.join(parents, "node", "left_semi"), "walks"))
     return _jump(starts, inner).selectExpr(
         "node",
         f"coalesce(outcome, '{CYCLIC}') AS outcome",
@@ -85,10 +85,9 @@ def _finish_walks(walks: DataFrame) -> DataFrame:
         "open": F.count_if(F.isnull("outcome")),
         "deepest": F.max(F.when(F.isnotnull("outcome"), F.col("depth"))),
     }
-    walks, progress = materialize_measured(walks, "walks", measures)
     finished: list[DataFrame] = []
     span = 1
-    while progress["open"]:
+    while True:
         known = reduce(DataFrame.unionByName, finished, walks)
         finished.append(walks.where("outcome IS NOT NULL"))
         walks = walks.where("outcome IS NULL")
@@ -96,11 +95,11 @@ def _finish_walks(walks: DataFrame) -> DataFrame:
             walks = _jump(walks, known)
         walks, progress = materialize_measured(walks, "walks", measures)
         span *= _JUMPS_PER_PASS + 1
+        still_open, deepest = progress["open"], progress["deepest"]
         # Every walk of up to span - 2 links has ended by now. A longer one that ends would pass
         # through a node of exactly that depth; without such a node, the open walks are loops.
-        if progress["deepest"] is None or progress["deepest"] < span - 2:
-            break
-    return reduce(DataFrame.unionByName, finished, walks)
+        if not still_open or deepest is None or deepest < span - 2:
+            return reduce(DataFrame.unionByName, finished, walks)
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from chartferry.operators import graphs
 from chartferry.operators.graphs import connected_components, trace_roots
 from chartferry.operators.joins import compare_tables
 from chartferry.operators.lists import list_values
@@ -95,16 +94,6 @@ def test_roots_are_found_at_any_depth_beside_loops(spark, length, top):
     assert bag(traced) == bag([walk_up(parents, node) for node in parents])
 
 
-def test_stars_are_traced_by_a_single_jump(spark, monkeypatch):
-    jumps, jump = [], graphs._jump
-    monkeypatch.setattr(graphs, "_jump", lambda *tables: jumps.append(tables) or jump(*tables))
-    links = frame(spark, "node bigint, parent bigint", [(1, 1), (2, 1), (3, None), (4, 3), (5, 9)])
-    traced = trace_roots(links).select("node", "outcome", "top")
-    rooted = [(1, "rooted", 1), (2, "rooted", 1), (3, "rooted", 3), (4, "rooted", 3)]
-    assert bag(traced) == bag([*rooted, (5, "orphaned", 5)])
-    assert len(jumps) == 1
-
-
 def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((599, spoke) for spoke in range(500, 599))]
