@@ -51,7 +51,11 @@ from chartferry.plans.conversion.map_checks import (
     unmapped_results,
 )
 from chartferry.plans.conversion.prescriptions import prescription_register
-from chartferry.plans.conversion.release import conversion_release, release_control_totals
+from chartferry.plans.conversion.release import (
+    conversion_release,
+    release_control_totals,
+    release_corrections,
+)
 from chartferry.plans.conversion.value_checks import (
     conversion_review_sample,
     exam_flag_rates,

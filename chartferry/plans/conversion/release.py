@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.operators.joins import join_null_safe, join_summary
-from chartferry.plans.conversion.concept_map import GENERAL_MAP
+from chartferry.operators.joins import UNCHANGED, compare_tables, join_null_safe, join_summary
+from chartferry.plans.conversion.concept_map import GENERAL_MAP, REVISED_MAP
 from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion, merge_values
 from chartferry.plans.conversion.losses import identifier_audit
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
@@ -54,23 +54,9 @@ def conversion_release(
     if delivery_format not in _WRITERS:
         raise ValueError(f"delivery_format must be one of {list(_WRITERS)}")
     publication = Publication(spark, output_folder(spark, out_dir, "release"))
-    conversion = Conversion.open(spark, source, map_file, days, settings, PRESCRIPTION_RULES)
-    origin = ["person_id", "encntr_id", "event_id", "event_cd", "result_text", "result_val"]
-    extract = materialize(conversion.extract().select(*VALUE_KEY, VALUE, *origin), "extract")
-    visits = materialize(_judge_visits(spark, source, extract, settings), "visits")
-
-    values = join_null_safe(merge_values(extract), visits.drop("value_count"), _VISIT)
-    values = materialize(values, "judged-values")
-    is_released = F.col("outcome") == RELEASED
-    with publication.draft(as_of=settings.as_of, map_file=map_file, days=days) as draft:
-        released = values.where(is_released).drop("outcome")
-        delivery = _WRITERS[delivery_format](draft, "delivery", released)
-        quarantine = draft.write_table("quarantine", values.where(~is_released))
-        totals = draft.write_table("control_totals", _totals(visits, delivery, quarantine))
-        if wrong := totals.where("value_count IS DISTINCT FROM written_count").collect():
-            raise RuntimeError(f"the written rows do not match the control totals: {wrong}")
-
-    delivered = delivery.groupBy(*_VISIT).agg(F.count("*").alias("delivered_count"))
+    with publication.draft() as draft:
+        visits = _write_release(draft, source, map_file, days, delivery_format, settings)
+    delivered = draft.read("delivery").groupBy(*_VISIT).agg(F.count("*").alias("delivered_count"))
     return join_null_safe(visits, delivered, _VISIT, "left").fillna(0, "delivered_count")
 
 
@@ -94,6 +80,71 @@ def release_control_totals(
     return Publication(spark, folder).edition().read("control_totals")
 
 
+def release_corrections(
+    spark: SparkSession,
+    source: Source,
+    *,
+    map_file: str = REVISED_MAP,
+    first_map_file: str = GENERAL_MAP,
+    days: int = 365,
+    settings: Settings = DEFAULTS,
+    out_dir: Folder | None = None,
+) -> DataFrame:
+    """Release again, and tell a receiver that has loaded the last delivery what to change.
+
+    The output ``corrections`` is published by the same commit record as the new release, and the
+    note ``corrects`` names the edition to which it applies. A visit that is now held back, or has
+    left the look-back, is deleted whole; one that is no longer held back is inserted whole.
+
+    Args:
+        first_map_file: If ``out_dir`` has no release yet, one is published under this map first.
+
+    Returns:
+        Per value that differs: its key, ``change_type`` (inserted, updated or deleted),
+        ``delivered_val`` (null if inserted) and ``target_data_val`` (null if deleted).
+
+    Raises:
+        ValueError: If the last delivery is CSV, which does not tell a null key from an empty one.
+    """
+    publication = Publication(spark, output_folder(spark, out_dir, "release"))
+    if not publication.edition_count():
+        with publication.draft() as first:
+            _write_release(first, source, first_map_file, days, "parquet", settings)
+    with publication.draft() as draft:
+        earlier = publication.edition(draft.number - 1)
+        if earlier.outputs["delivery"].format != "parquet":
+            raise ValueError(f"edition {earlier.number} has no Parquet delivery to correct")
+        _write_release(draft, source, map_file, days, "parquet", settings)
+        compared = compare_tables(earlier.read("delivery"), draft.read("delivery"), VALUE_KEY)
+        corrections = compared.where(F.col("change_type") != UNCHANGED).selectExpr(
+            *VALUE_KEY, "change_type", f"old.{VALUE} AS delivered_val", f"new.{VALUE}"
+        )
+        draft.notes["corrects"] = earlier.number
+        return draft.write_table("corrections", corrections)
+
+
+def _write_release(
+    draft: Draft, source: Source, map_file: str, days: int, delivery_format: str, settings: Settings
+) -> DataFrame:
+    """Write and check the three outputs of a release, and return its judged visits."""
+    conversion = Conversion.open(draft.spark, source, map_file, days, settings, PRESCRIPTION_RULES)
+    origin = ["person_id", "encntr_id", "event_id", "event_cd", "result_text", "result_val"]
+    extract = materialize(conversion.extract().select(*VALUE_KEY, VALUE, *origin), "extract")
+    visits = materialize(_judge_visits(draft.spark, source, extract, settings), "visits")
+
+    values = join_null_safe(merge_values(extract), visits.drop("value_count"), _VISIT)
+    values = materialize(values, "judged-values")
+    is_released = F.col("outcome") == RELEASED
+    released = values.where(is_released).drop("outcome")
+    delivery = _WRITERS[delivery_format](draft, "delivery", released)
+    quarantine = draft.write_table("quarantine", values.where(~is_released))
+    totals = draft.write_table("control_totals", _totals(visits, delivery, quarantine))
+    if wrong := totals.where("value_count IS DISTINCT FROM written_count").collect():
+        raise RuntimeError(f"the written rows do not match the control totals: {wrong}")
+    draft.notes.update(as_of=settings.as_of, map_file=map_file, days=days)
+    return visits
+
+
 def _judge_visits(
     spark: SparkSession, source: Source, extract: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chartferry.functions.text import quoted
 from chartferry.sources.csv_text import LINE_END, ROWS_PER_FILE, read_csv, write_csv
-from chartferry.sources.folders import Folder, Ledger, full_address, list_names, measured
+from chartferry.sources.folders import Folder, Ledger, full_address, is_folder, list_names, measured
 from chartferry.sources.tables import literal_table
 
 _EDITION_PREFIX = "edition-"
@@ -88,6 +88,20 @@ class Edition:
         ]
         return literal_table(self.spark, records, _MANIFEST_SCHEMA)
 
+    def damaged_outputs(self) -> dict[str, int]:
+        """The outputs whose files no longer hold the recorded number of rows, with what they do."""
+        found = {name: self._stored_rows(name) for name in self.outputs}
+        return {name: rows for name, rows in found.items() if rows != self.outputs[name].row_count}
+
+    def _stored_rows(self, name: str) -> int:
+        if not is_folder(self.spark, self.path(name)):
+            return 0
+        if self.outputs[name].format == "csv":
+            return self.read(name).count()
+        # A catalog remembers the files of a bucketed table, so they are listed afresh here.
+        schema = StructType.fromJson(self.outputs[name].schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).count()
+
     def _table(self, name: str) -> str:
         return f"chartferry_{name}_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}"
 
@@ -156,13 +170,17 @@ class Publication:
         self.path = full_address(spark, os.fspath(path))
         self._commits = Ledger(spark, f"{self.path}/_commits")
 
+    def edition_count(self) -> int:
+        """How many editions were committed, which is also the number of the current one."""
+        return len(self._commits.names())
+
     def edition(self, number: int | None = None) -> Edition:
         """The current edition, or an earlier one by its number from 1.
 
         Raises:
             FileNotFoundError: If no such edition was committed.
         """
-        newest = len(self._commits.names())
+        newest = self.edition_count()
         number = newest if number is None else number
         if not 1 <= number <= newest:
             raise FileNotFoundError(f"{self.path} has {newest} published editions")
@@ -178,13 +196,24 @@ class Publication:
         Raises:
             OSError: If another run has published meanwhile. Its edition stays current.
         """
-        number = len(self._commits.names()) + 1
+        number = self.edition_count() + 1
         name = f"{_EDITION_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"
         draft = Draft(self.spark, number, f"{self.path}/{name}", notes)
         yield draft
-        outputs = {key: asdict(output) for key, output in draft.outputs.items()}
-        record = {"folder": name, "notes": draft.notes, "outputs": outputs}
-        self._commits.record(_record_name(number), json.dumps(record, default=str))
+        self._commit(draft)
+
+    def restore(self, number: int) -> Edition:
+        """Make an earlier edition current again, by one more commit record and without a copy.
+
+        Raises:
+            FileNotFoundError: If it was never committed, or its files have lost or gained rows.
+        """
+        next_number, earlier = self.edition_count() + 1, self.edition(number)
+        if damaged := earlier.damaged_outputs():
+            raise FileNotFoundError(f"edition {number} is damaged; the rows found are {damaged}")
+        restored = replace(earlier, number=next_number, notes={**earlier.notes, "restores": number})
+        self._commit(restored)
+        return restored
 
     def superseded_folders(self) -> list[str]:
         """Earlier editions and drafts that can no longer be published, for the retention policy."""
@@ -195,6 +224,12 @@ class Publication:
         folders = (f"{self.path}/{n}" for n in names if int(n.split("-")[1]) <= current.number)
         return [folder for folder in folders if folder != current.folder]
 
+    def _commit(self, edition: Edition) -> None:
+        outputs = {name: asdict(output) for name, output in edition.outputs.items()}
+        folder = edition.folder.rpartition("/")[2]
+        record = {"folder": folder, "notes": edition.notes, "outputs": outputs}
+        self._commits.record(_record_name(edition.number), json.dumps(record, default=str))
+
 
 def _record_name(number: int) -> str:
     return f"{number:06d}.json"

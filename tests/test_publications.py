@@ -1,6 +1,7 @@
 """Readers see all outputs of one run, whatever becomes of the next. The charts are made up."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -95,3 +96,42 @@ def test_a_package_lists_what_its_files_hold(spark, awkward_dir, tmp_path):
     wide = [name for name in headers if name.startswith("wide-")]
     assert len(wide) > 1
     assert [key for name in wide for key in headers[name][3:]] == [r[0] for r in records["columns"]]
+
+
+def test_a_restored_edition_is_current_again_unless_it_is_damaged(spark, tmp_path):
+    publication = Publication(spark, tmp_path)
+    first, second = publish(publication, 3), publish(publication, 5)
+    publication.restore(1)
+    current = publication.edition()
+    assert (current.number, current.notes) == (3, {"size": 3, "restores": 1})
+    assert (current.folder, current.read("text").count()) == (first.folder, 3)
+    assert publication.superseded_folders() == [second.folder]
+
+    spark.range(1).write.mode("append").parquet(second.path("table"))
+    assert second.damaged_outputs() == {"table": 6}
+    with pytest.raises(FileNotFoundError, match="damaged"):
+        publication.restore(2)
+    assert publication.edition_count() == 3
+    assert replace(second, folder=f"{tmp_path}/gone").damaged_outputs() == {"table": 0, "text": 0}
+
+
+def test_corrections_lead_from_the_last_delivery_to_the_new_one(spark, tmp_path):
+    jobs.conversion_release(spark, chart(spark, "Blue", "Haze", "Scar"), out_dir=tmp_path)
+    amended = chart(spark, "Blue", "Dense haze")
+    jobs.release_corrections(spark, amended, map_file="general.csv", out_dir=tmp_path)
+    edition = Publication(spark, tmp_path).edition()
+    assert (edition.number, edition.notes["corrects"]) == (2, 1)
+    shown = ["csn", "change_type", "delivered_val", "target_data_val"]
+    assert sorted(rows_of(edition.read("corrections").select(*shown))) == [
+        ("V2", "updated", "Haze", "Dense haze"),
+        ("V3", "deleted", "Scar", None),
+    ]
+
+
+def test_a_csv_delivery_is_not_corrected(spark, tmp_path):
+    publication = Publication(spark, tmp_path)
+    with publication.draft() as draft:
+        draft.write_csv("delivery", spark.range(1))
+    with pytest.raises(ValueError, match="Parquet"):
+        jobs.release_corrections(spark, {}, out_dir=tmp_path)
+    assert publication.edition_count() == 1
