@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
-from chartferry.models.training import fit_classifier, with_probability
+from chartferry.models.training import as_saved, fit_classifier, with_probability
 from chartferry.plans.admissions import CONFIRMED, coverage_state
 from chartferry.settings import DEFAULTS, Settings, months_before
 from chartferry.sources.folders import Folder, output_folder
@@ -47,7 +47,7 @@ def admission_no_show_model(
     is_history = F.col("exp_admission_time") < moment(history_end)
     if saved_model is None:
         model = fit_classifier(admissions.where(is_history), list(features), "no_show")
-        model.write().overwrite().save(f"{output_folder(spark, out_dir, 'no-shows')}/model")
+        model = as_saved(model, f"{output_folder(spark, out_dir, 'no-shows')}/model")
     else:
         model = PipelineModel.load(saved_model)
     scored = with_probability(model, admissions.where(~is_history), "no_show_probability")

@@ -54,6 +54,16 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     return Pipeline(stages=stages).fit(in_fixed_layout(cells, cells.columns))
 
 
+def as_saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted model, in place of an earlier one, and return the saved copy to score with.
+
+    A fitted model refers to the session through its training summary, and Spark cannot send that
+    to a task once the session has observed any metric. The saved copy has no summary.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability of the outcome, to six decimals."""
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartferry import jobs
 from chartferry.definitions import sql_definition
 from chartferry.models.concepts import _candidate_pairs
+from chartferry.sources.folders import materialize_measured
 from chartferry.sources.schemas import SCHEMAS
 from chartferry.sources.tables import read_table
 from tests.awkward import FOREVER, NOW
@@ -82,6 +83,13 @@ def test_every_awkward_row_gets_a_probability(spark, awkward_dir, name):
     assert all(0 <= row[-1] <= 1 for row in rows)
 
 
+def test_no_shows_are_scored_in_a_session_that_has_measured_a_write(spark):
+    materialize_measured(spark.range(1), "measured", {"rows": F.count("*")})
+    admission = {"pat_enc_csn_id": 1, "admit_conf_stat_c": 1, "exp_admission_time": NOW}
+    scores = jobs.admission_no_show_model(spark, tables(spark, pat_enc_hsp=[admission]))
+    assert rows_of(scores) == [(1, NOW, 0.5)]
+
+
 def test_models_cope_with_a_single_row_and_no_history(spark):
     source = tables(
         spark,
