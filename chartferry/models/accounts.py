@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
-from chartferry.models.training import fit_classifier, in_fixed_layout, with_probability
+from chartferry.models.training import as_saved, fit_classifier, in_fixed_layout, with_probability
 from chartferry.plans.staff.records import distinct_sessions
 from chartferry.settings import DEFAULTS, Settings, months_before
-from chartferry.sources.folders import materialize
+from chartferry.sources.folders import materialize, scratch_folder
 from chartferry.sources.tables import Source, read_table
 
 # The measures of an account's history from which dormancy is predicted.
@@ -49,6 +49,7 @@ def account_dormancy_model(
         "earlier AS history", "now.session_count = earlier.session_count AS dormant"
     )
     model = fit_classifier(_with_habits(examples), _HABITS, "dormant")
+    model = as_saved(model, scratch_folder(spark, "dormancy-model"))
     present = _with_habits(accounts.selectExpr("user_id", "now AS history"))
     return with_probability(model, present, "dormant_probability").select(
         "user_id", "history.session_count", "history.last_seen", "dormant_probability"

@@ -90,6 +90,13 @@ def test_no_shows_are_scored_in_a_session_that_has_measured_a_write(spark):
     assert rows_of(scores) == [(1, NOW, 0.5)]
 
 
+def test_dormancy_is_scored_in_a_session_that_has_measured_a_write(spark):
+    materialize_measured(spark.range(1), "measured", {"rows": F.count("*")})
+    session = {"session_id": "s", "user_id": "u", "create_dttm": NOW.replace(month=3)}
+    scores = jobs.account_dormancy_model(spark, tables(spark, connect_session=[session]))
+    assert rows_of(scores) == [("u", 1, NOW.replace(month=3), 0.5)]
+
+
 def test_models_cope_with_a_single_row_and_no_history(spark):
     source = tables(
         spark,
