@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from chartferry.operators.joins import join_null_safe
 from chartferry.sources.folders import materialize_measured
 
 # So many ids take some tens of megabytes when they are broadcast.
 MAX_BROADCAST_IDS = 2_000_000
+# The same holds for so many keys of several texts.
+MAX_BROADCAST_KEYS = 100_000
 # A filter for so many keys has 64 MB of bits.
 MAX_FILTER_KEYS = 1 << 25
 # Fewer consecutive keys than this lie in a file or two, so gaps among them let a scan skip nothing.
@@ -30,6 +33,7 @@ _WORDS_PER_BLOCK = 8
 _KEYS_PER_BLOCK = 32
 _STRETCHES = 1024
 _MAX_RANGES = 16
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -54,10 +58,60 @@ class BloomFilter:
 
     def sift(self, rows: DataFrame, key: str, exempt: str = "false") -> DataFrame:
         """The rows whose key may be in the filter, or that meet the condition ``exempt``."""
+        probed, is_known = self._probed(rows, key)
+        return probed.where(f"{exempt} OR {is_known}").select(*rows.columns)
+
+    def divide(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those whose key certainly is not."""
+        probed, is_known = self._probed(rows, key)
+        # A bare test would become part of the join, and Spark moves later semi joins ahead of that.
+        passes = F.expr(f"coalesce({is_known}, false)")
+        return tuple(probed.where(side).select(*rows.columns) for side in (passes, ~passes))
+
+    def _probed(self, rows: DataFrame, key: str) -> tuple[DataFrame, str]:
+        """The rows beside their blocks, and the condition that all their bits are set."""
         hashed = _hashed(rows, F.col(key).try_cast(self.key_type), self.block_count)
         all_set = " AND ".join(f"_word_{i} & {bit} != 0" for i, bit in enumerate(_bits()))
         probed = hashed.join(F.broadcast(self.blocks), "_block", "left")
-        return probed.where(f"{exempt} OR `{key}` IS NOT NULL AND {all_set}").select(*rows.columns)
+        return probed, f"`{key}` IS NOT NULL AND {all_set}"
+
+
+class KeySet:
+    """Keys of any columns, by which a large table is searched in place. Null equals null.
+
+    Few keys are broadcast. Of many, a Bloom filter is, and only the rows that pass it are shuffled
+    to be compared with the keys themselves.
+
+    Args:
+        keys: Just the key columns, of a stored table, as it is read several times.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._count = keys.count()
+        self._is_few = self._count <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(keys) if self._is_few else keys
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._joined(self._divided(rows)[0], "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        candidates, strangers = self._divided(rows)
+        unmatched = self._joined(candidates, "left_anti")
+        return unmatched if strangers is None else strangers.union(unmatched)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, self._keys, self._keys.columns, how)
+
+    def _divided(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        # Equal keys of different types have different hashes.
+        if self._is_few or rows.select(*self._keys.columns).dtypes != self._keys.dtypes:
+            return rows, None
+        key_hash = F.xxhash64(*self._keys.columns).alias(_KEY_HASH)
+        sieve = BloomFilter.of(self._keys.select(key_hash), _KEY_HASH, self._count)
+        parts = sieve.divide(rows.select("*", key_hash), _KEY_HASH)
+        return tuple(part.drop(_KEY_HASH) for part in parts)
 
 
 class Stretch(NamedTuple):
