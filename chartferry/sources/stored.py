@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from chartferry.operators.joins import join_null_safe, within_range_of
+from chartferry.operators.joins import within_range_of
 from chartferry.operators.ranking import first_per_key
+from chartferry.operators.semi_joins import KeySet
 from chartferry.sources.folders import Ledger, materialize, replacing_writer
 from chartferry.sources.tables import literal_table
 
@@ -208,7 +209,7 @@ class KeyedTable:
         return _read(self.spark, folders, StructType([*self.schema, *_DELTA_FIELDS]))
 
     def _apply(self, snapshot: DataFrame, deltas: DataFrame) -> DataFrame:
-        untouched = join_null_safe(snapshot, deltas, self.keys, "left_anti")
+        untouched = KeySet(deltas.select(*self.keys)).others(snapshot)
         newest = first_per_key(deltas, self.keys, [F.desc("_version")])
         return untouched.unionByName(self._surviving(newest))
 
@@ -219,11 +220,9 @@ class KeyedTable:
 def rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that share their key with some row of a batch.
 
-    The batch's keys are written out first. Spark then knows their size, and if they are few it
-    searches the table in place instead of shuffling it.
+    The table is searched in place instead of being shuffled, however many keys the batch has.
     """
-    wanted = materialize(batch.select(*keys).distinct(), "batch-keys")
-    return join_null_safe(table, wanted, keys, "left_semi")
+    return KeySet(materialize(batch.select(*keys).distinct(), "batch-keys")).matching(table)
 
 
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

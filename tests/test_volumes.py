@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartferry import jobs
 from chartferry.operators import grouping, running, semi_joins
+from chartferry.operators.lists import list_values
 from chartferry.sources import csv_records
 from chartferry.sources.csv_dialect import STANDARD
 from chartferry.sources.csv_loads import load_csv
@@ -104,3 +105,16 @@ def test_two_releases_share_one_audited_chart(spark, data_dir):
 
     with mock.patch.object(grouping, "ROWS_PER_TASK", 1000):
         assert event_scans(jobs.release_corrections) == event_scans(jobs.conversion_release) > 0
+
+
+def test_a_merge_moves_only_the_stored_rows_that_it_touches(spark, tmp_path):
+    def versions(start, end, version):
+        return spark.range(start, end).selectExpr("id", f"id + {version} AS version")
+
+    table = KeyedTable(spark, str(tmp_path), versions(0, 0, 0).schema, ["id"])
+    table.keep_first(versions(0, 5000, 1), [F.desc("version")])
+    with written_shuffles() as shuffles:
+        table.keep_first(versions(4990, 5010, 2), [F.desc("version")])
+        table.keep_first(versions(4980, 5000, 0), [F.desc("version")])
+    assert bag(table.read()) == bag(versions(0, 4990, 1)) + bag(versions(4990, 5010, 2))
+    assert rows_moved(shuffles + shuffles_of(table.read()), "version") < 500
