@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartferry.functions.text import quoted
@@ -20,6 +20,7 @@ def list_values(
     order_by: Sequence[str] = (),
     flags: Sequence[str] = (),
     hot: HotKeys | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """One row per key, in which ``value`` lists the group's non-null values, repeats included.
 
@@ -33,13 +34,26 @@ def list_values(
     Args:
         flags: Boolean columns to keep, each true if it is true on any row of the group.
         hot: The hot values of some or all keys, from a table that is cheaper to read than ``rows``.
+        gathered: Each ordinary group already lies in one task. One sort then lists it, where
+            ``listagg`` would build partial lists and sort twice. The text is the same.
     """
     any_flag = [F.max(flag).alias(flag) for flag in flags]
     order = ", ".join(f"{column} NULLS LAST" for column in [*order_by, value])
     listed = f"coalesce(listagg({value}, {quoted(separator)}) WITHIN GROUP (ORDER BY {order}), '')"
 
     def list_directly(ordinary: DataFrame) -> DataFrame:
-        return ordinary.groupBy(*keys).agg(F.expr(listed).alias(value), *any_flag)
+        if not gathered:
+            return ordinary.groupBy(*keys).agg(F.expr(listed).alias(value), *any_flag)
+        in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, [*order_by, value]))
+        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        lists = ordinary.select(
+            *keys,
+            F.collect_list(value).over(group).alias("_values"),
+            *(F.max(flag).over(group).alias(flag) for flag in flags),
+            F.row_number().over(in_order).alias("_place"),
+        )
+        text = F.array_join("_values", separator).alias(value)
+        return lists.where("_place = 1").select(*keys, text, *flags)
 
     def list_counted(crowded: DataFrame) -> DataFrame:
         alike = crowded.groupBy(*keys, *order_by, value)

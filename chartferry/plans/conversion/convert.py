@@ -143,6 +143,7 @@ def merge_values(
     within: Sequence[str] = (),
     flags: Sequence[str] = (),
     hot: HotKeys | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Join the values that feed one concept of one record, in the order of their titles.
 
@@ -150,9 +151,11 @@ def merge_values(
         within: Further columns across which values never merge.
         flags: Boolean columns to keep, each true if it is true for any merged value.
         hot: The records with very many values, if they are known; see ``list_values``.
+        gathered: Each other record already lies in one task.
     """
     keys, order = [*within, *VALUE_KEY], ["result_text"]
-    return list_values(extract, keys, VALUE, VALUE_SEPARATOR, order_by=order, flags=flags, hot=hot)
+    options = {"order_by": order, "flags": flags, "hot": hot, "gathered": gathered}
+    return list_values(extract, keys, VALUE, VALUE_SEPARATOR, **options)
 
 
 def run_conversion(

@@ -118,3 +118,30 @@ def test_a_merge_moves_only_the_stored_rows_that_it_touches(spark, tmp_path):
         table.keep_first(versions(4980, 5000, 0), [F.desc("version")])
     assert bag(table.read()) == bag(versions(0, 4990, 1)) + bag(versions(4990, 5010, 2))
     assert rows_moved(shuffles + shuffles_of(table.read()), "version") < 500
+
+
+RELEASE_TOTALS = [("conflict", 1, 2, 2), ("misfiled", 1, 2, 2), ("released", 58, 116, 116)]
+
+
+def test_a_release_judges_and_merges_values_without_moving_them(spark, chart):
+    with written_shuffles() as shuffles:
+        totals = jobs.release_control_totals(spark, chart)
+    assert sorted(rows_of(totals)) == RELEASE_TOTALS
+    assert rows_moved(shuffles, "target_cui") == 0
+
+
+def test_hot_visits_are_judged_like_the_others(spark, chart, monkeypatch):
+    hashes = spark.sql("SELECT xxhash64('M1', 'V' || id) FROM range(1, 4)").collect()
+    hot, of = running.HotKeys(["mrn", "csn"], [row[0] for row in hashes]), running.HotKeys.of
+    monkeypatch.setattr(running.HotKeys, "of", lambda k: hot if k.columns == hot.columns else of(k))
+    assert sorted(rows_of(jobs.release_control_totals(spark, chart))) == RELEASE_TOTALS
+
+
+def test_gathered_groups_give_the_same_lists(spark):
+    rows = [(1, "b", "x", None), (1, None, "a", True), (1, "a", "z", False), (1, "a", "", False)]
+    rows += [(1, "a", "z", False), (1, "a", None, False), (None, "a", None, None)]
+    rows = frame(spark, "k int, title string, v string, flag boolean", rows)
+    for gathered in (False, True):
+        options = {"order_by": ["title"], "flags": ["flag"], "gathered": gathered}
+        lists = list_values(rows, ["k"], "v", "; ", **options)
+        assert bag(lists) == bag([(1, "; z; z; x; a", True), (None, "", None)])
