@@ -12,9 +12,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +31,6 @@ MAX_RECORD_BYTES = 64 << 20
 _SPLIT_SCHEMA = """
     path string, block bigint, split int, entered_inside boolean, file_start bigint,
     split_start bigint, open_since bigint, file_name string"""
-_BEFORE = """OVER (
-    PARTITION BY task, block, path ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 _RECORD = ["file_name", "split", "file_start", "position", "end_position", "text"]
 
 
@@ -128,25 +129,40 @@ def _scanned_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataF
     """Each ``line`` of each split, from 1, with what its split tells about the state before it.
 
     That state is ``anchor``, or the split's entry state if no earlier line has set one, reversed if
-    ``flipped``.
+    ``flipped``. Lines are scanned as they are read, which takes neither a shuffle nor a sort.
     """
     text = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("row"),
         text.alias("text"),
         dialect.ends_inside_quotes(text, starts_inside=False).alias("opens"),
         dialect.ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
     )
-    counted = _dealt(lines, "task").selectExpr(
-        "*",
-        f"count(1) {_BEFORE} + 1 AS line",
-        f"count_if(opens AND NOT stays_open) {_BEFORE} % 2 = 1 AS flipped",
-    )
-    anchor = f"last(IF(opens = stays_open, opens != flipped, NULL), true) {_BEFORE} AS anchor"
-    return counted.selectExpr("* EXCEPT (task, row)", anchor)
+
+    # Defined here, it is sent to the executors whole, and they need not have this package.
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, unset = None, -1
+        for batch in batches:
+            ends = (pc.run_end_encode(batch[name]).run_ends for name in ("path", "block"))
+            for start, end in pairwise([0, *np.union1d(*ends).tolist()]):
+                part = batch[start:end]
+                if (current := (part["path"][0].as_py(), part["block"][0].as_py())) != split:
+                    split, line, flipped, anchor = current, 0, False, unset
+                opens, stays_open = np.asarray(part["opens"]), np.asarray(part["stays_open"])
+                # Both have the state before each line and, last, the one to carry on with.
+                flips = np.logical_xor.accumulate(np.append(flipped, opens & ~stays_open))
+                marks = np.append(anchor, np.where(opens == stays_open, opens != flips[:-1], unset))
+                anchors = marks[np.maximum.accumulate(np.arange(len(marks)) * (marks != unset))]
+                yield (
+                    part.append_column("line", pa.array(np.arange(len(part)) + line + 1, "int64"))
+                    .append_column("flipped", pa.array(flips[:-1]))
+                    .append_column("anchor", pa.array(anchors == 1, mask=anchors == unset)[:-1])
+                )
+                line, flipped, anchor = line + len(part), flips[-1], anchors[-1]
+
+    added = "line bigint, flipped boolean, anchor boolean"
+    return lines.mapInArrow(scan, f"{lines.schema.toNullable().toDDL()}, {added}")
 
 
 def _summaries(lines: DataFrame) -> list[Row]:

@@ -145,3 +145,15 @@ def test_gathered_groups_give_the_same_lists(spark):
         options = {"order_by": ["title"], "flags": ["flag"], "gathered": gathered}
         lists = list_values(rows, ["k"], "v", "; ", **options)
         assert bag(lists) == bag([(1, "; z; z; x; a", True), (None, "", None)])
+
+
+def test_csv_lines_are_scanned_where_they_are_read(spark, tmp_path):
+    texts = [f'{n},"a\n"",b\nc"' if n % 50 == 0 else f'{n},"a"' for n in range(200)]
+    (tmp_path / "extract.csv").write_text("\n".join(["id,note", *texts]))
+    # Batches of two lines end inside every record that spans lines.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        with written_shuffles() as shuffles:
+            records = csv_records.CsvRecords.scan(spark, str(tmp_path), STANDARD)
+    found = records.numbered_rows().select("record_no", "record_text")
+    assert sorted(rows_of(found)) == list(enumerate(texts, 1))
+    assert max(shuffle.rows for shuffle in shuffles) == 4 * 3
