@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartferry.operators.grouping import gather
 from chartferry.operators.joins import join_null_safe
 from chartferry.sources.folders import materialize
 from chartferry.sources.tables import literal_table
@@ -103,22 +104,31 @@ class OrderedRows:
         keys: Sequence[str],
         order: Sequence[str],
         like: DataFrame | None = None,
+        distinct: bool = False,
     ) -> OrderedRows:
         """Find the hot keys, if there are any, and slice them. Rows that tie come in any order.
 
         Args:
             like: A cheaper table whose keys are spread in the same way, such as the raw input
                 from which ``rows`` derive. It is read to size the keys.
+            distinct: Keep one of equal rows. Ordinary keys then take a single shuffle for this and
+                for the walk, into tasks of a bounded size.
         """
+        like = rows if like is None else like
+
+        def ordinary(cold: DataFrame) -> DataFrame:
+            return gather(cold, keys, like.count()).distinct() if distinct else cold
+
         key_hash = F.xxhash64(*keys)
-        hot_hashes, slices = _size_up((rows if like is None else like).select(key_hash))
+        hot_hashes, slices = _size_up(like.select(key_hash))
         if not hot_hashes:
-            return cls(keys, order, rows)
+            return cls(keys, order, ordinary(rows))
         is_hot = key_hash.isin(hot_hashes)
-        ranged = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
+        crowded = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
+        ranged = crowded.repartitionByRange(slices, *keys, *order)
         # Range bounds are drawn anew on every evaluation, so the slices are fixed by writing them.
         hot = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "hot-keys")
-        return cls(keys, order, rows.where(~is_hot), hot)
+        return cls(keys, order, ordinary(rows.where(~is_hot)), hot)
 
     def with_preceding(self, **folds: Fold) -> OrderedRows:
         """Add one column per fold, computed over the earlier rows of the same key."""

@@ -17,8 +17,8 @@ VERSION_ORDER = ["valid_from_dt_tm", "clinical_event_id"]
 
 def with_previous_version(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct version with ``columns``, and the same of its predecessor as ``previous``."""
-    versions = events.select("event_id", *VERSION_ORDER, *columns).distinct()
-    in_order = OrderedRows.of(versions, ["event_id"], VERSION_ORDER, like=events)
+    versions = events.select("event_id", *VERSION_ORDER, *columns)
+    in_order = OrderedRows.of(versions, ["event_id"], VERSION_ORDER, distinct=True)
     return in_order.with_preceding(previous=latest(F.struct(*columns))).rows()
 
 

@@ -157,3 +157,11 @@ def test_csv_lines_are_scanned_where_they_are_read(spark, tmp_path):
     found = records.numbered_rows().select("record_no", "record_text")
     assert sorted(rows_of(found)) == list(enumerate(texts, 1))
     assert max(shuffle.rows for shuffle in shuffles) == 4 * 3
+
+
+def test_versions_take_one_shuffle_into_tasks_of_a_bounded_size(spark):
+    events = [event(n, valid_from_dt_tm=at(1)) for n in range(100)]
+    events.append(event(7, clinical_event_id=100, valid_from_dt_tm=at(2)))
+    audit = jobs.event_version_audit(spark, tables(spark, clinical_event=events * 2))
+    assert rows_of(audit) == [(7, 2, 2, 0, 1)]
+    assert [shuffle.rows <= TASK_ROWS * shuffle.tasks for shuffle in shuffles_of(audit)] == [True]
