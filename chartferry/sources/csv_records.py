@@ -9,6 +9,7 @@ are then brought together.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,11 +28,13 @@ from chartferry.sources.folders import materialize
 from chartferry.sources.tables import literal_table
 
 MAX_RECORD_BYTES = 64 << 20
+# The most lines whose records one task sorts to number them.
+LINES_PER_TASK = 300_000
 
 _SPLIT_SCHEMA = """
     path string, block bigint, split int, entered_inside boolean, file_start bigint,
     split_start bigint, open_since bigint, file_name string"""
-_RECORD = ["file_name", "split", "file_start", "position", "end_position", "text"]
+_RECORD = ["file_name", "file_start", "position", "end_position", "text"]
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ class CsvRecords:
 
     dialect: CsvDialect
     split_count: int
+    line_count: int
     _single: DataFrame
     _spanning: DataFrame | None
 
@@ -63,7 +67,8 @@ class CsvRecords:
         """
         # How files are split depends on the executors at hand, so the splits are fixed by writing.
         lines = materialize(_scanned_lines(spark, path, dialect), "csv-lines")
-        splits = list(_chained(_summaries(lines)))
+        summaries = _summaries(lines)
+        splits = list(_chained(summaries))
         entries = literal_table(spark, splits, _SPLIT_SCHEMA)
         placed = lines.join(F.broadcast(entries), ["path", "block"]).selectExpr(
             "*",
@@ -77,7 +82,7 @@ class CsvRecords:
             spanning = _gathered(placed.where(spans), dialect, max_record_bytes)
             spanning = materialize(spanning, "csv-records")
         single = placed.where(~spans).withColumn("end_position", F.col("position"))
-        return cls(dialect, len(splits), single, spanning)
+        return cls(dialect, len(splits), sum(split.lines for split in summaries), single, spanning)
 
     def header(self) -> list[str]:
         """The names in the first record, which all files that are not empty must share."""
@@ -94,22 +99,24 @@ class CsvRecords:
             ``file_name``, ``first_line`` and ``last_line`` in that file, ``record_text``, and
             ``position``, which ascends in file order but has gaps.
         """
-        return self._body().drop("split")
+        return self._rows(self._single).where(F.col("first_line") > self.dialect.header_lines)
 
     def numbered_rows(self) -> DataFrame:
         """As :meth:`rows`, but with ``record_no``, from 1 and without gaps, for ``position``."""
-        body = self._body()
-        sizes = Counter(dict(body.groupBy("split").count().collect()))
-        starts = accumulate((sizes[split] for split in range(self.split_count)), initial=0)
-        records = [{"split": number, "before": start} for number, start in enumerate(starts)]
-        before = literal_table(body.sparkSession, records, "split int, before bigint")
-        within = F.row_number().over(Window.partitionBy("split").orderBy("position"))
-        numbered = _dealt(body, "split").join(F.broadcast(before), "split")
+        partitions = int(self._single.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Few but long lines still spread over as many tasks as read them.
+        least = max(min(self.split_count, partitions), 1)
+        tasks = max(math.ceil(self.line_count / LINES_PER_TASK), least)
+        lines_each = self.line_count // tasks + 1
+        body = self.rows().withColumn("task", F.expr(f"int(position DIV {lines_each})"))
+        sizes = Counter(dict(body.groupBy("task").count().collect()))
+        starts = accumulate((sizes[task] for task in range(tasks)), initial=0)
+        records = [{"task": number, "before": start} for number, start in enumerate(starts)]
+        before = literal_table(body.sparkSession, records, "task int, before bigint")
+        within = F.row_number().over(Window.partitionBy("task").orderBy("position"))
+        numbered = body.repartitionById(tasks, "task").join(F.broadcast(before), "task")
         numbered = numbered.withColumn("record_no", F.col("before") + within)
-        return numbered.drop("split", "before", "position")
-
-    def _body(self) -> DataFrame:
-        return self._rows(self._single).where(F.col("first_line") > self.dialect.header_lines)
+        return numbered.drop("task", "before", "position")
 
     def _rows(self, single: DataFrame) -> DataFrame:
         records = single.select(*_RECORD)
@@ -121,7 +128,6 @@ class CsvRecords:
             "end_position - file_start AS last_line",
             r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
             "position",
-            "split",
         )
 
 
@@ -221,7 +227,6 @@ def _gathered(lines: DataFrame, dialect: CsvDialect, max_record_bytes: int) -> D
     text = r"listagg(IF(fits OR is_slip, text, NULL), '\n') WITHIN GROUP (ORDER BY position)"
     by_record = judged.groupBy("file_name", "file_start", F.expr("IF(is_slip, position, record)"))
     records = by_record.agg(
-        F.min("split").alias("split"),
         F.min("position").alias("first_position"),
         F.max("position").alias("end_position"),
         F.expr(text).alias("text"),

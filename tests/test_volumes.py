@@ -165,3 +165,12 @@ def test_versions_take_one_shuffle_into_tasks_of_a_bounded_size(spark):
     audit = jobs.event_version_audit(spark, tables(spark, clinical_event=events * 2))
     assert rows_of(audit) == [(7, 2, 2, 0, 1)]
     assert [shuffle.rows <= TASK_ROWS * shuffle.tasks for shuffle in shuffles_of(audit)] == [True]
+
+
+def test_the_records_of_one_split_are_numbered_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_TASK", 20)
+    (tmp_path / "extract.csv").write_text("\n".join(["id", *map(str, range(1, 190)), "too,many"]))
+    load = load_csv(spark, str(tmp_path))
+    assert load.counts == {"loaded": 189, "malformed": 1, "too_long": 0, "bad_value": 0}
+    assert load.loaded.where("record_no = bigint(id)").count() == 189
+    assert max(size for _, size in load.loaded.groupBy(F.input_file_name()).count().collect()) <= 20
