@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.operators.graphs import ROOTED, trace_roots
+from chartferry.operators.grouping import gather
 from chartferry.operators.joins import join_summary
 from chartferry.operators.ranking import first_per_key
+from chartferry.operators.semi_joins import KeySet, Parents, children_of
 from chartferry.plans.conversion.forms import FormTree, is_current
 from chartferry.plans.conversion.identifiers import live_csns, live_mrn_list
 from chartferry.settings import DEFAULTS, Settings
@@ -44,27 +46,38 @@ def chart_archive(
     csns = live_csns(read_table(spark, source, "encntr_alias"), settings)
     csns = csns.groupBy("encntr_id").agg(F.min("csn").alias("csn"))
     with scratch_scope():
-        events = first_per_key(current, ["event_id"], [F.desc("clinical_event_id")])
-        events = materialize(events, "standing-events")
+        events = materialize(_last_written(current), "standing-events")
         links = events.selectExpr("event_id AS node", "parent_event_id AS parent")
         walks = materialize(trace_roots(links, with_paths=True), "event-paths")
-        placed = events.join(walks.withColumnRenamed("node", "event_id"), "event_id")
-        is_rooted = F.col("outcome") == ROOTED
-        strays = placed.where(~is_rooted).select(*events.columns, F.col("outcome").alias("reason"))
-        write_table(strays, f"{folder}/quarantine")
+        walks, is_rooted = walks.withColumnRenamed("node", "event_id"), F.col("outcome") == ROOTED
+        reasons = walks.where(~is_rooted).selectExpr("event_id", "outcome AS reason")
+        unrooted = Parents.store(reasons, "event_id")
+        strays = children_of(events, unrooted).join(unrooted.rows, "event_id")
+        write_table(strays.select(*events.columns, "reason"), f"{folder}/quarantine")
 
         forms = FormTree.of(events.where("nullif(parent_event_id, event_id) IS NULL")).forms
         numbered = join_summary(forms.join(mrns, "person_id", "left"), csns, "encntr_id")
-        archive = numbered.join(_outlines(placed.where(is_rooted)), "form_event_id")
+        placed = events.join(walks.where(is_rooted), "event_id")
+        archive = numbered.join(_outlines(placed, events.count()), "form_event_id")
         columns = [*forms.columns, "mrn", "csn", "event_count", "document"]
         return write_table(archive.select(*columns), f"{folder}/archive")
 
 
-def _outlines(events: DataFrame) -> DataFrame:
+def _last_written(versions: DataFrame) -> DataFrame:
+    """One row per event. Only the events that have several are shuffled to be ranked."""
+    repeated = versions.groupBy("event_id").count().where("count > 1").select("event_id")
+    contested = KeySet(materialize(repeated, "contested-events"))
+    order = [F.desc("clinical_event_id")]
+    winners = first_per_key(contested.matching(versions), ["event_id"], order)
+    return contested.others(versions).unionByName(winners)
+
+
+def _outlines(events: DataFrame, row_count: int) -> DataFrame:
     """Sorting a tree's nodes by their paths puts each directly before its descendants."""
     value = F.concat(F.lit(": "), "result_val")
     entry = F.concat_ws("", F.repeat(F.lit("  "), F.col("depth")), "event_title_text", value)
-    entries = F.sort_array(F.collect_list(F.struct("path", entry.alias("entry"))))
-    return events.groupBy(F.col("top").alias("form_event_id")).agg(
+    lines = gather(events.select("top", "path", entry.alias("entry")), ["top"], row_count)
+    entries = F.sort_array(F.collect_list(F.struct("path", "entry")))
+    return lines.groupBy(F.col("top").alias("form_event_id")).agg(
         F.count("*").alias("event_count"), F.array_join(entries["entry"], "\n").alias("document")
     )

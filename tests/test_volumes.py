@@ -174,3 +174,15 @@ def test_the_records_of_one_split_are_numbered_by_many_tasks(spark, tmp_path, mo
     assert load.counts == {"loaded": 189, "malformed": 1, "too_long": 0, "bad_value": 0}
     assert load.loaded.where("record_no = bigint(id)").count() == 189
     assert max(size for _, size in load.loaded.groupBy(F.input_file_name()).count().collect()) <= 20
+
+
+def test_the_archive_moves_whole_events_only_if_they_are_contested_or_stray(spark, tmp_path):
+    events = [row for n in range(1, 101) for row in form(10 * n, ("Iris", 12, "Blue"))]
+    events += [event(12, 11, "Iris", 12, "Green", clinical_event_id=5000), event(5, 6)]
+    source = tables(spark, clinical_event=events, person=[], encntr_alias=[])
+    with written_shuffles() as shuffles:
+        archive = jobs.chart_archive(spark, source, out_dir=tmp_path)
+    outline = "Exam\n  Lamp\n    Iris: "
+    assert bag(archive.select("document")) == {(f"{outline}Green",): 1, (f"{outline}Blue",): 99}
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+    assert rows_moved(shuffles, "valid_until_dt_tm") < 30
