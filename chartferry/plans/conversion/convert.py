@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.times import moment
+from chartferry.operators.grouping import gather
 from chartferry.operators.lists import list_values
 from chartferry.operators.rules import Rule, first_match
 from chartferry.operators.running import HotKeys
@@ -32,6 +33,7 @@ RECORD = ["mrn", "csn", "result_datetime"]
 VALUE_KEY = [*RECORD, *CONCEPT]
 VALUE = "target_data_val"
 VALUE_SEPARATOR = "; "
+RECORD_HASH = "_record_hash"
 
 # Up to this look-back, finding the forms' sections first saves more than the extra step costs.
 SHORT_LOOK_BACK = timedelta(days=180)
@@ -115,6 +117,18 @@ class Conversion:
         """As :func:`merge_values`, without computing the extract twice to find hot records."""
         return merge_values(extract, within, flags, self._hot_records)
 
+    def per_record(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply to the :meth:`results` a step that never combines different records.
+
+        Results are gathered by record before a map widens and multiplies them. If the step groups
+        by :data:`RECORD_HASH` and more, it takes no further shuffle. Hot records are passed to it
+        apart and as they lie, so that its aggregates thin them before they meet.
+        """
+        results = self.results().withColumn(RECORD_HASH, F.xxhash64(*RECORD))
+        hot = self._hot_records
+        ordinary = step(gather(results.where(~hot.test()), [RECORD_HASH], self.events.count()))
+        return ordinary.unionByName(step(results.where(hot.test()))) if hot.hashes else ordinary
+
     def values(self) -> DataFrame:
         """The converted table: one merged value per record and concept."""
         in_session = inheritable_thread_target(self.events.sparkSession)

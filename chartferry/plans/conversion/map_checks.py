@@ -17,7 +17,7 @@ from chartferry.plans.conversion.concept_map import (
     REVISED_MAP,
     ConceptMap,
 )
-from chartferry.plans.conversion.convert import VALUE, VALUE_KEY, Conversion
+from chartferry.plans.conversion.convert import RECORD_HASH, VALUE, VALUE_KEY, Conversion
 from chartferry.plans.conversion.forms import current_forms
 from chartferry.plans.conversion.rule_sets import PRESCRIPTION_RULES
 from chartferry.plans.conversion.wide import wide_column_name
@@ -175,19 +175,22 @@ def map_revision_impact(
         edition.entries.select(*FIELD, *CONCEPT, F.lit(is_revised).alias("revised"))
         for is_revised, edition in editions.items()
     )
-    results = replace(present, concept_map=both).results()
-    mapped = results.join(both.lookup(old_targets.union(new_targets)), FIELD)
-    extract = mapped.withColumn(VALUE, first_match(PRESCRIPTION_RULES, otherwise="result_val"))
+    conversion = replace(present, concept_map=both)
+
+    def side_by_side(results: DataFrame) -> DataFrame:
+        mapped = results.join(both.lookup(old_targets.union(new_targets)), FIELD)
+        extract = mapped.withColumn(VALUE, first_match(PRESCRIPTION_RULES, otherwise="result_val"))
+        values = conversion.merge(extract, within=[RECORD_HASH, "revised"])
+        return values.groupBy(RECORD_HASH, *VALUE_KEY).agg(
+            F.max(F.when(~F.col("revised"), F.col(VALUE))).alias("old"),
+            F.max(F.when(F.col("revised"), F.col(VALUE))).alias("new"),
+        )
+
     old, new = F.col("old"), F.col("new")
     counts = {"added": old.isNull(), "removed": new.isNull()}
     counts |= {"changed": old != new, "unchanged": old == new}
     return (
-        present.merge(extract, within=["revised"])
-        .groupBy(*VALUE_KEY)
-        .agg(
-            F.max(F.when(~F.col("revised"), F.col(VALUE))).alias("old"),
-            F.max(F.when(F.col("revised"), F.col(VALUE))).alias("new"),
-        )
+        conversion.per_record(side_by_side)
         .groupBy(*CONCEPT)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )

@@ -186,3 +186,13 @@ def test_the_archive_moves_whole_events_only_if_they_are_contested_or_stray(spar
     assert bag(archive.select("document")) == {(f"{outline}Green",): 1, (f"{outline}Blue",): 99}
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
     assert rows_moved(shuffles, "valid_until_dt_tm") < 30
+
+
+def test_two_maps_are_compared_without_moving_their_values(spark, chart):
+    impact = jobs.map_revision_impact(spark, chart)
+    assert sorted(rows_of(impact)) == [
+        ("A", "Colour", "C#12", 0, VISITS, 0, 0),
+        ("A", "Iris", "C#12", 0, 0, 0, VISITS),
+        ("A", "Shade", "C#12", VISITS, 0, 0, 0),
+    ]
+    assert [s for s in shuffles_of(impact) if {"csn", "target_cui"} <= set(s.columns)] == []
