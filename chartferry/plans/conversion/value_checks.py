@@ -12,7 +12,7 @@ from chartferry.operators.joins import join_null_safe
 from chartferry.operators.ranking import RANK, top_per_key
 from chartferry.operators.rules import Rule, first_match
 from chartferry.plans.conversion.concept_map import CONCEPT, GENERAL_MAP
-from chartferry.plans.conversion.convert import RECORD, VALUE, VALUE_KEY, Conversion
+from chartferry.plans.conversion.convert import RECORD, RECORD_HASH, VALUE, VALUE_KEY, Conversion
 from chartferry.plans.conversion.rule_sets import (
     EXAM_RULES,
     PRESCRIPTION_RULES,
@@ -66,20 +66,8 @@ def merge_conflicts(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Converted values that would merge different answers to one field, or one answer twice."""
-    extract = Conversion.open(spark, source, map_file, days, settings).extract()
-    parts = extract.groupingSets(
-        [[*VALUE_KEY, "event_id"], [*VALUE_KEY, "event_cd"]], *VALUE_KEY, "event_id", "event_cd"
-    ).agg(F.count("*").alias("rows"), F.expr("min(result_val) != max(result_val)").alias("differs"))
-    # Every extract row has an event id, so the parts without one are those grouped by code.
-    return (
-        parts.groupBy(*VALUE_KEY)
-        .agg(
-            F.expr("sum(rows) FILTER (WHERE event_id IS NOT NULL)").alias("source_rows"),
-            F.count("event_id").alias("source_events"),
-            F.expr("bool_or(event_id IS NULL AND differs IS TRUE)").alias("has_conflict"),
-        )
-        .where("has_conflict OR source_rows > source_events")
-    )
+    conversion = Conversion.open(spark, source, map_file, days, settings)
+    return conversion.per_record(lambda results: _conflicts(conversion.translate(results)))
 
 
 def normal_flag_near_misses(
@@ -174,6 +162,28 @@ def conversion_review_sample(
     return join_null_safe(drawn, sizes, CONCEPT)
 
 
+def _conflicts(extract: DataFrame) -> DataFrame:
+    keys = [RECORD_HASH, *VALUE_KEY]
+    # Grouping sets would count each row by event and by code too, but always take a shuffle.
+    groupings = "stack(2, event_id, NULL, NULL, event_cd) AS (event_id, event_cd)"
+    parts = (
+        extract.selectExpr(*keys, "result_val", groupings)
+        .groupBy(*keys, "event_id", "event_cd")
+        .agg(F.count("*").alias("rows"), F.expr("min(result_val) != max(result_val) AS differs"))
+    )
+    # Every extract row has an event id, so the parts without one are those grouped by code.
+    return (
+        parts.groupBy(*keys)
+        .agg(
+            F.expr("sum(rows) FILTER (WHERE event_id IS NOT NULL)").alias("source_rows"),
+            F.count("event_id").alias("source_events"),
+            F.expr("bool_or(event_id IS NULL AND differs IS TRUE)").alias("has_conflict"),
+        )
+        .where("has_conflict OR source_rows > source_events")
+        .drop(RECORD_HASH)
+    )
+
+
 def _flagged_findings(conversion: Conversion) -> DataFrame:
     """The extract rows to which a flag rule applies, each with its rule's normal ``phrase``."""
     return conversion.extract().where(converts_to_flag()).withColumn("phrase", normal_phrase())

@@ -196,3 +196,13 @@ def test_two_maps_are_compared_without_moving_their_values(spark, chart):
         ("A", "Shade", "C#12", VISITS, 0, 0, 0),
     ]
     assert [s for s in shuffles_of(impact) if {"csn", "target_cui"} <= set(s.columns)] == []
+
+
+def test_conflicts_are_found_in_one_shuffle_into_tasks_of_a_bounded_size(spark, chart):
+    conflicts = jobs.merge_conflicts(spark, chart)
+    assert sorted(rows_of(conflicts)) == [
+        ("M1", "V1", SEEN, "A", element, "C#12", 2, 2, True) for element in ("Colour", "Iris")
+    ]
+    by_record = [s for s in shuffles_of(conflicts) if {"csn", "result_datetime"} <= set(s.columns)]
+    assert [shuffle.rows for shuffle in by_record] == [VISITS + 2]
+    assert by_record[0].tasks * TASK_ROWS >= chart["clinical_event"].count()
