@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from chartferry.operators.grouping import gather
 from chartferry.operators.joins import within_range_of
 from chartferry.operators.ranking import first_per_key
 from chartferry.operators.semi_joins import KeySet
@@ -71,7 +72,8 @@ class BatchLog:
 
         Keys are never null and include the search column. Rows with equal keys are copies.
         """
-        self.append(rows.distinct().join(self.near(rows, batch), list(keys), "left_anti"), batch)
+        once_each = gather(rows, keys, rows.count()).distinct()
+        self.append(once_each.join(self.near(rows, batch), list(keys), "left_anti"), batch)
 
     def superseded_folders(self) -> list[str]:
         """The folders that were merged into others, for the site's retention policy."""

@@ -206,3 +206,12 @@ def test_conflicts_are_found_in_one_shuffle_into_tasks_of_a_bounded_size(spark,
     by_record = [s for s in shuffles_of(conflicts) if {"csn", "result_datetime"} <= set(s.columns)]
     assert [shuffle.rows for shuffle in by_record] == [VISITS + 2]
     assert by_record[0].tasks * TASK_ROWS >= chart["clinical_event"].count()
+
+
+def test_a_large_batch_loses_its_copies_in_tasks_of_a_bounded_size(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id % 200 AS id")
+    log = BatchLog(spark, str(tmp_path), rows.schema, "id")
+    log.append_unseen(rows, 0, ["id"])
+    assert sorted(rows_of(log.read())) == [(n,) for n in range(200)]
+    files = log.read().groupBy(F.input_file_name()).count().collect()
+    assert max(size for _, size in files) <= 2 * TASK_ROWS
