@@ -57,7 +57,9 @@ def cover_table(vectors: DataFrame, count: int) -> tuple[Regions, DataFrame]:
     wanted = count * SAMPLE_ROWS_PER_REGION
     share = wanted / max(vectors.count(), wanted)
     heads = vectors.select(F.slice("vector", 1, MAX_WIDTH).alias("head"))
-    sample = heads.sample(share, seed=0).limit(wanted).toArrow()
+    # The least hashes are the same however the rows are partitioned. Only a few need sorting.
+    lot = F.xxhash64("head")
+    sample = heads.where(lot / 2.0**64 + 0.5 <= 2 * share).orderBy(lot).limit(wanted).toArrow()
     centres = spread_out(outlines(sample["head"].combine_chunks()), count)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
